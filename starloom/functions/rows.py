@@ -9,15 +9,26 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT_TYPE = "struct<high:bigint,low:bigint>"
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions is; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def row_hash(cols: Sequence[str]) -> Column:
+def row_hash(cols: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns in which null is a value. ``xxhash64`` alone skips nulls."""
-    return F.xxhash64(*cols, *[F.isnull(name) for name in cols])
+    null_pattern = " ^ ".join(f"IF(`{name}` IS NULL, xxhash64({place}), 0L)" for place, name in enumerate(cols))
+    return F.expr(f"xxhash64({seed}, {null_pattern}, `{'`, `'.join(cols)}`)")
+
+
+def fingerprint(cols: Sequence[str]) -> Column:
+    """128 bits that stand in for the columns wherever they are only compared, so that no text is shuffled.
+
+    Among a trillion different values, the chance that any two share a fingerprint is about one in 10^15.
+    """
+    return F.struct(row_hash(cols, seed=1).alias("high"), row_hash(cols, seed=2).alias("low"))
 
 
 def row_json(cols: Sequence[str]) -> Column:

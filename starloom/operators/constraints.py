@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import ConstraintViolation
-from starloom.functions.rows import any_of, row_json
+from starloom.functions.rows import row_json
 from starloom.model import Table
 from starloom.operators.integrity import KeyCensus, key_census
 from starloom.operators.joins import matching, not_matching
@@ -18,21 +18,25 @@ from starloom.operators.reshape import union_all
 NOT_NULL, MAX_LENGTH, PRIMARY_KEY, FOREIGN_KEY = "not_null", "max_length", "primary_key", "foreign_key"
 
 
-def _offenders(
-    table: Table, frames: Mapping[str, DataFrame], census: Mapping[str, KeyCensus]
-) -> Iterator[tuple[str, Column, DataFrame]]:
+def _offenders(table: Table, frames: Mapping[str, DataFrame], census: Mapping[str, KeyCensus]) -> Iterator[DataFrame]:
+    def reported(rows: DataFrame, rule: str, column: Column) -> DataFrame:
+        report = rows.select(F.lit(table.name), F.lit(rule), column, row_json(["*"]))
+        return report.toDF("table_name", "rule", "column_name", "row_json")
+
     rows = frames[table.name]
-    null_columns = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in table.required])
-    yield NOT_NULL, null_columns, rows.where(any_of(F.isnull(name) for name in table.required))
+    if table.required:
+        null_names = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in table.required)
+        has_null = " OR ".join(f"{name} IS NULL" for name in table.required)
+        yield reported(rows.where(has_null), NOT_NULL, F.expr(f"concat_ws(',', {null_names})"))
     for name, limit in table.max_lengths.items():
-        yield MAX_LENGTH, F.lit(name), rows.where(F.length(name) > limit)
+        yield reported(rows.where(F.length(name) > limit), MAX_LENGTH, F.lit(name))
     if census[table.name].has_repeats:
         repeated = duplicate_keys(rows, [table.primary_key]).select(table.primary_key)
-        yield PRIMARY_KEY, F.lit(table.primary_key), matching(rows, repeated)
+        yield reported(matching(rows, repeated), PRIMARY_KEY, F.lit(table.primary_key))
     for name, parent in table.foreign_keys.items():
         if parent.name in frames and census[parent.name].has_orphans:
             parent_keys = frames[parent.name].select(F.col(parent.primary_key).alias(name))
-            yield FOREIGN_KEY, F.lit(name), not_matching(rows.where(F.isnotnull(name)), parent_keys)
+            yield reported(not_matching(rows.where(F.isnotnull(name)), parent_keys), FOREIGN_KEY, F.lit(name))
 
 
 def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -43,16 +47,7 @@ def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """
     frames = {table.name: df for table, df in tables.items()}
     census = key_census(tables)
-    return union_all(
-        rows.select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            column.alias("column_name"),
-            row_json(list(table.columns)).alias("row_json"),
-        )
-        for table in tables
-        for rule, column, rows in _offenders(table, frames, census)
-    )
+    return union_all(rows for table in tables for rows in _offenders(table, frames, census))
 
 
 def enforce_constraints(tables: Mapping[Table, DataFrame]) -> None:

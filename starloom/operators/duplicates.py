@@ -68,42 +68,18 @@ def span_summary(spans: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_totals(rows: DataFrame, same: Sameness) -> DataFrame:
-    """One row that predicts a repair from group sizes alone, without looking at any id."""
-    size = F.col("row_count")
-    per_content = (
-        value_counts(rows, same.content_and_day)
-        .groupBy(*same.content)
-        .agg(F.sum(size).alias("rows"), F.count("*").alias("days"), F.count_if(size > 1).alias("groups"))
-    )
-    surplus = total(F.col("rows") - F.col("days"))
-    return per_content.agg(
-        total("rows").alias("rows_before"),
-        total("groups").alias("duplicate_groups"),
-        F.when(surplus > 0, surplus + total("groups")).alias("rows_in_groups"),
-        surplus.alias("rows_to_delete"),
-        total("days").alias("expected_rows"),
-        total(F.col("days") - 1).alias("expected_reposts"),
-    )
-
-
 def without_copies(rows: DataFrame, same: Sameness) -> DataFrame:
     """One row per content and day, under its highest id. The input may hold exact repeats."""
     return rows.groupBy(*same.content_and_day).agg(F.max(same.row_id).alias(same.row_id))
 
 
-def seniority(same: Sameness) -> Column:
-    """A value that is lowest for a content's original: the day, then the id in reverse."""
-    # The bitwise complement reverses the order of ids and, unlike negation, cannot overflow.
-    return F.struct(F.col(same.day).alias("day"), F.bitwise_not(same.row_id).alias("flipped_id"))
-
-
 def originals_only(rows: DataFrame, same: Sameness, *figures: Column) -> DataFrame:
     """One row per content, under its earliest day and that day's highest id. The input may hold repeats.
 
     ``figures`` are further aggregates over the content's rows.
     """
-    first = F.min(seniority(same))
+    # The bitwise complement reverses the order of ids and, unlike negation, cannot overflow.
+    first = F.min(F.struct(F.col(same.day).alias("day"), F.bitwise_not(same.row_id).alias("flipped_id")))
     return rows.groupBy(*same.content).agg(
         first["day"].alias(same.day), F.bitwise_not(first["flipped_id"]).alias(same.row_id), *figures
     )
@@ -126,24 +102,32 @@ def surplus_rows(rows: DataFrame, same: Sameness) -> DataFrame:
     return lookup(rows, groups, same.content_and_day, "inner").where(F.col(same.row_id) < F.col(same.kept_id))
 
 
-def classify(rows: DataFrame, same: Sameness) -> DataFrame:
-    """Add ``status`` (original, repost or copy) and, on copies, the id of the row that stays.
+def repeated_groups(rows: DataFrame, same: Sameness) -> DataFrame:
+    """The contents and days that are not a lone original, which is usually a small share of them.
 
-    Only groups that are not a lone original are joined back, which is usually a small share of them.
+    Each has its ``occurrences``, the id of the row that stays, and whether that row ``is_repost``.
     """
-    notable = (
-        _day_groups(rows, same)
-        .withColumn("_later_day", ~is_first_day(same))
-        .where((F.col("occurrences") > 1) | F.col("_later_day"))
-    )
-    is_copy = F.col(same.row_id) < F.col(same.kept_id)
-    return lookup(rows, notable, same.content_and_day).select(
-        *rows.columns,
-        F.when(is_copy, COPY).when(F.col("_later_day"), REPOST).otherwise(ORIGINAL).alias("status"),
-        F.when(is_copy, F.col(same.kept_id)).alias(same.kept_id),
+    groups = _day_groups(rows, same).withColumn("is_repost", ~is_first_day(same))
+    return groups.where((F.col("occurrences") > 1) | F.col("is_repost"))
+
+
+def duplicate_totals(groups: DataFrame) -> DataFrame:
+    """One row that predicts a repair from the sizes of its :func:`repeated_groups`."""
+    size = F.when(F.col("occurrences") > 1, F.col("occurrences"))
+    return groups.agg(
+        F.count(size).alias("duplicate_groups"),
+        F.sum(size).alias("rows_in_groups"),
+        (total(size) - F.count(size)).alias("rows_to_delete"),
+        F.count_if("is_repost").alias("reposts"),
     )
 
 
+def classify(rows: DataFrame, groups: DataFrame, same: Sameness) -> DataFrame:
+    """Add to the rows their ``status`` (original, repost or copy) according to their :func:`repeated_groups`."""
+    status = F.when(F.col(same.row_id) < F.col(same.kept_id), COPY).when(F.col("is_repost"), REPOST).otherwise(ORIGINAL)
+    return lookup(rows, groups, same.content_and_day).select(*rows.columns, status.alias("status"))
+
+
 def surplus_keys(classified: DataFrame, key: str) -> DataFrame:
     """The keys of the copies among rows that :func:`classify` has labelled."""
     return classified.where(F.col("status") == COPY).select(key)

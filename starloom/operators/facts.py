@@ -55,9 +55,17 @@ def build_fact(
     return assign_surrogate_keys(rows, fact.primary_key, order, after)
 
 
-def build_bridge(links: DataFrame, fact: DataFrame, via: str, member: str) -> DataFrame:
-    """Pair every fact row with each different ``member`` linked to its business key ``via``.
+def build_bridge(links: DataFrame, fact: DataFrame, via: str, member: str, order_by: str | None = None) -> DataFrame:
+    """Pair every fact row with each different integer ``member`` linked to its business key ``via``.
 
-    Links to rows that were not loaded fall away. Repeated links go before the join, so they multiply nothing.
+    Links to rows that were not loaded fall away. With ``order_by``, a unique column of the fact, the pairs come
+    in ranges sorted by it and by member.
+
+    Links travel as one list per business key and are spread out last, which drops repeats before they can
+    multiply and shuffles far fewer rows. A list covers at most 4,096 neighbouring member ids.
     """
-    return fact.join(links.select(via, member).distinct(), via)
+    members = F.sort_array(F.collect_set(member)).alias("_members")
+    listed = fact.join(links.groupBy(via, F.shiftright(member, 12).alias("_part")).agg(members), via)
+    if order_by:
+        listed = listed.repartitionByRange(order_by, "_part").sortWithinPartitions(order_by, "_part")
+    return listed.select(*fact.columns, F.explode("_members").alias(member))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
+from starloom.functions.rows import fingerprint
 from starloom.model import Table
 from starloom.operators.joins import flag_matching
 from starloom.operators.profiling import duplicate_keys, value_counts
-from starloom.operators.reshape import union_all
+from starloom.operators.reshape import literal_rows, union_all
 
 
 def row_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -33,44 +34,44 @@ def primary_key_violations(tables: Mapping[Table, DataFrame], keys: Mapping[Tabl
     )
 
 
-def key_usage(child: DataFrame, parent: DataFrame) -> DataFrame:
-    """For each value of the columns of ``parent`` in either table: its ``uses`` and whether it ``is_member``.
+def key_usage(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``parent, uses, is_member`` for each key value in the child or a parent, and one idle row per parent.
 
-    This is a union and an aggregate rather than a join, so a hot key shrinks to one row in every map task and
-    a repeated parent multiplies nothing.
+    A parent holds just its key columns, under the names and types they have in ``child``. All of them are
+    compared in one scan of the child and one aggregate. There is no join, so a hot key shrinks to one row in
+    every map task and a repeated member multiplies nothing.
     """
-    keys = parent.columns
-    both = child.select(*keys, F.lit(True).alias("_child")).union(parent.withColumn("_child", F.lit(False)))
-    return both.groupBy(*keys).agg(F.count_if("_child").alias("uses"), F.bool_or(~F.col("_child")).alias("is_member"))
+    keys = {
+        name: F.struct(F.lit(name).alias("parent"), fingerprint(df.columns).alias("key"))
+        for name, df in parents.items()
+    }
+    uses = child.select(F.inline(F.array(*keys.values())), F.lit(False).alias("is_member"))
+    members = union_all(df.select(keys[name].alias("entry")) for name, df in parents.items())
+    names = literal_rows(child.sparkSession, ["parent"], [[name] for name in parents])
+    return (
+        uses.union(members.select("entry.*", F.lit(True)))
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy("parent", "key")
+        .agg(F.count_if(~F.col("is_member")).alias("uses"), (F.count_if("is_member") > 0).alias("is_member"))
+        .drop("key")
+    )
 
 
 def foreign_key_orphans(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """``foreign_key, checked_rows, orphan_rows`` for each named parent.
-
-    A parent holds just its key columns, under the names they have in ``child``.
-    """
-    return union_all(
-        key_usage(child, parent).select(
-            F.lit(name).alias("foreign_key"),
-            total("uses").alias("checked_rows"),
-            total(F.when(~F.col("is_member"), F.col("uses"))).alias("orphan_rows"),
-        )
-        for name, parent in parents.items()
-    )
+    """``foreign_key, checked_rows, orphan_rows`` for each named parent, given as for :func:`key_usage`."""
+    orphans = F.when(~F.col("is_member"), F.col("uses"))
+    per_parent = key_usage(child, parents).groupBy(F.col("parent").alias("foreign_key"))
+    return per_parent.agg(total("uses").alias("checked_rows"), total(orphans).alias("orphan_rows"))
 
 
 def member_usage(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """For each named parent: how many ``members`` it has, how many are unused, and the busiest one's rows."""
-    return union_all(
-        key_usage(child, parent)
-        .where("is_member")
-        .select(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("members"),
-            F.count_if(F.col("uses") == 0).alias("unused_members"),
-            F.coalesce(F.max("uses"), F.lit(0)).alias("max_postings"),
-        )
-        for name, parent in parents.items()
+    uses = F.when(F.col("is_member"), F.col("uses"))
+    per_parent = key_usage(child, parents).groupBy(F.col("parent").alias("table_name"))
+    return per_parent.agg(
+        F.count(uses).alias("members"),
+        F.count_if(uses == 0).alias("unused_members"),
+        F.coalesce(F.max(uses), F.lit(0)).alias("max_postings"),
     )
 
 
@@ -116,7 +117,7 @@ class KeyCensus(NamedTuple):
 def key_census(tables: Mapping[Table, DataFrame]) -> dict[str, KeyCensus]:
     """Decide exactly, for all integer primary and foreign keys of a schema at once, which of them hold.
 
-    Every key column is scanned once. Keys are folded into bitmaps of 64 neighbours before they are shuffled,
+    Every table is scanned once. Keys are folded into bitmaps of 64 neighbours before they are shuffled,
     which for dense surrogate keys moves a 64th of what grouping by key would. A block has a repeat if it has
     more rows than bits, and an orphan if a foreign key sets a bit that no primary key does. Foreign keys into
     tables that are not given are left out.
@@ -126,11 +127,8 @@ def key_census(tables: Mapping[Table, DataFrame]) -> dict[str, KeyCensus]:
     def mentions(table: Table, df: DataFrame) -> DataFrame:
         keys = [(table.name, table.primary_key, True)]
         keys += [(parent.name, column, False) for column, parent in table.foreign_keys.items()]
-        return union_all(
-            df.selectExpr(f"{numbers[owner]} AS owner", f"bigint({column}) AS key", f"{primary} AS is_primary")
-            for owner, column, primary in keys
-            if owner in numbers
-        )
+        rows = [f"{numbers[owner]}, bigint({column}), {primary}" for owner, column, primary in keys if owner in numbers]
+        return df.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (owner, key, is_primary)")
 
     bit = F.expr("shiftleft(1L, int(coalesce(key, 0) & 63))")
     blocks = (

@@ -4,7 +4,7 @@ Adaptive execution splits an oversized join partition only if both sides come st
 join to an aggregate on the same keys reuses the aggregate's partitioning, which leaves all rows of a hot key
 in one task. A null-safe condition hashes differently, so each side gets its own shuffle and the split applies.
 
-Nothing here forces a broadcast: Spark chooses one when a side's measured size is under its threshold.
+Spark chooses a broadcast when a side's size is under its threshold. The only hint is behind a row count.
 """
 
 from __future__ import annotations
@@ -14,6 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of one or two integer keys that may be broadcast: under 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> tuple[DataFrame, bool]:
+    """Count integer keys and mark them for broadcast if they are few. Also say whether they are.
+
+    A table that is joined to such keys keeps its partitions and their order, so it need not be clustered again.
+    """
+    are_few = keys.count() <= MAX_BROADCAST_KEYS
+    return (F.broadcast(keys) if are_few else keys), are_few
+
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``other`` to ``rows`` on equally named columns, nulls equal, keeping the keys of ``rows``."""

@@ -45,6 +45,6 @@ def add_column(df: DataFrame, name: str, default: object) -> DataFrame:
 
 
 def update_where_in(df: DataFrame, keys: DataFrame, assignments: Mapping[str, object]) -> DataFrame:
-    """Set columns to the given values or expressions on the rows that match ``keys``."""
+    """Set columns to the given values or expressions on the rows that match ``keys``, which must not repeat."""
     updates = {name: F.when(F.col("_hit"), value).otherwise(F.col(name)) for name, value in assignments.items()}
-    return flag_matching(df, keys.distinct(), "_hit").withColumns(updates).drop("_hit")
+    return flag_matching(df, keys, "_hit").withColumns(updates).drop("_hit")

@@ -83,17 +83,11 @@ def dependency_profile(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataF
 
     Rows with a null in either column are skipped. ``ambiguous_values`` counts the determinant values seen with
     several dependent values, and ``violating_rows`` the fewest rows that would have to go for the dependency
-    to hold. One scan counts the value pairs for all pairs and both directions.
+    to hold. One scan serves all pairs and both directions, so the columns must be of one type.
     """
-    cells = [
-        F.struct(
-            F.lit(number).alias("pair"),
-            F.col(left).cast("string").alias("left"),
-            F.col(right).cast("string").alias("right"),
-        )
-        for number, (left, right) in enumerate(pairs)
-    ]
-    counted = value_counts(df.select(F.inline(F.array(*cells))).dropna(), ["pair", "left", "right"], "rows")
+    cells = ", ".join(f"{number}, `{left}`, `{right}`" for number, (left, right) in enumerate(pairs))
+    stacked = df.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, left, right)")
+    counted = value_counts(stacked.dropna(), stacked.columns, "rows")
     directed = counted.select("pair", "rows", F.posexplode(F.array("left", "right")).alias("side", "value"))
     per_value = directed.groupBy("pair", "side", "value").agg(
         F.sum("rows").alias("rows"), F.max("rows").alias("agreeing")

@@ -14,6 +14,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row with the columns of two one-row frames."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    return both.agg(*[F.max(name).alias(name) for name in both.columns])
+
+
 def to_long(figures: DataFrame, name: str, value: str) -> DataFrame:
     """Turn each column into a row holding its name and value."""
     return figures.unpivot([], figures.columns, name, value)

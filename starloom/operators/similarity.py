@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import fingerprint
 from starloom.operators.joins import lookup, not_matching
 from starloom.operators.reshape import union_all
 from starloom.sources.scratch import materialize
@@ -126,7 +127,7 @@ def earlier_matches(
     array; an id has the same set in every block it appears in. The work on short sets grows with the cube of
     ``1 / (1 - threshold)``, which suits thresholds up to about nine tenths.
     """
-    rows = materialize(df.select(row_id, F.struct(*block), items).toDF("id", "block", "items"))
+    rows = materialize(df.select(row_id, fingerprint(block), items).toDF("id", "block", "items"))
     groups = materialize(rows.groupBy("block", "items").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
     repeated = groups.where("id < last_id").select("block", "items", F.col("id").alias("match_id"))
     equal = lookup(rows, repeated, ["block", "items"], "inner").where("match_id < id")

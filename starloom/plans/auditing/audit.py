@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.model import LoadWindow, Table
+from starloom.model import Table
 from starloom.operators import integrity, temporal
 from starloom.operators.duplicates import duplicate_groups
+from starloom.operators.joins import not_matching
 from starloom.operators.profiling import duplicate_keys, null_counts, value_counts
 from starloom.operators.reshape import literal_rows
 from starloom.plans.auditing.salaries import salary_coverage, salary_ranges
-from starloom.plans.auditing.volume import outlier_days, postings_per
+from starloom.plans.auditing.volume import outlier_days
 from starloom.plans.loading.facts import build_warehouse
 from starloom.plans.postings import SALARIES, read_sources
-from starloom.plans.schema import FACT, LOAD_YEAR, SAME_FACT, STAR_TABLES
-from starloom.plans.stored import stored_star
+from starloom.plans.schema import FACT, SAME_FACT, STAR_TABLES
+from starloom.plans.stored import stored_star, stored_window
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Warehouse
 
@@ -50,7 +51,7 @@ def _structure(draft: Draft) -> list[Finding]:
             orphans = 0
             if census[parent.name].has_orphans:
                 members = tables[parent].select(parent.primary_key).toDF(column)
-                orphans = integrity.foreign_key_orphans(rows, {column: members}).first().orphan_rows
+                orphans = not_matching(rows, members.dropna()).count()
             findings.append(("orphans", column, orphans))
     return findings
 
@@ -82,41 +83,42 @@ def _salaries(draft: Draft, adverts: DataFrame) -> list[Finding]:
     return [("missing", salary, nulls[f"null_{salary}"]) for salary in SALARIES]
 
 
-def _time(draft: Draft, adverts: DataFrame, window: LoadWindow) -> list[Finding]:
-    calendar = stored_star(draft).dimensions["date_key"]
+def _time(draft: Draft, adverts: DataFrame) -> list[Finding]:
+    periods = {"date_posted_month": "month", "date_posted_calendar_week": "week"}
+    calendar = stored_star(draft).dimensions["date_key"].withColumnsRenamed(periods)
     undated, daily, *_ = run_together(
         draft.spark,
         temporal.unknown_member_count(adverts, "date_key").first,
         lambda: draft.write(DAILY_COUNTS, temporal.daily_volume(adverts, calendar, "date_key", "date_posted")),
-        lambda: draft.write(MONTHLY_COUNTS, postings_per("month", adverts, calendar, on="date_key")),
-        lambda: draft.write(WEEKLY_COUNTS, postings_per("week", adverts, calendar, on="date_key")),
+        lambda: draft.write(MONTHLY_COUNTS, temporal.period_counts(adverts, calendar, "date_key", "month")),
+        lambda: draft.write(WEEKLY_COUNTS, temporal.period_counts(adverts, calendar, "date_key", "week")),
     )
-    days = dict(temporal.outlier_directions(outlier_days(daily, window)).collect())
+    days = dict(temporal.outlier_directions(outlier_days(daily, stored_window(draft))).collect())
     return [
         ("missing", "date_key", undated.row_count),
         *[("outlier_days", direction, days.get(direction, 0)) for direction in "+-"],
     ]
 
 
-def _content(draft: Draft, window: LoadWindow) -> list[Finding]:
+def _content(draft: Draft) -> list[Finding]:
     """The checks on the fact with one row per advert and day, which also knows how many rows each stood for."""
     adverts = materialize(value_counts(draft.read(FACT), SAME_FACT.content_and_day))
     return _all_findings(
         draft.spark,
         partial(_repeats, adverts),
         partial(_salaries, draft, adverts),
-        partial(_time, draft, adverts, window),
+        partial(_time, draft, adverts),
     )
 
 
-def write_audit(draft: Draft, window: LoadWindow = LOAD_YEAR) -> None:
+def write_audit(draft: Draft) -> None:
     """Audit the nine stored tables and write the report, with its salary and volume tables beside it.
 
     Structure, relations and duplicates are checked on the fact as it is stored. Completeness, ranges and
     volume are checked with same-day copies left out, whether or not the repair has removed them yet.
     """
     findings = _all_findings(
-        draft.spark, partial(_structure, draft), partial(_grain, draft.read(FACT)), partial(_content, draft, window)
+        draft.spark, partial(_structure, draft), partial(_grain, draft.read(FACT)), partial(_content, draft)
     )
     draft.write(AUDIT_REPORT, literal_rows(draft.spark, list(AUDIT_REPORT.columns), findings))
 

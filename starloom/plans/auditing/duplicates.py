@@ -5,32 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import fingerprint
 from starloom.functions.text import UNKNOWN, plain_form
 from starloom.operators import duplicates
 from starloom.operators.joins import lookup
-from starloom.operators.profiling import value_counts
-from starloom.plans.postings import CONTENT, SAME_POSTING, cleaned, loaded, raw_postings, staged
+from starloom.plans.postings import CONTENT, cleaned, fingerprinted, loaded, raw_postings, staged
+from starloom.sources.scratch import materialize
 
 
 def same_day_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the adverts that were collected more than once on one day."""
-    return duplicates.duplicate_groups(loaded(raw_postings(spark, source_dir)), SAME_POSTING.content_and_day)
+    return duplicates.duplicate_groups(staged(raw_postings(spark, source_dir)).distinct(), [*CONTENT, "date_posted"])
 
 
 def duplicate_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each advert that was loaded more than once, give how often and over what span of days."""
-    return duplicates.duplicate_spans(loaded(raw_postings(spark, source_dir)), CONTENT, "date_posted")
+    return duplicates.duplicate_spans(staged(raw_postings(spark, source_dir)).distinct(), CONTENT, "date_posted")
 
 
 def duplicate_span_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise how far apart the copies of an advert lie, to tell repeated collection from reposting."""
-    return duplicates.span_summary(duplicate_spans(spark, source_dir))
+    spans = duplicates.duplicate_spans(loaded(raw_postings(spark, source_dir)), ["advert"], "date_posted")
+    return duplicates.span_summary(spans)
 
 
 def repost_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trace each repost to its original and to the posting just before it."""
     # An advert has at most one cleaned posting a day, which bounds the window.
-    advert = Window.partitionBy(*CONTENT).orderBy("date_posted")
+    advert = Window.partitionBy("advert").orderBy("date_posted")
     traced = cleaned(raw_postings(spark, source_dir)).select(
         "job_id",
         "date_posted",
@@ -47,32 +49,35 @@ def cross_channel_postings(spark: SparkSession, source_dir: str, max_gap_days: i
     """Find adverts spread over several channels within days, which the exact duplicate checks miss.
 
     Postings of one company, place and title (case and spacing aside) form a burst until they pause for more
-    than ``max_gap_days``. Bursts are cut on daily totals, and channels are counted only where they differ.
+    than ``max_gap_days``. Bursts are cut on daily totals, so a window holds at most a row per calendar day.
+    Only those with several postings then go back to the postings for their channels.
     """
-    advert = ["company_id", "title_form", "job_location"]
+    opening = ["company_id", "title_form", "job_location"]
     postings = raw_postings(spark, source_dir).where(F.isnotnull("company_id") & (F.col("job_title") != UNKNOWN))
-    title_form = plain_form("job_title")
-
-    by_day = Window.partitionBy(*advert).orderBy("date_posted")
-    opens_burst = F.datediff("date_posted", F.lag("date_posted").over(by_day)) > max_gap_days
+    sightings = (
+        fingerprinted(postings, "company_id", "job_title", "job_location", "job_via")
+        .withColumn("title_form", plain_form("job_title"))
+        .withColumn("opening", fingerprint(opening))
+    )
+    by_day = Window.partitionBy("opening").orderBy("date_posted")
     bursts = (
-        cleaned(postings)
-        .withColumn("title_form", title_form)
-        .groupBy(*advert, "date_posted")
-        .agg(F.count("*").alias("postings"), F.min("job_via").alias("one_via"), F.max("job_via").alias("other_via"))
-        .withColumn("opens_burst", opens_burst)
-        .withColumn("burst", F.count_if("opens_burst").over(by_day))
-        .groupBy(*advert, "burst")
+        sightings.groupBy("opening", "date_posted")
+        .agg(F.count_distinct("advert").alias("postings"))
+        .withColumn("after_pause", F.datediff("date_posted", F.lag("date_posted").over(by_day)) > max_gap_days)
+        .withColumn("burst", F.count_if("after_pause").over(by_day))
+        .groupBy("opening", "burst")
         .agg(
             F.min("date_posted").alias("first_date"),
             F.max("date_posted").alias("last_date"),
             F.sum("postings").alias("postings"),
-            (F.min("one_via") != F.max("other_via")).alias("is_spread"),
         )
-        .where("is_spread")
+        .where("postings > 1")
     )
-    sightings = staged(postings).withColumn("title_form", title_form).select(*advert, "date_posted", "job_via")
     in_burst = F.col("date_posted").between(F.col("first_date"), F.col("last_date"))
-    burst = [*advert, "first_date", "last_date", "postings"]
-    channels = lookup(sightings, bursts, advert, "inner").where(in_burst).select(*burst, "job_via").distinct()
-    return value_counts(channels, burst, "channels")
+    return (
+        lookup(sightings, materialize(bursts), ["opening"], "inner")
+        .where(in_burst)
+        .groupBy(*opening, "first_date", "last_date", "postings")
+        .agg(F.count_distinct("job_via").alias("channels"))
+        .where("channels > 1")
+    )

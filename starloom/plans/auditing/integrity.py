@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import UNKNOWN_DATE_KEY, date_key
+from starloom.functions.dates import UNKNOWN_DAY
 from starloom.functions.text import or_unknown
 from starloom.operators import integrity
 from starloom.operators.dimensions import fill_gaps
@@ -14,9 +14,9 @@ from starloom.operators.joins import matching
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.profiling import duplicate_keys, value_counts
 from starloom.operators.star import drill_through, star_breakdown
-from starloom.plans.loading.dimensions import posting_calendar
-from starloom.plans.postings import loaded, raw_postings
-from starloom.plans.schema import COMPANY_DIM, DATE_DIM, EXTRACTED
+from starloom.plans.loading.dimensions import calendar_days
+from starloom.plans.postings import loaded, raw_postings, staged
+from starloom.plans.schema import EXTRACTED, FACT
 from starloom.plans.stored import stored_star
 from starloom.sources import raw
 from starloom.sources.parquet import read_table
@@ -32,12 +32,13 @@ INTENDED_KEYS = {
     raw.COMPANY_CHANGES: ["change_id"],
 }
 
-DRILL_COLUMNS = ("job_key", "job_id", "company_name", "job_title", "job_title_short", "job_country", "job_location")
+DRILL_COLUMNS = ("job_title", "job_title_short", "job_country", "job_location")
 
 
 def company_postings(release: Release, company_key: int) -> DataFrame:
     """Drill through from one company of a stored warehouse to its postings."""
-    return drill_through(stored_star(release), DRILL_COLUMNS, F.col("company_key") == company_key)
+    columns = ["job_key", "job_id", "company_name", *DRILL_COLUMNS]
+    return drill_through(stored_star(release), columns, F.col("company_key") == company_key)
 
 
 def company_countries(release: Release, company_key: int) -> DataFrame:
@@ -45,6 +46,16 @@ def company_countries(release: Release, company_key: int) -> DataFrame:
     return star_breakdown(stored_star(release), ["job_country"], F.col("company_key") == company_key)
 
 
+def _members(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """For each foreign key of the fact, the source values that its dimension has members for."""
+    postings = fill_gaps(raw_postings(spark, source_dir))
+    return {
+        "company_key": read_table(spark, source_dir, raw.COMPANIES).select("company_id"),
+        "date_key": calendar_days(spark),
+        **{dimension.key: postings.select(*dimension.attributes) for dimension in EXTRACTED},
+    }
+
+
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every value that repeats in the intended key of a raw table."""
     tables = {table: read_table(spark, source_dir, table) for table in INTENDED_KEYS}
@@ -56,14 +67,9 @@ def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     deliveries = read_table(spark, source_dir, raw.POSTING_FEED).where(~F.col("withdrawn")).distinct()
     day = F.col("job_posted_date").cast("date")
     # Only a missing date may find the unknown day, not one that happens to fall on it.
-    day_key = F.when(day.isNull(), UNKNOWN_DATE_KEY).otherwise(F.nullif(date_key(day), F.lit(UNKNOWN_DATE_KEY)))
-    known = fill_gaps(raw_postings(spark, source_dir))
-    parents = {
-        "company_key": read_table(spark, source_dir, raw.COMPANIES).select("company_id"),
-        "date_key": posting_calendar(spark).select(DATE_DIM.primary_key),
-        **{dimension.key: known.select(*dimension.attributes) for dimension in EXTRACTED},
-    }
-    return integrity.foreign_key_orphans(fill_gaps(deliveries).withColumn(DATE_DIM.primary_key, day_key), parents)
+    calendar_day = F.when(day.isNull(), UNKNOWN_DAY).when(day != F.lit(UNKNOWN_DAY), day)
+    incoming = fill_gaps(deliveries).withColumn("date_posted", calendar_day)
+    return integrity.foreign_key_orphans(incoming, _members(spark, source_dir))
 
 
 def bridge_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,37 +94,33 @@ def duplicate_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dimension_member_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show, per dimension, how many members no posting refers to and how many the busiest one carries."""
-    postings = raw_postings(spark, source_dir)
-    members = {
-        COMPANY_DIM.name: read_table(spark, source_dir, raw.COMPANIES).select("company_id"),
-        DATE_DIM.name: posting_calendar(spark).select("date_posted"),
-        **{dimension.table.name: fill_gaps(postings).select(*dimension.attributes) for dimension in EXTRACTED},
-    }
-    return integrity.member_usage(loaded(postings), members)
+    members = {FACT.foreign_keys[key].name: values for key, values in _members(spark, source_dir).items()}
+    return integrity.member_usage(staged(raw_postings(spark, source_dir)).distinct(), members)
 
 
 def company_density(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the loaded postings of each company, densest first."""
-    fact = loaded(raw_postings(spark, source_dir)).withColumnRenamed("company_id", "company_key")
+    fact = loaded(raw_postings(spark, source_dir), "company_id").withColumnRenamed("company_id", "company_key")
     return integrity.referential_density(fact, "company_key")
 
 
-def _densest_company(spark: SparkSession, source_dir: str) -> DataFrame:
+def _densest_company(spark: SparkSession, source_dir: str, *carried: str) -> DataFrame:
     """The loaded postings of the listed company that has most, with its name; none if no company has any."""
-    postings = loaded(raw_postings(spark, source_dir))
+    postings = raw_postings(spark, source_dir)
     listed = read_table(spark, source_dir, raw.COMPANIES).select("company_id", or_unknown("name").alias("name"))
-    density = value_counts(postings, ["company_id"]).join(listed, "company_id")
+    density = value_counts(loaded(postings, "company_id"), ["company_id"]).join(listed, "company_id")
     company_id, _, name = density.orderBy(F.desc("row_count"), "company_id").first() or (None, None, None)
-    return postings.where(F.col("company_id") == company_id).withColumn("company_name", F.lit(name).cast("string"))
+    its_postings = loaded(postings.where(F.col("company_id") == company_id), "company_id", *carried)
+    return its_postings.withColumn("company_name", F.lit(name).cast("string"))
 
 
 def densest_company_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the postings of the densest company, keyed among themselves, with their titles and places."""
-    key, *attributes = DRILL_COLUMNS
-    return assign_surrogate_keys(_densest_company(spark, source_dir).select(*attributes), key)
+    postings = _densest_company(spark, source_dir, *DRILL_COLUMNS)
+    return assign_surrogate_keys(postings.select("job_id", "company_name", *DRILL_COLUMNS), "job_key")
 
 
 def densest_company_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Break the densest company's postings down by country, largest first."""
-    postings = _densest_company(spark, source_dir).withColumnRenamed("company_id", "company_key")
+    postings = _densest_company(spark, source_dir, "job_country").withColumnRenamed("company_id", "company_key")
     return value_counts(postings, ["company_key", "job_country"], "job_count").orderBy(F.desc("job_count"))

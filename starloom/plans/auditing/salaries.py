@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import measures
-from starloom.plans.postings import cleaned, raw_postings
+from starloom.plans.postings import SALARIES, cleaned, raw_postings
 
 SALARY_LABELS = {"salary_year_avg": "year_salary", "salary_hour_avg": "hour_salary"}
 
@@ -38,22 +38,22 @@ def salary_ranges(postings: DataFrame) -> DataFrame:
 
 def salary_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure what share of the postings states a yearly and an hourly salary."""
-    return salary_coverage(cleaned(raw_postings(spark, source_dir)))
+    return salary_coverage(cleaned(raw_postings(spark, source_dir), *SALARIES))
 
 
 def salary_completeness_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how complete salary data is in each country."""
-    return salary_coverage(cleaned(raw_postings(spark, source_dir)), by=["job_country"])
+    return salary_coverage(cleaned(raw_postings(spark, source_dir), "job_country", *SALARIES), by=["job_country"])
 
 
 def salary_ranges_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that salaries are plausible: extremes, median and spread per country."""
-    return salary_ranges(cleaned(raw_postings(spark, source_dir)))
+    return salary_ranges(cleaned(raw_postings(spark, source_dir), "job_country", *SALARIES))
 
 
 def salary_outlier_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the postings whose yearly salary lies far outside the quartiles of their country."""
-    postings = cleaned(raw_postings(spark, source_dir))
+    postings = cleaned(raw_postings(spark, source_dir), "job_country", "salary_year_avg")
     salaries = postings.select("job_id", "date_posted", "job_country", "salary_year_avg")
     outliers = measures.fence_outliers(salaries, "salary_year_avg", by=["job_country"])
     return outliers.withColumns({name: F.col(name).cast("double") for name in ("q1", "q3")})
@@ -61,5 +61,6 @@ def salary_outlier_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def salary_trimmed_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Derive a plausible salary range per country by removing extreme values until none is left."""
-    ranges = measures.trimmed_ranges(cleaned(raw_postings(spark, source_dir)), "salary_year_avg", ["job_country"])
+    postings = cleaned(raw_postings(spark, source_dir), "job_country", "salary_year_avg")
+    ranges = measures.trimmed_ranges(postings, "salary_year_avg", ["job_country"])
     return ranges.withColumnsRenamed({"value_count": "salaries", "passes": "rounds"})

@@ -5,21 +5,15 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.model import LoadWindow
 from starloom.operators import temporal
 from starloom.operators.calendar import date_spine
-from starloom.plans.loading.dimensions import posting_calendar
+from starloom.plans.loading.dimensions import calendar_days
 from starloom.plans.postings import cleaned, raw_postings
 from starloom.plans.schema import LOAD_YEAR
 
-PERIOD_COLUMNS = {"month": "date_posted_month", "week": "date_posted_calendar_week"}
-
-
-def postings_per(period: str, postings: DataFrame, calendar: DataFrame, on: str = "date_posted") -> DataFrame:
-    """Postings per ``month`` or ISO ``week`` number. The year is not part of either."""
-    return temporal.period_counts(postings, calendar.withColumnRenamed(PERIOD_COLUMNS[period], period), on, period)
-
 
 def outlier_days(daily: DataFrame, window: LoadWindow = LOAD_YEAR) -> DataFrame:
     """The days that jump or drop, except the window's ends: one has no predecessor, the other may be cut short."""
@@ -28,18 +22,20 @@ def outlier_days(daily: DataFrame, window: LoadWindow = LOAD_YEAR) -> DataFrame:
 
 def monthly_posting_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the postings of each month."""
-    return postings_per("month", cleaned(raw_postings(spark, source_dir)), posting_calendar(spark))
+    calendar = calendar_days(spark).withColumn("month", F.month("date_posted"))
+    return temporal.period_counts(cleaned(raw_postings(spark, source_dir)), calendar, on="date_posted", by="month")
 
 
 def weekly_posting_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the postings of each ISO week number; New Year's Day can share week 52 with late December."""
-    return postings_per("week", cleaned(raw_postings(spark, source_dir)), posting_calendar(spark))
+    calendar = calendar_days(spark).withColumn("week", F.weekofyear("date_posted"))
+    return temporal.period_counts(cleaned(raw_postings(spark, source_dir)), calendar, on="date_posted", by="week")
 
 
 def daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the postings of every calendar day and the change from the day before."""
     postings = cleaned(raw_postings(spark, source_dir))
-    daily = temporal.daily_volume(postings, posting_calendar(spark), on="date_posted", day="date_posted")
+    daily = temporal.daily_volume(postings, calendar_days(spark), on="date_posted", day="date_posted")
     return daily.orderBy("date_posted")
 
 

@@ -46,7 +46,9 @@ def _strong_dependencies(df: DataFrame, attributes: Sequence[str]) -> list[tuple
     column would seem to determine everything.
     """
     pairs = list(combinations([_NO_COLUMN, *attributes], 2))
-    profile = dependency_profile(df.withColumn(_NO_COLUMN, F.lit("")), pairs).collect() if pairs else []
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in attributes}
+    hashed = df.withColumns({_NO_COLUMN: F.lit(0).cast("bigint"), **hashes})
+    profile = dependency_profile(hashed, pairs).collect() if pairs else []
     error = {
         (row.determinant, row.dependent): row.violating_rows / (row.compared_rows - row.determinant_values)
         for row in profile
@@ -94,10 +96,11 @@ def suggest_design(df: DataFrame) -> DataFrame:
         else:
             advice[name] = "dimension", f"{finest}_dim", evidence.get(name, "too many values for the junk dimension")
 
+    measured = {name: (row.estimate, (rows - row.counted_rows) / max(rows, 1)) for name, row in figures.items()}
     suggestions = literal_rows(
         df.sparkSession,
         ["column_name", "role", "suggested_table", "reason", "distinct_values", "null_share"],
-        [(name, *advice[name], row.estimate, (rows - row.counted_rows) / max(rows, 1)) for name, row in figures.items()],
+        [(name, *advice[name], *measured[name]) for name in df.columns],
     )
     return suggestions.withColumn("distinct_values", F.col("distinct_values").cast("bigint"))
 

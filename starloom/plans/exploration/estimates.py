@@ -39,7 +39,7 @@ def approx_dense_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_salary_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the 5th, 50th and 95th percentile of yearly pay per country."""
     estimates = sketches.approx_percentiles(
-        cleaned(raw_postings(spark, source_dir)),
+        cleaned(raw_postings(spark, source_dir), "job_country", "salary_year_avg"),
         "salary_year_avg",
         {"p05": 0.05, "p50": 0.5, "p95": 0.95},
         by=["job_country"],

@@ -27,7 +27,9 @@ STATE = {name: sql_type for name, sql_type in COMPANY_DIM.columns.items() if nam
 CHANGE_ORDER = {"changed_at": "timestamp_ntz", "change_id": "bigint"}
 
 APPLIED_CHANGES = Table("company_dim_changes", {"company_key": "bigint", **CHANGE_ORDER})
-PLACEHOLDERS = Table("company_placeholders", {"company_key": "bigint", "jobs": "bigint", "first_posted": "timestamp_ntz"})
+PLACEHOLDERS = Table(
+    "company_placeholders", {"company_key": "bigint", "jobs": "bigint", "first_posted": "timestamp_ntz"}
+)
 COMPANY_HISTORY = Table(
     "company_history",
     {
@@ -71,9 +73,8 @@ def company_overwrite_upsert(spark: SparkSession, source_dir: str, warehouse_dir
     before = warehouse.read(COMPANY_DIM).select("company_key", F.struct(*STATE).alias("before"))
     with warehouse.transaction() as draft:
         overwrite_companies(draft, read_table(spark, source_dir, COMPANY_CHANGES))
-    action = (
-        F.when(F.isnull("before"), "inserted").when(F.col("before") != F.struct(*STATE), "updated").otherwise("unchanged")
-    )
+    differs = F.col("before") != F.struct(*STATE)
+    action = F.when(F.isnull("before"), "inserted").when(differs, "updated").otherwise("unchanged")
     return warehouse.read(COMPANY_DIM).join(before, "company_key", "left").withColumn("action", action).drop("before")
 
 
@@ -125,7 +126,7 @@ def postings_company_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     states = latest_rows(changes, ["company_id", "changed_at"], ["change_id"]).withColumnsRenamed(
         {"changed_at": "job_posted_date", "name": "name_then"}
     )
-    latest = latest_rows(changes, ["company_id"], list(CHANGE_ORDER)).select("company_id", F.col("name").alias("latest"))
+    latest = latest_rows(changes, ["company_id"], list(CHANGE_ORDER)).selectExpr("company_id", "name AS latest")
     names = read_table(spark, source_dir, COMPANIES).select("company_id", "name").join(latest, "company_id", "full")
     return lookup(as_of_join(postings, states, "company_id", "job_posted_date"), names, ["company_id"]).select(
         *postings.columns,

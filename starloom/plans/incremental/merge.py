@@ -16,31 +16,20 @@ from starloom.concurrency import run_together
 from starloom.functions.dates import key_date
 from starloom.model import Dimension, LoadWindow, Table
 from starloom.operators.dimensions import extract_dimension, new_members
-from starloom.operators.duplicates import COPY, ORIGINAL, REPOST, classify, surplus_keys
+from starloom.operators.duplicates import COPY, ORIGINAL, REPOST, classify, repeated_groups, surplus_keys
 from starloom.operators.facts import load_window
 from starloom.operators.joins import lookup, matching, not_matching
-from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.ranking import latest_rows
 from starloom.operators.reshape import union_all
 from starloom.plans.incremental.ledger import delivery_ledger, last_key, take_newer
-from starloom.plans.loading.facts import fact_rows, skill_pairs, write_postings
+from starloom.plans.loading.facts import bridge_rows, fact_rows, write_postings
 from starloom.plans.loading.populate import QUARANTINED_LINKS, QUARANTINED_POSTINGS, populate, postings_with_skills
 from starloom.plans.loading.rejects import judge_postings
 from starloom.plans.postings import CONTENT, raw_postings, read_sources
 from starloom.plans.repair.duplicates import DELETED_LINKS, DELETED_POSTINGS, repair_duplicates
 from starloom.plans.repair.relocation import flag_is_relocated
-from starloom.plans.schema import (
-    BRIDGE,
-    COMPANY_DIM,
-    EXTRACTED,
-    FACT,
-    LOAD_YEAR,
-    REPAIRED_FACT,
-    SAME_FACT,
-    SKILLS_DIM,
-    TITLE,
-)
-from starloom.plans.stored import stored_postings
+from starloom.plans.schema import BRIDGE, COMPANY_DIM, EXTRACTED, FACT, REPAIRED_FACT, SAME_FACT, SKILLS_DIM, TITLE
+from starloom.plans.stored import stored_postings, stored_window
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, POSTING_FEED
 from starloom.sources.scratch import materialize
@@ -71,13 +60,13 @@ def _admitted_postings(draft: Draft, postings: DataFrame, window: LoadWindow) ->
     return judged.where(F.isnull("reason")).drop("reason")
 
 
-def _admitted_links(draft: Draft, pairs: DataFrame) -> DataFrame:
+def _admitted_links(draft: Draft, links: DataFrame, fact: DataFrame) -> DataFrame:
     if QUARANTINED_LINKS not in draft:
-        return pairs
-    catalogued = draft.read(SKILLS_DIM).select("skill_key")
-    stray = not_matching(pairs, catalogued).withColumnRenamed("skill_key", "skill_id")
+        return links
+    catalogued = draft.read(SKILLS_DIM).select(F.col("skill_key").alias("skill_id"))
+    stray = matching(not_matching(links, catalogued), fact.select("job_id").distinct())
     draft.append(QUARANTINED_LINKS, stray.withColumn("reason", F.lit("unknown_skill")))
-    return matching(pairs, catalogued)
+    return matching(links, catalogued)
 
 
 def _rows_with_status(draft: Draft) -> DataFrame:
@@ -94,15 +83,15 @@ def _rejudged(stored: DataFrame, outgoing: DataFrame, incoming: DataFrame) -> Da
     """
     adverts = outgoing.select(*SAME_FACT.content).union(incoming.select(*SAME_FACT.content)).distinct()
     staying = not_matching(matching(stored, adverts), outgoing.select("job_key"))
-    judged = classify(materialize(staying.unionByName(incoming, allowMissingColumns=True)), SAME_FACT)
+    rows = materialize(staying.unionByName(incoming, allowMissingColumns=True))
+    judged = classify(rows, repeated_groups(rows, SAME_FACT), SAME_FACT)
     return materialize(judged.where(~F.col("status").eqNullSafe(F.col("status_before"))))
 
 
-def _merge_bridge(draft: Draft, leaving: DataFrame, placed: DataFrame, new_pairs: DataFrame) -> None:
+def _merge_bridge(draft: Draft, leaving: DataFrame, placed: DataFrame, delivered_links: DataFrame) -> None:
     """Make the links follow their fact rows: out with those that left, to the archive with those that are copies."""
-    after = last_key(draft, BRIDGE, DELETED_LINKS)
-    order = BRIDGE.layout.sort_by
-    links = assign_surrogate_keys(_admitted_links(draft, new_pairs).select(*order), BRIDGE.primary_key, order, after)
+    admitted = _admitted_links(draft, delivered_links, placed)
+    links = bridge_rows(admitted, placed, after=last_key(draft, BRIDGE, DELETED_LINKS))
     if DELETED_LINKS in draft:
         stored = union_all(draft.read_all([BRIDGE, DELETED_LINKS]).values())
         links = materialize(links.unionByName(matching(stored, placed.select("job_key"))))
@@ -112,9 +101,7 @@ def _merge_bridge(draft: Draft, leaving: DataFrame, placed: DataFrame, new_pairs
     draft.merge(BRIDGE, leaving, links)
 
 
-def merge_feed(
-    draft: Draft, feed: DataFrame, feed_skills: DataFrame | None = None, window: LoadWindow = LOAD_YEAR
-) -> None:
+def merge_feed(draft: Draft, feed: DataFrame, feed_skills: DataFrame | None = None) -> None:
     """Apply a batch of deliveries. Untouched rows keep their keys, and untouched months their files.
 
     ``feed_skills`` holds the skill lists of the deliveries, and is needed if the warehouse has a bridge.
@@ -128,6 +115,7 @@ def merge_feed(
     if deliveries is None:
         return
 
+    window = stored_window(draft)
     postings = _admitted_postings(draft, deliveries.where(~F.col("withdrawn")).select(*JOB_POSTINGS.columns), window)
     is_repaired = DELETED_POSTINGS in draft
     stored = _rows_with_status(draft) if is_repaired else draft.read(FACT)
@@ -154,8 +142,8 @@ def merge_feed(
     else:
         writes = [partial(draft.merge, FACT, leaving, incoming)]
     if BRIDGE in draft:
-        links = feed_skills.distinct().join(deliveries.select("delivery_id", "job_id"), "delivery_id")
-        writes.append(partial(_merge_bridge, draft, leaving, placed, skill_pairs(links, incoming)))
+        links = feed_skills.join(deliveries.select("delivery_id", "job_id"), "delivery_id")
+        writes.append(partial(_merge_bridge, draft, leaving, placed, links))
     run_together(draft.spark, *writes)
 
 

@@ -41,7 +41,8 @@ def _balances(entries: DataFrame, *by: str) -> DataFrame:
 
 def store_summary(draft: Draft, postings: DataFrame) -> None:
     """Summarise the loaded postings by month, country and role."""
-    journal = draft.write(SUMMARY_JOURNAL, _entries(loaded(postings)))
+    summarised = loaded(postings, "job_country", "job_title_short", "salary_year_avg")
+    journal = draft.write(SUMMARY_JOURNAL, _entries(summarised))
     draft.write(MONTHLY_SUMMARY, _balances(journal, *GROUP))
 
 

@@ -25,5 +25,6 @@ def report_scores(warehouse: Warehouse, model: str, scores: DataFrame) -> None:
     """Append the columns of the one-row ``scores`` to the warehouse's table of model scores, and log them."""
     metrics = to_long(scores.select(*[F.col(name).cast("double") for name in scores.columns]), "metric", "value")
     with warehouse.transaction() as draft:
-        stored = draft.append(MODEL_SCORES, metrics.withColumns({"model": F.lit(model), "release": F.lit(draft.number)}))
+        origin = {"model": F.lit(model), "release": F.lit(draft.number)}
+        stored = draft.append(MODEL_SCORES, metrics.withColumns(origin))
     _log.info("%s: %s", model, dict(stored.select("metric", "value").collect()))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
-from statistics import median
+from statistics import fmean, median
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
@@ -14,45 +14,54 @@ from starloom.operators.profiling import value_counts
 from starloom.plans.postings import cleaned, raw_postings
 from starloom.sources.scratch import materialize
 
-# A day this long ago counts half as much towards the current level as yesterday.
-HALF_LIFE_DAYS = 21
+# After this many days a day counts half: towards the overall level, and towards a country's share of it.
+LEVEL_HALF_LIFE = 10
+SHARE_HALF_LIFE = 30
 # Days with less than this share of the usual total are outages, and say nothing about demand.
 OUTAGE_SHARE = 0.4
-# The postings it takes for a country's own weekly pattern to count as much as the common one.
-PATTERN_PRIOR = 100
+# The postings it takes for a country's own deviation to count half.
+PRIOR_POSTINGS = 100
+
+
+def _expected_totals(totals: Mapping[date, int], first_day: date) -> list[float]:
+    """For each weekday from Monday, the overall volume to expect: its usual factor times the recent level."""
+    usual = fmean(totals.values()) if totals else 1
+    pattern = [fmean([usual, *(n for day, n in totals.items() if day.weekday() == weekday)]) for weekday in range(7)]
+    weights = {day: 0.5 ** ((first_day - day).days / LEVEL_HALF_LIFE) for day in totals}
+    seen = sum(weight * totals[day] for day, weight in weights.items())
+    expected = sum(weight * pattern[day.weekday()] for day, weight in weights.items())
+    return [typical * seen / (expected or 1) for typical in pattern]
 
 
 def forecast_volume(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """From ``job_country, date_posted, postings`` before ``first_day``: a ``forecast`` per country and later day.
 
-    It is the country's recent level times its factor for the weekday. Small countries borrow the weekly pattern
-    of all countries together, which is worked out from one total per calendar day.
+    The overall volume is forecast from one total per calendar day. A country gets its long-run share of that,
+    tilted by how it has deviated lately and on that weekday. The fewer its postings, the less it is tilted.
     """
-    day, postings = F.col("date_posted"), F.col("postings")
+    day = F.col("date_posted")
     history = daily.where(day < F.lit(first_day))
-    totals = dict(history.groupBy(day).agg(F.sum(postings)).collect())
-    usual = median(totals.values()) if totals else 0
-    sound = {when: volume for when, volume in totals.items() if volume >= OUTAGE_SHARE * usual}
+    totals = dict(history.groupBy(day).agg(F.sum("postings")).collect())
+    least = OUTAGE_SHARE * median(totals.values() or [0])
+    sound = {when: volume for when, volume in totals.items() if volume >= least}
+    postings = F.when(~day.isin(list(totals.keys() - sound.keys())), F.col("postings"))
+    share = total(postings) / max(sum(sound.values()), 1)
 
-    def per_weekday(values: list[float]) -> np.ndarray:
-        return np.bincount(np.array([when.weekday() for when in sound], dtype=int), values, minlength=7)
+    def tilt(own: Column, overall: float) -> Column:
+        return (total(own) + PRIOR_POSTINGS) / (share * overall + PRIOR_POSTINGS)
 
-    volume = per_weekday(list(sound.values()))
-    common = (volume + 1) / (per_weekday([1] * len(sound)) + 1 / max(usual, 1))
-    recency = per_weekday([0.5 ** ((first_day - when).days / HALF_LIFE_DAYS) for when in sound])
+    lately = tilt(
+        postings * F.pow(0.5, F.datediff(F.lit(first_day), day) / SHARE_HALF_LIFE),
+        sum(volume * 0.5 ** ((first_day - when).days / SHARE_HALF_LIFE) for when, volume in sound.items()),
+    )
+    by_weekday = []
+    for weekday, expected in enumerate(_expected_totals(sound, first_day)):
+        overall = sum(volume for when, volume in sound.items() if when.weekday() == weekday)
+        by_weekday.append(expected * share * lately * tilt(F.when(F.weekday(day) == weekday, postings), overall))
 
-    counted = F.when(~day.isin(list(totals.keys() - sound.keys())), postings)
-    factors = [
-        (total(F.when(F.weekday(day) == weekday, counted)) + PATTERN_PRIOR)
-        / (total(counted) * float(volume[weekday] / max(volume.sum(), 1)) + PATTERN_PRIOR)
-        * float(common[weekday])
-        for weekday in range(7)
-    ]
-    recent = total(counted * F.pow(0.5, F.datediff(F.lit(first_day), day) / HALF_LIFE_DAYS))
-    models = history.groupBy("job_country").agg(F.array(*factors).alias("factors"), recent.alias("recent"))
-    level = F.col("recent") / sum(F.get("factors", weekday) * float(recency[weekday]) for weekday in range(7))
+    models = history.groupBy("job_country").agg(F.array(*by_weekday).alias("by_weekday"))
     ahead = models.withColumn("date_posted", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-    return ahead.select("job_country", day, (level * F.get("factors", F.weekday(day))).alias("forecast"))
+    return ahead.select("job_country", day, F.get("by_weekday", F.weekday(day)).alias("forecast"))
 
 
 def daily_volume_forecast(
@@ -60,6 +69,6 @@ def daily_volume_forecast(
 ) -> DataFrame:
     """Forecast each country's daily postings from the time before, beside what was then collected."""
     series = ["job_country", "date_posted"]
-    daily = materialize(value_counts(cleaned(raw_postings(spark, source_dir)), series, "postings"))
+    daily = materialize(value_counts(cleaned(raw_postings(spark, source_dir), "job_country"), series, "postings"))
     compared = forecast_volume(daily, first_day, last_day).join(daily, series, "left").fillna(0, "postings")
     return compared.select(*series, "postings", "forecast")

@@ -53,9 +53,10 @@ def short_title_classifier(spark: SparkSession, source_dir: str, warehouse_dir:
         F.when(or_unknown("job_title_short") == UNKNOWN, UNLABELLED)
         .when(F.col("job_posted_date") < midnight(FIRST_TEST_DAY), TRAIN)
         .otherwise(TEST)
+        .alias("split")
     )
     postings = raw_postings(spark, source_dir).where(F.isnotnull("job_title"))
-    titles = postings.select("job_id", "job_title", "job_title_short", split.alias("split"), title_words().alias("words"))
+    titles = postings.select("job_id", "job_title", "job_title_short", split, title_words().alias("words"))
     examples = materialize(value_counts(titles, ["split", "job_title_short", "words"]))
     classify = train_role_classifier(examples.where(F.col("split") == TRAIN))
 

@@ -47,7 +47,8 @@ def estimate_salaries(postings: DataFrame) -> DataFrame:
         return postings.withColumns({"estimate": yardstick, "median_estimate": yardstick})
 
     low, high = q1 - FENCE * (q3 - q1), q3 + FENCE * (q3 - q1)
-    examples = materialize(train.select("terms", F.ln("salary_year_avg").alias("label")).where(F.col("label").between(low, high)))
+    labelled = train.select("terms", F.ln("salary_year_avg").alias("label"))
+    examples = materialize(labelled.where(F.col("label").between(low, high)))
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MODEL_TERMS, binary=True).fit(examples)
     ridge = LinearRegression(solver="normal", regParam=SHRINKAGE / rows, standardization=False)
     predicted = ridge.fit(encoder.transform(examples)).transform(encoder.transform(described))
@@ -60,7 +61,8 @@ def salary_estimate_model(spark: SparkSession, source_dir: str, warehouse_dir: s
     salary = F.col("salary_year_avg")
     period = F.when(F.col("date_posted") < F.lit(FIRST_TEST_DAY), TRAIN).otherwise(TEST)
     split = F.when(salary > 0, period).otherwise(UNLABELLED).alias("split")
-    postings = originals(raw_postings(spark, source_dir)).select("job_id", "date_posted", salary, split, "job_title", *CATEGORIES)
+    adverts = originals(raw_postings(spark, source_dir), "salary_year_avg", "job_title", *CATEGORIES)
+    postings = adverts.select("*", split).drop("advert")
     with_skills = lookup(postings, skill_sets(read_table(spark, source_dir, JOB_SKILLS)), ["job_id"])
     estimated = estimate_salaries(materialize(with_skills))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.functions.dates import UNKNOWN_DAY
 from starloom.model import Dimension, LoadWindow
-from starloom.operators.calendar import date_dimension
+from starloom.operators.calendar import add_unknown_member, date_dimension, date_spine
 from starloom.operators.dimensions import conform_dimension, extract_dimension
 from starloom.operators.profiling import date_range
 from starloom.operators.temporal import calendar_counts
@@ -36,6 +36,12 @@ def posting_calendar(spark: SparkSession, window: LoadWindow = schema.LOAD_YEAR)
     return date_dimension(spark, window.first_day, window.last_day, prefix="date_posted")
 
 
+def calendar_days(spark: SparkSession, window: LoadWindow = schema.LOAD_YEAR) -> DataFrame:
+    """Just the ``date_posted`` of every row of :func:`posting_calendar`."""
+    days = date_spine(spark, window.first_day, window.last_day, "date_posted")
+    return add_unknown_member(days, {"date_posted": UNKNOWN_DAY})
+
+
 def has_long_title() -> Column:
     """Whether a posting's short title is longer than its dimension allows; never null."""
     return (F.length("job_title_short") > schema.MAX_SHORT_TITLE).eqNullSafe(True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from hashlib import sha256
 
@@ -20,6 +21,8 @@ from starloom.plans.repair.duplicates import repair_duplicates
 from starloom.plans.schema import FACT, LOAD_YEAR, STAR_TABLES
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def _checked_bridge(draft: Draft, sources: Sources, window: LoadWindow) -> None:
     populate_bridge(draft, sources)
@@ -33,7 +36,7 @@ STAGES: dict[str, Callable[[Draft, Sources, LoadWindow], None]] = {
     "fact": populate_fact,
     "bridge": _checked_bridge,
     "repair": lambda draft, sources, window: repair_duplicates(draft),
-    "audit": lambda draft, sources, window: write_audit(draft, window),
+    "audit": lambda draft, sources, window: write_audit(draft),
 }
 
 
@@ -62,6 +65,7 @@ def run_build(
                 written = [Table(table) for table, entry in draft.tables.items() if entry is not earlier.get(table)]
                 finished[name] = dict(row_counts(draft.read_all(written)).collect())
                 ran.append(name)
+                _log.info("finished stage %s: %s", name, finished[name])
         if name == stop_after:
             return ran
     warehouse.adopt(progress.latest())

@@ -18,6 +18,7 @@ from starloom.operators.temporal import calendar_counts
 from starloom.plans.loading.dimensions import posting_calendar, write_dimensions, write_extracted_dimensions
 from starloom.plans.postings import Sources, loaded, raw_postings, staged
 from starloom.plans.schema import BRIDGE, DATE_DIM, EXTRACTED, FACT, LOAD_YEAR
+from starloom.plans.stored import record_window
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import JOB_SKILLS
 from starloom.sources.warehouse import Draft, Release, Warehouse
@@ -34,20 +35,22 @@ def fact_rows(release: Release, postings: DataFrame, window: LoadWindow = LOAD_Y
     return build_fact(with_natural_keys(staged(postings, window)), dimensions, FACT, after)
 
 
-def skill_pairs(links: DataFrame, fact: DataFrame) -> DataFrame:
-    """Each fact row with every different ``skill_key`` that is linked to its ``job_id``."""
-    return build_bridge(links.withColumnRenamed("skill_id", "skill_key"), fact, via="job_id", member="skill_key")
+def bridge_rows(links: DataFrame, fact: DataFrame, after: int = 0) -> DataFrame:
+    """Raw links as bridge rows of the given fact rows, numbered from ``after + 1`` in order of ``job_key``."""
+    pairs = build_bridge(links, fact.select("job_id", "job_key"), via="job_id", member="skill_id", order_by="job_key")
+    keys = pairs.select("job_key", F.col("skill_id").alias("skill_key"))
+    return assign_surrogate_keys(keys, BRIDGE.primary_key, after=after)
 
 
 def write_fact(draft: Draft, postings: DataFrame, window: LoadWindow = LOAD_YEAR) -> None:
     """Write the fact. Numbering has already put the rows in the order of its layout."""
     draft.write(FACT, fact_rows(draft, postings, window), in_order=True)
+    record_window(draft, window)
 
 
 def write_bridge(draft: Draft, links: DataFrame) -> None:
     """Write the bridge for the stored fact, numbered and clustered by ``job_key``."""
-    pairs = skill_pairs(links, draft.read(FACT)).select("job_key", "skill_key")
-    draft.write(BRIDGE, assign_surrogate_keys(pairs, BRIDGE.primary_key, BRIDGE.layout.sort_by), in_order=True)
+    draft.write(BRIDGE, bridge_rows(links, draft.read(FACT)), in_order=True)
 
 
 def write_postings(
@@ -90,9 +93,10 @@ def bridge_load(spark: SparkSession, source_dir: str) -> DataFrame:
     A posting's key follows from its day, company and id, so the other dimensions need not be built for this.
     """
     order = ["date_key", "company_key", "job_id"]
-    postings = with_natural_keys(loaded(raw_postings(spark, source_dir))).select(*order)
+    postings = with_natural_keys(loaded(raw_postings(spark, source_dir), "company_id")).select(*order)
     fact = assign_surrogate_keys(postings, FACT.primary_key, order)
-    pairs = skill_pairs(read_table(spark, source_dir, JOB_SKILLS), fact)
+    links = read_table(spark, source_dir, JOB_SKILLS).withColumnRenamed("skill_id", "skill_key")
+    pairs = build_bridge(links, fact, via="job_id", member="skill_key")
     return assign_surrogate_keys(pairs.select("job_key", "skill_key", "job_id", "date_key"), BRIDGE.primary_key)
 
 
@@ -109,7 +113,7 @@ def fact_load_whole_year(spark: SparkSession, source_dir: str, warehouse_dir: st
 
     # The two loads take the same rows on every day but the last, so only that day is loaded a second time.
     last_day = LOAD_YEAR.last_day
-    on_last_day = loaded(postings, replace(LOAD_YEAR, first_day=last_day)).count()
+    on_last_day = loaded(postings, window=replace(LOAD_YEAR, first_day=last_day)).count()
     day = key_date("date_key")
     standard = F.when(day == F.lit(last_day), on_last_day).when(day >= F.lit(LOAD_YEAR.first_day), F.col("fact_rows"))
     return counts.withColumn("standard_rows", standard.otherwise(0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import fingerprint
 from starloom.functions.text import UNKNOWN, plain_form
 from starloom.operators.graph import connected_components, star_edges
 from starloom.operators.joins import lookup
@@ -12,6 +13,7 @@ from starloom.operators.similarity import earlier_matches
 from starloom.plans.postings import CONTENT, raw_postings, skill_sets, staged
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import COMPANIES, JOB_SKILLS
+from starloom.sources.scratch import materialize
 
 # Names and links that unrelated companies share.
 PLACEHOLDER_NAMES = ("", "unknown", "undisclosed employer")
@@ -23,7 +25,7 @@ MIN_SKILLS_TO_COMPARE = 3
 def company_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the company ids of one employer, through chains of respelled names and shared sites."""
     companies = read_table(spark, source_dir, COMPANIES)
-    named = companies.select("company_id", plain_form("name").alias("form")).where(~F.col("form").isin(*PLACEHOLDER_NAMES))
+    named = companies.withColumn("form", plain_form("name")).where(~F.col("form").isin(*PLACEHOLDER_NAMES))
     linked = companies.where(~F.col("link").isin(*PLACEHOLDER_LINKS))
     edges = star_edges(named, "company_id", ["form"]).union(star_edges(linked, "company_id", ["link"]))
     return connected_components(companies.select("company_id"), edges, "master_company_id", "cluster_size")
@@ -31,12 +33,14 @@ def company_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
 
 def vacancy_families(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group job ids into vacancies, following reposts and same-day copies on other channels to any depth."""
+    is_identifiable = F.isnotnull("company_id") & (F.col("job_title") != UNKNOWN)
+    opening = F.when(is_identifiable, fingerprint(["company_id", "date_posted", "job_location", "job_title"]))
     postings = staged(raw_postings(spark, source_dir))
-    identifiable = postings.where(F.isnotnull("company_id") & (F.col("job_title") != UNKNOWN))
-    same_advert = star_edges(postings, "job_id", CONTENT)
-    same_opening = star_edges(identifiable, "job_id", ["company_id", "date_posted", "job_location", "job_title"])
-    jobs = postings.select("job_id").distinct()
-    return connected_components(jobs, same_advert.union(same_opening), "family_id", "family_size")
+    ties = materialize(postings.select("job_id", fingerprint(CONTENT).alias("advert"), opening.alias("opening")))
+    by_advert = star_edges(ties, "job_id", ["advert"])
+    by_opening = star_edges(ties.where(F.isnotnull("opening")), "job_id", ["opening"])
+    jobs = ties.select("job_id").distinct()
+    return connected_components(jobs, by_advert.union(by_opening), "family_id", "family_size")
 
 
 def similar_posting_matches(spark: SparkSession, source_dir: str) -> DataFrame:

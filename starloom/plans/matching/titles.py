@@ -6,7 +6,7 @@ pasted sales talk. The name is cut out, translated and spelled out word by word,
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +46,17 @@ GLOSSARY = {
 # Grades, filler and calls to action, which do not change what the job is.
 NOISE_WORDS = ("i", "ii", "iii", "iv", "de", "of", "the", "ref", "new", "urgent", "hybrid", "remote")
 
-# What separates a job name from its decoration: brackets, most punctuation, a spaced dash or slash, "in", "at".
-_SEPARATOR = r'[(\[{|,;:"!#\\]|[\h\v][-–—/]+[\h\v]|[\h\v](?:in|at)[\h\v]'
+# What separates a job name from its decoration: brackets, punctuation, a line break, a spaced dash, "in" or "at".
+_SEPARATOR = r'[(\[{|,;:"!#\\\v]|\h[-–—/]+\h|\h(?:in|at)\h'
+
+# A name that starts with a short name used this many times as often is that name with something tacked on.
+DOMINANCE = 20
+SHORT_NAME_WORDS = 4
 
 
 def _standard_words(text: Column, glossary: Mapping[str, str]) -> Column:
-    entries = [F.lit(word) for standard, variants in glossary.items() for one in variants.split() for word in (one, standard)]
-    translations = F.create_map(*entries)
+    entries = ",".join(f"{word}:{standard}" for standard, variants in glossary.items() for word in variants.split())
+    translations = F.str_to_map(F.lit(entries))
     return F.transform(words(text), lambda word: F.coalesce(F.try_element_at(translations, word), word))
 
 
@@ -61,25 +65,45 @@ def _word_set(name: Column | str) -> Column:
 
 
 def _parsed(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
-    """Add the ``level``, the words of the first part that has any (``head``) and of the part after it."""
-    parts = F.split(without_accents(F.lower("job_title")), _SEPARATOR)
-    ignored = F.lit([*LEVELS, *NOISE_WORDS])
-    telling = F.filter(F.transform("parts", lambda part: F.array_except(part, ignored)), lambda part: F.size(part) > 0)
+    """Add the ``level``, the words of the first part that has any (``head``) and those of the part after it."""
+
+    def without(unwanted: Sequence[str], parts: Column | str) -> Column:
+        remaining = F.transform(parts, lambda part: F.array_except(part, F.lit(list(unwanted))))
+        return F.filter(remaining, lambda part: F.size(part) > 0)
+
+    texts = F.split(without_accents(F.lower("job_title")), _SEPARATOR)
+    parts = without(NOISE_WORDS, F.transform(texts, lambda text: _standard_words(text, glossary)))
     # A level counts in the opening part or standing alone, but not inside pasted text.
-    level_parts = F.filter("parts", lambda part, place: (place == 0) | (F.size(part) == 1))
+    level_words = F.flatten(F.filter("parts", lambda part, place: (place == 0) | (F.size(part) == 1)))
     return (
-        titles.withColumn("parts", F.transform(parts, lambda part: _standard_words(part, glossary)))
-        .withColumn("parts", F.filter("parts", lambda part: F.size(F.array_except(part, F.lit(list(NOISE_WORDS)))) > 0))
-        .withColumn("telling", telling)
+        titles.withColumn("parts", parts)
+        .withColumn("telling", without(LEVELS, "parts"))
         .select(
             *titles.columns,
-            F.get(F.array_intersect(F.lit(list(LEVELS)), F.flatten(level_parts)), 0).alias("level"),
+            F.initcap(F.get(F.array_intersect(F.lit(list(LEVELS)), level_words), 0)).alias("level"),
             F.get("telling", 0).alias("head"),
             F.get("telling", 1).alias("qualifier"),
         )
     )
 
 
+def _job_names(parsed: DataFrame) -> DataFrame:
+    """``word_set, job_name``: for each set of words that heads a title, the name it goes by."""
+    spellings = parsed.where(F.isnotnull("head")).groupBy("head").agg(F.sum("postings").alias("uses"))
+    names = spellings.groupBy(_word_set("head").alias("word_set")).agg(
+        F.max_by("head", F.struct("uses", "head")).alias("name"), F.sum("uses").alias("uses")
+    )
+    lengths = F.explode(F.sequence(F.lit(1), F.least(F.size("name"), F.lit(SHORT_NAME_WORDS))))
+    starts = names.withColumn("length", lengths).withColumn("start", _word_set(F.slice("name", 1, F.col("length"))))
+    dominant = F.max_by("short_name", F.when(F.col("short_uses") >= DOMINANCE * F.col("uses"), F.col("length")))
+    return (
+        lookup(starts, names.toDF("start", "short_name", "short_uses"), ["start"])
+        .groupBy("word_set", "name")
+        .agg(F.initcap(F.array_join(F.coalesce(dominant, "name"), " ")).alias("job_name"))
+        .drop("name")
+    )
+
+
 def canonical_titles(titles: DataFrame, glossary: Mapping[str, str] = GLOSSARY) -> DataFrame:
     """Map ``job_title, postings`` rows to a ``canonical_key`` and ``canonical_title``.
 
@@ -88,27 +112,12 @@ def canonical_titles(titles: DataFrame, glossary: Mapping[str, str] = GLOSSARY)
     posted word order. A title without any telling word stays a group of its own.
     """
     parsed = materialize(_parsed(titles, glossary))
-    spellings = parsed.groupBy(_word_set("head").alias("word_set"), F.array_join("head", " ").alias("name")).agg(
-        F.sum("postings").alias("uses")
-    )
-    names = materialize(
-        spellings.where(F.isnotnull("word_set"))
-        .groupBy("word_set")
-        .agg(F.max_by("name", F.struct("uses", "name")).alias("name"))
-    )
-    joined_parts = parsed.withColumn("both_parts", _word_set(F.array_union("head", "qualifier")))
-    inverted = lookup(joined_parts, names.toDF("both_parts", "full_name"), ["both_parts"])
-    named = lookup(inverted.withColumn("word_set", _word_set("head")), names, ["word_set"])
-    job_name = F.initcap(F.coalesce("full_name", "name"))
-    canonical = F.when(job_name.isNull(), F.col("job_title")).otherwise(F.concat_ws(" ", F.initcap("level"), job_name))
-    mapped = materialize(
-        named.select(
-            *titles.columns,
-            canonical.alias("canonical_title"),
-            job_name.alias("job_name"),
-            F.initcap("level").alias("level"),
-        )
-    )
+    names = materialize(_job_names(parsed))
+    readings = {"word_set": _word_set("head"), "both_parts": _word_set(F.array_union("head", "qualifier"))}
+    named = lookup(parsed.withColumns(readings), names.toDF("both_parts", "inverted_name"), ["both_parts"])
+    named = lookup(named, names, ["word_set"]).withColumn("job_name", F.coalesce("inverted_name", "job_name"))
+    canonical = F.when(F.isnull("job_name"), F.col("job_title")).otherwise(F.concat_ws(" ", "level", "job_name"))
+    mapped = named.select(*titles.columns, canonical.alias("canonical_title"), "job_name", "level")
     groups = mapped.groupBy("canonical_title").agg(
         F.count("*").alias("group_titles"), F.sum("postings").alias("group_postings")
     )
@@ -118,6 +127,6 @@ def canonical_titles(titles: DataFrame, glossary: Mapping[str, str] = GLOSSARY)
 def title_canonical_forms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shrink the title dimension: give every different raw title the canonical title that it stands for."""
     titles = raw_postings(spark, source_dir).select(or_unknown("job_title").alias("job_title"))
-    return canonical_titles(value_counts(titles, ["job_title"], "postings")).select(
-        "job_title", "canonical_key", "canonical_title", "job_name", "level", "postings", "group_titles", "group_postings"
-    )
+    mapped = canonical_titles(value_counts(titles, ["job_title"], "postings"))
+    sizes = ["postings", "group_titles", "group_postings"]
+    return mapped.select("job_title", "canonical_key", "canonical_title", "job_name", "level", *sizes)

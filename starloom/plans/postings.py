@@ -5,7 +5,8 @@
 * *cleaned*: one posting per advert and day, which is what it holds after the repair;
 * *original*: one posting per advert.
 
-Each stage is a single aggregation of the staged rows, so a report on raw data needs no surrogate keys.
+Each stage is a single aggregation of the staged rows, so a report on raw data needs no surrogate keys. Adverts
+are compared by a fingerprint of their whole content, and only the columns that a job asks for are shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.functions.dates import UNKNOWN_DAY
+from starloom.functions.rows import fingerprint
 from starloom.model import LoadWindow
 from starloom.operators.dimensions import fill_gaps
 from starloom.operators.duplicates import Sameness, originals_only, without_copies
@@ -40,8 +42,6 @@ FLAGS = ("job_work_from_home", "job_health_insurance", "job_no_degree_mention")
 SALARIES = ("salary_year_avg", "salary_hour_avg")
 CONTENT = ("company_id", *TEXTS, *FLAGS, *SALARIES)
 
-SAME_POSTING = Sameness(content=CONTENT, day="date_posted", row_id="job_id")
-
 SOURCE_TABLES = (JOB_POSTINGS, COMPANIES, SKILL_CATALOG, JOB_SKILLS)
 
 
@@ -73,19 +73,29 @@ def staged(postings: DataFrame, window: LoadWindow = LOAD_YEAR) -> DataFrame:
     return fill_gaps(inside).withColumn("date_posted", day).drop("job_posted_date")
 
 
-def loaded(postings: DataFrame, window: LoadWindow = LOAD_YEAR) -> DataFrame:
-    """The staged rows, exact repeats counted once."""
-    return staged(postings, window).distinct()
+def same_advert(*carried: str) -> Sameness:
+    """How :func:`fingerprinted` postings are compared. The carried columns are part of the advert anyway."""
+    return Sameness(content=("advert", *carried), day="date_posted", row_id="job_id")
+
+
+def fingerprinted(postings: DataFrame, *carried: str, window: LoadWindow = LOAD_YEAR) -> DataFrame:
+    """The staged rows as ``job_id``, ``date_posted``, their ``advert``, and the carried content columns."""
+    return staged(postings, window).select("job_id", "date_posted", fingerprint(CONTENT).alias("advert"), *carried)
+
+
+def loaded(postings: DataFrame, *carried: str, window: LoadWindow = LOAD_YEAR) -> DataFrame:
+    """The fingerprinted rows, exact repeats counted once."""
+    return fingerprinted(postings, *carried, window=window).distinct()
 
 
-def cleaned(postings: DataFrame, window: LoadWindow = LOAD_YEAR) -> DataFrame:
+def cleaned(postings: DataFrame, *carried: str, window: LoadWindow = LOAD_YEAR) -> DataFrame:
     """One posting per advert and day, under its highest ``job_id``."""
-    return without_copies(staged(postings, window), SAME_POSTING)
+    return without_copies(fingerprinted(postings, *carried, window=window), same_advert(*carried))
 
 
-def originals(postings: DataFrame, window: LoadWindow = LOAD_YEAR) -> DataFrame:
+def originals(postings: DataFrame, *carried: str, window: LoadWindow = LOAD_YEAR) -> DataFrame:
     """One posting per advert, under its earliest day and that day's highest ``job_id``."""
-    return originals_only(staged(postings, window), SAME_POSTING)
+    return originals_only(fingerprinted(postings, *carried, window=window), same_advert(*carried))
 
 
 def skill_sets(links: DataFrame, catalog: DataFrame | None = None) -> DataFrame:

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.errors import reconcile
+from starloom.errors import ConstraintViolation, reconcile
 from starloom.functions.dates import key_date
 from starloom.model import Layout
 from starloom.operators import duplicates, mutations
 from starloom.operators.integrity import key_census
-from starloom.operators.joins import flag_matching, lookup, matching
+from starloom.operators.joins import broadcast_if_few, flag_matching, lookup, matching
+from starloom.operators.reshape import side_by_side
 from starloom.plans.loading.facts import write_postings
-from starloom.plans.postings import SAME_POSTING, loaded, raw_postings
+from starloom.plans.postings import loaded, raw_postings, same_advert
 from starloom.plans.schema import BRIDGE, FACT, REPAIRED_FACT, SAME_FACT
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import JOB_SKILLS
@@ -38,22 +39,25 @@ def repair_duplicates(draft: Draft) -> None:
     """
     tables = draft.read_all(table for table in (FACT, BRIDGE) if table in draft)
     fact = tables[FACT] = tables[FACT].select(*FACT.columns)
-    predicted, repeats = run_together(
+    groups = materialize(duplicates.repeated_groups(fact, SAME_FACT))
+    predicted, rows_before, repeats = run_together(
         draft.spark,
-        duplicates.duplicate_totals(fact, SAME_FACT).first,
-        lambda: materialize(duplicates.classify(fact, SAME_FACT).where(F.col("status") != duplicates.ORIGINAL)),
+        duplicates.duplicate_totals(groups).first,
+        fact.count,
+        lambda: materialize(duplicates.classify(fact, groups, SAME_FACT).where(F.col("status") != duplicates.ORIGINAL)),
     )
-    copies, reposts = duplicates.surplus_keys(repeats, "job_key"), duplicates.repost_keys(repeats, "job_key")
+    copies, few_copies = broadcast_if_few(duplicates.surplus_keys(repeats, "job_key"))
+    reposts, few_reposts = broadcast_if_few(duplicates.repost_keys(repeats, "job_key"))
     remaining = mutations.cascade_delete(tables, FACT, copies)
     unflagged = mutations.add_column(remaining[FACT], "original_posting", True)
     flagged = mutations.update_where_in(unflagged, reposts, {"original_posting": False})
 
     writes = [
-        lambda: draft.write(REPAIRED_FACT, flagged),
+        lambda: draft.write(REPAIRED_FACT, flagged, in_order=few_copies and few_reposts),
         lambda: draft.append(DELETED_POSTINGS, repeats.where(F.col("status") == duplicates.COPY)),
     ]
     if BRIDGE in tables:
-        writes.append(lambda: draft.write(BRIDGE, remaining[BRIDGE]))
+        writes.append(lambda: draft.write(BRIDGE, remaining[BRIDGE], in_order=few_copies))
         writes.append(lambda: draft.append(DELETED_LINKS, matching(tables[BRIDGE], copies)))
     run_together(draft.spark, *writes)
 
@@ -62,9 +66,10 @@ def repair_duplicates(draft: Draft) -> None:
         lambda: key_census(draft.read_all(tables))[FACT.name],
         draft.read(FACT).where(~F.col("original_posting")).count,
     )
-    reconcile("deleted fact rows", predicted.rows_to_delete, predicted.rows_before - census.rows)
-    reconcile("flagged reposts", predicted.expected_reposts, flagged_rows)
-    reconcile("bridge rows without a fact row", False, census.has_orphans)
+    reconcile("deleted fact rows", predicted.rows_to_delete, rows_before - census.rows)
+    reconcile("flagged reposts", predicted.reposts, flagged_rows)
+    if census.has_orphans:
+        raise ConstraintViolation("the repair would leave bridge rows without their fact row")
 
 
 def _repaired_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Release:
@@ -121,17 +126,26 @@ def bridge_cascade_delete(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 def same_day_delete_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dry run: list the postings that the repair would delete, each with the one that stays."""
-    copies = duplicates.surplus_rows(loaded(raw_postings(spark, source_dir)), SAME_POSTING)
+    copies = duplicates.surplus_rows(loaded(raw_postings(spark, source_dir), "company_id"), same_advert("company_id"))
     return copies.select("job_id", "company_id", "date_posted", "kept_job_id", "occurrences")
 
 
 def delete_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict the repair from the sizes of the duplicate groups, and set its outcome beside the prediction."""
-    fact = loaded(raw_postings(spark, source_dir))
-    predicted = duplicates.duplicate_totals(fact, SAME_POSTING).drop("expected_reposts")
-    repaired = duplicates.classify(fact, SAME_POSTING).where(F.col("status") != duplicates.COPY)
-    outcome = repaired.agg(
-        F.count("*").alias("actual_rows"), F.count_if(F.col("status") == duplicates.REPOST).alias("reposts_flagged")
+    fact, same = loaded(raw_postings(spark, source_dir)), same_advert()
+    groups = duplicates.repeated_groups(fact, same)
+    status = F.col("status")
+    outcome = duplicates.classify(fact, groups, same).agg(
+        F.count("*").alias("rows_before"),
+        F.count_if(status != duplicates.COPY).alias("actual_rows"),
+        F.count_if(status == duplicates.REPOST).alias("reposts_flagged"),
+    )
+    return side_by_side(duplicates.duplicate_totals(groups), outcome).select(
+        "rows_before",
+        "duplicate_groups",
+        "rows_in_groups",
+        "rows_to_delete",
+        (F.col("rows_before") - F.col("rows_to_delete")).alias("expected_rows"),
+        "actual_rows",
+        "reposts_flagged",
     )
-    both = predicted.unionByName(outcome, allowMissingColumns=True)
-    return both.agg(*[F.max(name).alias(name) for name in both.columns])

@@ -8,17 +8,27 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import weekend_label, year_month, year_quarter
 from starloom.functions.text import or_unknown
 from starloom.model import Table
-from starloom.operators.duplicates import is_first_day, originals_only
+from starloom.operators.duplicates import is_first_day
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_rows
 from starloom.operators.reshape import union_all
 from starloom.plans.loading.dimensions import company_dimension
-from starloom.plans.postings import SALARIES, SAME_POSTING, Sources, cleaned, loaded, raw_postings, read_sources, staged
+from starloom.plans.postings import SALARIES, Sources, cleaned, loaded, raw_postings, read_sources, same_advert
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import COMPANY_CHANGES, POSTING_FEED
 from starloom.sources.warehouse import Warehouse
 
 BI_POSTINGS = Table("bi_postings")
+SHOWN = (
+    "job_title",
+    "job_title_short",
+    "job_country",
+    "job_location",
+    "job_via",
+    "job_schedule_type",
+    "job_work_from_home",
+    *SALARIES,
+)
 
 
 def flat_postings(sources: Sources) -> DataFrame:
@@ -27,7 +37,8 @@ def flat_postings(sources: Sources) -> DataFrame:
     names_by_id = F.sort_array(F.collect_set(F.struct("skill_id", "name")))["name"]
     skills = named_links.groupBy("job_id").agg(names_by_id.alias("skill_names"))
 
-    postings = cleaned(sources.postings).withColumn("original_posting", is_first_day(SAME_POSTING))
+    postings = cleaned(sources.postings, "company_id", *SHOWN)
+    postings = postings.withColumn("original_posting", is_first_day(same_advert()))
     postings = lookup(postings, sources.companies.select("company_id", "name"), ["company_id"])
     return lookup(postings, skills, ["job_id"]).select(
         "job_id",
@@ -35,14 +46,7 @@ def flat_postings(sources: Sources) -> DataFrame:
         year_quarter("date_posted").alias("year_quartal"),
         weekend_label("date_posted").alias("weekend"),
         or_unknown("name").alias("company_name"),
-        "job_title",
-        "job_title_short",
-        "job_country",
-        "job_location",
-        "job_via",
-        "job_schedule_type",
-        "job_work_from_home",
-        *SALARIES,
+        *SHOWN,
         "original_posting",
         F.coalesce("skill_names", F.array()).alias("skill_names"),
     )
@@ -67,8 +71,9 @@ def postings_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     Postings are first totalled per company, so the cube multiplies those totals rather than the postings.
     """
     axes = ["job_country", "job_title_short", "year_quartal"]
+    carried = ["job_country", "job_title_short", "company_id", "job_work_from_home", "salary_year_avg"]
     per_company = (
-        cleaned(raw_postings(spark, source_dir))
+        cleaned(raw_postings(spark, source_dir), *carried)
         .withColumn("year_quartal", year_quarter("date_posted"))
         .groupBy(*axes, "company_id")
         .agg(
@@ -88,11 +93,10 @@ def postings_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_companies_by_country(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """Rank each country's largest listed advertisers by original postings, beside their count with reposts."""
-    days = F.size(F.collect_set("date_posted")).alias("days")
-    adverts = originals_only(staged(raw_postings(spark, source_dir)), SAME_POSTING, days)
+    postings = cleaned(raw_postings(spark, source_dir), "job_country", "company_id")
     advertisers = (
-        adverts.groupBy("job_country", F.col("company_id").alias("company_key"))
-        .agg(F.count("*").alias("original_postings"), F.sum("days").alias("postings"))
+        postings.groupBy("job_country", F.col("company_id").alias("company_key"))
+        .agg(F.count_distinct("advert").alias("original_postings"), F.count("*").alias("postings"))
         .join(company_dimension(spark, source_dir), "company_key")
     )
     ranked = top_rows(advertisers, ["job_country"], [F.desc("original_postings"), "company_key"], n, "company_rank")
@@ -107,17 +111,17 @@ def company_month_drill_across(spark: SparkSession, source_dir: str) -> DataFram
     deliveries = read_table(spark, source_dir, POSTING_FEED).where(~F.col("withdrawn"))
     changes = read_table(spark, source_dir, COMPANY_CHANGES)
     facts = {
-        "postings": (loaded(raw_postings(spark, source_dir)), "date_posted"),
+        "postings": (loaded(raw_postings(spark, source_dir), "company_id"), "date_posted"),
         "deliveries": (deliveries.select("delivery_id", "company_id", "received_at").distinct(), "received_at"),
         "changes": (changes.select("change_id", "company_id", "changed_at").distinct(), "changed_at"),
     }
     events = union_all(
-        rows.select(F.col("company_id").alias("company_key"), F.trunc(time, "month").alias("month"), F.lit(fact).alias("fact"))
+        rows.select("company_id", F.trunc(F.col(time).cast("date"), "month").alias("month"), F.lit(fact).alias("fact"))
         for fact, (rows, time) in facts.items()
     )
     counts = (
-        events.where(F.isnotnull("company_key"))
-        .groupBy("company_key", "month")
+        events.where(F.isnotnull("company_id"))
+        .groupBy(F.col("company_id").alias("company_key"), "month")
         .agg(*[F.count_if(F.col("fact") == fact).alias(fact) for fact in facts])
     )
     return counts.join(company_dimension(spark, source_dir), "company_key", "left").select(

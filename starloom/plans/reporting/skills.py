@@ -18,13 +18,14 @@ from starloom.plans.postings import catalogued_skill_sets, originals, raw_postin
 from starloom.sources.scratch import materialize
 
 
-def _skill_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
+def _skill_mentions(spark: SparkSession, source_dir: str, *carried: str) -> DataFrame:
     """One row per original posting and ``skill_key``, or one with a null key for a posting without skills.
 
     ``is_first`` marks one row of each posting, so the same pass can count postings as well as mentions.
     ``weight`` is the share of its posting that a mention stands for.
     """
-    postings = lookup(originals(raw_postings(spark, source_dir)), catalogued_skill_sets(spark, source_dir), ["job_id"])
+    adverts = originals(raw_postings(spark, source_dir), *carried)
+    postings = lookup(adverts, catalogued_skill_sets(spark, source_dir), ["job_id"])
     mentions = postings.withColumn("weight", 1 / F.size("skills")).select(
         "*", F.posexplode_outer("skills").alias("place", "skill_key")
     )
@@ -34,7 +35,7 @@ def _skill_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_skills_by_role(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Rank the most demanded skills of each role, with the share of its postings that ask for them."""
     demand = (
-        _skill_mentions(spark, source_dir)
+        _skill_mentions(spark, source_dir, "job_title_short")
         .groupBy("job_title_short", "skill_key")
         .agg(F.count("*").alias("postings"), F.count_if("is_first").alias("opened"))
         .withColumn("share", F.col("postings") / F.sum("opened").over(Window.partitionBy("job_title_short")))
@@ -48,7 +49,8 @@ def top_skills_by_role(spark: SparkSession, source_dir: str, n: int = 10) -> Dat
 def skill_salary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set the demand for each skill against the mean and median yearly pay of the postings that ask for it."""
     salary, rows = F.col("salary_year_avg"), F.col("row_count")
-    histogram = materialize(value_counts(_skill_mentions(spark, source_dir), ["skill_key", "salary_year_avg"]))
+    mentions = _skill_mentions(spark, source_dir, "salary_year_avg")
+    histogram = materialize(value_counts(mentions, ["skill_key", "salary_year_avg"]))
     salaried = total(F.when(salary.isNotNull(), rows))
     totals = histogram.groupBy("skill_key").agg(
         F.sum(rows).alias("postings"),
@@ -58,10 +60,11 @@ def skill_salary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     medians = exact_percentiles(histogram, "salary_year_avg", {"median": 0.5}, ["skill_key"], weight="row_count")
     return (
         skill_dimension(spark, source_dir)
-        .select("skill_key", "skill_name")
         .join(totals, "skill_key", "left")
-        .join(medians.select("skill_key", F.col("median").cast("double").alias("median_year_salary")), "skill_key", "left")
+        .join(medians, "skill_key", "left")
         .fillna(0, ["postings", "salaried_postings"])
+        .withColumn("median_year_salary", F.col("median").cast("double"))
+        .select("skill_key", "skill_name", "postings", "salaried_postings", "avg_year_salary", "median_year_salary")
     )
 
 

@@ -3,14 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import key_date
+from starloom.model import LoadWindow
 from starloom.operators.dimensions import with_source_names
 from starloom.operators.star import Star, drill_through
-from starloom.plans.schema import EXTRACTED, FACT
-from starloom.sources.warehouse import Release
+from starloom.plans.schema import EXTRACTED, FACT, LOAD_YEAR
+from starloom.sources.warehouse import Draft, Release
+
+
+def record_window(draft: Draft, window: LoadWindow) -> None:
+    """Note the window that the fact is loaded with, so that later merges and audits keep to it."""
+    days = {"first_day": window.first_day.isoformat(), "last_day": window.last_day.isoformat()}
+    draft.notes["load_window"] = {**asdict(window), **days}
+
+
+def stored_window(release: Release) -> LoadWindow:
+    """The window that the fact was loaded with; the load year if nothing has been loaded."""
+    if not (noted := release.notes.get("load_window")):
+        return LOAD_YEAR
+    return LoadWindow(**{**noted, **{name: date.fromisoformat(noted[name]) for name in ("first_day", "last_day")}})
 
 
 def stored_star(release: Release) -> Star:

@@ -40,18 +40,25 @@ def cast_to(df: DataFrame, table: Table) -> DataFrame:
     return df.selectExpr(*[f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()])
 
 
+def clustered(df: DataFrame, layout: Layout) -> DataFrame:
+    """Shuffle rows into ranges of the layout's folders and sort columns, or even shares if it has no sort columns.
+
+    Either way a large folder is spread over many tasks.
+    """
+    folders = [F.expr(layout.folder_by)] if layout.folder_by else []
+    if layout.sort_by:
+        return df.repartitionByRange(*folders, *layout.sort_by)
+    return df.withColumn("_folder", *folders).hint("rebalance", "_folder").drop("_folder") if folders else df
+
+
 def write_clustered(df: DataFrame, location: str, layout: Layout, in_order: bool = False) -> None:
     """Write ``df`` to a new location so that folder names and Parquet statistics serve as its indexes.
 
-    Tasks take ranges of the sort columns, or even shares without any, so a large folder is written by many
-    tasks. Pass ``in_order`` for rows that already lie in such ranges, to save the shuffle.
+    Pass ``in_order`` for rows that are already clustered by the layout, to save the shuffle.
     """
-    folders = [layout.folder_name] if layout.folder_name else []
-    if folders:
-        df = df.withColumn(layout.folder_name, F.expr(layout.folder_by))
+    rows, folders = (df if in_order else clustered(df, layout)), []
+    if layout.folder_by:
+        rows, folders = rows.withColumn(layout.folder_name, F.expr(layout.folder_by)), [layout.folder_name]
     if layout.sort_by:
-        order = [*folders, *layout.sort_by]
-        df = (df if in_order else df.repartitionByRange(*order)).sortWithinPartitions(*order)
-    elif folders:
-        df = df.hint("rebalance", *folders)
-    df.write.partitionBy(*folders).parquet(location)
+        rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
+    rows.write.partitionBy(*folders).parquet(location)

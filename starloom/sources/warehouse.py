@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from starloom.errors import PublishConflict
 from starloom.model import Table
-from starloom.operators.joins import matching, not_matching
+from starloom.operators.joins import broadcast_if_few, matching, not_matching
 from starloom.sources import files
-from starloom.sources.parquet import cast_to, write_clustered
+from starloom.sources.parquet import cast_to, clustered, write_clustered
 from starloom.sources.scratch import scratch_location, scratch_scope
 
 
@@ -116,14 +116,20 @@ class Draft(Release):
     def merge(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match ``keys`` on its columns, and insert ``rows``.
 
-        Only folders that lose a row are rewritten. ``keys`` is read twice, so it should be cheap to scan.
+        Only folders that lose a row are rewritten, and without a shuffle if the keys are few. ``keys`` is read
+        several times, so it should be cheap to scan; for a sorted table it must be one or two integers.
         """
         self.create(table)
-        losing = _folders_of(matching(self.read(table), keys), table) if self.paths(table) else None
+        if not self.paths(table):
+            self.append(table, rows)
+            return
+        keys, stay_in_order = broadcast_if_few(keys) if table.layout.sort_by else (keys, False)
+        losing = _folders_of(matching(self.read(table), keys), table)
         folders = self.tables[table.name]["folders"]
         kept = [] if losing is None else [folder for folder in folders if _folder_value(folder) not in losing]
         staying = not_matching(self.read(table, losing), keys)
-        self._store(table, staying.unionByName(cast_to(rows, table)), kept)
+        arriving = clustered(cast_to(rows, table), table.layout) if stay_in_order else cast_to(rows, table)
+        self._store(table, staying.unionByName(arriving), kept, in_order=stay_in_order)
 
     def _store(self, table: Table, rows: DataFrame, kept: list[str], in_order: bool = False) -> DataFrame:
         rows = cast_to(rows, table)

@@ -41,7 +41,11 @@ def extend_bridge(draft: Draft, arrivals: DataFrame) -> None:
 
 
 def start_bridge_load(
-    postings: DataFrame, links: DataFrame, warehouse: Warehouse, window: LoadWindow = LOAD_YEAR, every: str | None = None
+    postings: DataFrame,
+    links: DataFrame,
+    warehouse: Warehouse,
+    window: LoadWindow = LOAD_YEAR,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Pair a stream of raw postings with a stream of raw links, under one checkpoint."""
     days = staged(postings, window).select("job_id", date_key("date_posted").alias("date_key"))

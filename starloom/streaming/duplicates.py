@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.rows import FINGERPRINT_TYPE
 from starloom.model import Layout, LoadWindow, Table
 from starloom.operators.duplicates import originals_only
 from starloom.operators.joins import matching
-from starloom.plans.postings import CONTENT, SAME_POSTING, staged
+from starloom.plans.postings import fingerprinted, same_advert
 from starloom.plans.schema import LOAD_YEAR
 from starloom.sources.parquet import stream_table
 from starloom.sources.raw import JOB_POSTINGS
 from starloom.sources.warehouse import Draft, Warehouse, create_warehouse
 from starloom.streaming.sink import start_stream
 
-_POSTING = {"job_id": "bigint", "date_posted": "date", **{name: JOB_POSTINGS.columns[name] for name in CONTENT}}
+_SHOWN = {"company_id": "bigint", "job_title": "string"}
+_POSTING = {"job_id": "bigint", "date_posted": "date", "advert": FINGERPRINT_TYPE, **_SHOWN}
 _BY_MONTH = Layout(folder_name="month", folder_by="year(date_posted) * 100 + month(date_posted)")
 
 SEEN_POSTINGS = Table("seen_postings", _POSTING, layout=_BY_MONTH)
@@ -25,28 +27,29 @@ ADVERTS = Table("adverts", {**_POSTING, "days": "array<date>", "postings": "bigi
 
 
 def track_adverts(draft: Draft, postings: DataFrame) -> None:
-    """Fold staged postings that were not seen before into the rows of their adverts.
+    """Fold fingerprinted postings that were not seen before into the rows of their adverts.
 
     A stored row competes with the new postings for being the original, so an older posting that comes late
     takes that place. The advert's earlier postings are never read again.
     """
     draft.create(ADVERTS)
-    unseen = draft.append_unseen(SEEN_POSTINGS, postings)
-    touched = unseen.select(*CONTENT).distinct()
+    unseen = draft.append_unseen(SEEN_POSTINGS, postings, ["advert", "date_posted", "job_id"])
+    touched = unseen.select("advert").distinct()
     arrivals = unseen.withColumns({"days": F.array("date_posted"), "postings": F.lit(1)})
     per_day = arrivals.unionByName(matching(draft.read(ADVERTS), touched)).select(
         "*", F.posexplode("days").alias("place", "day")
     )
     days = F.sort_array(F.collect_set("day")).alias("days")
     counted_once = F.sum(F.when(F.col("place") == 0, F.col("postings"))).alias("postings")
-    draft.merge(ADVERTS, touched, originals_only(per_day, SAME_POSTING, days, counted_once))
+    draft.merge(ADVERTS, touched, originals_only(per_day, same_advert(*_SHOWN), days, counted_once))
 
 
 def start_advert_tracking(
     postings: DataFrame, warehouse: Warehouse, window: LoadWindow = LOAD_YEAR, every: str | None = None
 ) -> StreamingQuery:
     """Keep one current row per advert from a stream of raw postings."""
-    return start_stream(staged(postings, window), warehouse, "duplicate_repair", track_adverts, every)
+    arrivals = fingerprinted(postings, *_SHOWN, window=window)
+    return start_stream(arrivals, warehouse, "duplicate_repair", track_adverts, every)
 
 
 def stream_duplicate_repair(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

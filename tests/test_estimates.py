@@ -34,7 +34,7 @@ def test_the_place_of_a_null_matters_in_a_tuple(spark, tmp_path):
 
 def test_dense_values_are_all_found_and_rare_ones_never(spark, data_dir):
     found = rows_of(estimates.approx_dense_values(spark, data_dir))
-    tables = {"company_id": "job_postings", "job_via": "job_postings", "job_title": "job_postings", "skill_id": "job_skills"}
+    tables = {**dict.fromkeys(["company_id", "job_via", "job_title"], "job_postings"), "skill_id": "job_skills"}
     for subject, table in tables.items():
         counts = dict(query(data_dir, f"SELECT {subject}::TEXT AS v, count(*) FROM {table} WHERE v NOTNULL GROUP BY v"))
         n = sum(counts.values())
@@ -58,12 +58,12 @@ def test_percentiles_are_salaries_of_nearly_the_right_rank(spark, data_dir):
 
 def test_percentiles_keep_digits_that_a_double_cannot_hold(spark, tmp_path):
     widest = "9999999999999999.99"
-    result = estimates.approx_salary_percentiles(spark, write_sources(tmp_path, job_postings=[posting(1, salary=widest)]))
-    assert rows_of(result) == [("Arcadia", 1, *[Decimal(widest)] * 3)]
+    sources = write_sources(tmp_path, job_postings=[posting(1, salary=widest)])
+    assert rows_of(estimates.approx_salary_percentiles(spark, sources)) == [("Arcadia", 1, *[Decimal(widest)] * 3)]
 
 
 def test_periods_are_answered_from_small_daily_sketches(spark, data_dir, warehouse):
-    rows = rows_of(estimates.approx_company_rollup(spark, data_dir, warehouse.location))
+    result = estimates.approx_company_rollup(spark, data_dir, warehouse.location)
     exact = query(
         data_dir,
         """SELECT job_country, period, count(*), count(DISTINCT company_id)
@@ -71,9 +71,9 @@ def test_periods_are_answered_from_small_daily_sketches(spark, data_dir, warehou
                  FROM filled WHERE in_window AND company_id NOTNULL)
            GROUP BY ALL""",
     )
-    for found, wanted in zip(rows, sorted(exact), strict=True):
+    for found, wanted in zip(rows_of(result), sorted(exact), strict=True):
         assert found[:3] == wanted[:3] and abs(found[3] - wanted[3]) <= max(2, 0.1 * wanted[3])
 
     stored = warehouse.read(estimates.DAILY_COMPANY_SKETCHES)
     assert stored.where("length(sketch) > 8300").isEmpty()
-    assert all(path.count(warehouse.location.removeprefix("file:")) for path in estimates.hiring_companies(stored).inputFiles())
+    assert set(result.inputFiles()) == set(stored.inputFiles())

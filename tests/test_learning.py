@@ -124,7 +124,8 @@ def test_suggestions_beat_popularity(spark, data_dir, warehouse):
 
     uses = Counter(item for held in visible.values() for item in held)
     popular = sorted(catalog, key=lambda item: (-uses[item], item))
-    popular_hits = sum(lost in [item for item in popular if item not in visible[job]][:5] for job, lost in hidden.items())
+    baseline = {job: [item for item in popular if item not in visible[job]][:5] for job in hidden}
+    popular_hits = sum(lost in baseline[job] for job, lost in hidden.items())
     hits = sum(lost in offered for _, lost, offered in rows)
     assert hits >= 1.3 * popular_hits
     assert scores(warehouse) == pytest.approx(

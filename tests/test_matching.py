@@ -59,7 +59,7 @@ def test_placeholders_and_other_white_space_tie_nothing(spark, tmp_path):
         company(1, " ÉCOLE  Ltd ", "a.example"),
         company(2, "école ltd", "b.example"),
         company(3, None, "b.example"),
-        company(4, "école ltd", "Unknown"),
+        company(4, "école\u00a0ltd", "Unknown"),
         company(5, "Undisclosed  Employer", "Unknown"),
         company(6, "undisclosed employer", ""),
         company(7, "a.example", ""),
@@ -85,8 +85,9 @@ def test_components_that_span_many_partitions(spark):
     hub = [(2000, node) for node in range(2001, 3000)]
     tangle = [(chance.randrange(4000, 5000), chance.randrange(4000, 5000)) for _ in range(600)]
     edges = [*chain, *hub, *tangle, *tangle]
+    graph = spark.createDataFrame(edges, "a long, b long")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = connected_components(spark.range(-1000, 5000), spark.createDataFrame(edges, "a long, b long"), "low", "n")
+        found = connected_components(spark.range(-1000, 5000), graph, "lowest", "size")
         assert rows_of(found) == components(range(-1000, 5000), edges)
 
 
@@ -127,12 +128,15 @@ TITLE_GROUPS = {
         "WAREHOUSE  ENGINEER (hybrid)",
         "Engineer, Warehouse",
         "Ingénieur Entrepôt",
-        "Ingénieur Entrepôt [Ref 1234]",
-        "Warehouse Engineer in Harbour Town",
+        "Inge\u0301nieur Entrepo\u0302t [Ref 1234]",
+        "Warehouse\u00a0Engineer\u00a0in\u00a0Harbour Town",
         "Urgent: Warehouse Engineer II",
+        "Warehouse Engineer\nApply today",
+        "Warehouse Engineer great pay",
+        *[f"Warehouse Engineer #{number}" for number in range(20)],
         "Warehouse Engineer" + " | work with a senior team" * 200,
     ],
-    "Senior Warehouse Engineer": ["Senior Warehouse Engineer - Billing", "Sr. Warehouse Eng", "Warehouse Engineer (Senior)"],
+    "Senior Warehouse Engineer": ["Sr. Warehouse Eng - Billing", "Warehouse Engineer (Senior)"],
     "Engineer": ["Engineer, Billing", "engineer"],
     "Survey Researcher": ["Survey Researcher", "調査 Researcher"],
     "12345": ["12345"],
