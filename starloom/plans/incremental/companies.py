@@ -92,9 +92,10 @@ def extend_history(draft: Draft, changes: DataFrame) -> None:
     its key.
     """
     named = _conformed_changes(changes).withColumnRenamed("company_key", "company_id")
-    touched = materialize(draft.append_unseen(HISTORY_CHANGES, named, ["change_id"]).select("company_id").distinct())
-    if touched.isEmpty():
+    unseen = draft.append_unseen(HISTORY_CHANGES, named, ["change_id"])
+    if unseen.isEmpty():
         return
+    touched = materialize(unseen.select("company_id").distinct())
     key, start = COMPANY_HISTORY.primary_key, ["company_id", "valid_from"]
     stored = matching(draft.read(COMPANY_HISTORY), touched)
     logged = matching(draft.read(HISTORY_CHANGES), touched).withColumnRenamed("changed_at", "valid_from")

@@ -27,9 +27,8 @@ from starloom.plans.loading.populate import QUARANTINED_LINKS, QUARANTINED_POSTI
 from starloom.plans.loading.rejects import judge_postings
 from starloom.plans.postings import CONTENT, raw_postings, read_sources
 from starloom.plans.repair.duplicates import DELETED_LINKS, DELETED_POSTINGS, repair_duplicates
-from starloom.plans.repair.relocation import flag_is_relocated
 from starloom.plans.schema import BRIDGE, COMPANY_DIM, EXTRACTED, FACT, REPAIRED_FACT, SAME_FACT, SKILLS_DIM, TITLE
-from starloom.plans.stored import stored_postings, stored_window
+from starloom.plans.stored import flag_is_relocated, stored_postings, stored_window
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, POSTING_FEED
 from starloom.sources.scratch import materialize

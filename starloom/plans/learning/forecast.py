@@ -19,18 +19,19 @@ LEVEL_HALF_LIFE = 10
 SHARE_HALF_LIFE = 30
 # Days with less than this share of the usual total are outages, and say nothing about demand.
 OUTAGE_SHARE = 0.4
-# The postings it takes for a country's own deviation to count half.
+# The postings it takes for a deviation from the usual to count half.
 PRIOR_POSTINGS = 100
 
 
 def _expected_totals(totals: Mapping[date, int], first_day: date) -> list[float]:
     """For each weekday from Monday, the overall volume to expect: its usual factor times the recent level."""
     usual = fmean(totals.values()) if totals else 1
-    pattern = [fmean([usual, *(n for day, n in totals.items() if day.weekday() == weekday)]) for weekday in range(7)]
+    by_weekday = [[volume for day, volume in totals.items() if day.weekday() == weekday] for weekday in range(7)]
+    pattern = [(sum(volumes) + PRIOR_POSTINGS) / (usual * len(volumes) + PRIOR_POSTINGS) for volumes in by_weekday]
     weights = {day: 0.5 ** ((first_day - day).days / LEVEL_HALF_LIFE) for day in totals}
     seen = sum(weight * totals[day] for day, weight in weights.items())
     expected = sum(weight * pattern[day.weekday()] for day, weight in weights.items())
-    return [typical * seen / (expected or 1) for typical in pattern]
+    return [factor * seen / (expected or 1) for factor in pattern]
 
 
 def forecast_volume(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -22,6 +22,7 @@ from starloom.operators.reshape import side_by_side
 from starloom.plans.loading.facts import write_postings
 from starloom.plans.postings import loaded, raw_postings, same_advert
 from starloom.plans.schema import BRIDGE, FACT, REPAIRED_FACT, SAME_FACT
+from starloom.plans.stored import flag_is_relocated
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import JOB_SKILLS
 from starloom.sources.scratch import materialize
@@ -37,6 +38,8 @@ def repair_duplicates(draft: Draft) -> None:
     Survivors keep their keys, and the skills of a deleted copy are not passed on. What was written is counted
     against a prediction from group sizes, and the bridge is checked for orphans, before anything is published.
     """
+    if flag_is_relocated(draft):
+        raise ValueError("the repost flag has moved to the junk dimension; rebuild the warehouse to repair it again")
     tables = draft.read_all(table for table in (FACT, BRIDGE) if table in draft)
     fact = tables[FACT] = tables[FACT].select(*FACT.columns)
     groups = materialize(duplicates.repeated_groups(fact, SAME_FACT))

@@ -10,17 +10,13 @@ from starloom.plans.loading.facts import write_postings
 from starloom.plans.postings import raw_postings
 from starloom.plans.repair.duplicates import repair_duplicates
 from starloom.plans.schema import FACT, JOB_PROFILE_DIM, PROFILE
-from starloom.sources.warehouse import Draft, Release, Warehouse
+from starloom.plans.stored import flag_is_relocated
+from starloom.sources.warehouse import Draft, Warehouse
 
 FLAG = "original_posting"
 WIDENED_PROFILE_DIM = JOB_PROFILE_DIM.with_column(FLAG, "boolean")
 
 
-def flag_is_relocated(release: Release) -> bool:
-    """Whether the junk dimension already carries the repost flag."""
-    return JOB_PROFILE_DIM in release and FLAG in release.columns(JOB_PROFILE_DIM)
-
-
 def relocate_repost_flag(draft: Draft) -> None:
     """Widen the junk dimension by the repaired fact's flag, re-key the fact to it and drop the flag there.
 

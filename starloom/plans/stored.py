@@ -12,7 +12,7 @@ from starloom.functions.dates import key_date
 from starloom.model import LoadWindow
 from starloom.operators.dimensions import with_source_names
 from starloom.operators.star import Star, drill_through
-from starloom.plans.schema import EXTRACTED, FACT, LOAD_YEAR
+from starloom.plans.schema import EXTRACTED, FACT, JOB_PROFILE_DIM, LOAD_YEAR
 from starloom.sources.warehouse import Draft, Release
 
 
@@ -29,6 +29,11 @@ def stored_window(release: Release) -> LoadWindow:
     return LoadWindow(**{**noted, **{name: date.fromisoformat(noted[name]) for name in ("first_day", "last_day")}})
 
 
+def flag_is_relocated(release: Release) -> bool:
+    """Whether the repost flag has moved into the junk dimension, whose key then no longer identifies an advert."""
+    return JOB_PROFILE_DIM in release and "original_posting" in release.columns(JOB_PROFILE_DIM)
+
+
 def stored_star(release: Release) -> Star:
     """The fact with those of its dimensions that the release holds."""
     dimensions = {

@@ -47,7 +47,7 @@ def clustered(df: DataFrame, layout: Layout) -> DataFrame:
     """
     folders = [F.expr(layout.folder_by)] if layout.folder_by else []
     if layout.sort_by:
-        return df.repartitionByRange(*folders, *layout.sort_by)
+        return df.repartitionByRange(*folders, *map(F.asc_nulls_last, layout.sort_by))
     return df.withColumn("_folder", *folders).hint("rebalance", "_folder").drop("_folder") if folders else df
 
 
@@ -60,5 +60,5 @@ def write_clustered(df: DataFrame, location: str, layout: Layout, in_order: bool
     if layout.folder_by:
         rows, folders = rows.withColumn(layout.folder_name, F.expr(layout.folder_by)), [layout.folder_name]
     if layout.sort_by:
-        rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
+        rows = rows.sortWithinPartitions(*folders, *map(F.asc_nulls_last, layout.sort_by))
     rows.write.partitionBy(*folders).parquet(location)

@@ -111,7 +111,11 @@ class Draft(Release):
         """
         self.create(table)
         stored = self.read_near(table, rows).select(*(key or table.columns))
-        return self.append(table, not_matching(cast_to(rows, table).distinct(), stored))
+        unchanged = self.tables[table.name]
+        unseen = self.append(table, not_matching(cast_to(rows, table).distinct(), stored))
+        if unseen.isEmpty():
+            self.tables[table.name] = unchanged
+        return unseen
 
     def merge(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match ``keys`` on its columns, and insert ``rows``.

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_sources
+from tests.worked_example import write_worked_example
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +33,14 @@ def data_dir() -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def example(tmp_path) -> str:
+    """A folder with the worked example, to which a test may add files."""
+    return write_worked_example(tmp_path / "example")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_awkward_sources(tmp_path_factory.mktemp("awkward"))

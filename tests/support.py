@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -104,6 +105,13 @@ def write_sources(folder: Path, **rows_by_table: Iterable[dict]) -> str:
     return str(folder)
 
 
+def shuffled_batches(source_dir: str, table: Table, batches: int) -> list[list[dict]]:
+    """The rows of a raw table dealt out at random, so that repeats and older changes land in later batches."""
+    rows = pq.read_table(Path(source_dir, f"{table.name}.parquet")).to_pylist()
+    random.Random(4).shuffle(rows)
+    return [rows[batch::batches] for batch in range(batches)]
+
+
 def _connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in RAW_TABLES:
@@ -122,7 +130,6 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def _order(row: tuple) -> tuple:
-    """Sorts rows with nulls, and by their exact values before their floats."""
     return tuple((value is None, value) for value in row)
 
 

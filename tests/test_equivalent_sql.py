@@ -8,16 +8,15 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from starloom.jobs import JOBS, equivalent_sql
-from tests.awkward import write_awkward_sources
 from tests.support import assert_matches_sql
 
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
+def comparisons(request, spark, data_dir, awkward) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, running side by side, since jobs this small leave most cores idle."""
-    folders = {"generated": data_dir, "awkward": write_awkward_sources(tmp_path_factory.mktemp("awkward"))}
+    folders = {"generated": data_dir, "awkward": awkward}
 
     def compare(name: str, tables: str) -> None:
         assert_matches_sql(JOBS[name](spark, folders[tables]), JOBS[name], folders[tables])
