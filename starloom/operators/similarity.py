@@ -7,14 +7,14 @@ by aggregation alone. Only long sets are compared with one another, and only whe
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.rows import fingerprint
-from starloom.operators.joins import lookup, not_matching
+from starloom.operators.joins import lookup, matching, not_matching
 from starloom.operators.reshape import union_all
 from starloom.sources.scratch import materialize
 
@@ -30,15 +30,20 @@ def _longest_short_set(threshold: Fraction) -> int:
     return math.ceil((_MAX_DROPPED + 1) / (1 - threshold)) - 1
 
 
-def _verified(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those ``id, match_id, block`` whose sets are similar enough, with their exact similarity."""
+    partners = sets.withColumnsRenamed({"id": "match_id", "items": "match_items"})
+    pairs = lookup(lookup(candidates, sets, ["id", "block"], "inner"), partners, ["match_id", "block"], "inner")
     shared = F.size(F.array_intersect("items", "match_items"))
     either = F.size("items") + F.size("match_items") - shared
-    similar = pairs.where("match_id < id").where(shared * threshold.denominator >= either * threshold.numerator)
+    similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
     return similar.select("id", "match_id", (shared / either).alias("similarity"))
 
 
-def _as_partners(sets: DataFrame) -> DataFrame:
-    return sets.withColumnsRenamed({"id": "match_id", "items": "match_items"})
+def _in_shared_blocks(rows: DataFrame) -> DataFrame:
+    """The rows of the blocks that have more than one id."""
+    blocks = rows.groupBy("block").agg((F.min("id") < F.max("id")).alias("is_shared"))
+    return matching(rows, blocks.where("is_shared").select("block"))
 
 
 def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -48,6 +53,7 @@ def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.size("hashes")
     cores = sets.withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item))).select(
         "id",
+        "block",
         "hashes",
         F.aggregate("hashes", F.xxhash64("block"), lambda core, item: core.bitwiseXOR(item)).alias("core"),
         F.lit(0).alias("dropped"),
@@ -63,7 +69,7 @@ def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
             }
         )
     allowance = _floor_of(size - F.col("dropped"), (1 - threshold) / threshold) - F.col("dropped")
-    return cores.select("id", "core", "dropped", F.least(allowance, F.lit(_MAX_DROPPED)).alias("allowance"))
+    return cores.select("id", "block", "core", "dropped", F.least(allowance, F.lit(_MAX_DROPPED)).alias("allowance"))
 
 
 def _short_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -73,19 +79,18 @@ def _short_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     cores = _cores(sets.where(F.size("items") <= _longest_short_set(threshold)), threshold)
     lowest = [F.min(F.when(F.col("dropped") <= most, F.col("id"))) for most in range(_MAX_DROPPED + 1)]
-    shared_cores = (
+    shared_cores = materialize(
         cores.groupBy("core")
         .agg(F.array(*lowest).alias("lowest"), (F.min("id") < F.max("id")).alias("is_shared"))
         .where("is_shared")
     )
-    found = (
-        lookup(cores, shared_cores, ["core"], "inner")
-        .groupBy("id")
+    candidates = (
+        cores.join(shared_cores, "core")
+        .groupBy("id", "block")
         .agg(F.min(F.get("lowest", "allowance")).alias("match_id"))
         .where("match_id < id")
     )
-    own = lookup(sets, found, ["id"], "inner")
-    return _verified(lookup(own, _as_partners(sets), ["match_id", "block"], "inner"), threshold)
+    return _verified(candidates, sets, threshold)
 
 
 def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -95,50 +100,47 @@ def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     time. Only the sets that are still unmatched are compared with the item's other holders.
     """
     longest_short = _longest_short_set(threshold)
-    sizeable = sets.where(F.size("items") >= math.ceil(threshold * (longest_short + 1)))
+    sizeable = materialize(_in_shared_blocks(sets.where(F.size("items") >= math.ceil(threshold * (longest_short + 1)))))
     elements = sizeable.select("id", "block", F.explode("items").alias("item"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
     rarest = F.slice("items", 1, _floor_of(F.size("items"), 1 - threshold) + 1)
     holders = materialize(
         lookup(elements, elements.groupBy("item").count(), ["item"])
         .groupBy("id", "block")
-        .agg(rarest_first.alias("items"))
-        .withColumn("item", F.explode(rarest))
-    )
-    bucket = ["block", "item"]
-    lowest = holders.groupBy(*bucket).agg(F.min("id").alias("match_id"), F.min_by("items", "id").alias("match_items"))
-    quick = _verified(lookup(holders, lowest, bucket, "inner"), threshold)
-
-    unmatched = not_matching(holders, quick.select("id"))
-    sizes = F.size("items"), F.size("match_items")
-    plausible = lookup(unmatched, _as_partners(holders), bucket, "inner").where(
-        (F.greatest(*sizes) > longest_short)
-        & (F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
+        .select("id", F.size("items").alias("size"), "block", F.explode(rarest).alias("item"))
     )
-    return quick.unionByName(_verified(plausible, threshold))
+
+    def matches(seekers: DataFrame, partners: DataFrame) -> DataFrame:
+        partners = partners.withColumnsRenamed({"id": "match_id", "size": "match_size"})
+        smaller, larger = F.least("size", "match_size"), F.greatest("size", "match_size")
+        plausible = (larger > longest_short) & (smaller * threshold.denominator >= larger * threshold.numerator)
+        pairs = lookup(seekers, partners, ["block", "item"], "inner").where("match_id < id").where(plausible)
+        return _verified(pairs.select("id", "match_id", "block").distinct(), sizeable, threshold)
+
+    lowest = holders.groupBy("block", "item").agg(F.min("id").alias("id"), F.min_by("size", "id").alias("size"))
+    quick = matches(holders, lowest)
+    return quick.unionByName(matches(not_matching(holders, quick.select("id")), holders))
 
 
-def earlier_matches(
-    df: DataFrame, row_id: str, block: Sequence[str], items: str, threshold: Fraction = Fraction(4, 5)
-) -> DataFrame:
-    """``id, match_id, similarity``: for every id that has one, a lower id whose set is similar enough.
+def earlier_matches(members: DataFrame, item_sets: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+    """``id, match_id, similarity``: for every id that has one, a lower id of its block whose set is similar enough.
 
-    Similarity is the exact share of shared items among the items of either set. ``items`` is an ascending
-    array; an id has the same set in every block it appears in. The work on short sets grows with the cube of
-    ``1 / (1 - threshold)``, which suits thresholds up to about nine tenths.
+    ``members`` has an id and then the columns that make up a block; an id may be in several. ``item_sets`` has
+    each id once, with an ascending array of items. Similarity is the exact share of shared items among the items
+    of either set. The work on short sets grows with the cube of ``1 / (1 - threshold)``, which suits thresholds
+    up to about nine tenths.
     """
-    rows = materialize(df.select(row_id, fingerprint(block), items).toDF("id", "block", "items"))
+    row_id, *block = members.columns
+    placed = _in_shared_blocks(members.select(row_id, fingerprint(block)).toDF("id", "block").distinct())
+    rows = materialize(lookup(placed, item_sets.toDF("id", "items"), ["id"], "inner"))
     groups = materialize(rows.groupBy("block", "items").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
     repeated = groups.where("id < last_id").select("block", "items", F.col("id").alias("match_id"))
     equal = lookup(rows, repeated, ["block", "items"], "inner").where("match_id < id")
     sets = groups.drop("last_id")
-    matches = union_all(
-        [
-            equal.select("id", "match_id", F.lit(1.0).alias("similarity")),
-            _short_matches(sets, threshold),
-            _long_matches(sets, threshold),
-        ]
+    near = run_together(
+        sets.sparkSession, lambda: _short_matches(sets, threshold), lambda: _long_matches(sets, threshold)
     )
+    matches = union_all([equal.select("id", "match_id", F.lit(1.0).alias("similarity")), *near])
     return matches.groupBy("id").agg(
         F.min("match_id").alias("match_id"), F.min_by("similarity", "match_id").alias("similarity")
     )

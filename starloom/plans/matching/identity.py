@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starloom.functions.rows import fingerprint
 from starloom.functions.text import UNKNOWN, plain_form
 from starloom.operators.graph import connected_components, star_edges
-from starloom.operators.joins import lookup
 from starloom.operators.similarity import earlier_matches
 from starloom.plans.postings import CONTENT, raw_postings, skill_sets, staged
 from starloom.sources.parquet import read_table
@@ -48,5 +47,4 @@ def similar_posting_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     block = ["company_id", "job_location", "job_title_short"]
     placed = raw_postings(spark, source_dir).select("job_id", *block).dropna()
     skills = skill_sets(read_table(spark, source_dir, JOB_SKILLS)).where(F.size("skills") >= MIN_SKILLS_TO_COMPARE)
-    matches = earlier_matches(lookup(placed, skills, ["job_id"], "inner"), "job_id", block, "skills")
-    return matches.withColumnsRenamed({"id": "job_id", "match_id": "match_job_id"})
+    return earlier_matches(placed, skills).withColumnsRenamed({"id": "job_id", "match_id": "match_job_id"})

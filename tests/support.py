@@ -125,24 +125,24 @@ def query(source_dir: str, statement: str) -> list[tuple]:
     return _connect(source_dir).execute(with_posting_stages(statement)).fetchall()
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
+def tuples_of(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
-def _order(row: tuple) -> tuple:
+def nulls_last(row: tuple) -> tuple:
     return tuple((value is None, value) for value in row)
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls last."""
-    return sorted(_tuples((df.select(*columns) if columns else df).toArrow()), key=_order)
+    return sorted(tuples_of((df.select(*columns) if columns else df).toArrow()), key=nulls_last)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal as bags of rows, floats to nine digits."""
     assert actual.num_rows == expected.num_rows
     floats_last = sorted(expected.column_names, key=lambda name: pa.types.is_floating(expected[name].type))
-    left, right = (sorted(_tuples(table.select(floats_last)), key=_order) for table in (actual, expected))
+    left, right = (sorted(tuples_of(table.select(floats_last)), key=nulls_last) for table in (actual, expected))
     for found, wanted in zip(left, right):
         if found != wanted:
             for a, b in zip(found, wanted):
@@ -173,4 +173,6 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)

@@ -22,7 +22,7 @@ from starloom.plans.postings import read_sources
 from starloom.plans.schema import BRIDGE, FACT, LOAD_YEAR, STAR_TABLES
 from starloom.plans.stored import stored_window
 from starloom.sources.raw import COMPANIES, JOB_POSTINGS, JOB_SKILLS
-from tests.support import add_file, company, frame, links, posting, rows_of, settings
+from tests.support import add_file, company, frame, links, nulls_last, posting, rows_of, settings, tuples_of
 
 FAULTY = {
     "missing_company": posting(20, company_id=None),
@@ -93,10 +93,9 @@ def test_files_hold_disjoint_sorted_ranges_and_a_month_is_read_alone(spark, data
     release = warehouse.latest()
     for table in (FACT, BRIDGE):
         stored = [pq.ParquetFile(path.removeprefix("file://")).read() for path in release.read(table).inputFiles()]
-        columns = ([each[name].fill_null(2**31 - 1).to_pylist() for name in table.layout.sort_by] for each in stored)
-        files = sorted(list(zip(*each)) for each in columns)
+        files = sorted([nulls_last(row) for row in tuples_of(each.select(table.layout.sort_by))] for each in stored)
         assert len(files) > 4
-        assert all(earlier < later for earlier, later in pairwise(row for rows in files for row in rows))
+        assert [(a, b) for a, b in pairwise(row for rows in files for row in rows) if a >= b] == []
 
     february = release.read(FACT, folders=[202302])
     assert all("/month=202302/" in path for path in february.inputFiles())

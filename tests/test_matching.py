@@ -115,9 +115,9 @@ def test_no_match_is_missed_at_any_set_size(spark, threshold):
         kept = chance.sample(template, len(template) - chance.choice(changes))
         items[job] = {*kept, *chance.sample(range(150), chance.choice(changes))}
     blocks = [[job for job in items if job % 3 != place] for place in range(2)]
-    rows = [(job, place, sorted(items[job])) for place, block in enumerate(blocks) for job in block]
-    sets = spark.createDataFrame(rows, "job long, place int, items array<long>")
-    found = rows_of(earlier_matches(sets, "job", ["place"], "items", threshold))
+    members = spark.createDataFrame([(job, place) for place, block in enumerate(blocks) for job in block])
+    item_sets = spark.createDataFrame([(job, sorted(held)) for job, held in items.items()])
+    found = rows_of(earlier_matches(members, item_sets, threshold))
     assert_one_true_match_each(found, similar_pairs(blocks, items, threshold))
 
 
