@@ -1,4 +1,4 @@
-"""Ratios, totals and rounding with stated tie rules."""
+"""Totals, ratios, rounding with stated tie rules, and sets of integers as bitmaps."""
 
 from __future__ import annotations
 
@@ -36,3 +36,13 @@ def round_half_away(value: Column) -> Column:
 def round_half_even(value: Column) -> Column:
     """The nearest whole number, halves to even. Noise beyond six places does not decide a tie."""
     return F.bround(F.round(value, 6)).cast("bigint")
+
+
+def bitmap_block(key: str) -> Column:
+    """The block of 64 neighbouring integers that a key lies in."""
+    return F.shiftright(key, 6)
+
+
+def bitmap_bit(key: str) -> Column:
+    """The key's bit within its :func:`bitmap_block`. Combined by ``bit_or``, these form an exact set of keys."""
+    return F.expr(f"shiftleft(1L, int({key} & 63))")

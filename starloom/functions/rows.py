@@ -9,8 +9,6 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FINGERPRINT_TYPE = "struct<high:bigint,low:bigint>"
-
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions is; false if there are none."""
@@ -23,12 +21,13 @@ def row_hash(cols: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({seed}, {null_pattern}, `{'`, `'.join(cols)}`)")
 
 
-def fingerprint(cols: Sequence[str]) -> Column:
+def fingerprint(cols: Sequence[str], into: tuple[str, str]) -> dict[str, Column]:
     """128 bits that stand in for the columns wherever they are only compared, so that no text is shuffled.
 
-    Among a trillion different values, the chance that any two share a fingerprint is about one in 10^15.
+    Among a trillion different values, the chance that any two share a fingerprint is about one in 10^15. It
+    comes as two integer columns, named by ``into``, because Spark sorts those much faster than a struct.
     """
-    return F.struct(row_hash(cols, seed=1).alias("high"), row_hash(cols, seed=2).alias("low"))
+    return {name: row_hash(cols, seed) for seed, name in enumerate(into)}
 
 
 def row_json(cols: Sequence[str]) -> Column:

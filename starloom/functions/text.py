@@ -24,7 +24,8 @@ def or_unknown(text: Column | str) -> Column:
 
 def plain_form(text: Column | str) -> Column:
     """Lower case, with runs of spaces made one and outer spaces removed. Other white space stays."""
-    return F.trim(F.regexp_replace(F.lower(text), " {2,}", " "))
+    single_spaced = F.when(F.contains(text, F.lit("  ")), F.regexp_replace(text, " +", " "))
+    return F.trim(F.lower(F.coalesce(single_spaced, text)))
 
 
 def without_accents(text: Column | str) -> Column:

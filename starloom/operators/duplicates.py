@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import rounded_ratio, total
 from starloom.operators.joins import lookup
 from starloom.operators.profiling import duplicate_keys, value_counts
+from starloom.sources.scratch import materialize
 
 ORIGINAL, REPOST, COPY = "original", "repost", "copy"
 
@@ -98,7 +99,7 @@ def _day_groups(rows: DataFrame, same: Sameness) -> DataFrame:
 
 def surplus_rows(rows: DataFrame, same: Sameness) -> DataFrame:
     """The copies, each with the id of the row that stays and the ``occurrences`` in its group."""
-    groups = _day_groups(rows, same).where(F.col("occurrences") > 1)
+    groups = materialize(_day_groups(rows, same).where(F.col("occurrences") > 1))
     return lookup(rows, groups, same.content_and_day, "inner").where(F.col(same.row_id) < F.col(same.kept_id))
 
 

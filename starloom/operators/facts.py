@@ -55,17 +55,30 @@ def build_fact(
     return assign_surrogate_keys(rows, fact.primary_key, order, after)
 
 
+def _member_lists(links: DataFrame, via: str, member: str) -> DataFrame:
+    """Each business key's different members as sorted lists, each of at most 4,096 neighbouring integer ids.
+
+    Lists drop repeated links before they can multiply, and are far fewer rows to shuffle than the links.
+    """
+    members = F.sort_array(F.collect_set(member)).alias(member)
+    return links.groupBy(via, F.shiftright(member, 12).alias("_part")).agg(members)
+
+
+def _spread_out(lists: DataFrame, member: str, order_by: str | None) -> DataFrame:
+    if order_by:
+        lists = lists.repartitionByRange(order_by, "_part").sortWithinPartitions(order_by, "_part")
+    return lists.withColumn(member, F.explode(member)).drop("_part")
+
+
+def sorted_links(links: DataFrame, via: str, member: str) -> DataFrame:
+    """The different links from ``via`` to an integer ``member``, in ranges sorted by both."""
+    return _spread_out(_member_lists(links, via, member), member, order_by=via)
+
+
 def build_bridge(links: DataFrame, fact: DataFrame, via: str, member: str, order_by: str | None = None) -> DataFrame:
     """Pair every fact row with each different integer ``member`` linked to its business key ``via``.
 
     Links to rows that were not loaded fall away. With ``order_by``, a unique column of the fact, the pairs come
     in ranges sorted by it and by member.
-
-    Links travel as one list per business key and are spread out last, which drops repeats before they can
-    multiply and shuffles far fewer rows. A list covers at most 4,096 neighbouring member ids.
     """
-    members = F.sort_array(F.collect_set(member)).alias("_members")
-    listed = fact.join(links.groupBy(via, F.shiftright(member, 12).alias("_part")).agg(members), via)
-    if order_by:
-        listed = listed.repartitionByRange(order_by, "_part").sortWithinPartitions(order_by, "_part")
-    return listed.select(*fact.columns, F.explode("_members").alias(member))
+    return _spread_out(fact.join(_member_lists(links, via, member), via), member, order_by)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import total
+from starloom.functions.numbers import bitmap_bit, bitmap_block, total
 from starloom.functions.rows import fingerprint
 from starloom.model import Table
 from starloom.operators.joins import flag_matching
 from starloom.operators.profiling import duplicate_keys, value_counts
 from starloom.operators.reshape import literal_rows, union_all
 
+_KEY = ("key_high", "key_low")
+
 
 def row_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """``table_name, row_count`` for every table, empty ones included."""
@@ -41,19 +43,20 @@ def key_usage(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     compared in one scan of the child and one aggregate. There is no join, so a hot key shrinks to one row in
     every map task and a repeated member multiplies nothing.
     """
-    keys = {
-        name: F.struct(F.lit(name).alias("parent"), fingerprint(df.columns).alias("key"))
-        for name, df in parents.items()
-    }
-    uses = child.select(F.inline(F.array(*keys.values())), F.lit(False).alias("is_member"))
-    members = union_all(df.select(keys[name].alias("entry")) for name, df in parents.items())
+
+    def entry(name: str) -> Column:
+        halves = fingerprint(parents[name].columns, into=_KEY)
+        return F.struct(F.lit(name).alias("parent"), *[half.alias(column) for column, half in halves.items()])
+
+    uses = child.select(F.inline(F.array(*map(entry, parents))), F.lit(False).alias("is_member"))
+    members = union_all(df.select(entry(name).alias("entry")) for name, df in parents.items())
     names = literal_rows(child.sparkSession, ["parent"], [[name] for name in parents])
     return (
         uses.union(members.select("entry.*", F.lit(True)))
         .unionByName(names, allowMissingColumns=True)
-        .groupBy("parent", "key")
+        .groupBy(*_KEY, "parent")
         .agg(F.count_if(~F.col("is_member")).alias("uses"), (F.count_if("is_member") > 0).alias("is_member"))
-        .drop("key")
+        .drop(*_KEY)
     )
 
 
@@ -125,15 +128,17 @@ def key_census(tables: Mapping[Table, DataFrame]) -> dict[str, KeyCensus]:
     numbers = {table.name: number for number, table in enumerate(tables)}
 
     def mentions(table: Table, df: DataFrame) -> DataFrame:
-        keys = [(table.name, table.primary_key, True)]
-        keys += [(parent.name, column, False) for column, parent in table.foreign_keys.items()]
-        rows = [f"{numbers[owner]}, bigint({column}), {primary}" for owner, column, primary in keys if owner in numbers]
-        return df.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (owner, key, is_primary)")
-
-    bit = F.expr("shiftleft(1L, int(coalesce(key, 0) & 63))")
+        foreign = {column: parent.name for column, parent in table.foreign_keys.items() if parent.name in numbers}
+        keys = ", ".join(f"bigint({column})" for column in [table.primary_key, *foreign])
+        owners = ", ".join(str(numbers[owner]) for owner in [table.name, *foreign.values()])
+        listed = df.selectExpr(f"posexplode(array({keys})) AS (place, key)")
+        return listed.selectExpr(f"array({owners})[place] AS owner", "key", "place = 0 AS is_primary")
+
+    # Null keys form a block of their own.
+    bit = F.coalesce(bitmap_bit("key"), F.lit(1))
     blocks = (
         union_all(mentions(table, df) for table, df in tables.items())
-        .groupBy("owner", F.shiftright("key", 6))
+        .groupBy("owner", bitmap_block("key"))
         .agg(
             F.count_if("is_primary").alias("rows"),
             F.bit_or(F.when(F.col("is_primary"), bit).otherwise(0)).alias("present"),

@@ -22,7 +22,8 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str] = (),
     is lost or the result is read again.
 
     With ``order_by`` the keys follow those columns, nulls last, and if the columns are unique the keys do not
-    depend on how the input is ordered or split. Without it the order is arbitrary and nothing is shuffled.
+    depend on how the input is ordered or split. Without it nothing is shuffled, and the keys follow the order
+    that the rows are in.
     """
     if order_by:
         order = [F.asc_nulls_last(name) for name in order_by]

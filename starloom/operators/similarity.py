@@ -20,6 +20,7 @@ from starloom.sources.scratch import materialize
 
 # A set is short if it can lack at most this many of its items in a match: up to 19 items at four fifths.
 _MAX_DROPPED = 3
+_BLOCK = ("block_high", "block_low")
 
 
 def _floor_of(size: Column, share: Fraction) -> Column:
@@ -31,9 +32,9 @@ def _longest_short_set(threshold: Fraction) -> int:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those ``id, match_id, block`` whose sets are similar enough, with their exact similarity."""
+    """Those pairs of ``id`` and ``match_id`` in a block whose sets are similar enough, with their exact similarity."""
     partners = sets.withColumnsRenamed({"id": "match_id", "items": "match_items"})
-    pairs = lookup(lookup(candidates, sets, ["id", "block"], "inner"), partners, ["match_id", "block"], "inner")
+    pairs = lookup(lookup(candidates, sets, ["id", *_BLOCK], "inner"), partners, ["match_id", *_BLOCK], "inner")
     shared = F.size(F.array_intersect("items", "match_items"))
     either = F.size("items") + F.size("match_items") - shared
     similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
@@ -42,8 +43,8 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
 def _in_shared_blocks(rows: DataFrame) -> DataFrame:
     """The rows of the blocks that have more than one id."""
-    blocks = rows.groupBy("block").agg((F.min("id") < F.max("id")).alias("is_shared"))
-    return matching(rows, blocks.where("is_shared").select("block"))
+    blocks = rows.groupBy(*_BLOCK).agg((F.min("id") < F.max("id")).alias("is_shared"))
+    return matching(rows, blocks.where("is_shared").select(*_BLOCK))
 
 
 def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -53,9 +54,9 @@ def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.size("hashes")
     cores = sets.withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item))).select(
         "id",
-        "block",
+        *_BLOCK,
         "hashes",
-        F.aggregate("hashes", F.xxhash64("block"), lambda core, item: core.bitwiseXOR(item)).alias("core"),
+        F.aggregate("hashes", F.xxhash64(*_BLOCK), lambda core, item: core.bitwiseXOR(item)).alias("core"),
         F.lit(0).alias("dropped"),
         F.lit(-1).alias("place"),
     )
@@ -69,7 +70,7 @@ def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
             }
         )
     allowance = _floor_of(size - F.col("dropped"), (1 - threshold) / threshold) - F.col("dropped")
-    return cores.select("id", "block", "core", "dropped", F.least(allowance, F.lit(_MAX_DROPPED)).alias("allowance"))
+    return cores.select("id", *_BLOCK, "core", "dropped", F.least(allowance, F.lit(_MAX_DROPPED)).alias("allowance"))
 
 
 def _short_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -86,7 +87,7 @@ def _short_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     candidates = (
         cores.join(shared_cores, "core")
-        .groupBy("id", "block")
+        .groupBy("id", *_BLOCK)
         .agg(F.min(F.get("lowest", "allowance")).alias("match_id"))
         .where("match_id < id")
     )
@@ -101,23 +102,23 @@ def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     longest_short = _longest_short_set(threshold)
     sizeable = materialize(_in_shared_blocks(sets.where(F.size("items") >= math.ceil(threshold * (longest_short + 1)))))
-    elements = sizeable.select("id", "block", F.explode("items").alias("item"))
+    elements = sizeable.select("id", *_BLOCK, F.explode("items").alias("item"))
     rarest = F.slice("items", 1, _floor_of(F.size("items"), 1 - threshold) + 1)
     holders = materialize(
         lookup(elements, elements.groupBy("item").count(), ["item"])
-        .groupBy("id", "block")
+        .groupBy("id", *_BLOCK)
         .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
-        .select("id", F.size("items").alias("size"), "block", F.explode(rarest).alias("item"))
+        .select("id", F.size("items").alias("size"), *_BLOCK, F.explode(rarest).alias("item"))
     )
 
     def matches(seekers: DataFrame, partners: DataFrame) -> DataFrame:
         partners = partners.withColumnsRenamed({"id": "match_id", "size": "match_size"})
         smaller, larger = F.least("size", "match_size"), F.greatest("size", "match_size")
         plausible = (larger > longest_short) & (smaller * threshold.denominator >= larger * threshold.numerator)
-        pairs = lookup(seekers, partners, ["block", "item"], "inner").where("match_id < id").where(plausible)
-        return _verified(pairs.select("id", "match_id", "block").distinct(), sizeable, threshold)
+        pairs = lookup(seekers, partners, [*_BLOCK, "item"], "inner").where("match_id < id").where(plausible)
+        return _verified(pairs.select("id", "match_id", *_BLOCK).distinct(), sizeable, threshold)
 
-    lowest = holders.groupBy("block", "item").agg(F.min("id").alias("id"), F.min_by("size", "id").alias("size"))
+    lowest = holders.groupBy(*_BLOCK, "item").agg(F.min("id").alias("id"), F.min_by("size", "id").alias("size"))
     quick = matches(holders, lowest)
     return quick.unionByName(matches(not_matching(holders, quick.select("id")), holders))
 
@@ -131,11 +132,11 @@ def earlier_matches(members: DataFrame, item_sets: DataFrame, threshold: Fractio
     up to about nine tenths.
     """
     row_id, *block = members.columns
-    placed = _in_shared_blocks(members.select(row_id, fingerprint(block)).toDF("id", "block").distinct())
-    rows = materialize(lookup(placed, item_sets.toDF("id", "items"), ["id"], "inner"))
-    groups = materialize(rows.groupBy("block", "items").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
-    repeated = groups.where("id < last_id").select("block", "items", F.col("id").alias("match_id"))
-    equal = lookup(rows, repeated, ["block", "items"], "inner").where("match_id < id")
+    placed = members.select(row_id, *fingerprint(block, into=_BLOCK).values()).toDF("id", *_BLOCK).distinct()
+    rows = materialize(lookup(_in_shared_blocks(placed), item_sets.toDF("id", "items"), ["id"], "inner"))
+    groups = materialize(rows.groupBy(*_BLOCK, "items").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
+    repeated = groups.where("id < last_id").select(*_BLOCK, "items", F.col("id").alias("match_id"))
+    equal = lookup(rows, repeated, [*_BLOCK, "items"], "inner").where("match_id < id")
     sets = groups.drop("last_id")
     near = run_together(
         sets.sparkSession, lambda: _short_matches(sets, threshold), lambda: _long_matches(sets, threshold)

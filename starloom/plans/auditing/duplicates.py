@@ -9,7 +9,7 @@ from starloom.functions.rows import fingerprint
 from starloom.functions.text import UNKNOWN, plain_form
 from starloom.operators import duplicates
 from starloom.operators.joins import lookup
-from starloom.plans.postings import CONTENT, cleaned, fingerprinted, loaded, raw_postings, staged
+from starloom.plans.postings import ADVERT, CONTENT, cleaned, fingerprinted, loaded, raw_postings, staged
 from starloom.sources.scratch import materialize
 
 
@@ -25,14 +25,14 @@ def duplicate_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_span_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise how far apart the copies of an advert lie, to tell repeated collection from reposting."""
-    spans = duplicates.duplicate_spans(loaded(raw_postings(spark, source_dir)), ["advert"], "date_posted")
+    spans = duplicates.duplicate_spans(loaded(raw_postings(spark, source_dir)), ADVERT, "date_posted")
     return duplicates.span_summary(spans)
 
 
 def repost_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trace each repost to its original and to the posting just before it."""
     # An advert has at most one cleaned posting a day, which bounds the window.
-    advert = Window.partitionBy("advert").orderBy("date_posted")
+    advert = Window.partitionBy(*ADVERT).orderBy("date_posted")
     traced = cleaned(raw_postings(spark, source_dir)).select(
         "job_id",
         "date_posted",
@@ -52,20 +52,20 @@ def cross_channel_postings(spark: SparkSession, source_dir: str, max_gap_days: i
     than ``max_gap_days``. Bursts are cut on daily totals, so a window holds at most a row per calendar day.
     Only those with several postings then go back to the postings for their channels.
     """
-    opening = ["company_id", "title_form", "job_location"]
+    opening, key = ["company_id", "title_form", "job_location"], ("opening_high", "opening_low")
     postings = raw_postings(spark, source_dir).where(F.isnotnull("company_id") & (F.col("job_title") != UNKNOWN))
     sightings = (
         fingerprinted(postings, "company_id", "job_title", "job_location", "job_via")
         .withColumn("title_form", plain_form("job_title"))
-        .withColumn("opening", fingerprint(opening))
+        .withColumns(fingerprint(opening, into=key))
     )
-    by_day = Window.partitionBy("opening").orderBy("date_posted")
+    by_day = Window.partitionBy(*key).orderBy("date_posted")
     bursts = (
-        sightings.groupBy("opening", "date_posted")
-        .agg(F.count_distinct("advert").alias("postings"))
+        sightings.groupBy(*key, "date_posted")
+        .agg(F.count_distinct(*ADVERT).alias("postings"))
         .withColumn("after_pause", F.datediff("date_posted", F.lag("date_posted").over(by_day)) > max_gap_days)
         .withColumn("burst", F.count_if("after_pause").over(by_day))
-        .groupBy("opening", "burst")
+        .groupBy(*key, "burst")
         .agg(
             F.min("date_posted").alias("first_date"),
             F.max("date_posted").alias("last_date"),
@@ -75,7 +75,7 @@ def cross_channel_postings(spark: SparkSession, source_dir: str, max_gap_days: i
     )
     in_burst = F.col("date_posted").between(F.col("first_date"), F.col("last_date"))
     return (
-        lookup(sightings, materialize(bursts), ["opening"], "inner")
+        lookup(sightings, materialize(bursts), key, "inner")
         .where(in_burst)
         .groupBy(*opening, "first_date", "last_date", "postings")
         .agg(F.count_distinct("job_via").alias("channels"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import Layout, Table
+from starloom.operators.facts import sorted_links
 from starloom.operators.joins import matching
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.plans.incremental.ledger import delivery_ledger, last_key, take_newer
@@ -28,7 +29,7 @@ LINK_DELIVERIES = delivery_ledger("job_skill_link_deliveries")
 
 def store_links(draft: Draft, links: DataFrame) -> None:
     """Store the different links under surrogate keys."""
-    draft.write(SKILL_LINKS, assign_surrogate_keys(links.distinct(), SKILL_LINKS.primary_key, PAIR), in_order=True)
+    draft.write(SKILL_LINKS, assign_surrogate_keys(sorted_links(links, *PAIR), SKILL_LINKS.primary_key), in_order=True)
 
 
 def sync_links(draft: Draft, feed: DataFrame, feed_skills: DataFrame) -> None:

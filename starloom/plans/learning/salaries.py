@@ -11,7 +11,7 @@ from starloom.functions.text import words
 from starloom.operators.joins import lookup
 from starloom.operators.quantiles import exact_percentiles
 from starloom.plans.learning.evaluation import FIRST_TEST_DAY, TEST, TRAIN, UNLABELLED, report_scores
-from starloom.plans.postings import FLAGS, originals, raw_postings, skill_sets
+from starloom.plans.postings import ADVERT, FLAGS, originals, raw_postings, skill_sets
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import JOB_SKILLS
 from starloom.sources.scratch import materialize
@@ -62,7 +62,7 @@ def salary_estimate_model(spark: SparkSession, source_dir: str, warehouse_dir: s
     period = F.when(F.col("date_posted") < F.lit(FIRST_TEST_DAY), TRAIN).otherwise(TEST)
     split = F.when(salary > 0, period).otherwise(UNLABELLED).alias("split")
     adverts = originals(raw_postings(spark, source_dir), "salary_year_avg", "job_title", *CATEGORIES)
-    postings = adverts.select("*", split).drop("advert")
+    postings = adverts.select("*", split).drop(*ADVERT)
     with_skills = lookup(postings, skill_sets(read_table(spark, source_dir, JOB_SKILLS)), ["job_id"])
     estimated = estimate_salaries(materialize(with_skills))
 

@@ -11,7 +11,7 @@ from starloom.errors import reconcile
 from starloom.functions.dates import date_key, key_date, year_month
 from starloom.functions.numbers import total
 from starloom.model import LoadWindow
-from starloom.operators.facts import build_bridge, build_fact
+from starloom.operators.facts import build_bridge, build_fact, sorted_links
 from starloom.operators.joins import not_matching
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.temporal import calendar_counts
@@ -74,8 +74,8 @@ def build_warehouse(draft: Draft, sources: Sources, window: LoadWindow = LOAD_YE
 
 def ordered_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number the different job-to-skill links in order of job and skill, the same way on every rebuild."""
-    links = read_table(spark, source_dir, JOB_SKILLS).distinct()
-    return assign_surrogate_keys(links, "surrogate_key", order_by=["job_id", "skill_id"])
+    links = sorted_links(read_table(spark, source_dir, JOB_SKILLS), via="job_id", member="skill_id")
+    return assign_surrogate_keys(links, "surrogate_key")
 
 
 def fact_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.errors import reconcile
-from starloom.functions.numbers import total
 from starloom.model import LoadWindow, Table
 from starloom.operators.facts import in_window
 from starloom.operators.joins import flag_matching, lookup
@@ -46,30 +45,29 @@ def write_rejects(draft: Draft, sources: Sources, window: LoadWindow = LOAD_YEAR
     """Write every rejected raw row with its reason, and check that no row is unaccounted for."""
     postings = judge_postings(sources.postings, sources.companies, window)
     links = flag_matching(sources.links, sources.skills.select("skill_id"), "catalogued")
+    job_reason = F.when(F.count("accepted") == 0, "unknown_job").when(F.count_if("accepted") == 0, "job_not_loaded")
+    # One row for each job that is not loaded, and a single one with the totals of all that are.
     jobs = materialize(
         postings.select("job_id", F.isnull("reason").alias("accepted"))
         .unionByName(links.select("job_id", "catalogued"), allowMissingColumns=True)
         .groupBy("job_id")
-        .agg(
-            F.count("accepted").alias("postings"),
-            F.count_if("accepted").alias("accepted_postings"),
-            F.count_if("catalogued").alias("catalogued_links"),
-        )
+        .agg(job_reason.alias("reason"), *[F.count_if(flag).alias(flag) for flag in ("accepted", "catalogued")])
+        .groupBy(F.when(F.isnotnull("reason"), F.col("job_id")).alias("job_id"), "reason")
+        .agg(F.sum("accepted").alias("postings"), F.sum("catalogued").alias("links"))
     )
-    job_reason = F.when(F.col("postings") == 0, "unknown_job").otherwise("job_not_loaded")
-    unloaded_jobs = jobs.where("accepted_postings = 0").select("job_id", job_reason.alias("reason"))
+    unloaded_jobs = jobs.where(F.isnotnull("reason")).select("job_id", "reason")
+    accepted_postings, accepted_links = jobs.where(F.isnull("reason")).select("postings", "links").first() or (0, 0)
     link_reason = F.coalesce("reason", F.when(~F.col("catalogued"), "unknown_skill"))
     judged_links = lookup(links, unloaded_jobs, ["job_id"]).withColumn("reason", link_reason)
 
-    def account_for(source: DataFrame, judged: DataFrame, table: Table, accepted_column: str) -> None:
+    def account_for(source: DataFrame, judged: DataFrame, table: Table, accepted: int) -> None:
         rejected = draft.write(table, judged.where(F.isnotnull("reason"))).count()
-        accepted = jobs.where("accepted_postings > 0").agg(total(accepted_column)).first()[0]
         reconcile(f"accepted rows and {table.name}", source.count(), accepted + rejected)
 
     run_together(
         draft.spark,
-        lambda: account_for(sources.postings, postings, REJECTED_POSTINGS, "accepted_postings"),
-        lambda: account_for(sources.links, judged_links, REJECTED_LINKS, "catalogued_links"),
+        lambda: account_for(sources.postings, postings, REJECTED_POSTINGS, accepted_postings),
+        lambda: account_for(sources.links, judged_links, REJECTED_LINKS, accepted_links),
     )
 
 

@@ -9,7 +9,7 @@ from starloom.functions.rows import fingerprint
 from starloom.functions.text import UNKNOWN, plain_form
 from starloom.operators.graph import connected_components, star_edges
 from starloom.operators.similarity import earlier_matches
-from starloom.plans.postings import CONTENT, raw_postings, skill_sets, staged
+from starloom.plans.postings import ADVERT, CONTENT, raw_postings, skill_sets, staged
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import COMPANIES, JOB_SKILLS
 from starloom.sources.scratch import materialize
@@ -33,11 +33,15 @@ def company_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
 def vacancy_families(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group job ids into vacancies, following reposts and same-day copies on other channels to any depth."""
     is_identifiable = F.isnotnull("company_id") & (F.col("job_title") != UNKNOWN)
-    opening = F.when(is_identifiable, fingerprint(["company_id", "date_posted", "job_location", "job_title"]))
-    postings = staged(raw_postings(spark, source_dir))
-    ties = materialize(postings.select("job_id", fingerprint(CONTENT).alias("advert"), opening.alias("opening")))
-    by_advert = star_edges(ties, "job_id", ["advert"])
-    by_opening = star_edges(ties.where(F.isnotnull("opening")), "job_id", ["opening"])
+    opening = ("opening_high", "opening_low")
+    ties = materialize(
+        staged(raw_postings(spark, source_dir))
+        .withColumns(fingerprint(CONTENT, into=ADVERT))
+        .withColumns(fingerprint(["company_id", "date_posted", "job_location", "job_title"], into=opening))
+        .select("job_id", *ADVERT, *opening, is_identifiable.alias("is_identifiable"))
+    )
+    by_advert = star_edges(ties, "job_id", ADVERT)
+    by_opening = star_edges(ties.where("is_identifiable"), "job_id", opening)
     jobs = ties.select("job_id").distinct()
     return connected_components(jobs, by_advert.union(by_opening), "family_id", "family_size")
 

@@ -41,6 +41,8 @@ TEXTS = (
 FLAGS = ("job_work_from_home", "job_health_insurance", "job_no_degree_mention")
 SALARIES = ("salary_year_avg", "salary_hour_avg")
 CONTENT = ("company_id", *TEXTS, *FLAGS, *SALARIES)
+# The columns that hold the fingerprint of the content.
+ADVERT = ("advert_high", "advert_low")
 
 SOURCE_TABLES = (JOB_POSTINGS, COMPANIES, SKILL_CATALOG, JOB_SKILLS)
 
@@ -75,12 +77,13 @@ def staged(postings: DataFrame, window: LoadWindow = LOAD_YEAR) -> DataFrame:
 
 def same_advert(*carried: str) -> Sameness:
     """How :func:`fingerprinted` postings are compared. The carried columns are part of the advert anyway."""
-    return Sameness(content=("advert", *carried), day="date_posted", row_id="job_id")
+    return Sameness(content=(*ADVERT, *carried), day="date_posted", row_id="job_id")
 
 
 def fingerprinted(postings: DataFrame, *carried: str, window: LoadWindow = LOAD_YEAR) -> DataFrame:
-    """The staged rows as ``job_id``, ``date_posted``, their ``advert``, and the carried content columns."""
-    return staged(postings, window).select("job_id", "date_posted", fingerprint(CONTENT).alias("advert"), *carried)
+    """The staged rows as their ``ADVERT`` fingerprint, ``job_id``, ``date_posted`` and the carried content columns."""
+    marked = staged(postings, window).withColumns(fingerprint(CONTENT, into=ADVERT))
+    return marked.select(*ADVERT, "job_id", "date_posted", *carried)
 
 
 def loaded(postings: DataFrame, *carried: str, window: LoadWindow = LOAD_YEAR) -> DataFrame:

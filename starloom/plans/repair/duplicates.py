@@ -136,7 +136,7 @@ def same_day_delete_list(spark: SparkSession, source_dir: str) -> DataFrame:
 def delete_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict the repair from the sizes of the duplicate groups, and set its outcome beside the prediction."""
     fact, same = loaded(raw_postings(spark, source_dir)), same_advert()
-    groups = duplicates.repeated_groups(fact, same)
+    groups = materialize(duplicates.repeated_groups(fact, same))
     status = F.col("status")
     outcome = duplicates.classify(fact, groups, same).agg(
         F.count("*").alias("rows_before"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import weekend_label, year_month, year_quarter
+from starloom.functions.numbers import bitmap_bit, bitmap_block, total
 from starloom.functions.text import or_unknown
 from starloom.model import Table
 from starloom.operators.duplicates import is_first_day
@@ -13,7 +16,7 @@ from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_rows
 from starloom.operators.reshape import union_all
 from starloom.plans.loading.dimensions import company_dimension
-from starloom.plans.postings import SALARIES, Sources, cleaned, loaded, raw_postings, read_sources, same_advert
+from starloom.plans.postings import ADVERT, SALARIES, Sources, cleaned, loaded, raw_postings, read_sources, same_advert
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import COMPANY_CHANGES, POSTING_FEED
 from starloom.sources.warehouse import Warehouse
@@ -68,27 +71,34 @@ def bi_postings_view(
 def postings_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise the cleaned postings by country, role and quarter, with every subtotal.
 
-    Postings are first totalled per company, so the cube multiplies those totals rather than the postings.
+    Postings are first totalled per block of company ids, with a bitmap of the companies in it. The cube then
+    multiplies those totals rather than the postings, and the bitmaps keep the company counts exact.
     """
     axes = ["job_country", "job_title_short", "year_quartal"]
     carried = ["job_country", "job_title_short", "company_id", "job_work_from_home", "salary_year_avg"]
-    per_company = (
+    additive = {
+        "postings": F.lit(1),
+        "remote_postings": F.col("job_work_from_home").cast("int"),
+        "salary_sum": F.col("salary_year_avg"),
+        "salaried": F.isnotnull("salary_year_avg").cast("int"),
+    }
+    totals = [*[F.sum(name).alias(name) for name in additive], F.bit_or("companies").alias("companies")]
+    return (
         cleaned(raw_postings(spark, source_dir), *carried)
+        .withColumns({"block": bitmap_block("company_id"), "companies": bitmap_bit("company_id"), **additive})
         .withColumn("year_quartal", year_quarter("date_posted"))
-        .groupBy(*axes, "company_id")
+        .groupBy("block", *axes)
+        .agg(*totals)
+        .groupingSets([["block", *kept] for size in range(4) for kept in combinations(axes, size)], "block", *axes)
+        .agg(*totals)
+        .groupBy(*axes)
         .agg(
-            F.count("*").alias("postings"),
-            F.count_if("job_work_from_home").alias("remote_postings"),
-            F.sum("salary_year_avg").alias("salary_sum"),
-            F.count("salary_year_avg").alias("salaried"),
+            F.sum("postings").alias("postings"),
+            F.sum("remote_postings").alias("remote_postings"),
+            total(F.bit_count("companies")).alias("companies"),
+            F.try_divide(F.sum("salary_sum").cast("double"), F.sum("salaried")).alias("avg_year_salary"),
         )
     )
-    return per_company.cube(*axes).agg(
-        F.sum("postings").alias("postings"),
-        F.sum("remote_postings").alias("remote_postings"),
-        F.count_distinct("company_id").alias("companies"),
-        F.try_divide(F.sum("salary_sum").cast("double"), F.sum("salaried")).alias("avg_year_salary"),
-    )
 
 
 def top_companies_by_country(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
@@ -96,7 +106,7 @@ def top_companies_by_country(spark: SparkSession, source_dir: str, n: int = 5) -
     postings = cleaned(raw_postings(spark, source_dir), "job_country", "company_id")
     advertisers = (
         postings.groupBy("job_country", F.col("company_id").alias("company_key"))
-        .agg(F.count_distinct("advert").alias("original_postings"), F.count("*").alias("postings"))
+        .agg(F.count_distinct(*ADVERT).alias("original_postings"), F.count("*").alias("postings"))
         .join(company_dimension(spark, source_dir), "company_key")
     )
     ranked = top_rows(advertisers, ["job_country"], [F.desc("original_postings"), "company_key"], n, "company_rank")

@@ -54,18 +54,15 @@ def parse_lines(lines: DataFrame, line: str, table: Table, required: tuple[str,
     """
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     well_shaped = (F.size("_fields") == len(table.columns)) & (F.array_join("_fields", ",") == F.col(line))
-    texts = lines.withColumn("_fields", fields).select(
+    split = lines.withColumn("_fields", fields).select(
         *lines.columns,
         well_shaped.eqNullSafe(True).alias("_well_shaped"),
-        *[_unquoted(F.get("_fields", place)).alias(f"_text_{name}") for place, name in enumerate(table.columns)],
-    )
-    values = texts.withColumns(
-        {name: _typed(F.col(f"_text_{name}"), sql_type) for name, sql_type in table.columns.items()}
-    )
-    misfit = any_of(
-        F.isnull(name) if name in required else F.isnull(name) & F.isnotnull(f"_text_{name}")
-        for name in table.columns
+        F.transform("_fields", _unquoted).alias("_texts"),
     )
+    texts = {name: F.get("_texts", place) for place, name in enumerate(table.columns)}
+    values = split.withColumns({name: _typed(texts[name], sql_type) for name, sql_type in table.columns.items()})
+    unread = [F.isnull(name) & texts[name].isNotNull() for name in texts if table.columns[name] != "string"]
+    misfit = any_of([*map(F.isnull, required), *unread])
     status = F.when(~F.col("_well_shaped"), BAD_SHAPE).when(misfit, BAD_VALUE).otherwise(OK)
     accepted = F.col("status") == OK
     return values.withColumn("status", status).select(

@@ -41,14 +41,11 @@ def cast_to(df: DataFrame, table: Table) -> DataFrame:
 
 
 def clustered(df: DataFrame, layout: Layout) -> DataFrame:
-    """Shuffle rows into ranges of the layout's folders and sort columns, or even shares if it has no sort columns.
-
-    Either way a large folder is spread over many tasks.
-    """
+    """Shuffle rows into ranges of the layout's sort columns, if it has any. A large folder spans many ranges."""
+    if not layout.sort_by:
+        return df
     folders = [F.expr(layout.folder_by)] if layout.folder_by else []
-    if layout.sort_by:
-        return df.repartitionByRange(*folders, *map(F.asc_nulls_last, layout.sort_by))
-    return df.withColumn("_folder", *folders).hint("rebalance", "_folder").drop("_folder") if folders else df
+    return df.repartitionByRange(*folders, *map(F.asc_nulls_last, layout.sort_by))
 
 
 def write_clustered(df: DataFrame, location: str, layout: Layout, in_order: bool = False) -> None:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.rows import FINGERPRINT_TYPE
 from starloom.model import Layout, LoadWindow, Table
 from starloom.operators.duplicates import originals_only
 from starloom.operators.joins import matching
-from starloom.plans.postings import fingerprinted, same_advert
+from starloom.plans.postings import ADVERT, fingerprinted, same_advert
 from starloom.plans.schema import LOAD_YEAR
 from starloom.sources.parquet import stream_table
 from starloom.sources.raw import JOB_POSTINGS
@@ -18,7 +17,7 @@ from starloom.sources.warehouse import Draft, Warehouse, create_warehouse
 from starloom.streaming.sink import start_stream
 
 _SHOWN = {"company_id": "bigint", "job_title": "string"}
-_POSTING = {"job_id": "bigint", "date_posted": "date", "advert": FINGERPRINT_TYPE, **_SHOWN}
+_POSTING = {**dict.fromkeys(ADVERT, "bigint"), "job_id": "bigint", "date_posted": "date", **_SHOWN}
 _BY_MONTH = Layout(folder_name="month", folder_by="year(date_posted) * 100 + month(date_posted)")
 
 SEEN_POSTINGS = Table("seen_postings", _POSTING, layout=_BY_MONTH)
@@ -33,8 +32,8 @@ def track_adverts(draft: Draft, postings: DataFrame) -> None:
     takes that place. The advert's earlier postings are never read again.
     """
     draft.create(ADVERTS)
-    unseen = draft.append_unseen(SEEN_POSTINGS, postings, ["advert", "date_posted", "job_id"])
-    touched = unseen.select("advert").distinct()
+    unseen = draft.append_unseen(SEEN_POSTINGS, postings, [*ADVERT, "date_posted", "job_id"])
+    touched = unseen.select(*ADVERT).distinct()
     arrivals = unseen.withColumns({"days": F.array("date_posted"), "postings": F.lit(1)})
     per_day = arrivals.unionByName(matching(draft.read(ADVERTS), touched)).select(
         "*", F.posexplode("days").alias("place", "day")
