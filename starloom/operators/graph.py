@@ -26,11 +26,13 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the ``roots`` of the local components it lies in, at most one for each chunk of edges.
 
     Edges meet at their higher-ranked end, so every node merges at least with its lowest-ranked neighbour. The
-    result is right for any partitioning, which leaves Spark free to split the partition of a hot node.
+    result is right for any partitioning, which leaves Spark free to split the partition of a hot node. Sorting
+    makes a task that is run again, after an executor was lost, cut the same chunks and find the same roots.
     """
     ranked = edges.select("a", "b", *[F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"])
     spread = ranked.withColumn("meeting", F.greatest("rank_a", "rank_b")).hint("rebalance", "meeting")
-    local = spread.drop("meeting").mapInArrow(kernels.local_roots, "node bigint, root bigint")
+    ordered = spread.sortWithinPartitions("meeting", "a", "b").drop("meeting")
+    local = ordered.mapInArrow(kernels.local_roots, "node bigint, root bigint")
     return local.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
 
 

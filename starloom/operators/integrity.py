@@ -50,7 +50,7 @@ def key_usage(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
 
     uses = child.select(F.inline(F.array(*map(entry, parents))), F.lit(False).alias("is_member"))
     members = union_all(df.select(entry(name).alias("entry")) for name, df in parents.items())
-    names = literal_rows(child.sparkSession, ["parent"], [[name] for name in parents])
+    names = literal_rows(child.sparkSession, {"parent": "string"}, [[name] for name in parents])
     return (
         uses.union(members.select("entry.*", F.lit(True)))
         .unionByName(names, allowMissingColumns=True)

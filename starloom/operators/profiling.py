@@ -29,7 +29,7 @@ def value_counts(df: DataFrame, cols: Sequence[str], name: str = "row_count") ->
 
 def distinct_count(df: DataFrame, col: str) -> DataFrame:
     """One row: the exact number of different non-null values, as ``count``."""
-    return cardinality_report(df, [col]).select("count")
+    return df.agg(F.count_distinct(col).alias("count"))
 
 
 def cardinality_report(
@@ -94,7 +94,7 @@ def dependency_profile(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataF
     )
     names = literal_rows(
         df.sparkSession,
-        ["pair", "side", "determinant", "dependent"],
+        {"pair": "int", "side": "int", "determinant": "string", "dependent": "string"},
         [(number, side, pair[side], pair[1 - side]) for number, pair in enumerate(pairs) for side in (0, 1)],
     )
     return (

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,11 @@ def to_long(figures: DataFrame, name: str, value: str) -> DataFrame:
     return figures.unpivot([], figures.columns, name, value)
 
 
-def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
-    """A few constant rows, such as the headings of a report, built without a Python worker."""
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in zip(columns, row)]) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A few rows, such as the headings of a report, under the given names and SQL types.
+
+    Unlike ``createDataFrame`` on a list, this starts no Python worker.
+    """
+    document = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
+    fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in columns.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(document), f"array<struct<{fields}>>")))

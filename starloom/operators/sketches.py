@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import row_hash
 from starloom.operators.joins import lookup
+from starloom.sources.scratch import materialize
 
 
 def approx_cardinalities(
@@ -57,9 +58,10 @@ def approx_percentiles(
     The sketch works on doubles, which cannot hold every wide decimal, so a second pass finds the group's own
     value behind each estimate.
     """
-    values = df.where(F.isnotnull(measure)).select(*by, measure)
+    values = materialize(df.where(F.isnotnull(measure)).select(*by, measure))
     as_double = F.col(measure).cast("double")
-    estimates = values.groupBy(*by).agg(F.percentile_approx(as_double, list(fractions.values()), accuracy).alias("_at"))
+    sketched = F.percentile_approx(as_double, list(fractions.values()), accuracy)
+    estimates = materialize(values.groupBy(*by).agg(sketched.alias("_at")))
     own_values = [
         F.min(F.when(as_double == F.get("_at", place), F.col(measure))).alias(name)
         for place, name in enumerate(fractions)

@@ -24,12 +24,12 @@ from starloom.plans.stored import stored_star, stored_window
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Warehouse
 
-AUDIT_REPORT = Table("audit_report", {"check_name": "string", "subject": "string", "value": "bigint"})
-SALARY_COMPLETENESS = Table("audit_salary_completeness")
-SALARY_RANGES = Table("audit_salary_ranges")
-MONTHLY_COUNTS = Table("audit_monthly_counts")
-WEEKLY_COUNTS = Table("audit_weekly_counts")
-DAILY_COUNTS = Table("audit_daily_counts")
+AUDIT_REPORT = Table("audit_report", {"check_name": "string", "subject": "string", "value": "bigint"}, belongs_to=FACT)
+SALARY_COMPLETENESS = Table("audit_salary_completeness", belongs_to=FACT)
+SALARY_RANGES = Table("audit_salary_ranges", belongs_to=FACT)
+MONTHLY_COUNTS = Table("audit_monthly_counts", belongs_to=FACT)
+WEEKLY_COUNTS = Table("audit_weekly_counts", belongs_to=FACT)
+DAILY_COUNTS = Table("audit_daily_counts", belongs_to=FACT)
 
 # The name of a check, its subject, and the figure it came to.
 Finding = tuple[str, str, int]
@@ -120,7 +120,7 @@ def write_audit(draft: Draft) -> None:
     findings = _all_findings(
         draft.spark, partial(_structure, draft), partial(_grain, draft.read(FACT)), partial(_content, draft)
     )
-    draft.write(AUDIT_REPORT, literal_rows(draft.spark, list(AUDIT_REPORT.columns), findings))
+    draft.write(AUDIT_REPORT, literal_rows(draft.spark, AUDIT_REPORT.columns, findings))
 
 
 def warehouse_quality_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

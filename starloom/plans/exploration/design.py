@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +26,25 @@ JUNK_MEMBERS = 2000
 _NO_COLUMN = "_no_column"
 
 
-def _role_by_type(data_type: DataType, figures: Row) -> tuple[str, str, str] | None:
-    """The role, table and reason of a column that its type decides; None for a descriptive attribute."""
-    if isinstance(data_type, (DateType, TimestampType, TimestampNTZType)):
-        return "date", "date_dim", "a point in time, replaced by a key into the calendar"
+class Advice(NamedTuple):
+    """What a column should become, in which table, and why."""
+
+    role: str
+    table: str
+    reason: str
+
+
+def _advice_by_type(data_type: DataType, figures: Row) -> Advice | None:
+    """The advice on a column that its type decides; None for a descriptive attribute."""
+    if isinstance(data_type, DateType | TimestampType | TimestampNTZType):
+        return Advice("date", "date_dim", "a point in time, replaced by a key into the calendar")
     if isinstance(data_type, FractionalType):
-        return "measure", "fact", "a quantity to aggregate; its nulls stay"
+        return Advice("measure", "fact", "a quantity to aggregate; its nulls stay")
     if not isinstance(data_type, IntegralType):
         return None
     if figures.estimate >= NEARLY_UNIQUE * figures.counted_rows:
-        return "degenerate_dimension", "fact", "an id that is nearly unique, so it has nothing to describe"
-    return "foreign_key", f"{figures.subject.removesuffix('_id')}_dim", "an id that many rows share"
+        return Advice("degenerate_dimension", "fact", "an id that is nearly unique, so it has nothing to describe")
+    return Advice("foreign_key", f"{figures.subject.removesuffix('_id')}_dim", "an id that many rows share")
 
 
 def _strong_dependencies(df: DataFrame, attributes: Sequence[str]) -> list[tuple[float, str, str]]:
@@ -69,40 +78,40 @@ def _junk_columns(df: DataFrame, candidates: Sequence[str]) -> list[str]:
     return max((starts[row.subject] for row in sizes if row.estimate <= JUNK_MEMBERS), key=len, default=[])
 
 
-def suggest_design(df: DataFrame) -> DataFrame:
-    """One row per column: its ``role``, its ``suggested_table``, the figures behind that, and the ``reason``.
-
-    Spark measures the table in three scans; the decisions are then made on a few figures per pair of columns.
-    """
-    figures = {row.subject: row for row in approx_cardinalities(df, df.columns, {"_all": df.columns[:1]}).collect()}
-    rows = figures.pop("_all").counted_rows
-    advice = {field.name: _role_by_type(field.dataType, figures[field.name]) for field in df.schema}
-    attributes = sorted((name for name in advice if not advice[name]), key=lambda name: figures[name].estimate)
-
-    texts = [name for name in attributes if dict(df.dtypes)[name] == "string"]
-    group_of, evidence = {name: {name} for name in attributes}, {}
+def _attribute_advice(df: DataFrame, sizes: Mapping[str, int]) -> dict[str, Advice]:
+    """Put attributes that determine one another in one dimension, and small loners in the junk dimension."""
+    texts = [name for name, sql_type in df.dtypes if name in sizes and sql_type == "string"]
+    group_of, evidence = {name: {name} for name in sizes}, {}
     for strength, determinant, dependent in _strong_dependencies(df, texts):
         group = group_of[determinant] | group_of[dependent]
         group_of |= dict.fromkeys(group, group)
         for name in (determinant, dependent):
             evidence.setdefault(name, f"{determinant} determines {dependent} with strength {strength:.2f}")
 
-    loners = [name for name in attributes if name not in evidence]
-    junk = _junk_columns(df, [name for name in loners if figures[name].estimate <= JUNK_COLUMN_VALUES])
-    for name in attributes:
-        finest = max(group_of[name], key=attributes.index)
-        if name in junk:
-            advice[name] = "junk_dimension", "junk_dim", "few values, and tied to no other column"
-        else:
-            advice[name] = "dimension", f"{finest}_dim", evidence.get(name, "too many values for the junk dimension")
+    small_loners = [name for name, size in sizes.items() if name not in evidence and size <= JUNK_COLUMN_VALUES]
+    advice = {}
+    for name, group in group_of.items():
+        finest = max(sorted(group), key=sizes.get)
+        advice[name] = Advice("dimension", f"{finest}_dim", evidence.get(name, "too many values for a junk dimension"))
+    for name in _junk_columns(df, sorted(small_loners, key=sizes.get)):
+        advice[name] = Advice("junk_dimension", "junk_dim", "few values, and tied to no other column")
+    return advice
+
+
+def suggest_design(df: DataFrame) -> DataFrame:
+    """One row per column: its ``role``, its ``suggested_table``, the ``reason``, and the figures behind that.
+
+    Spark measures the table in three scans; the decisions are then made on a few figures per pair of columns.
+    """
+    figures = {row.subject: row for row in approx_cardinalities(df, df.columns, {"_all": df.columns[:1]}).collect()}
+    rows = figures.pop("_all").counted_rows
+    advice = {field.name: _advice_by_type(field.dataType, figures[field.name]) for field in df.schema}
+    advice |= _attribute_advice(df, {name: figures[name].estimate for name in advice if advice[name] is None})
 
     measured = {name: (row.estimate, (rows - row.counted_rows) / max(rows, 1)) for name, row in figures.items()}
-    suggestions = literal_rows(
-        df.sparkSession,
-        ["column_name", "role", "suggested_table", "reason", "distinct_values", "null_share"],
-        [(name, *advice[name], *measured[name]) for name in df.columns],
-    )
-    return suggestions.withColumn("distinct_values", F.col("distinct_values").cast("bigint"))
+    texts = dict.fromkeys(["column_name", "role", "suggested_table", "reason"], "string")
+    columns = {**texts, "distinct_values": "bigint", "null_share": "double"}
+    return literal_rows(df.sparkSession, columns, [(name, *advice[name], *measured[name]) for name in df.columns])
 
 
 def dimension_design_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:

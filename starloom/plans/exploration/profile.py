@@ -16,12 +16,12 @@ from starloom.operators.integrity import row_counts
 from starloom.operators.joins import matching
 from starloom.operators.reshape import literal_rows, to_long, union_all
 from starloom.plans.postings import FLAGS, SOURCE_TABLES, TEXTS, Sources, raw_postings, read_sources
-from starloom.plans.schema import CHANNEL, LOAD_YEAR, LOCATION, PROFILE, TITLE
+from starloom.plans.schema import LOAD_YEAR, LOCATION, PROFILE, TITLE
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Warehouse
 
 PROFILE_REPORT = Table("profile_report")
-PREVIEW = Table("profile_preview")
+PREVIEW = Table("profile_preview", {"table_name": "string", "position": "int", "row_json": "string"})
 SHORT_TITLES = Table("profile_short_titles")
 COMBINATIONS = Table("profile_combinations")
 DUPLICATE_IDS = Table("profile_duplicate_ids")
@@ -31,11 +31,13 @@ PREVIEW_ROWS = 5
 
 
 def _preview(sources: Sources) -> DataFrame:
-    def first_rows(table: Table, df: DataFrame) -> DataFrame:
-        rows = profiling.preview(df, PREVIEW_ROWS).agg(F.collect_list(row_json(df.columns)).alias("rows"))
-        return rows.select(F.lit(table.name).alias("table_name"), F.posexplode("rows").alias("position", "row_json"))
-
-    return union_all(map(first_rows, SOURCE_TABLES, sources)).withColumn("position", F.col("position") + 1)
+    # Collecting a limit stops at the first files that fill it. Inside a larger plan it would open every file.
+    rows = [
+        (table.name, position, text)
+        for table, df in zip(SOURCE_TABLES, sources)
+        for position, (text,) in enumerate(profiling.preview(df.select(row_json(["*"])), PREVIEW_ROWS).collect(), 1)
+    ]
+    return literal_rows(sources.postings.sparkSession, PREVIEW.columns, rows)
 
 
 def _duplicate_ids(postings: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def _column_metrics(sources: Sources) -> DataFrame:
         [
             profiling.cardinality_report(postings, list(TITLE.attributes)),
             profiling.cardinality_report(postings, places, {"location": places}),
-            profiling.cardinality_report(postings, list(CHANNEL.attributes)),
+            profiling.distinct_count(postings, "job_via").withColumn("subject", F.lit("job_via")),
         ]
     )
     kind = F.when(F.col("subject") == "location", "combinations").otherwise("distinct")
@@ -140,7 +142,7 @@ def load_window_reconciliation(spark: SparkSession, source_dir: str, window: Loa
     names = [[name] for name in ("missing", "before", "inside", "rest_of_last_day", "after")]
     return (
         profiling.date_range(bucketed, "job_posted_date", by=["bucket"])
-        .unionByName(literal_rows(spark, ["bucket"], names), allowMissingColumns=True)
+        .unionByName(literal_rows(spark, {"bucket": "string"}, names), allowMissingColumns=True)
         .rollup("bucket")
         .agg(
             total("row_count").alias("row_count"),

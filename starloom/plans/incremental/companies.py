@@ -26,9 +26,11 @@ from starloom.sources.warehouse import Draft, Warehouse
 STATE = {name: sql_type for name, sql_type in COMPANY_DIM.columns.items() if name != "company_key"}
 CHANGE_ORDER = {"changed_at": "timestamp_ntz", "change_id": "bigint"}
 
-APPLIED_CHANGES = Table("company_dim_changes", {"company_key": "bigint", **CHANGE_ORDER})
+APPLIED_CHANGES = Table("company_dim_changes", {"company_key": "bigint", **CHANGE_ORDER}, belongs_to=COMPANY_DIM)
 PLACEHOLDERS = Table(
-    "company_placeholders", {"company_key": "bigint", "jobs": "bigint", "first_posted": "timestamp_ntz"}
+    "company_placeholders",
+    {"company_key": "bigint", "jobs": "bigint", "first_posted": "timestamp_ntz"},
+    belongs_to=COMPANY_DIM,
 )
 COMPANY_HISTORY = Table(
     "company_history",
@@ -45,7 +47,9 @@ COMPANY_HISTORY = Table(
     optional=("valid_from", "valid_to"),
 )
 # Every change is kept, because one that changed nothing opens a version once a late change lands before it.
-HISTORY_CHANGES = Table("company_history_changes", {"company_id": "bigint", **CHANGE_ORDER, **STATE})
+HISTORY_CHANGES = Table(
+    "company_history_changes", {"company_id": "bigint", **CHANGE_ORDER, **STATE}, belongs_to=COMPANY_HISTORY
+)
 
 
 def _conformed_changes(changes: DataFrame) -> DataFrame:
@@ -80,6 +84,7 @@ def company_overwrite_upsert(spark: SparkSession, source_dir: str, warehouse_dir
 
 def start_history(draft: Draft, companies: DataFrame) -> None:
     """Store every company as its first version, valid since always."""
+    draft.drop(COMPANY_HISTORY)
     members = conform_dimension(companies, {**COMPANY_NAMES, "company_id": "company_id"})
     first = {"version": F.lit(1), "valid_from": F.lit(None), "valid_to": F.lit(None), "is_current": F.lit(True)}
     draft.write(COMPANY_HISTORY, assign_surrogate_keys(members, COMPANY_HISTORY.primary_key).withColumns(first))

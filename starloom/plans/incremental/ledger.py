@@ -12,9 +12,10 @@ from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft
 
 
-def delivery_ledger(name: str) -> Table:
-    """A ledger of the posting deliveries that some table reflects."""
-    return Table(name, {"job_id": "bigint", "received_at": "timestamp_ntz", "delivery_id": "bigint"})
+def delivery_ledger(table: Table) -> Table:
+    """The ledger of the posting deliveries that ``table`` reflects."""
+    columns = {"job_id": "bigint", "received_at": "timestamp_ntz", "delivery_id": "bigint"}
+    return Table(f"{table.name}_deliveries", columns, belongs_to=table)
 
 
 def take_newer(draft: Draft, changes: DataFrame, ledger: Table) -> DataFrame | None:

@@ -23,12 +23,13 @@ SKILL_LINKS = Table(
     primary_key="link_key",
     layout=Layout(sort_by=PAIR, folder_name="job_block", folder_by=JOB_BLOCK),
 )
-LINK_ACTIONS = Table("job_skill_link_actions", {**JOB_SKILLS.columns, "action": "string"})
-LINK_DELIVERIES = delivery_ledger("job_skill_link_deliveries")
+LINK_ACTIONS = Table("job_skill_link_actions", {**JOB_SKILLS.columns, "action": "string"}, belongs_to=SKILL_LINKS)
+LINK_DELIVERIES = delivery_ledger(SKILL_LINKS)
 
 
 def store_links(draft: Draft, links: DataFrame) -> None:
     """Store the different links under surrogate keys."""
+    draft.drop(SKILL_LINKS)
     draft.write(SKILL_LINKS, assign_surrogate_keys(sorted_links(links, *PAIR), SKILL_LINKS.primary_key), in_order=True)
 
 

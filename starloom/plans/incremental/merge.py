@@ -34,8 +34,10 @@ from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, POSTING_FEED
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
-FACT_DELIVERIES = delivery_ledger("fact_deliveries")
-STATUS_CHANGES = Table("status_changes", {**FACT.columns, "status_before": "string", "status": "string"})
+FACT_DELIVERIES = delivery_ledger(FACT)
+STATUS_CHANGES = Table(
+    "status_changes", {**FACT.columns, "status_before": "string", "status": "string"}, belongs_to=FACT
+)
 
 
 def extend_dimensions(draft: Draft, postings: DataFrame, dimensions: Sequence[Dimension] = EXTRACTED) -> None:

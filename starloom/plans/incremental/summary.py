@@ -22,8 +22,8 @@ GROUP = {"year_month": "string", "job_country": "string", "job_title_short": "st
 FIGURES = {"postings": "bigint", "salaried": "bigint", "salary_sum": "decimal(38,2)"}
 
 MONTHLY_SUMMARY = Table("monthly_summary", {**GROUP, **FIGURES})
-SUMMARY_JOURNAL = Table("monthly_summary_journal", {"job_id": "bigint", **GROUP, **FIGURES})
-SUMMARY_DELIVERIES = delivery_ledger("monthly_summary_deliveries")
+SUMMARY_JOURNAL = Table("monthly_summary_journal", {"job_id": "bigint", **GROUP, **FIGURES}, belongs_to=MONTHLY_SUMMARY)
+SUMMARY_DELIVERIES = delivery_ledger(MONTHLY_SUMMARY)
 
 
 def _entries(postings: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def _balances(entries: DataFrame, *by: str) -> DataFrame:
 
 def store_summary(draft: Draft, postings: DataFrame) -> None:
     """Summarise the loaded postings by month, country and role."""
+    draft.drop(MONTHLY_SUMMARY)
     summarised = loaded(postings, "job_country", "job_title_short", "salary_year_avg")
     journal = draft.write(SUMMARY_JOURNAL, _entries(summarised))
     draft.write(MONTHLY_SUMMARY, _balances(journal, *GROUP))

@@ -20,6 +20,8 @@ from starloom.sources.warehouse import Warehouse
 CATEGORIES = ("job_country", "job_title_short", "job_schedule_type", *FLAGS)
 # With this few terms the regression is solved from one pass over the rows.
 MODEL_TERMS = 512
+# Skill ids, catalogued or not, are folded into this many, which bounds the terms of one posting.
+SKILL_BUCKETS = 4096
 # Ridge penalty, as the number of postings it takes to give a term half of its apparent effect.
 SHRINKAGE = 3.0
 # Salaries this many interquartile ranges outside the quartiles (in logarithms) are taken for unit mistakes.
@@ -63,8 +65,8 @@ def salary_estimate_model(spark: SparkSession, source_dir: str, warehouse_dir: s
     split = F.when(salary > 0, period).otherwise(UNLABELLED).alias("split")
     adverts = originals(raw_postings(spark, source_dir), "salary_year_avg", "job_title", *CATEGORIES)
     postings = adverts.select("*", split).drop(*ADVERT)
-    with_skills = lookup(postings, skill_sets(read_table(spark, source_dir, JOB_SKILLS)), ["job_id"])
-    estimated = estimate_salaries(materialize(with_skills))
+    links = read_table(spark, source_dir, JOB_SKILLS).withColumn("skill_id", F.pmod("skill_id", F.lit(SKILL_BUCKETS)))
+    estimated = estimate_salaries(materialize(lookup(postings, skill_sets(links), ["job_id"])))
 
     errors = estimated.where(F.col("split") == TEST).agg(
         F.count("*").alias("test_rows"),

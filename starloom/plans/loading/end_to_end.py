@@ -79,15 +79,11 @@ def build_summary(release: Release) -> DataFrame:
     reposts = release.read(FACT).where(~F.col("original_posting")).count()
     recorded = literal_rows(
         release.spark,
-        ["table_name", "rows_loaded", "reposts"],
+        {"table_name": "string", "rows_loaded": "bigint", "reposts": "bigint"},
         [(table.name, loaded[table.name], reposts if table is FACT else 0) for table in STAR_TABLES],
     )
-    return recorded.join(row_counts(release.read_all(STAR_TABLES)), "table_name").select(
-        "table_name",
-        F.col("rows_loaded").cast("bigint"),
-        F.col("row_count").alias("rows_published"),
-        F.col("reposts").cast("bigint"),
-    )
+    published = row_counts(release.read_all(STAR_TABLES)).withColumnRenamed("row_count", "rows_published")
+    return recorded.join(published, "table_name").select("table_name", "rows_loaded", "rows_published", "reposts")
 
 
 def warehouse_end_to_end(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.temporal import calendar_counts
 from starloom.plans.loading.dimensions import posting_calendar, write_dimensions, write_extracted_dimensions
 from starloom.plans.postings import Sources, loaded, raw_postings, staged
-from starloom.plans.schema import BRIDGE, DATE_DIM, EXTRACTED, FACT, LOAD_YEAR
+from starloom.plans.schema import BRIDGE, DATE_DIM, EXTRACTED, FACT, LOAD_YEAR, STAR_TABLES
 from starloom.plans.stored import record_window
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import JOB_SKILLS
@@ -57,7 +57,7 @@ def write_postings(
     draft: Draft, postings: DataFrame, links: DataFrame | None = None, window: LoadWindow = LOAD_YEAR
 ) -> None:
     """Load the postings alone, unchecked: their four dimensions, the fact and, given links, the bridge."""
-    draft.start_over()
+    draft.drop(FACT, BRIDGE)
     write_extracted_dimensions(draft, postings)
     write_fact(draft, postings, window)
     if links is not None:
@@ -66,7 +66,7 @@ def write_postings(
 
 def build_warehouse(draft: Draft, sources: Sources, window: LoadWindow = LOAD_YEAR) -> None:
     """Load all nine tables as the sources give them, neither checked nor cleared of bad rows."""
-    draft.start_over()
+    draft.drop(*STAR_TABLES)
     write_dimensions(draft, sources, window)
     write_fact(draft, sources.postings, window)
     write_bridge(draft, sources.links)

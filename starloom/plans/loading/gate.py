@@ -46,5 +46,5 @@ def warehouse_constraint_gate(spark: SparkSession, source_dir: str, warehouse_di
     warehouse = Warehouse(spark, warehouse_dir)
     published = strict_load(warehouse, read_sources(spark, source_dir))
     counts = value_counts(gate_candidates(warehouse).read(VIOLATIONS), ["rule"], "violations")
-    rules = literal_rows(spark, ["rule"], [[rule] for rule in RULES])
+    rules = literal_rows(spark, {"rule": "string"}, [[rule] for rule in RULES])
     return rules.join(counts, "rule", "left").fillna(0).withColumn("published", F.lit(published))

@@ -18,8 +18,8 @@ from starloom.plans.schema import BRIDGE, COMPANY_DIM, FACT, LOAD_YEAR, STAR_TAB
 from starloom.plans.stored import stored_postings
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
-QUARANTINED_POSTINGS = Table("quarantined_postings", REJECTED_POSTINGS.columns)
-QUARANTINED_LINKS = Table("quarantined_links", REJECTED_LINKS.columns)
+QUARANTINED_POSTINGS = Table("quarantined_postings", REJECTED_POSTINGS.columns, belongs_to=FACT)
+QUARANTINED_LINKS = Table("quarantined_links", REJECTED_LINKS.columns, belongs_to=BRIDGE)
 
 
 def populate_dimensions(draft: Draft, sources: Sources, window: LoadWindow) -> None:
@@ -49,9 +49,9 @@ def populate_bridge(draft: Draft, sources: Sources) -> None:
 
 
 def populate(warehouse: Warehouse, sources: Sources, window: LoadWindow = LOAD_YEAR) -> None:
-    """Replace the warehouse by a fresh load, published only once every declared constraint is seen to hold."""
+    """Replace the star by a fresh load, published only once every declared constraint is seen to hold."""
     with warehouse.transaction() as draft:
-        draft.start_over()
+        draft.drop(*STAR_TABLES)
         populate_dimensions(draft, sources, window)
         populate_fact(draft, sources, window)
         populate_bridge(draft, sources)

@@ -6,7 +6,7 @@ flagged. Deleted rows are archived, because a copy comes back if the posting it
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.errors import ConstraintViolation, reconcile
 from starloom.functions.dates import key_date
-from starloom.model import Layout
+from starloom.model import Table
 from starloom.operators import duplicates, mutations
 from starloom.operators.integrity import key_census
 from starloom.operators.joins import broadcast_if_few, flag_matching, lookup, matching
@@ -28,33 +28,17 @@ from starloom.sources.raw import JOB_SKILLS
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
-DELETED_POSTINGS = replace(FACT, name="deleted_postings", layout=Layout())
-DELETED_LINKS = replace(BRIDGE, name="deleted_links", layout=Layout(), foreign_keys={"job_key": DELETED_POSTINGS})
+DELETED_POSTINGS = Table("deleted_postings", FACT.columns, belongs_to=FACT)
+DELETED_LINKS = Table("deleted_links", BRIDGE.columns, belongs_to=BRIDGE)
 
 
-def repair_duplicates(draft: Draft) -> None:
-    """Delete same-day copies from the fact and, if there is one, the bridge; then flag the reposts.
-
-    Survivors keep their keys, and the skills of a deleted copy are not passed on. What was written is counted
-    against a prediction from group sizes, and the bridge is checked for orphans, before anything is published.
-    """
-    if flag_is_relocated(draft):
-        raise ValueError("the repost flag has moved to the junk dimension; rebuild the warehouse to repair it again")
-    tables = draft.read_all(table for table in (FACT, BRIDGE) if table in draft)
-    fact = tables[FACT] = tables[FACT].select(*FACT.columns)
-    groups = materialize(duplicates.repeated_groups(fact, SAME_FACT))
-    predicted, rows_before, repeats = run_together(
-        draft.spark,
-        duplicates.duplicate_totals(groups).first,
-        fact.count,
-        lambda: materialize(duplicates.classify(fact, groups, SAME_FACT).where(F.col("status") != duplicates.ORIGINAL)),
-    )
+def _write_repaired(draft: Draft, tables: Mapping[Table, DataFrame], repeats: DataFrame) -> None:
+    """Store the tables without the copies among the classified ``repeats``, reposts flagged, and archive the rest."""
     copies, few_copies = broadcast_if_few(duplicates.surplus_keys(repeats, "job_key"))
     reposts, few_reposts = broadcast_if_few(duplicates.repost_keys(repeats, "job_key"))
     remaining = mutations.cascade_delete(tables, FACT, copies)
     unflagged = mutations.add_column(remaining[FACT], "original_posting", True)
     flagged = mutations.update_where_in(unflagged, reposts, {"original_posting": False})
-
     writes = [
         lambda: draft.write(REPAIRED_FACT, flagged, in_order=few_copies and few_reposts),
         lambda: draft.append(DELETED_POSTINGS, repeats.where(F.col("status") == duplicates.COPY)),
@@ -64,13 +48,31 @@ def repair_duplicates(draft: Draft) -> None:
         writes.append(lambda: draft.append(DELETED_LINKS, matching(tables[BRIDGE], copies)))
     run_together(draft.spark, *writes)
 
-    census, flagged_rows = run_together(
+
+def repair_duplicates(draft: Draft) -> None:
+    """Delete same-day copies from the fact and, if there is one, the bridge; then flag the reposts.
+
+    Survivors keep their keys, and the skills of a deleted copy are not passed on. What was written is counted
+    against a prediction from group sizes, and the bridge is checked for orphans, before anything is published.
+    """
+    if flag_is_relocated(draft):
+        raise ValueError("the repost flag has moved to the junk dimension; rebuild the warehouse to repair it again")
+    tables = draft.read_all(table for table in (FACT, BRIDGE) if table in draft)
+    fact = tables[FACT]
+    groups = materialize(duplicates.repeated_groups(fact, SAME_FACT))
+    repeats = materialize(duplicates.classify(fact, groups, SAME_FACT).where(F.col("status") != duplicates.ORIGINAL))
+    _write_repaired(draft, tables, repeats)
+
+    predicted, deleted, flagged, census = run_together(
         draft.spark,
+        lambda: duplicates.duplicate_totals(groups).first(),
+        lambda: mutations.delete_audit(fact, draft.read(FACT), duplicates.surplus_keys(repeats, "job_key")).first(),
+        lambda: draft.read(FACT).where(~F.col("original_posting")).count(),
         lambda: key_census(draft.read_all(tables))[FACT.name],
-        draft.read(FACT).where(~F.col("original_posting")).count,
     )
-    reconcile("deleted fact rows", predicted.rows_to_delete, rows_before - census.rows)
-    reconcile("flagged reposts", predicted.reposts, flagged_rows)
+    reconcile("fact rows to delete", predicted.rows_to_delete, deleted.rows_to_delete)
+    reconcile("remaining fact rows", deleted.expected_rows, deleted.actual_rows)
+    reconcile("flagged reposts", predicted.reposts, flagged)
     if census.has_orphans:
         raise ConstraintViolation("the repair would leave bridge rows without their fact row")
 

@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.errors import PublishConflict
+from starloom.errors import PublishConflict, SchemaMismatch
 from starloom.model import Table
 from starloom.operators.joins import broadcast_if_few, matching, not_matching
 from starloom.sources import files
@@ -26,6 +26,16 @@ from starloom.sources.parquet import cast_to, clustered, write_clustered
 from starloom.sources.scratch import scratch_location, scratch_scope
 
 
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _entry(table: Table, columns: Iterable[tuple[str, str]], folders: list[str]) -> dict[str, Any]:
+    """What a release file says about a table."""
+    owner = table.belongs_to.name if table.belongs_to else None
+    return {"columns": [list(column) for column in columns], "folders": folders, "belongs_to": owner}
+
+
 def _folder_value(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
@@ -44,7 +54,7 @@ class Release:
     spark: SparkSession
     location: str
     number: int = 0
-    tables: dict[str, dict[str, list]] = field(default_factory=dict)
+    tables: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def __contains__(self, table: Table) -> bool:
@@ -90,11 +100,12 @@ class Draft(Release):
     def create(self, *tables: Table) -> None:
         """Add the declared tables, empty, unless they exist."""
         for table in tables:
-            self.tables.setdefault(table.name, {"columns": list(table.columns.items()), "folders": []})
+            self.tables.setdefault(table.name, _entry(table, table.columns.items(), folders=[]))
 
-    def start_over(self) -> None:
-        """Carry no table or note of the previous release into this one."""
-        self.tables, self.notes = {}, {}
+    def drop(self, *tables: Table) -> None:
+        """Leave the tables, and those that belong to them, out of this release. Their files stay."""
+        names = {table.name for table in tables}
+        self.tables = {name: entry for name, entry in self.tables.items() if not {name, entry["belongs_to"]} & names}
 
     def write(self, table: Table, rows: DataFrame, in_order: bool = False) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -137,12 +148,14 @@ class Draft(Release):
 
     def _store(self, table: Table, rows: DataFrame, kept: list[str], in_order: bool = False) -> DataFrame:
         rows = cast_to(rows, table)
+        if kept and dict(rows.dtypes) != dict(self.tables[table.name]["columns"]):
+            raise SchemaMismatch(f"{table.name} has the columns {self.columns(table)}, not {rows.dtypes}")
         folder = f"tables/{table.name}/{uuid4().hex}"
         write_clustered(rows, f"{self.location}/{folder}", table.layout, in_order)
         written = [folder]
         if table.layout.folder_name:
             written = [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.location}/{folder}")]
-        self.tables[table.name] = {"columns": rows.dtypes, "folders": [*kept, *written]}
+        self.tables[table.name] = _entry(table, rows.dtypes, folders=[*kept, *written])
         return self._scan(table, [f"{self.location}/{folder}" for folder in written])
 
 
@@ -157,11 +170,14 @@ class Warehouse:
         self.location = files.qualified(spark, location or scratch_location(spark, "warehouse"))
         self._log = f"{self.location}/{log}"
 
+    def release(self, number: int) -> Release:
+        """A published release. They are numbered from 1."""
+        return Release(self.spark, self.location, **files.read_json(self.spark, f"{self._log}/{_file_name(number)}"))
+
     def latest(self) -> Release:
         """The newest release; an empty one numbered 0 if nothing is published yet."""
         names = files.list_names(self.spark, self._log)
-        stored = files.read_json(self.spark, f"{self._log}/{names[-1]}") if names else {}
-        return Release(self.spark, self.location, **stored)
+        return self.release(int(names[-1].partition(".")[0])) if names else Release(self.spark, self.location)
 
     def read(self, table: Table) -> DataFrame:
         """Scan one table of the newest release."""
@@ -172,7 +188,14 @@ class Warehouse:
         return Warehouse(self.spark, self.location, f"side_logs/{name}")
 
     def adopt(self, release: Release) -> None:
-        """Publish the tables of a side log's release, or of an earlier one, without copying any data."""
+        """Publish the tables of a side log's release in place of their namesakes, without copying any data."""
+        with self.transaction() as draft:
+            draft.drop(*map(Table, release.tables))
+            draft.tables |= release.tables
+            draft.notes |= release.notes
+
+    def restore(self, release: Release) -> None:
+        """Publish an earlier release again, exactly as it was."""
         with self.transaction() as draft:
             draft.tables, draft.notes = release.tables, release.notes
 
@@ -189,7 +212,7 @@ class Warehouse:
         if (draft.tables, draft.notes) == (base.tables, base.notes):
             return
         document = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
-        if not files.create_json(self.spark, self._log, f"{draft.number:010d}.json", document):
+        if not files.create_json(self.spark, self._log, _file_name(draft.number), document):
             raise PublishConflict(f"release {draft.number} of {self.location} was published by another job")
 
 

@@ -1,4 +1,4 @@
-"""Apply micro-batches to a warehouse exactly once."""
+"""Apply micro-batches to a warehouse."""
 
 from __future__ import annotations
 
@@ -20,26 +20,21 @@ def start_stream(
 ) -> StreamingQuery:
     """Run ``apply`` on each micro-batch in a transaction of its own.
 
-    The batch number is published with the batch's effects. After a stop between that and Spark's own commit,
-    the batch is offered again and skipped. The checkpoint lies in the warehouse, under ``name``.
+    A batch that was stopped before Spark committed it is offered again, whether or not its release was
+    published. ``apply`` must therefore ignore rows that it has seen, as it has to anyway for a source that repeats
+    them. The checkpoint lies in the warehouse, under ``name``.
 
     The stream ends when it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
     """
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
+    def apply_whole(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as draft:
-            applied = draft.notes.setdefault("applied_batches", {})
-            if batch_id > applied.get(name, -1):
-                apply(draft, batch)
-                applied[name] = batch_id
-            else:
-                # Stateful operators commit their state only when the batch is consumed.
-                batch.write.format("noop").mode("append").save()
+            apply(draft, batch)
 
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.location}/streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(apply_once)
+        .foreachBatch(apply_whole)
         .start()
     )

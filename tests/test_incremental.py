@@ -101,7 +101,7 @@ def test_stored_links_follow_the_feed(spark, awkward, warehouse):
     apply_in_batches(warehouse, awkward, POSTING_FEED, lambda draft, feed: sync_links(draft, feed, skills))
     assert rows_of(warehouse.read(SKILL_LINKS), "job_id", "skill_id") == sorted(expected)
 
-    warehouse.adopt(stored)
+    warehouse.restore(stored)
     with warehouse.transaction() as draft:
         sync_links(draft, read_table(spark, awkward, POSTING_FEED), skills)
     before, after = ({row[1:]: row[0] for row in rows_of(each.read(SKILL_LINKS))} for each in (stored, warehouse))

@@ -35,4 +35,5 @@ def test_fingerprints_tell_apart_moved_nulls_and_moved_boundaries(spark):
     texts, numbers = [None, "", "a", "ab", "b"], [None, 0, 1]
     rows = list(product(texts, texts, numbers, numbers))
     df = spark.createDataFrame(rows * 2, "a string, b string, c int, d int")
-    assert df.select(fingerprint(df.columns)).distinct().count() == len(rows)
+    halves = rows_of(df.withColumns(fingerprint(df.columns, into=("high", "low"))), "high", "low")
+    assert len({half for pair in halves for half in pair}) == 2 * len(rows)

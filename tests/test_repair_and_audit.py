@@ -39,7 +39,7 @@ def as_loaded(spark, sources):
 def warehouse(spark, as_loaded) -> Warehouse:
     """The worked example, put back to how it was loaded."""
     restored = Warehouse(spark, as_loaded.location)
-    restored.adopt(as_loaded)
+    restored.restore(as_loaded)
     return restored
 
 
@@ -64,7 +64,7 @@ def test_survivors_keep_their_keys_and_repairing_twice_changes_nothing(warehouse
 def test_a_repair_that_does_not_reconcile_changes_neither_table(warehouse, monkeypatch):
     before = warehouse.latest()
     monkeypatch.setattr(mutations, "delete_keys", lambda rows, keys: joins.not_matching(rows, keys.limit(1)))
-    with pytest.raises(ReconciliationError, match="deleted fact rows: expected 2, found 1"):
+    with pytest.raises(ReconciliationError, match="remaining fact rows: expected 6, found 7"):
         repair(warehouse)
     assert warehouse.latest() == before
 

@@ -8,7 +8,10 @@ from decimal import Decimal
 import pytest
 
 from starloom.jobs import JOBS
-from tests.support import rows_of
+from starloom.model import Table
+from starloom.operators.integrity import row_counts
+from starloom.sources.raw import JOB_SKILLS
+from tests.support import add_file, links, rows_of
 
 BY_HAND = {
     "duplicate_span_summary": [(21, 21, 21, 21.0, 21.0)],
@@ -44,3 +47,26 @@ def test_worked_example(spark, example, name):
 def test_rows_come_in_the_promised_order(spark, awkward, name):
     ranks = [ORDERS[name](row) for row in JOBS[name](spark, awkward).collect()]
     assert len(set(ranks)) > 1 and ranks == sorted(ranks)
+
+
+def test_the_flat_table_is_published_under_a_name_and_follows_a_rebuild(spark, example, warehouse):
+    def published() -> list[tuple]:
+        JOBS["bi_postings_view"](spark, example, warehouse.location, view="flat")
+        return rows_of(spark.newSession().sql("SELECT job_id, skill_names FROM flat WHERE size(skill_names) > 0"))
+
+    assert published() == [(3, ["skill 1"]), (4, ["skill 2"])]
+    add_file(example, JOB_SKILLS, links({4: [1]}))
+    assert published() == [(3, ["skill 1"]), (4, ["skill 1", "skill 2"])]
+
+
+def test_the_profile_stores_the_lists_behind_its_figures(spark, example, warehouse):
+    JOBS["source_profile_report"](spark, example, warehouse.location)
+    release = warehouse.latest()
+    assert dict(rows_of(row_counts(release.read_all(map(Table, release.tables))))) == {
+        "profile_report": 25,
+        "profile_preview": 14,
+        "profile_short_titles": 1,
+        "profile_combinations": 2,
+        "profile_duplicate_ids": 0,
+        "profile_duplicate_rows": 1,
+    }

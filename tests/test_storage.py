@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from starloom.model import Layout, Table
 from starloom.operators import joins
 from starloom.plans.schema import STAR_TABLES
 from starloom.sources.parquet import read_table
-from starloom.sources.scratch import materialize, scratch_scope
+from starloom.sources.scratch import materialize, scratch_location, scratch_scope
 from starloom.sources.warehouse import create_warehouse
 from tests.support import rows_of
 
@@ -66,10 +67,27 @@ def test_an_earlier_release_stays_readable_and_can_be_restored(spark, warehouse)
     with warehouse.transaction() as draft:
         draft.write(PLAIN, spark.range(7, 9))
     assert (ids(earlier.read(PLAIN)), ids(warehouse.read(PLAIN))) == ([0, 1], [7, 8])
-    warehouse.adopt(earlier)
+    warehouse.restore(warehouse.release(1))
     assert ids(warehouse.read(PLAIN)) == [0, 1]
 
 
+def test_a_replaced_table_takes_its_ledger_along_and_leaves_other_tables_alone(spark, warehouse):
+    ledger = Table("ledger", PLAIN.columns, belongs_to=PLAIN)
+    create_warehouse(spark, [PLAIN, ledger, BY_TENS], warehouse.location)
+    with warehouse.side_log("reload").transaction() as draft:
+        draft.write(PLAIN, spark.range(2))
+    assert ids(warehouse.read(PLAIN)) == []
+    warehouse.adopt(draft)
+    assert ids(warehouse.read(PLAIN)) == [0, 1]
+    assert warehouse.latest().tables.keys() == {PLAIN.name, BY_TENS.name}
+
+
+def test_rows_with_other_columns_cannot_be_appended(spark, warehouse):
+    with pytest.raises(SchemaMismatch, match="plain has the columns"), warehouse.transaction() as draft:
+        draft.write(PLAIN.with_column("flag", "boolean"), spark.range(2).withColumn("flag", F.lit(True)))
+        draft.append(PLAIN, spark.range(2))
+
+
 def test_the_second_of_two_writers_fails(spark, warehouse):
     with pytest.raises(PublishConflict), warehouse.transaction() as slow:
         slow.write(PLAIN, spark.range(1))
@@ -111,6 +129,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert all(shared.removeprefix("file:") in path for path in outside.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_location(cluster, "table")
+
+
 def test_actions_run_together_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import current_thread, main_thread
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -25,7 +27,7 @@ def test_neither_order_nor_restarts_change_the_result(spark, awkward, tmp_path,
 
     def die_after_publishing(session, folder, file_name, document):
         published = publish(session, folder, file_name, document)
-        if "applied_batches" in document["notes"]:
+        if current_thread() is not main_thread():
             raise InterruptedError("stopped before the batch was committed")
         return published
 
