@@ -64,10 +64,9 @@ def _member_lists(links: DataFrame, via: str, member: str) -> DataFrame:
     return links.groupBy(via, F.shiftright(member, 12).alias("_part")).agg(members)
 
 
-def _spread_out(lists: DataFrame, member: str, order_by: str | None) -> DataFrame:
-    if order_by:
-        lists = lists.repartitionByRange(order_by, "_part").sortWithinPartitions(order_by, "_part")
-    return lists.withColumn(member, F.explode(member)).drop("_part")
+def _spread_out(lists: DataFrame, member: str, order_by: str) -> DataFrame:
+    ordered = lists.repartitionByRange(order_by, "_part").sortWithinPartitions(order_by, "_part")
+    return ordered.withColumn(member, F.explode(member)).drop("_part")
 
 
 def sorted_links(links: DataFrame, via: str, member: str) -> DataFrame:
@@ -75,10 +74,10 @@ def sorted_links(links: DataFrame, via: str, member: str) -> DataFrame:
     return _spread_out(_member_lists(links, via, member), member, order_by=via)
 
 
-def build_bridge(links: DataFrame, fact: DataFrame, via: str, member: str, order_by: str | None = None) -> DataFrame:
+def build_bridge(links: DataFrame, fact: DataFrame, via: str, member: str, key: str) -> DataFrame:
     """Pair every fact row with each different integer ``member`` linked to its business key ``via``.
 
-    Links to rows that were not loaded fall away. With ``order_by``, a unique column of the fact, the pairs come
-    in ranges sorted by it and by member.
+    Links to rows that were not loaded fall away. The pairs come in ranges sorted by the fact's ``key`` and by
+    member, so those of a business key that many fact rows share are spread over many tasks.
     """
-    return _spread_out(fact.join(_member_lists(links, via, member), via), member, order_by)
+    return _spread_out(fact.join(_member_lists(links, via, member), via), member, order_by=key)

@@ -1,7 +1,7 @@
 """Time-ordered operators over change logs: versions with periods of validity, and as-of joins.
 
 A window per key would put the whole history of a busy key in one task. These operators run one window per key
-and day, a second over each key's daily summaries, and hand each day what the days before it left.
+and hour, a second over each key's hourly summaries, and hand each hour what the hours before it left.
 """
 
 from __future__ import annotations
@@ -17,32 +17,36 @@ from starloom.sources.scratch import materialize
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
+def _with_hour(df: DataFrame, time: str) -> DataFrame:
+    return df.withColumn("_hour", F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time))
+
+
 def neighbour_value(df: DataFrame, key: str, time: str, value: str, name: str, following: bool = False) -> DataFrame:
     """Add ``name``: the key's nearest non-null ``value`` before this row, or after it if ``following``.
 
     ``time`` must be unique within a key; null is the earliest time.
     """
     direction, nearest_by = (F.desc, F.min_by) if following else (F.asc, F.max_by)
-    rows = df.withColumn("_day", F.col(time).cast("date"))
-    other_days = Window.partitionBy(key).orderBy(direction("_day")).rowsBetween(*_EARLIER_ROWS)
+    rows = _with_hour(df, time)
+    other_hours = Window.partitionBy(key).orderBy(direction("_hour")).rowsBetween(*_EARLIER_ROWS)
     handed_over = (
-        rows.groupBy(key, "_day")
+        rows.groupBy(key, "_hour")
         .agg(nearest_by(value, F.when(F.isnotnull(value), F.struct(time))).alias("_edge"))
-        .select(key, "_day", F.last("_edge", ignorenulls=True).over(other_days).alias("_handed_over"))
+        .select(key, "_hour", F.last("_edge", ignorenulls=True).over(other_hours).alias("_handed_over"))
         .where(F.isnotnull("_handed_over"))
     )
-    same_day = Window.partitionBy(key, "_day").orderBy(direction(time)).rowsBetween(*_EARLIER_ROWS)
-    rows = rows.withColumn(name, F.last(value, ignorenulls=True).over(same_day))
-    return lookup(rows, handed_over, [key, "_day"]).select(*df.columns, F.coalesce(name, "_handed_over").alias(name))
+    same_hour = Window.partitionBy(key, "_hour").orderBy(direction(time)).rowsBetween(*_EARLIER_ROWS)
+    rows = rows.withColumn(name, F.last(value, ignorenulls=True).over(same_hour))
+    return lookup(rows, handed_over, [key, "_hour"]).select(*df.columns, F.coalesce(name, "_handed_over").alias(name))
 
 
 def running_number(df: DataFrame, key: str, time: str, name: str) -> DataFrame:
     """Add ``name``: the row's position, from 1, among its key's rows in order of ``time``."""
-    rows = df.withColumn("_day", F.col(time).cast("date"))
-    earlier = F.sum("count").over(Window.partitionBy(key).orderBy("_day")) - F.col("count")
-    offsets = rows.groupBy(key, "_day").count().select(key, "_day", earlier.alias("_earlier"))
-    rows = rows.withColumn(name, F.row_number().over(Window.partitionBy(key, "_day").orderBy(time)))
-    return lookup(rows, offsets, [key, "_day"]).select(*df.columns, (F.col("_earlier") + F.col(name)).alias(name))
+    rows = _with_hour(df, time)
+    earlier = F.sum("count").over(Window.partitionBy(key).orderBy("_hour")) - F.col("count")
+    offsets = rows.groupBy(key, "_hour").count().select(key, "_hour", earlier.alias("_earlier"))
+    rows = rows.withColumn(name, F.row_number().over(Window.partitionBy(key, "_hour").orderBy(time)))
+    return lookup(rows, offsets, [key, "_hour"]).select(*df.columns, (F.col("_earlier") + F.col(name)).alias(name))
 
 
 def versions(states: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

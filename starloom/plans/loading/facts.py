@@ -35,11 +35,11 @@ def fact_rows(release: Release, postings: DataFrame, window: LoadWindow = LOAD_Y
     return build_fact(with_natural_keys(staged(postings, window)), dimensions, FACT, after)
 
 
-def bridge_rows(links: DataFrame, fact: DataFrame, after: int = 0) -> DataFrame:
-    """Raw links as bridge rows of the given fact rows, numbered from ``after + 1`` in order of ``job_key``."""
-    pairs = build_bridge(links, fact.select("job_id", "job_key"), via="job_id", member="skill_id", order_by="job_key")
-    keys = pairs.select("job_key", F.col("skill_id").alias("skill_key"))
-    return assign_surrogate_keys(keys, BRIDGE.primary_key, after=after)
+def bridge_rows(links: DataFrame, fact: DataFrame, *carried: str, after: int = 0) -> DataFrame:
+    """Raw links as bridge rows of the given fact rows, numbered from ``after + 1``, with any carried fact columns."""
+    skills = links.withColumnRenamed("skill_id", "skill_key")
+    pairs = build_bridge(skills, fact, via="job_id", member="skill_key", key="job_key")
+    return assign_surrogate_keys(pairs.select("job_key", "skill_key", *carried), BRIDGE.primary_key, after=after)
 
 
 def write_fact(draft: Draft, postings: DataFrame, window: LoadWindow = LOAD_YEAR) -> None:
@@ -95,9 +95,7 @@ def bridge_load(spark: SparkSession, source_dir: str) -> DataFrame:
     order = ["date_key", "company_key", "job_id"]
     postings = with_natural_keys(loaded(raw_postings(spark, source_dir), "company_id")).select(*order)
     fact = assign_surrogate_keys(postings, FACT.primary_key, order)
-    links = read_table(spark, source_dir, JOB_SKILLS).withColumnRenamed("skill_id", "skill_key")
-    pairs = build_bridge(links, fact, via="job_id", member="skill_key")
-    return assign_surrogate_keys(pairs.select("job_key", "skill_key", "job_id", "date_key"), BRIDGE.primary_key)
+    return bridge_rows(read_table(spark, source_dir, JOB_SKILLS), fact, "job_id", "date_key")
 
 
 def fact_load_whole_year(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

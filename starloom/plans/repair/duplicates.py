@@ -34,8 +34,11 @@ DELETED_LINKS = Table("deleted_links", BRIDGE.columns, belongs_to=BRIDGE)
 
 def _write_repaired(draft: Draft, tables: Mapping[Table, DataFrame], repeats: DataFrame) -> None:
     """Store the tables without the copies among the classified ``repeats``, reposts flagged, and archive the rest."""
-    copies, few_copies = broadcast_if_few(duplicates.surplus_keys(repeats, "job_key"))
-    reposts, few_reposts = broadcast_if_few(duplicates.repost_keys(repeats, "job_key"))
+    (copies, few_copies), (reposts, few_reposts) = run_together(
+        draft.spark,
+        lambda: broadcast_if_few(duplicates.surplus_keys(repeats, "job_key")),
+        lambda: broadcast_if_few(duplicates.repost_keys(repeats, "job_key")),
+    )
     remaining = mutations.cascade_delete(tables, FACT, copies)
     unflagged = mutations.add_column(remaining[FACT], "original_posting", True)
     flagged = mutations.update_where_in(unflagged, reposts, {"original_posting": False})

@@ -13,9 +13,10 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Scan the file or folder ``<location>/<name>.parquet`` with the table's declared schema.
 
     Spark would read a missing column as nulls, so the stored schema is compared with the declared one first.
+    A timestamp with a zone may stand in for one without, and is read as its time in UTC.
     """
     path = f"{location}/{table.name}.parquet"
-    stored = dict(spark.read.parquet(path).dtypes)
+    stored = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in spark.read.parquet(path).dtypes}
     faults = [
         f"{name} should be {sql_type} but is {stored.get(name, 'missing')}"
         for name, sql_type in table.columns.items()

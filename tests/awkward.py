@@ -24,7 +24,7 @@ MOMENTS = [
     datetime(2023, 1, 1),
     datetime(2023, 3, 26, 2, 30),
     *[datetime(2023, 6, 25) + timedelta(hours=17 * step) for step in range(30)],
-    datetime(2023, 10, 1),
+    *[datetime(2023, 10, 1, 0, minute) for minute in (0, 1, 2, 59)],
     datetime(2023, 12, 30, 23),
     datetime(2023, 12, 31),
     datetime(2023, 12, 31, 0, 0, 0, 1),

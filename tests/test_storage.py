@@ -16,7 +16,7 @@ from starloom.plans.schema import STAR_TABLES
 from starloom.sources.parquet import read_table
 from starloom.sources.scratch import materialize, scratch_location, scratch_scope
 from starloom.sources.warehouse import create_warehouse
-from tests.support import rows_of
+from tests.support import moment, rows_of, settings
 
 PLAIN = Table("plain", {"id": "bigint"})
 BY_TENS = Table("by_tens", {"id": "bigint"}, layout=Layout(("id",), folder_name="tens", folder_by="id div 10"))
@@ -37,6 +37,15 @@ def test_a_source_with_another_schema_is_refused(spark, tmp_path, column, fault)
         read_table(spark, str(tmp_path), PLAIN)
 
 
+@pytest.mark.parametrize("encoding", ["INT96", "TIMESTAMP_MICROS"])
+def test_a_zoned_timestamp_is_read_as_its_time_in_utc(spark, tmp_path, encoding):
+    zoned = {"spark.sql.parquet.outputTimestampType": encoding, "spark.sql.session.timeZone": "Asia/Tokyo"}
+    with settings(spark, zoned):
+        spark.sql("SELECT TIMESTAMP '2023-03-01 10:00:00+02:00' AS seen").write.parquet(f"{tmp_path}/visits.parquet")
+        visits = read_table(spark, str(tmp_path), Table("visits", {"seen": "timestamp_ntz"}))
+        assert rows_of(visits) == [(moment("2023-03-01 08:00"),)]
+
+
 def test_created_tables_are_empty_and_typed_and_creating_again_keeps_rows(spark, warehouse):
     with warehouse.transaction() as draft:
         draft.write(PLAIN, spark.range(2).selectExpr("int(id)"))
