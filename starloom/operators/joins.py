@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of one or two integer keys that may be broadcast: under 100 MB as a hash table.
@@ -34,6 +34,20 @@ def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def salted_lookup(rows: DataFrame, other: DataFrame, key: str, hot: Sequence[object], spread_by: Column) -> DataFrame:
+    """A left :func:`lookup` that deals the rows of the few ``hot`` keys out over all tasks, by the hash ``spread_by``.
+
+    Adaptive execution judges a partition by what goes into the join. Use this where a small partition can still
+    be most of the work, because each of its rows picks up a long list.
+    """
+    if not hot:
+        return lookup(rows, other, [key])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(list(hot)), 8 * partitions).otherwise(1)
+    replicas = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(rows.withColumn("_salt", F.pmod(spread_by, salts)), replicas, [key, "_salt"]).drop("_salt")
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` on all of its columns."""
     return lookup(rows, keys, keys.columns, "left_semi")

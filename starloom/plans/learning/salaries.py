@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import words
-from starloom.operators.joins import lookup
 from starloom.operators.quantiles import exact_percentiles
 from starloom.plans.learning.evaluation import FIRST_TEST_DAY, TEST, TRAIN, UNLABELLED, report_scores
-from starloom.plans.postings import ADVERT, FLAGS, originals, raw_postings, skill_sets
+from starloom.plans.postings import ADVERT, FLAGS, originals, raw_postings, skill_sets, with_skills
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import JOB_SKILLS
 from starloom.sources.scratch import materialize
@@ -63,10 +62,10 @@ def salary_estimate_model(spark: SparkSession, source_dir: str, warehouse_dir: s
     salary = F.col("salary_year_avg")
     period = F.when(F.col("date_posted") < F.lit(FIRST_TEST_DAY), TRAIN).otherwise(TEST)
     split = F.when(salary > 0, period).otherwise(UNLABELLED).alias("split")
-    adverts = originals(raw_postings(spark, source_dir), "salary_year_avg", "job_title", *CATEGORIES)
-    postings = adverts.select("*", split).drop(*ADVERT)
+    source = raw_postings(spark, source_dir)
+    postings = originals(source, "salary_year_avg", "job_title", *CATEGORIES).select("*", split)
     links = read_table(spark, source_dir, JOB_SKILLS).withColumn("skill_id", F.pmod("skill_id", F.lit(SKILL_BUCKETS)))
-    estimated = estimate_salaries(materialize(lookup(postings, skill_sets(links), ["job_id"])))
+    estimated = estimate_salaries(materialize(with_skills(postings, skill_sets(links), source).drop(*ADVERT)))
 
     errors = estimated.where(F.col("split") == TEST).agg(
         F.count("*").alias("test_rows"),

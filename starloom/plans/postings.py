@@ -24,6 +24,8 @@ from starloom.model import LoadWindow
 from starloom.operators.dimensions import fill_gaps
 from starloom.operators.duplicates import Sameness, originals_only, without_copies
 from starloom.operators.facts import load_window
+from starloom.operators.joins import salted_lookup
+from starloom.operators.sketches import heavy_hitters
 from starloom.plans.schema import LOAD_YEAR
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import COMPANIES, JOB_POSTINGS, JOB_SKILLS, SKILL_CATALOG
@@ -114,3 +116,12 @@ def skill_sets(links: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
 def catalogued_skill_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalogued skills of every job that has one."""
     return skill_sets(read_table(spark, source_dir, JOB_SKILLS), read_table(spark, source_dir, SKILL_CATALOG))
+
+
+def with_skills(postings: DataFrame, skills: DataFrame, source: DataFrame) -> DataFrame:
+    """Add a per-job table of skill lists to fingerprinted postings, which were made from the raw ``source``.
+
+    A job id that many rows share tends to gather every skill as well, so such ids are found and spread first.
+    """
+    hot = [int(job_id) for (job_id,) in heavy_hitters(source, ["job_id"]).select("value").collect()]
+    return salted_lookup(postings, skills, "job_id", hot, spread_by=F.hash(*ADVERT, "date_posted"))

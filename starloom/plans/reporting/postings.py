@@ -16,7 +16,17 @@ from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_rows
 from starloom.operators.reshape import union_all
 from starloom.plans.loading.dimensions import company_dimension
-from starloom.plans.postings import ADVERT, SALARIES, Sources, cleaned, loaded, raw_postings, read_sources, same_advert
+from starloom.plans.postings import (
+    ADVERT,
+    SALARIES,
+    Sources,
+    cleaned,
+    loaded,
+    raw_postings,
+    read_sources,
+    same_advert,
+    with_skills,
+)
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import COMPANY_CHANGES, POSTING_FEED
 from starloom.sources.warehouse import Warehouse
@@ -43,7 +53,7 @@ def flat_postings(sources: Sources) -> DataFrame:
     postings = cleaned(sources.postings, "company_id", *SHOWN)
     postings = postings.withColumn("original_posting", is_first_day(same_advert()))
     postings = lookup(postings, sources.companies.select("company_id", "name"), ["company_id"])
-    return lookup(postings, skills, ["job_id"]).select(
+    return with_skills(postings, skills, sources.postings).select(
         "job_id",
         "date_posted",
         year_quarter("date_posted").alias("year_quartal"),

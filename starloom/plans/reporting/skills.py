@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
 from starloom.operators.itemsets import frequent_itemsets, pair_counts
-from starloom.operators.joins import lookup
 from starloom.operators.profiling import value_counts
 from starloom.operators.quantiles import exact_percentiles
 from starloom.operators.ranking import top_rows
 from starloom.plans.loading.dimensions import skill_dimension
-from starloom.plans.postings import catalogued_skill_sets, originals, raw_postings
+from starloom.plans.postings import catalogued_skill_sets, originals, raw_postings, with_skills
 from starloom.sources.scratch import materialize
 
 
@@ -24,8 +23,8 @@ def _skill_mentions(spark: SparkSession, source_dir: str, *carried: str) -> Data
     ``is_first`` marks one row of each posting, so the same pass can count postings as well as mentions.
     ``weight`` is the share of its posting that a mention stands for.
     """
-    adverts = originals(raw_postings(spark, source_dir), *carried)
-    postings = lookup(adverts, catalogued_skill_sets(spark, source_dir), ["job_id"])
+    source = raw_postings(spark, source_dir)
+    postings = with_skills(originals(source, *carried), catalogued_skill_sets(spark, source_dir), source)
     mentions = postings.withColumn("weight", 1 / F.size("skills")).select(
         "*", F.posexplode_outer("skills").alias("place", "skill_key")
     )

@@ -91,10 +91,11 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
 
 
 def add_file(folder: Path | str, table: Table, rows: Iterable[dict]) -> None:
-    """Let one more file of a raw table arrive."""
+    """Let one more file of a raw table arrive. It is hidden from a running stream until it is complete."""
     target = Path(folder, f"{table.name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"{uuid4().hex}.parquet")
+    pq.write_table(arrow_table(table, rows), target / "_arriving")
+    (target / "_arriving").rename(target / f"{uuid4().hex}.parquet")
 
 
 def write_sources(folder: Path, **rows_by_table: Iterable[dict]) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,9 +14,10 @@ from starloom.operators import duplicates
 from starloom.operators.facts import build_bridge
 from starloom.operators.graph import star_edges
 from starloom.operators.history import as_of_join
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.operators.measures import fence_outliers
 from starloom.operators.star import Star, drill_through
-from tests.support import settings
+from tests.support import rows_of, settings
 
 # Makes a small table behave like a large one: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -31,7 +33,7 @@ ON_A_HOT_KEY = {
     "classify": lambda rows, owners: duplicates.classify(rows, duplicates.repeated_groups(rows, SAME), SAME),
     "surplus_rows": lambda rows, owners: duplicates.surplus_rows(rows, SAME),
     "star_edges": lambda rows, owners: star_edges(rows, "id", ["owner"]),
-    "build_bridge": lambda rows, owners: build_bridge(owners, rows, via="owner", member="detail"),
+    "build_bridge": lambda rows, owners: build_bridge(owners, rows, via="owner", member="detail", key="id"),
     "drill_through": lambda rows, owners: drill_through(Star(rows, {"owner": owners.distinct()}), ["id", "detail"]),
     "fence_outliers": lambda rows, owners: fence_outliers(rows, "id", ["owner"]),
     "as_of_join": lambda rows, owners: as_of_join(rows, owners, "owner", "day"),
@@ -52,6 +54,16 @@ def test_a_key_with_a_third_of_all_rows_is_split_over_tasks(spark, operator):
         assert "skew=true" in executed_plan(ON_A_HOT_KEY[operator](rows, owners))
 
 
+def test_salting_spreads_a_hot_key_over_all_tasks_and_changes_no_row(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 7, nullif(id, 1)) AS owner")
+    owners = spark.range(2000).selectExpr("id AS owner", "array(id) AS items")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, owners, "owner", hot=[7], spread_by=F.hash("id"))
+        placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in placed] == rows_of(lookup(rows, owners, ["owner"]))
+    assert max(Counter(task for _, owner, _, task in placed if owner == 7).values()) < 300
+
+
 def test_the_load_window_and_the_wanted_columns_reach_the_scan(spark, example):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(job_posted_date" in executed_plan(JOBS["daily_volume"](spark, example))

@@ -11,9 +11,20 @@ from starloom.jobs import JOBS
 from starloom.sources import files
 from starloom.sources.parquet import stream_table
 from starloom.sources.raw import COMPANIES, JOB_POSTINGS, JOB_SKILLS, POSTING_FEED
+from starloom.streaming.bridge import STREAMED_BRIDGE, start_bridge_load
 from starloom.streaming.feed import LANDED_DELIVERIES, stream_feed_landing
 from starloom.streaming.sink import start_stream
-from tests.support import add_file, assert_matches_sql, delivery, frame, posting, rows_of, shuffled_batches
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    delivery,
+    frame,
+    links,
+    posting,
+    rows_of,
+    shuffled_batches,
+    write_sources,
+)
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -59,6 +70,26 @@ def test_deliveries_land_whole_in_the_folder_of_their_month(spark, tmp_path, war
         assert rows_of(landed) == rows_of(frame(spark, POSTING_FEED, [row]))
 
 
+def test_a_running_stream_holds_links_until_their_posting_comes_and_beyond(spark, tmp_path, warehouse):
+    sources = write_sources(tmp_path / "arriving")
+    postings, skills = (stream_table(spark, sources, table) for table in (JOB_POSTINGS, JOB_SKILLS))
+    running = start_bridge_load(postings, skills, warehouse, every="100 milliseconds")
+
+    def after(table, rows) -> list[tuple]:
+        add_file(sources, table, rows)
+        # The first call may be answered by a trigger that listed the folder just before the file came.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        return rows_of(warehouse.read(STREAMED_BRIDGE))
+
+    try:
+        assert after(JOB_SKILLS, links({1: [7]})) == []
+        assert after(JOB_POSTINGS, [posting(1)]) == [(1, 20230301, 7)]
+        assert after(JOB_POSTINGS, [posting(1), posting(1, "2023-09-09")]) == [(1, 20230301, 7), (1, 20230909, 7)]
+    finally:
+        running.stop()
+
+
 def test_micro_batches_run_with_adaptive_execution(spark, example, warehouse):
     adaptive = []
 
