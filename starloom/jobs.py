@@ -25,6 +25,7 @@ from starloom.plans.auditing.integrity import (
     foreign_key_orphans,
     primary_key_violations,
 )
+from starloom.plans.auditing.reconciliation import warehouse_source_reconciliation
 from starloom.plans.auditing.salaries import (
     salary_completeness,
     salary_completeness_by_country,
@@ -38,6 +39,7 @@ from starloom.plans.auditing.volume import (
     daily_volume,
     daily_volume_outliers,
     monthly_posting_counts,
+    volume_drop_channels,
     weekly_posting_counts,
 )
 from starloom.plans.exploration.design import dimension_design_suggestions
@@ -106,6 +108,7 @@ from starloom.plans.repair.duplicates import (
     warehouse_duplicate_repair,
 )
 from starloom.plans.repair.relocation import repost_flag_relocation
+from starloom.plans.reporting.lifecycle import posting_lifecycle_snapshot
 from starloom.plans.reporting.postings import (
     bi_postings_view,
     company_month_drill_across,
@@ -171,6 +174,7 @@ _ALL = (
     company_density,
     densest_company_postings,
     densest_company_countries,
+    warehouse_source_reconciliation,
     salary_completeness,
     salary_completeness_by_country,
     salary_ranges_by_country,
@@ -182,6 +186,7 @@ _ALL = (
     daily_volume_outliers,
     daily_outlier_directions,
     collection_outage_runs,
+    volume_drop_channels,
     warehouse_duplicate_repair,
     bridge_cascade_delete,
     same_day_delete_list,
@@ -197,6 +202,7 @@ _ALL = (
     warehouse_feed_refresh,
     dimension_incremental_append,
     monthly_summary_refresh,
+    posting_lifecycle_snapshot,
     bi_postings_view,
     postings_cube,
     top_companies_by_country,

@@ -22,9 +22,9 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def value_counts(df: DataFrame, cols: Sequence[str], name: str = "row_count") -> DataFrame:
-    """The domain of the columns, null included, with the rows of each value."""
-    return df.groupBy(*cols).agg(F.count("*").alias(name))
+def value_counts(df: DataFrame, cols: Sequence[str], name: str = "row_count", weight: str | None = None) -> DataFrame:
+    """The domain of the columns, null included, with the rows of each value. A row counts ``weight`` times."""
+    return df.groupBy(*cols).agg((F.sum(weight) if weight else F.count("*")).alias(name))
 
 
 def distinct_count(df: DataFrame, col: str) -> DataFrame:

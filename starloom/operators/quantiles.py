@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import any_of
 from starloom.operators.joins import lookup
+from starloom.operators.profiling import value_counts
 
 # A band spans 0.4% of its values' magnitude; all of decimal(18,2) fits in fewer than 19,000 bands.
 _BANDS_PER_E_FOLD = 256
 _FRACTION = "decimal(7,6)"
 
 
-def value_band(value: Column) -> Column:
+def _band(value: Column) -> Column:
     """The number of the narrow band a value lies in. A larger value never has a smaller band."""
     magnitude = value.cast("double")
     return F.floor(F.signum(magnitude) * F.log1p(F.abs(magnitude)) * _BANDS_PER_E_FOLD)
@@ -36,13 +37,8 @@ def exact_percentiles(
     Spark's ``percentile`` holds all different values of a group in one task. Here a histogram of bounded size
     first tells which bands hold the wanted positions, and only the different values of those bands are sorted.
     """
-    rows = F.sum(weight) if weight else F.count("*")
-    values = (
-        df.where(F.isnotnull(measure))
-        .groupBy(*by, F.col(measure).alias("_value"))
-        .agg(rows.alias("_rows"))
-        .withColumn("_band", value_band(F.col("_value")))
-    )
+    measured = df.where(F.isnotnull(measure)).withColumn("_value", F.col(measure))
+    values = value_counts(measured, [*by, "_value"], "_rows", weight).withColumn("_band", _band(F.col("_value")))
     positions = {name: F.lit(p).cast(_FRACTION) * (F.col("_total") - 1) for name, p in fractions.items()}
 
     def holds(rank: Column) -> Column:

@@ -48,8 +48,10 @@ def _in_shared_blocks(rows: DataFrame) -> DataFrame:
 
 
 def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For every way to drop items from a set: the hash of the ``core`` that is left in its block, the number
-    ``dropped``, and the ``allowance`` of items that a partner may have beyond that core.
+    """One row for every way to drop few enough items from a set.
+
+    It has the hash of the ``core`` that is left in its block, the number of items ``dropped``, and the
+    ``allowance`` of items that a partner may have beyond that core.
     """
     size = F.size("hashes")
     cores = sets.withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item))).select(

@@ -48,4 +48,4 @@ def star_breakdown(
     fact = star.fact if where is None else star.fact.where(where)
     grain = dict.fromkeys([*star.sources_of(by), *[column for column in by if column in fact.columns]])
     counted = star.describe(value_counts(fact, list(grain), name), by)
-    return counted.groupBy(*by).agg(F.sum(name).alias(name)).orderBy(F.desc(name))
+    return value_counts(counted, by, name, weight=name).orderBy(F.desc(name))

@@ -24,21 +24,25 @@ def unknown_member_count(fact: DataFrame, key: str, sentinel: int = UNKNOWN_DATE
 def period_counts(fact: DataFrame, dates: DataFrame, on: str, by: str) -> DataFrame:
     """``postings`` per value of the calendar column ``by``, ascending. Empty periods are absent."""
     per_day = value_counts(fact, [on], "postings").join(dates.select(on, by), on)
-    return per_day.groupBy(by).agg(F.sum("postings").alias("postings")).orderBy(by)
+    return value_counts(per_day, [by], "postings", weight="postings").orderBy(by)
 
 
-def calendar_counts(fact: DataFrame, dates: DataFrame, on: str, name: str = "postings") -> DataFrame:
-    """Every calendar row with its number of fact rows, 0 on an empty day."""
-    return dates.join(value_counts(fact, [on], name), on, "left").fillna(0, subset=name)
+def calendar_counts(
+    fact: DataFrame, dates: DataFrame, on: str, name: str = "postings", weight: str | None = None
+) -> DataFrame:
+    """Every calendar row with its number of fact rows, 0 on an empty day. A row counts ``weight`` times."""
+    return dates.join(value_counts(fact, [on], name, weight), on, "left").fillna(0, subset=name)
 
 
-def daily_volume(fact: DataFrame, dates: DataFrame, on: str, day: str, zero_fill: bool = False) -> DataFrame:
+def daily_volume(
+    fact: DataFrame, dates: DataFrame, on: str, day: str, zero_fill: bool = False, weight: str | None = None
+) -> DataFrame:
     """Per calendar row: ``postings``, ``prv_day``, ``diff_vs_prv_day`` and the plain count ``true_postings``.
 
     By default an empty day shows 1 in ``postings``, so that relative changes are always defined, and the
     unknown day leads the series. With ``zero_fill`` an empty day shows 0 and the unknown day is left out.
     """
-    counts = calendar_counts(fact, dates, on, "true_postings")
+    counts = calendar_counts(fact, dates, on, "true_postings", weight)
     if zero_fill:
         counts = counts.where(F.col(day) != F.lit(UNKNOWN_DAY))
     postings = F.greatest("true_postings", F.lit(0 if zero_fill else 1))

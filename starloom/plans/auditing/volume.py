@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from starloom.model import LoadWindow
 from starloom.operators import temporal
 from starloom.operators.calendar import date_spine
+from starloom.operators.joins import matching
+from starloom.operators.profiling import value_counts
+from starloom.operators.ranking import top_rows
 from starloom.plans.loading.dimensions import calendar_days
 from starloom.plans.postings import cleaned, raw_postings
 from starloom.plans.schema import LOAD_YEAR
+from starloom.sources.scratch import materialize
 
 
 def outlier_days(daily: DataFrame, window: LoadWindow = LOAD_YEAR) -> DataFrame:
@@ -54,3 +58,28 @@ def collection_outage_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     whole_days = date_spine(spark, LOAD_YEAR.first_day, LOAD_YEAR.last_day - timedelta(days=1), "date_posted")
     counts = temporal.calendar_counts(cleaned(raw_postings(spark, source_dir)), whole_days, "date_posted")
     return temporal.outage_runs(counts, "date_posted")
+
+
+def volume_drop_channels(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    """Name the channels that lost most on each day that volume dropped, to tell one broken source from an outage.
+
+    ``share_of_drop`` is the channel's loss against the day before, as a share of what all losing channels lost.
+    """
+    day = F.col("date_posted")
+    postings = cleaned(raw_postings(spark, source_dir), "job_via")
+    counts = materialize(value_counts(postings, ["date_posted", "job_via"], "postings"))
+    daily = temporal.daily_volume(counts, calendar_days(spark), "date_posted", "date_posted", weight="postings")
+    drops = materialize(outlier_days(daily).where("diff_vs_prv_day < 0").select(day))
+
+    day_before = counts.select(F.date_add(day, 1).alias("date_posted"), "job_via", F.col("postings").alias("prv_day"))
+    losses = (
+        matching(day_before, drops)
+        .join(matching(counts, drops), ["date_posted", "job_via"], "left")
+        .fillna(0, "postings")
+        .withColumn("lost", F.col("prv_day") - F.col("postings"))
+        .where("lost > 0")
+    )
+    worst = top_rows(losses, ["date_posted"], [F.desc("lost"), "job_via"], n, "channel_rank")
+    share = (F.col("lost") / F.col("lost_by_all")).alias("share_of_drop")
+    totals = losses.groupBy(day).agg(F.sum("lost").alias("lost_by_all"))
+    return worst.join(totals, "date_posted").select(day, "channel_rank", "job_via", "prv_day", "postings", share)

@@ -30,7 +30,7 @@ def title_words() -> Column:
 
 def train_role_classifier(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Fit naive Bayes to ``words, job_title_short, row_count``; the result adds ``predicted`` to any ``words``."""
-    by_size = examples.groupBy("job_title_short").agg(F.sum("row_count").alias("rows"))
+    by_size = value_counts(examples, ["job_title_short"], "rows", weight="row_count")
     roles = [role for role, _ in by_size.orderBy(F.desc("rows"), "job_title_short").take(MODEL_ROLES)]
     if not roles:
         return lambda titles: titles.withColumn("predicted", F.lit(None).cast("string"))

@@ -26,8 +26,8 @@ REJECTED_LINKS = Table("rejected_links", {**JOB_SKILLS.columns, "reason": "strin
 def judge_postings(postings: DataFrame, companies: DataFrame, window: LoadWindow) -> DataFrame:
     """The raw postings with the first ``reason`` to leave each out, null if there is none.
 
-    The unlisted companies are found from the ids alone. That list is short unless something is badly wrong,
-    so the wide rows are not shuffled to meet the whole company table.
+    The unlisted companies are found from the ids alone. They are far fewer than the listed ones, so the wide
+    rows need a shuffle only when even that list is too large to broadcast.
     """
     unlisted = materialize(postings.select("company_id").distinct().join(companies, "company_id", "left_anti"))
     outside = ~in_window("job_posted_date", window)

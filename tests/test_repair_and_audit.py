@@ -9,16 +9,19 @@ from starloom.errors import ReconciliationError
 from starloom.operators import joins, mutations
 from starloom.operators.constraints import enforce_constraints
 from starloom.plans.auditing import audit
+from starloom.plans.auditing.reconciliation import warehouse_source_reconciliation
 from starloom.plans.auditing.salaries import salary_completeness_by_country, salary_ranges_by_country
 from starloom.plans.auditing.volume import daily_volume, monthly_posting_counts, weekly_posting_counts
+from starloom.plans.incremental.merge import merge_feed
 from starloom.plans.loading.facts import build_warehouse
 from starloom.plans.postings import CONTENT, read_sources
 from starloom.plans.repair.duplicates import DELETED_LINKS, DELETED_POSTINGS, deleted_link_report, repair_duplicates
 from starloom.plans.repair.relocation import repost_flag_relocation
 from starloom.plans.schema import BRIDGE, FACT, JOB_PROFILE_DIM, JOB_TITLE_DIM, SKILLS_DIM, STAR_TABLES
 from starloom.plans.stored import stored_postings
+from starloom.sources.raw import FEED_SKILLS, POSTING_FEED
 from starloom.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import frame, rows_of, withdrawal
 from tests.worked_example import write_worked_example
 
 
@@ -120,3 +123,17 @@ def test_the_audit_finds_all_damage_at_once(spark, sources, warehouse):
         ("repeated_keys", "job_postings_fact", 1),
         ("repeated_keys", "job_profile_dim", 1),
     ]
+
+
+def test_reconciliation_sees_lost_doubled_and_misattributed_postings(spark, sources, warehouse):
+    repair(warehouse)
+    with warehouse.transaction() as draft:
+        merge_feed(draft, frame(spark, POSTING_FEED, [withdrawal(1, "2024-01-01", 6)]), frame(spark, FEED_SKILLS, []))
+        fact = draft.read(FACT).where("job_id != 11")
+        misattributed = fact.withColumn("location_key", F.expr("IF(job_id = 4, 2, location_key)"))
+        draft.write(FACT, misattributed.union(fact.where("job_id = 8")))
+    assert rows_of(warehouse_source_reconciliation(spark, sources, warehouse.location)) == [
+        ("2023/01", 1, 0, 0, 0, 1, 0),
+        ("2023/03", 5, 3, 2, 0, 1, 1),
+        ("2023/12", 1, 2, 0, 0, 0, 1),
+    ]
