@@ -11,7 +11,7 @@ from datetime import date
 class Layout:
     """How a table is arranged in files.
 
-    ``folder_by`` is a SQL expression with a small, bounded range of non-null integers. Rows go to folders
+    ``folder_by`` is a SQL expression that gives non-null integers, at most some thousands. Rows go to folders
     named ``<folder_name>=<value>``, and each file holds a contiguous range of ``sort_by``.
     """
 

@@ -7,30 +7,43 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import total
 from starloom.functions.rows import row_hash
 from starloom.operators.joins import lookup
+from starloom.operators.reshape import to_long
 from starloom.sources.scratch import materialize
 
+# Sketches of a whole table are merged in this many groups first, so that no task receives one from every other.
+_MERGE_GROUPS = 256
+
+
+def _with_merge_group(df: DataFrame) -> DataFrame:
+    return df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+
 
 def approx_cardinalities(
     df: DataFrame, cols: Sequence[str], combinations: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
     """``subject, counted_rows, estimate``: of single columns without null, of named tuples with it.
 
-    The HyperLogLog sketches have 2^14 registers, for a standard error of 0.8%.
+    The HyperLogLog sketches have 2^16 registers, for a standard error of 0.4%.
     """
     subjects = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in cols}
     subjects |= {subject: row_hash(names) for subject, names in (combinations or {}).items()}
+    hashed = _with_merge_group(df.select(*[value.alias(subject) for subject, value in subjects.items()]))
+    partial = hashed.groupBy("_group").agg(
+        *[F.count(subject).alias(f"{subject}_rows") for subject in subjects],
+        *[F.hll_sketch_agg(subject, 16).alias(subject) for subject in subjects],
+    )
     figures = [
         F.struct(
             F.lit(subject).alias("subject"),
-            F.count(subject).alias("counted_rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(subject, 14)).alias("estimate"),
+            total(f"{subject}_rows").alias("counted_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(subject)).alias("estimate"),
         )
         for subject in subjects
     ]
-    hashed = df.select(*[value.alias(subject) for subject, value in subjects.items()])
-    return hashed.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return partial.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
 def heavy_hitters(df: DataFrame, cols: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -39,12 +52,17 @@ def heavy_hitters(df: DataFrame, cols: Sequence[str], share: float = 0.01) -> Da
     Every value with ``share`` of a column's rows is reported and none with under half of that. The sketch
     tracks ``20 / share`` items, which bounds its error by a fifth of the share, and the cut lies half-way.
     """
-    values = df.select(*[F.col(name).cast("string") for name in cols]).unpivot([], list(cols), "subject", "value")
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(round(2 / share)), F.lit(round(20 / share)))
+    tracked, reported = F.lit(round(20 / share)), F.lit(round(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, reported)
+    values = to_long(df.select(*[F.col(name).cast("string") for name in cols]), "subject", "value")
     return (
-        values.where(F.isnotnull("value"))
+        _with_merge_group(values.where(F.isnotnull("value")))
+        .groupBy("subject", "_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("subject")
-        .agg(top.alias("top"), F.count("*").alias("subject_rows"))
+        .agg(top.alias("top"), total("rows").alias("subject_rows"))
         .select("subject", F.inline("top").alias("value", "estimate"), "subject_rows")
         .where(F.col("estimate") >= F.col("subject_rows") * share * 0.75)
     )

@@ -122,7 +122,8 @@ BRIDGE = Table(
     {"skills_job_key": "bigint", "job_key": "bigint", "skill_key": "bigint"},
     primary_key="skills_job_key",
     foreign_keys={"job_key": FACT, "skill_key": SKILLS_DIM},
-    layout=Layout(sort_by=("job_key", "skill_key")),
+    # Job keys are dense and follow time, so a merge of recent changes rewrites only the last of these folders.
+    layout=Layout(sort_by=("job_key", "skill_key"), folder_name="job_keys", folder_by="job_key div 100000000"),
 )
 
 # In load order: every table comes after those it refers to.

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
+from starloom.operators.sketches import approx_cardinalities, heavy_hitters
 from starloom.plans.exploration import estimates
-from tests.support import posting, query, rows_of, write_sources
+from tests.support import posting, query, rows_of, settings, write_sources
 
 SINGLE = "job_id company_id job_title job_title_short job_country search_location job_location job_via".split()
 TUPLES = {
@@ -44,6 +47,17 @@ def test_dense_values_are_all_found_and_rare_ones_never(spark, data_dir):
             assert rows == n and counts[value] >= 0.005 * n and abs(estimate - counts[value]) <= 0.005 * n
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_sketches_keep_their_precision_when_many_are_merged(spark, adaptive):
+    skewed = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 ELSE id END AS value"
+    values = spark.range(1_000_000, numPartitions=5).selectExpr(skewed, "id")
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        [(_, value, estimate, rows)] = rows_of(heavy_hitters(values, ["value"]))
+        [(_, _, distinct)] = rows_of(approx_cardinalities(values, ["id"]))
+    assert (value, rows) == ("-1", 1_000_000) and abs(estimate - 10_000) <= 2000
+    assert distinct == pytest.approx(1_000_000, rel=0.025)
+
+
 def test_percentiles_are_salaries_of_nearly_the_right_rank(spark, data_dir):
     ascending = "SELECT job_country, list(salary_year_avg ORDER BY salary_year_avg) FROM cleaned"
     salaries = dict(query(data_dir, f"{ascending} WHERE salary_year_avg NOTNULL GROUP BY ALL"))
