@@ -108,13 +108,9 @@ from starloom.plans.repair.duplicates import (
     warehouse_duplicate_repair,
 )
 from starloom.plans.repair.relocation import repost_flag_relocation
+from starloom.plans.reporting.flat_view import bi_postings_view
 from starloom.plans.reporting.lifecycle import posting_lifecycle_snapshot
-from starloom.plans.reporting.postings import (
-    bi_postings_view,
-    company_month_drill_across,
-    postings_cube,
-    top_companies_by_country,
-)
+from starloom.plans.reporting.postings import company_month_drill_across, postings_cube, top_companies_by_country
 from starloom.plans.reporting.skills import (
     frequent_skill_sets,
     skill_monthly_demand,
@@ -202,8 +198,8 @@ _ALL = (
     warehouse_feed_refresh,
     dimension_incremental_append,
     monthly_summary_refresh,
-    posting_lifecycle_snapshot,
     bi_postings_view,
+    posting_lifecycle_snapshot,
     postings_cube,
     top_companies_by_country,
     company_month_drill_across,

@@ -11,10 +11,10 @@ from starloom.operators.profiling import value_counts
 from starloom.operators.reshape import literal_rows
 from starloom.plans.loading.facts import build_warehouse
 from starloom.plans.postings import Sources, read_sources
-from starloom.plans.schema import BRIDGE, LOAD_YEAR, STAR_TABLES
+from starloom.plans.schema import BRIDGE, FACT, LOAD_YEAR, STAR_TABLES
 from starloom.sources.warehouse import Warehouse
 
-VIOLATIONS = Table("constraint_violations")
+VIOLATIONS = Table("constraint_violations", belongs_to=FACT)
 RULES = ("not_null", "primary_key", "title_length", "fact_foreign_key", "bridge_foreign_key")
 
 

@@ -1,4 +1,4 @@
-"""Postings and their advertisers, shaped for reporting tools."""
+"""Postings and their advertisers, summarised for dashboards."""
 
 from __future__ import annotations
 
@@ -7,75 +7,15 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import weekend_label, year_month, year_quarter
+from starloom.functions.dates import year_month, year_quarter
 from starloom.functions.numbers import bitmap_bit, bitmap_block, total
 from starloom.functions.text import or_unknown
-from starloom.model import Table
-from starloom.operators.duplicates import is_first_day
-from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_rows
 from starloom.operators.reshape import union_all
 from starloom.plans.loading.dimensions import company_dimension
-from starloom.plans.postings import (
-    ADVERT,
-    SALARIES,
-    Sources,
-    cleaned,
-    loaded,
-    raw_postings,
-    read_sources,
-    same_advert,
-    with_skills,
-)
+from starloom.plans.postings import ADVERT, cleaned, loaded, raw_postings
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import COMPANY_CHANGES, POSTING_FEED
-from starloom.sources.warehouse import Warehouse
-
-BI_POSTINGS = Table("bi_postings")
-SHOWN = (
-    "job_title",
-    "job_title_short",
-    "job_country",
-    "job_location",
-    "job_via",
-    "job_schedule_type",
-    "job_work_from_home",
-    *SALARIES,
-)
-
-
-def flat_postings(sources: Sources) -> DataFrame:
-    """One wide row per cleaned posting. Skills come as a list, so that no posting is counted twice."""
-    named_links = sources.links.join(sources.skills.select("skill_id", or_unknown("skills").alias("name")), "skill_id")
-    names_by_id = F.sort_array(F.collect_set(F.struct("skill_id", "name")))["name"]
-    skills = named_links.groupBy("job_id").agg(names_by_id.alias("skill_names"))
-
-    postings = cleaned(sources.postings, "company_id", *SHOWN)
-    postings = postings.withColumn("original_posting", is_first_day(same_advert()))
-    postings = lookup(postings, sources.companies.select("company_id", "name"), ["company_id"])
-    return with_skills(postings, skills, sources.postings).select(
-        "job_id",
-        "date_posted",
-        year_quarter("date_posted").alias("year_quartal"),
-        weekend_label("date_posted").alias("weekend"),
-        or_unknown("name").alias("company_name"),
-        *SHOWN,
-        "original_posting",
-        F.coalesce("skill_names", F.array()).alias("skill_names"),
-    )
-
-
-def bi_postings_view(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, view: str = BI_POSTINGS.name
-) -> DataFrame:
-    """Store the repaired postings as one flat table, and point a catalog view at it for SQL users."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.transaction() as draft:
-        draft.write(BI_POSTINGS, flat_postings(read_sources(spark, source_dir)))
-    release = warehouse.latest()
-    (path,) = release.paths(BI_POSTINGS)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
-    return release.read(BI_POSTINGS)
 
 
 def postings_cube(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,11 +17,12 @@ from starloom.plans.loading.facts import build_warehouse
 from starloom.plans.postings import CONTENT, read_sources
 from starloom.plans.repair.duplicates import DELETED_LINKS, DELETED_POSTINGS, deleted_link_report, repair_duplicates
 from starloom.plans.repair.relocation import repost_flag_relocation
+from starloom.plans.reporting.flat_view import bi_postings_view
 from starloom.plans.schema import BRIDGE, FACT, JOB_PROFILE_DIM, JOB_TITLE_DIM, SKILLS_DIM, STAR_TABLES
 from starloom.plans.stored import stored_postings
 from starloom.sources.raw import FEED_SKILLS, POSTING_FEED
 from starloom.sources.warehouse import Warehouse
-from tests.support import frame, rows_of, withdrawal
+from tests.support import assert_matches_sql, frame, rows_of, withdrawal
 from tests.worked_example import write_worked_example
 
 
@@ -137,3 +138,9 @@ def test_reconciliation_sees_lost_doubled_and_misattributed_postings(spark, sour
         ("2023/03", 5, 3, 2, 0, 1, 1),
         ("2023/12", 1, 2, 0, 0, 0, 1),
     ]
+
+
+def test_the_flat_table_comes_from_a_repaired_star_without_the_sources(spark, sources, warehouse, tmp_path):
+    repair(warehouse)
+    from_star = bi_postings_view(spark, str(tmp_path / "absent"), warehouse.location)
+    assert_matches_sql(from_star, bi_postings_view, sources)
