@@ -1,13 +1,15 @@
 """For each row, find an earlier row of its block with nearly the same set of items.
 
 One match per row is enough, so nothing here lists the pairs of a block. Equal sets and short sets are matched
-by aggregation alone. Only long sets are compared with one another, and only where they share a rare item.
+by aggregation alone. Only long sets are compared with one another, and only where a large section is equal.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from starloom.sources.scratch import materialize
 
 # A set is short if it can lack at most this many of its items in a match: up to 19 items at four fifths.
 _MAX_DROPPED = 3
+# A section of a long set is cut into this many parts, of which a match may differ in this many.
+_PARTS, _DIFFERING_PARTS = 10, 5
 _BLOCK = ("block_high", "block_low")
 
 
@@ -96,33 +100,51 @@ def _short_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return _verified(candidates, sets, threshold)
 
 
+def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Hashes of which two matching sets of a block share at least one (Arasu, Ganti and Kaushik, 2006).
+
+    Items are hashed into so many sections that a match differs in at most five items of one of them, and each
+    section into ten parts. Five of those parts are then equal, and every choice of five is a signature. The
+    smaller set of a pair decides the number of sections, so a set is cut for each size its partner can have.
+    """
+    size = F.size("items")
+
+    def sections_for(smaller: Column) -> Column:
+        return _floor_of(smaller, (1 - threshold) / threshold / (_DIFFERING_PARTS + 1)) + 1
+
+    def part_hash(part: Column) -> Column:
+        cell, cells = F.col("section") * _PARTS + part, F.col("sections") * _PARTS
+        return F.xxhash64(cell, cells, F.filter("items", lambda item: F.pmod(F.xxhash64(item), cells) == cell))
+
+    choices = json.dumps(list(combinations(range(_PARTS), _PARTS - _DIFFERING_PARTS)))
+    chosen_parts = F.transform("choice", lambda part: F.get("parts", part))
+    return (
+        sets.withColumn("sections", F.explode(F.sequence(sections_for(_floor_of(size, threshold)), sections_for(size))))
+        .withColumn("section", F.explode(F.sequence(F.lit(0), F.col("sections") - 1)))
+        .withColumns({"size": size, "parts": F.transform(F.sequence(F.lit(0), F.lit(_PARTS - 1)), part_hash)})
+        .withColumn("choice", F.explode(F.from_json(F.lit(choices), "array<array<int>>")))
+        .select("id", "size", *_BLOCK, F.xxhash64(chosen_parts).alias("signature"))
+    )
+
+
 def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Matches that involve a long set, by prefix filtering: matching sets share one of their rarest items.
+    """Matches that involve a long set.
 
-    Every set first tries the lowest id that holds the item, which settles a crowd of near-copies in linear
-    time. Only the sets that are still unmatched are compared with the item's other holders.
+    Every set first tries the lowest id with each of its signatures, which settles a crowd of near-copies in
+    linear time. Only the sets that are still unmatched are compared with the other holders of their signatures.
     """
     longest_short = _longest_short_set(threshold)
     sizeable = materialize(_in_shared_blocks(sets.where(F.size("items") >= math.ceil(threshold * (longest_short + 1)))))
-    elements = sizeable.select("id", *_BLOCK, F.explode("items").alias("item"))
-    rarest = F.slice("items", 1, _floor_of(F.size("items"), 1 - threshold) + 1)
-    holders = materialize(
-        lookup(elements, elements.groupBy("item").count(), ["item"])
-        .groupBy("id", *_BLOCK)
-        .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
-        .select("id", F.size("items").alias("size"), *_BLOCK, F.explode(rarest).alias("item"))
-    )
+    holders, bucket = materialize(_signatures(sizeable, threshold)), ["signature", *_BLOCK]
 
     def matches(seekers: DataFrame, partners: DataFrame) -> DataFrame:
-        partners = partners.withColumnsRenamed({"id": "match_id", "size": "match_size"})
-        smaller, larger = F.least("size", "match_size"), F.greatest("size", "match_size")
-        plausible = (larger > longest_short) & (smaller * threshold.denominator >= larger * threshold.numerator)
-        pairs = lookup(seekers, partners, [*_BLOCK, "item"], "inner").where("match_id < id").where(plausible)
-        return _verified(pairs.select("id", "match_id", *_BLOCK).distinct(), sizeable, threshold)
+        pairs = lookup(seekers, partners.withColumnsRenamed({"id": "match_id", "size": "match_size"}), bucket, "inner")
+        candidates = pairs.where("match_id < id").where(F.greatest("size", "match_size") > longest_short)
+        return _verified(candidates.select("id", "match_id", *_BLOCK).distinct(), sizeable, threshold)
 
-    lowest = holders.groupBy(*_BLOCK, "item").agg(F.min("id").alias("id"), F.min_by("size", "id").alias("size"))
+    lowest = holders.groupBy(*bucket).agg(F.min("id").alias("id"), F.min_by("size", "id").alias("size"))
     quick = matches(holders, lowest)
-    return quick.unionByName(matches(not_matching(holders, quick.select("id")), holders))
+    return quick.unionByName(matches(not_matching(holders, quick.select("id").distinct()), holders))
 
 
 def earlier_matches(members: DataFrame, item_sets: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:

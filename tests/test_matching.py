@@ -11,6 +11,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import similarity
 from starloom.operators.graph import connected_components
 from starloom.operators.similarity import earlier_matches
 from starloom.plans.matching.identity import company_identity_clusters, similar_posting_matches, vacancy_families
@@ -121,6 +122,23 @@ def test_no_match_is_missed_at_any_set_size(spark, threshold):
     assert_one_true_match_each(found, similar_pairs(blocks, items, threshold))
 
 
+def test_long_sets_right_on_the_threshold_match_and_unrelated_ones_are_not_even_compared(spark):
+    chance = random.Random(6)
+    rows = []
+    for shared in range(16, 124):
+        items = chance.sample(range(280), shared + shared // 4)
+        cut = chance.randint(shared, len(items))
+        rows += [(2 * shared, sorted(items[:cut])), (2 * shared + 1, sorted(items[:shared] + items[cut:]))]
+    sets = spark.createDataFrame(rows, "id long, items array<long>")
+    found = earlier_matches(sets.selectExpr("id", "0 AS block"), sets)
+    assert rows_of(found, "id", "match_id") == [(job, job - 1) for job, _ in rows[1::2]]
+
+    unrelated = sets.where("id % 2 = 0").withColumns({"block_high": F.lit(0), "block_low": F.lit(0)})
+    signatures = similarity._signatures(unrelated, Fraction(4, 5))
+    holders = signatures.groupBy("signature").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    assert holders.where("size(ids) > 1").select("ids").distinct().count() < 20
+
+
 # Made-up titles, decorated and misspelled on purpose, under the name that each should get.
 TITLE_GROUPS = {
     "Warehouse Engineer": [
