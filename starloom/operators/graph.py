@@ -60,7 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, lowest: str, size:
         labels = materialize(labels)
 
     (node,) = nodes.columns
-    components = labels.groupBy("root").agg(F.min("node").alias(lowest), F.count("*").alias(size))
+    components = materialize(labels.groupBy("root").agg(F.min("node").alias(lowest), F.count("*").alias(size)))
     linked = lookup(labels, components, ["root"]).select(F.col("node").alias(node), lowest, size)
     return nodes.join(linked, node, "left").select(
         node, F.coalesce(lowest, node).alias(lowest), F.coalesce(size, F.lit(1)).alias(size)

@@ -5,6 +5,8 @@ join to an aggregate on the same keys reuses the aggregate's partitioning, which
 in one task. A null-safe condition hashes differently, so each side gets its own shuffle and the split applies.
 
 Spark chooses a broadcast when a side's size is under its threshold. The only hint is behind a row count.
+Materialize an aggregate with few keys before joining it: otherwise Spark learns that it is small only after
+shuffling the other side, and then runs the join in no more tasks than there are keys.
 """
 
 from __future__ import annotations

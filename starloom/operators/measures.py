@@ -51,7 +51,7 @@ def fence_outliers(df: DataFrame, measure: str, by: Sequence[str], min_values: i
     Groups with fewer than ``min_values`` values are not judged. For a decimal measure the comparison is exact.
     """
     quartiles = exact_percentiles(df, measure, {"q1": 0.25, "q3": 0.75}, by)
-    judged = quartiles.where(F.col("value_count") >= min_values).drop("value_count")
+    judged = materialize(quartiles.where(F.col("value_count") >= min_values).drop("value_count"))
     value, q1, q3 = F.col(measure), F.col("q1"), F.col("q3")
     side = F.when((q1 - value) * 2 > (q3 - q1) * 3, "low").when((value - q3) * 2 > (q3 - q1) * 3, "high")
     return lookup(df.where(value.isNotNull()), judged, by, "inner").withColumn("side", side).where(side.isNotNull())

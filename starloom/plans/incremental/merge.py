@@ -85,7 +85,7 @@ def _rejudged(stored: DataFrame, outgoing: DataFrame, incoming: DataFrame) -> Da
     adverts = outgoing.select(*SAME_FACT.content).union(incoming.select(*SAME_FACT.content)).distinct()
     staying = not_matching(matching(stored, adverts), outgoing.select("job_key"))
     rows = materialize(staying.unionByName(incoming, allowMissingColumns=True))
-    judged = classify(rows, repeated_groups(rows, SAME_FACT), SAME_FACT)
+    judged = classify(rows, materialize(repeated_groups(rows, SAME_FACT)), SAME_FACT)
     return materialize(judged.where(~F.col("status").eqNullSafe(F.col("status_before"))))
 
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.errors import reconcile
 from starloom.functions.dates import date_key, key_date, year_month
 from starloom.functions.numbers import total
 from starloom.model import LoadWindow
+from starloom.operators.dimensions import extract_dimension
 from starloom.operators.facts import build_bridge, build_fact, sorted_links
 from starloom.operators.joins import not_matching
 from starloom.operators.keys import assign_surrogate_keys
@@ -81,10 +84,8 @@ def ordered_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact: keep the load year, swap attributes for dimension keys, number in date order."""
     postings = raw_postings(spark, source_dir)
-    warehouse = Warehouse(spark)
-    with warehouse.transaction() as draft:
-        write_extracted_dimensions(draft, postings)
-    return fact_rows(warehouse.latest(), postings)
+    members = run_together(spark, *[partial(extract_dimension, postings, dimension) for dimension in EXTRACTED])
+    return build_fact(with_natural_keys(staged(postings)), dict(zip(EXTRACTED, members)), FACT)
 
 
 def bridge_load(spark: SparkSession, source_dir: str) -> DataFrame:
