@@ -10,6 +10,7 @@ from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.errors import Refusal
 from starloom.jobs import JOBS
 from starloom.model import LoadWindow, Table
 from starloom.operators.integrity import row_counts
@@ -129,7 +130,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starloom").setLevel(logging.INFO)
     spark = build_session()
     with scratch_scope(spark):
-        result = options.action(spark, options)
+        try:
+            result = options.action(spark, options)
+        except Refusal as refusal:
+            raise SystemExit(f"starloom: {refusal}") from refusal
         if result is not None and options.output:
             result.write.parquet(options.output)
         elif result is not None:

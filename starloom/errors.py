@@ -1,19 +1,23 @@
 """The ways in which a job refuses to go on."""
 
 
-class SchemaMismatch(ValueError):
+class Refusal(Exception):
+    """A job stopped on purpose, and published nothing."""
+
+
+class SchemaMismatch(Refusal):
     """A stored table lacks a declared column or holds it under another type."""
 
 
-class ConstraintViolation(RuntimeError):
+class ConstraintViolation(Refusal):
     """Candidate tables break a declared constraint, so they are not published."""
 
 
-class ReconciliationError(RuntimeError):
+class ReconciliationError(Refusal):
     """Two figures that were computed independently and must agree do not."""
 
 
-class PublishConflict(RuntimeError):
+class PublishConflict(Refusal):
     """Another writer published a release while this one was being prepared."""
 
 

@@ -22,6 +22,12 @@ def test_a_job_is_shown_and_takes_a_warehouse_only_if_it_stores_something(spark,
         main(["run", "channel_dimension", "--source", example, "--warehouse", "anywhere"])
 
 
+def test_a_refusal_ends_with_its_reason(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/companies.parquet")
+    with pytest.raises(SystemExit, match="company_id should be bigint but is missing"):
+        main(["run", "company_dimension", "--source", str(tmp_path)])
+
+
 def test_the_life_of_a_warehouse(spark, example, warehouse, tmp_path_factory):
     def result(*arguments: str) -> list[tuple]:
         output = str(tmp_path_factory.mktemp("output") / "result")
