@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,9 @@ COLUMNS = (
     "skill_names",
 )
 
+# Spark replaces a view in several steps, on which two threads of one application can collide.
+_replacing_view = Lock()
+
 
 def _skill_names(links: DataFrame, skills: DataFrame, owner: str) -> DataFrame:
     """For each owner, the names of its different catalogued skills in order of their keys."""
@@ -86,5 +91,6 @@ def bi_postings_view(
         draft.write(BI_POSTINGS, flatten_star(draft) if has_star else flatten_sources(read_sources(spark, source_dir)))
     release = warehouse.latest()
     (path,) = release.paths(BI_POSTINGS)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    with _replacing_view:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
     return release.read(BI_POSTINGS)

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from starloom.concurrency import run_together
 from starloom.jobs import JOBS
 from starloom.model import Table
 from starloom.operators.integrity import row_counts
@@ -59,6 +60,11 @@ def test_the_flat_table_is_published_under_a_name_and_follows_a_rebuild(spark, e
     assert published() == [(3, ["skill 1"]), (4, ["skill 1", "skill 2"])]
 
 
+def test_runs_side_by_side_can_publish_under_the_same_name(spark, example):
+    run_together(spark, *[lambda: JOBS["bi_postings_view"](spark, example, view="contested")] * 4)
+    assert spark.table("contested").count() == 6
+
+
 def test_the_profile_stores_the_lists_behind_its_figures(spark, example, warehouse):
     JOBS["source_profile_report"](spark, example, warehouse.location)
     release = warehouse.latest()
