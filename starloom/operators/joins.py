@@ -16,12 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one or two integer keys that may be broadcast: under 100 MB as a hash table.
+# Rows of a few integers or one digest that may be broadcast: about 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
 def broadcast_if_few(keys: DataFrame) -> tuple[DataFrame, bool]:
-    """Count integer keys and mark them for broadcast if they are few. Also say whether they are.
+    """Count keys of a fixed width and mark them for broadcast if they are few. Also say whether they are.
 
     A table that is joined to such keys keeps its partitions and their order, so it need not be clustered again.
     """

@@ -33,6 +33,24 @@ def flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
 
+def _join_sets(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find over the nodes ``0 .. size - 1``: the lowest node that each reaches by the edges."""
+    root = np.arange(size)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := root[root], root):
+            root = further
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
+
+
+def lowest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges ``a, b``, and the lowest node that each reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    return nodes, nodes[_join_sets(len(nodes), *np.split(ends, 2))]
+
+
 def local_roots(batches: Batches) -> Iterator[pa.RecordBatch]:
     """From edges ``a, b, rank_a, rank_b``: each node with the lowest-ranked node it reaches in its chunk."""
     for chunk in chunks(batches, 2_000_000):
@@ -40,14 +58,7 @@ def local_roots(batches: Batches) -> Iterator[pa.RecordBatch]:
         nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         by_rank = np.argsort(np.concatenate([rank_a, rank_b])[first], kind="stable")
         nodes, (left, right) = nodes[by_rank], np.split(np.argsort(by_rank)[ends], 2)
-        root = np.arange(len(nodes))
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(further := root[root], root):
-                root = further
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+        yield pa.record_batch({"node": nodes, "root": nodes[_join_sets(len(nodes), left, right)]})
 
 
 def co_occurrences(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -6,28 +6,36 @@ broadcasts it only if it really is small.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.errors import Refusal
 from starloom.sources import files
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
+@cache
+def _single_machine_folder() -> TemporaryDirectory:
+    """A folder of this process's own, which is removed when the process ends."""
+    return TemporaryDirectory(prefix="starloom-", ignore_cleanup_errors=True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session without separate executors may name none."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
+    if context.master.partition("[")[0] != "local":
+        raise Refusal("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"file://{_single_machine_folder().name}"
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:

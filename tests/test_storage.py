@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.errors import PublishConflict, SchemaMismatch
+from starloom.errors import PublishConflict, Refusal, SchemaMismatch
 from starloom.model import Layout, Table
 from starloom.operators import joins
 from starloom.plans.schema import STAR_TABLES
@@ -141,9 +141,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(Refusal, match="spark.checkpoint.dir"):
         scratch_location(cluster, "table")
 
+    cluster.sparkContext.master = "local[2]"
+    assert scratch_location(cluster, "table").startswith("file:")
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
+
 
 def test_actions_run_together_finish_before_a_failure_is_raised(spark):
     finished = []
