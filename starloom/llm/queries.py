@@ -18,6 +18,7 @@ from starloom.llm.simhash import simhash_components
 from starloom.llm.tokens.bpe import decode_ids, encode_texts
 from starloom.llm.tokens.counts import count_tokens
 from starloom.llm.tokens.vocabulary import tokenizer_file
+from starloom.llm.toxicity.classifier import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from starloom.llm.warc.archive import archive_pages, base32_sha1, restore_pages
 from starloom.sources.scratch import scratch_location
 
@@ -70,6 +71,25 @@ def simhash_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _is_held_out() -> Column:
+    """The third of the documents whose labels are never learned from, so that they can test the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def corpus_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the documents and on the labels that are not held out."""
+    return train_toxicity(docs, labels.where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the classifier has not seen."""
+    docs = read_corpus_table(spark, corpus_dir, "documents")
+    model = corpus_toxicity_model(docs, read_corpus_table(spark, corpus_dir, "labels"))
+    return score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", _is_held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded text."""
     docs, tokenizer = read_corpus_table(spark, corpus_dir, "documents"), tokenizer_file(BYTE_TOKENIZER)
