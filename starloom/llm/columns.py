@@ -19,6 +19,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def by_position(df: DataFrame) -> DataFrame:
+    """``df`` under plain column names, for Arrow functions, which cannot be given dotted or repeated ones."""
+    return df.toDF(*[f"column_{place}" for place in range(len(df.columns))])
+
+
 def unused_name(df: DataFrame, wish: str) -> str:
     """A name for a helper column that clashes with no column of ``df``."""
     taken = {name.lower() for name in df.columns}
@@ -63,18 +68,17 @@ def with_computed(
     """
     new_fields = StructType.fromDDL(added).fields
     replaced = {field.name.lower() for field in new_fields}
-    offered = df if keep is None else df.select(*map(named, keep))
-    kept = [field for field in offered.schema if field.name.lower() not in replaced]
+    inputs = df.select(*(["*"] if keep is None else map(named, keep)), source)
+    kept = [place for place, name in enumerate(inputs.columns[:-1]) if name.lower() not in replaced]
+    schema = StructType([inputs.schema[place] for place in kept] + new_fields)
     wide_offsets = df.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     new_types = [to_arrow_type(field.dataType, prefers_large_types=wide_offsets) for field in new_fields]
-    names = [field.name for field in kept + new_fields]
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_by_size(batch.columns[-1], slice_size):
                 *passed, values = batch[rows].columns
                 results = [pa.array(result, kind) for result, kind in zip(compute(values), new_types, strict=True)]
-                yield pa.record_batch([*passed, *results], names=names)
+                yield pa.record_batch([*(passed[place] for place in kept), *results], names=schema.names)
 
-    inputs = df.select(*[named(field.name) for field in kept], source.alias(unused_name(df, "source")))
-    return inputs.mapInArrow(extend, StructType(kept + new_fields))
+    return by_position(inputs).mapInArrow(extend, schema)

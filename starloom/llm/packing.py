@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.llm import ragged
-from starloom.llm.columns import named, whole_text, with_computed
+from starloom.llm.columns import by_position, named, whole_text, with_computed
 from starloom.llm.tokens.vocabulary import load_codec
 from starloom.sources.scratch import materialize
 
@@ -120,15 +121,15 @@ def pack_pieces(pieces: DataFrame, shape: SequenceShape = SequenceShape(), shard
     def pack_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
             shard = pa.Table.from_batches(received)
-            sequences, offsets = best_fit(shard["length"].to_numpy(), shape)
-            placed = [*shard.columns[:-2], shard["sequence_id"].to_numpy() + sequences, offsets]
-            yield from pa.table(placed, shard.column_names).to_batches()
+            *carried, first_ids, lengths = shard.columns
+            sequences, offsets = best_fit(lengths.to_numpy(), shape)
+            yield from pa.table([*carried, first_ids.to_numpy() + sequences, offsets], shard.column_names).to_batches()
 
     longest_first = F.desc("length"), F.xxhash64(*map(named, stored.columns))
     shards = stored.repartition(count // shard_pieces + 1).sortWithinPartitions(*longest_first)
     first_id = F.shiftleft(F.spark_partition_id().cast("long"), 32)
-    unplaced = shards.select("*", first_id.alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return unplaced.mapInArrow(pack_shard, unplaced.schema)
+    schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
+    return by_position(shards.select("*", first_id, "length")).mapInArrow(pack_shard, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

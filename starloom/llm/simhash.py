@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starloom.llm import ragged
-from starloom.llm.columns import named, row_key, unused_name, whole_text, with_computed
+from starloom.llm.columns import row_key, unused_name, whole_text, with_computed
 from starloom.operators import kernels
 from starloom.operators.graph import connected_components
 from starloom.operators.joins import lookup, matching, not_matching
