@@ -85,9 +85,8 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels the classifier has not seen."""
     docs = read_corpus_table(spark, corpus_dir, "documents")
     model = corpus_toxicity_model(docs, read_corpus_table(spark, corpus_dir, "labels"))
-    return score_toxicity(docs, model, keep=["doc_id"]).select(
-        "doc_id", _is_held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    )
+    scored, predicted = score_toxicity(docs, model, keep=["doc_id"]), (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:

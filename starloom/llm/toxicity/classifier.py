@@ -128,7 +128,7 @@ def train_toxicity(
     if 2 * max_examples > MAX_BROADCAST_KEYS:
         raise ValueError(f"the ids of the examples are broadcast, so max_examples is at most {MAX_BROADCAST_KEYS // 2}")
     texts = docs.select(named(id_column).alias("id"), whole_text(text_column).alias("text"))
-    given = texts.select("id", F.lit(None)).limit(0) if labels is None else labels[named(id_column), named(label_column)]
+    given = texts.select("id", F.lit(None)) if labels is None else labels.select(named(id_column), named(label_column))
     known = given.toDF("id", "label").dropna().groupBy("id").agg(F.avg(F.col("label").cast("double")).alias("label"))
 
     with scratch_scope(docs.sparkSession):
@@ -143,7 +143,9 @@ def train_toxicity(
         guessed = with_computed(examples.where(F.isnull("label")), F.col("text"), posterior, "guess double", ["id"])
         taught = examples.join(F.broadcast(materialize(guessed)), "id", "left")
         taught = taught.select("text", F.coalesce("label", "guess").alias("label"))
-        panel = Panel({**lexicons, **mine_lexicons(taught)})
+        mined = mine_lexicons(taught)
+        # A confirmed seed counts only with the mined terms, or the classifier would just imitate its voter.
+        panel = Panel({"seeds": sorted(set().union(*lexicons.values()).difference(*mined.values())), **mined})
         return ToxicityModel(panel, *_fit_linear(taught, panel), tuple(voters.polarities), label_model)
 
 

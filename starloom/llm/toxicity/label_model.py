@@ -1,8 +1,9 @@
 """A generative model of votes that learns how accurate the voters are, and which of them echo each other.
 
-The hidden label generates the votes along a tree: each voter depends on the label and on one other voter. The tree
-is the one that keeps the most conditional mutual information (Chow and Liu, 1968), so two voters that nearly always
-agree count about as one. Tree and rates are fitted together by expectation maximisation.
+The hidden label generates the votes along a forest: each voter depends on the label and on at most one other voter.
+The forest keeps the most conditional mutual information (Chow and Liu, 1968), so two voters that nearly always agree
+count about as one. Weak dependencies are left out, since they could stand in for the label itself. Forest and rates
+are fitted together by expectation maximisation.
 
 The fit needs only how often each ballot occurs, a table that is bounded by the voters and not by the corpus.
 """
@@ -14,7 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 30
+_ROUNDS = 100
+_LEAST_CORRELATION = 0.25
 # Before any data, a voter is taken to speak on this share of its own class and of the other, worth so many texts.
 _PRIOR_OWN, _PRIOR_OTHER, _PRIOR_TEXTS = 0.3, 0.01, 1.0
 
@@ -32,8 +34,8 @@ def _unpack(ballots: np.ndarray, n_voters: int) -> np.ndarray:
 class LabelModel:
     """``rates[label, voter, v]`` is how often a voter speaks when its parent did (v = 1) or did not.
 
-    ``accuracies`` is the share of each voter's votes that are right, and ``correlations`` is how the voters go
-    together beyond what the label explains.
+    A voter that depends on no other is its own parent. ``accuracies`` is the share of each voter's votes that are
+    right, and ``correlations`` is how the voters go together beyond what the label explains.
     """
 
     prevalence: float
@@ -65,20 +67,22 @@ def _maximise(spoke: np.ndarray, weights: np.ndarray, polarities: np.ndarray) ->
     pairs = np.einsum("yb,bis,bjt->yijst", weights, states, states, optimize=True) + 1e-9
     sizes = pairs.sum(axis=(3, 4), keepdims=True)
     independent = pairs.sum(axis=4, keepdims=True) * pairs.sum(axis=3, keepdims=True) / sizes
+    covariance = (pairs - independent)[..., 1, 1].sum(axis=0)
+    spread = np.sqrt(np.maximum(np.diag(covariance), 1e-6))
+    correlations = covariance / np.outer(spread, spread)
     parents = _spanning_tree((pairs * np.log(pairs / independent)).sum(axis=(0, 3, 4)))
+    parents = np.where(np.abs(correlations[parents, voters]) >= _LEAST_CORRELATION, parents, voters)
 
     family = pairs[:, parents, voters]
-    family[:, 0] = family[:, 0].sum(axis=1, keepdims=True)
+    family[:, parents == voters] = family[:, parents == voters].sum(axis=2, keepdims=True)
     own_label = (polarities > 0).astype(int)
     prior = np.where(np.arange(2)[:, None] == own_label, _PRIOR_OWN, _PRIOR_OTHER)
     rates = (family[..., 1] + _PRIOR_TEXTS * prior[..., None]) / (family.sum(axis=3) + _PRIOR_TEXTS)
 
     votes = weights @ spoke + _PRIOR_TEXTS * prior
-    covariance = (pairs - independent)[..., 1, 1].sum(axis=0)
-    spread = np.sqrt(np.maximum(np.diag(covariance), 1e-6))
     prevalence = (weights[1].sum() + 0.1) / (weights.sum() + 1)
     accuracies = votes[own_label, voters] / votes.sum(axis=0)
-    return LabelModel(prevalence, parents, rates, accuracies, covariance / np.outer(spread, spread))
+    return LabelModel(prevalence, parents, rates, accuracies, correlations)
 
 
 def fit_label_model(ballots: np.ndarray, texts: np.ndarray, known: np.ndarray, polarities: Sequence[int]) -> LabelModel:

@@ -28,7 +28,7 @@ _WIDE_PUNCTUATION = "¡¿«»‹›‘’‚“”„…–—·•。、，！
 
 
 class Words(NamedTuple):
-    """``forms`` holds the distinct words, then their stems of each length. Occurrence i is ``word[i]`` in ``row[i]``."""
+    """``forms`` holds the distinct words, then their stems by length. Occurrence i is ``word[i]`` in ``row[i]``."""
 
     forms: list[pa.Array]
     word: np.ndarray
