@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -22,12 +23,14 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
 )
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LISTS_AND_TABLES = frozenset("ul ol dl tr tbody thead tfoot".split())
+_NEVER_WHOLE = frozenset("blockquote dl li ol table tbody tfoot thead tr ul".split())
+_CELLS_AND_PARAGRAPHS = PARAGRAPHS | {"td", "th", "tr"}
 
 # The share of a paragraph's points that goes to its container, that one's container, and so on.
 _SHARES = (1.0, 0.5, 1 / 6, 1 / 9)
 _FURNITURE_DISCOUNT = 0.05
-_SIBLING_SHARE = 0.2
+# A sibling needs this share of the best score, and these points unless the best has hardly more.
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
 _PROSE_CHARS = 80
 
 
@@ -82,6 +85,9 @@ class _ScoredPage:
                     points[container] += share * earned
         return {e: earned * (1 - self._link_density(e)) * (1 + self._is_content(e)) for e, earned in points.items()}
 
+    def _children(self, parent: Element) -> list[Element]:
+        return [element for element in self.elements[1:] if element.parent.box is parent]
+
     def _best_container(self) -> Element | None:
         """The top scorer, widened to the article that it is a part of. Furniture wins only as a last resort."""
         plain = [e for e, score in self.scores.items() if score > 0 and not self._layers[e]]
@@ -90,10 +96,13 @@ class _ScoredPage:
         best = max(plain if trusted else plain + rescued, key=self.scores.get, default=None)
         if best is None:
             return None
+        if not best.parent:
+            # The page itself sums up its parts. It is the container only if much of the text is its own.
+            part = max(self._children(best), key=lambda e: self.scores.get(e, 0), default=best)
+            best = part if self.scores.get(part, 0) >= self.scores[best] / 2 and not self._layers[part] else best
         around = [e for e in self._ancestry(best) if self._layers[e] == self._layers[best]]
         named = (e for e in around if e.tag == "article")
-        whole = (e for e in around if e.tag not in _LISTS_AND_TABLES | {"blockquote", "table", "li"})
-        return next(named, None) or next(whole, best)
+        return next(named, None) or next((e for e in around if e.tag not in _NEVER_WHOLE), best)
 
     def _belongs(self, sibling: Element, best: Element) -> bool:
         """Whether a sibling continues the best container: a like container, a lead paragraph or the headline."""
@@ -101,25 +110,26 @@ class _ScoredPage:
             return False
         if sibling.tag in HEADINGS:
             return sibling.tag == "h1" and sibling.stop == best.first
+        score, top = self.scores.get(sibling, 0), self.scores.get(best, math.inf)
         if best.tag in ("article", "main"):
-            return sibling.tag == best.tag and self.scores.get(sibling, 0) >= _SIBLING_SHARE * self.scores[best]
+            return sibling.tag == best.tag and score >= _SIBLING_SHARE * top
         if sibling.tag == "p":
             return self._chars[sibling.stop] - self._chars[sibling.first] >= _PROSE_CHARS
         is_twin = (sibling.tag, sibling.label) == (best.tag, best.label) and (best.label or best.tag == "section")
-        return bool(is_twin) or self.scores.get(sibling, 0) >= max(5, _SIBLING_SHARE * self.scores.get(best, 0))
+        return bool(is_twin) or score >= max(min(_SIBLING_POINTS, 0.8 * top), _SIBLING_SHARE * top)
 
     def main_text(self) -> str:
+        """The blocks from the first to the last sibling that belongs, less furniture and lists of links."""
         best = self._best_container()
         if best is None:
             return ""
-        self.scores.setdefault(best, max(self.scores.values()))
-        family = [e for e in self.elements[1:] if e.parent.box is best.parent.box] if best.parent else [best]
-        chosen = [e for e in family if e is best or self._belongs(e, best)]
-        between = [e for e in family if chosen[0].first < e.first < chosen[-1].first and e.tag in PARAGRAPHS]
-        kept = {e for e in chosen + between if self._layers[e] <= self._layers[best]}
+        parent, kept = best.parent and best.parent.box, {best}
+        chosen = [e for e in self._children(parent) if e is best or self._belongs(e, best)] or [best]
         for element in self.elements[1:]:
-            is_link_list = element.tag not in PARAGRAPHS | {"td", "th", "tr"} and self._link_density(element) > 0.6
-            if element.parent.box in kept and self._layers[element] <= self._layers[best] and not is_link_list:
+            is_sibling = element.parent.box is parent and chosen[0].first <= element.first < chosen[-1].stop
+            is_link_list = element.tag not in _CELLS_AND_PARAGRAPHS and self._link_density(element) > 0.6
+            is_inside = is_sibling or element.parent.box in kept
+            if is_inside and self._layers[element] <= self._layers[best] and not is_link_list:
                 kept.add(element)
         return " ".join(block.text for block in self.blocks if block.owner in kept)
 

@@ -28,6 +28,7 @@ _CLOSED_BY_NEXT = {
     "a": (["a"], []),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Input on which the standard parser raises: unknown marked sections, and references with thousands of digits.
 _MARKED_SECTION = re.compile(r"<!\[")
 _ENDLESS_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
@@ -67,7 +68,8 @@ class PageTree(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._run, self._link_chars = [], 0
         self.feed(_ENDLESS_REFERENCE.sub(r"&#\1", _MARKED_SECTION.sub("<! [", html)))
-        self.close()
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
         self._close_from(0)
 
     def _innermost(self, tags: list[str] | frozenset[str]) -> int:
@@ -91,10 +93,11 @@ class PageTree(HTMLParser):
             previous, container = map(self._innermost, _CLOSED_BY_NEXT[tag])
             if previous > container:
                 self._close_from(previous)
-        if tag in _BLOCKS and not self._stack[-1].unread:
-            self._end_block()
-            if self._stack[-1].box.tag == "p":
-                self._close_from(self._innermost(["p"]))
+        if tag in _BLOCKS:
+            if self._depths["p"] and self._depths["p"][-1] > self._innermost(_UNREAD):
+                self._close_from(self._depths["p"][-1])
+            if not self._stack[-1].unread:
+                self._end_block()
         if tag == "br":
             self.handle_data(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
