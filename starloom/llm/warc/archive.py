@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def archive_pages(pages: DataFrame, location: str, min_revisit_bytes: int = 0) -
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     repeated = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("size")).where("size > 1")
-    originals, _ = broadcast_if_few(materialize(repeated.drop("size")))
+    originals = broadcast_if_few(materialize(repeated.drop("size")))
 
     revisits = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     archived = lookup(rows, originals, ["content"]).select(
@@ -79,20 +80,13 @@ def restore_pages(
     A revisit gets the values of its response, or nulls if that is missing. They are derived once per response and
     before the join, so a caller who wants only digests or extracted text never shuffles a payload.
     """
-    source.register(spark)
-    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-    def read(columns: str) -> DataFrame:
-        reader = spark.read.format("warc").option("partitionBytes", partition_bytes)
-        schema = f"record_type string, record_id string, page_id string, {columns}"
-        return reader.schema(schema).load(files.qualified(spark, location))
-
     page_id, derived = F.col("page_id").try_cast("long"), derive(F.col("payload"))
-    headers = read("target_uri string, refers_to string").where("record_type IN ('response', 'revisit')")
+    read, common = partial(source.read_warc, spark, location), "record_type string, record_id string, page_id string"
+    headers = read("record_type IN ('response', 'revisit')", f"{common}, target_uri string, refers_to string")
     visits = headers.select(
         page_id, F.col("target_uri").alias("url"), "record_type", F.coalesce("refers_to", "record_id").alias("holder")
     )
-    responses = read("payload binary").where("record_type = 'response'")
+    responses = read("record_type = 'response'", f"{common}, payload binary")
     contents = responses.select(
         F.col("record_id").alias("holder"),
         page_id.alias("original"),

@@ -1,8 +1,8 @@
-"""The ``warc`` data source: ``spark.read.format("warc")`` and ``df.write.format("warc")`` after :func:`register`.
+"""The ``warc`` data source. Read with :func:`read_warc`; write with ``df.write.format("warc")`` after :func:`register`.
 
 Reading plans partitions of whole files, takes over Spark's predicates on header columns, and tests them on each
 record's header before its block is touched. Blocks of rejected records are stepped over, and so are all blocks if
-the schema, given by ``.schema(...)``, has neither ``http_head`` nor ``payload``.
+the schema has neither ``http_head`` nor ``payload``.
 
 Reader options: ``partitionBytes`` (default 128 MiB), and ``onCorruption``, which is ``fail`` (default) or ``stop`` to
 keep a damaged file's records up to the damage. Writer options: ``fileBytes`` (default 128 MiB) and ``gzipLevel``
@@ -21,12 +21,14 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.llm.warc import records
+from starloom.sources import files
 
 # The columns that stand for standard header fields. Any other string column stands for the field of its own name,
 # with hyphens for underscores: add "warc_ip_address string" to the schema to read, filter or write WARC-IP-Address.
@@ -112,11 +114,12 @@ class WarcReader(api.DataSourceReader):
         self._schema, self._location = to_arrow_schema(schema), options["path"]
         self._partition_bytes = int(options.get("partitionBytes", _DEFAULT_BYTES))
         self._stop_at_damage = {"fail": False, "stop": True}[options.get("onCorruption", "fail")]
+        self._takes_predicates = options.get("pushdown") == "true"
         self._predicates: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self._predicates = [predicate for predicate in filters if _is_header_predicate(predicate)]
-        return [predicate for predicate in filters if not _is_header_predicate(predicate)]
+        self._predicates = list(filter(_is_header_predicate, filters)) if self._takes_predicates else []
+        return [predicate for predicate in filters if predicate not in self._predicates]
 
     def partitions(self) -> list[_Files]:
         """Consecutive files up to the partition size. A file is never split: records cannot be found from within."""
@@ -237,3 +240,19 @@ def register(spark: SparkSession) -> None:
     spark._jsparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+
+
+def read_warc(
+    spark: SparkSession, location: str, where: Column | str = "true", schema: str = SCHEMA, **options: object
+) -> DataFrame:
+    """The records that meet ``where``, whose predicates on header columns Spark pushes down to the reader.
+
+    Spark 4.1 keeps one reader for a loaded frame, so predicates pushed by one use of it would silently apply to the
+    next. Pushdown is therefore an option that only this function turns on, and later filters stay in Spark.
+    """
+    register(spark)
+    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    reader = spark.read.format("warc").schema(schema).options(pushdown="true", partitionBytes=partition_bytes)
+    # No filter is moved below one that is not deterministic.
+    barrier = F.spark_partition_id() >= 0
+    return reader.load(files.qualified(spark, location), **options).where(where).where(barrier)
