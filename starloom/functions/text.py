@@ -35,5 +35,5 @@ def without_accents(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The runs of letters in the text, in any script and in order."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
+    """The words of the text, in any script and in order. Bare numbers are none, but "3D", "C#" and "C++" are."""
+    return F.regexp_extract_all(text, F.lit(r"(?<!\p{N})\p{N}*+[\p{L}\p{M}][\p{L}\p{M}\p{N}]*+[+#]*+"), 0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -98,26 +99,32 @@ def count_extensions(batches: Batches, families: Sequence[tuple[list, list]]) ->
             yield pa.record_batch({"items": itemsets, "baskets": baskets})
 
 
-def best_unseen(batches: Batches, items: np.ndarray, weights: np.ndarray, n: int) -> Iterator[pa.RecordBatch]:
-    """Replace the last column, a list of held items, by the ``n`` best-scoring other ``items``.
+def best_unseen(holders: pa.Table, weights: pa.Table, n: int, cells: int = 1 << 22) -> pa.Table:
+    """For each ``id, items``: the ``n`` candidates it lacks to which its items give most ``weight``.
 
-    ``weights[i, j]`` is what holding item ``i`` adds to the score of item ``j``. Items beyond the matrix come
-    after all others, and ties go to the earlier item.
+    ``weights`` has ``item, candidate, weight``. The result has the id, the negated score and the candidate; ties go
+    to the lower one. Holders are taken so few at a time that no matrix has many more than ``cells`` cells.
     """
-    by_id, modelled = np.argsort(items), len(weights)
-    for part in (batch.slice(start, 2048) for batch in batches for start in range(0, batch.num_rows, 2048)):
-        values, rows = flattened(part.column(part.num_columns - 1))
-        known = np.isin(values, items)
-        held = np.zeros((part.num_rows, len(items)), dtype=bool)
-        held[rows[known], by_id[np.searchsorted(items, values[known], sorter=by_id)]] = True
-        scores = np.full(held.shape, -1e9)
-        scores[:, :modelled] = held[:, :modelled] @ weights
-        scores[held] = -np.inf
-        picks = np.empty((part.num_rows, min(n, len(items))), dtype=np.int64)
-        for place in range(picks.shape[1]):
-            picks[:, place] = scores.argmax(axis=1)
-            scores[np.arange(part.num_rows), picks[:, place]] = -np.inf
-        lengths = np.minimum(n, (~held).sum(axis=1))
-        chosen = items[picks[np.arange(picks.shape[1]) < lengths[:, None]]]
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        yield part.set_column(part.num_columns - 1, "suggestions", pa.ListArray.from_arrays(offsets, chosen))
+    found = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
+    if holders.num_rows and weights.num_rows:
+        item, candidate, weight = (weights[name].to_numpy() for name in ("item", "candidate", "weight"))
+        candidates, column = np.unique(candidate, return_inverse=True)
+        ids, lists = holders["id"].to_numpy(), holders["items"].combine_chunks()
+        links_at_once = max(1, min(cells // len(candidates), int(cells**0.5)))
+        turn = np.cumsum(lists.value_lengths().to_numpy()) // links_at_once
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(turn)) + 1), len(ids)]):
+            values, rows = flattened(lists[start:stop])
+            held_items, codes = np.unique(values, return_inverse=True)
+            held, matrix = np.zeros((stop - start, len(held_items))), np.zeros((len(held_items), len(candidates)))
+            held[rows, codes] = 1
+            needed, owned = np.isin(item, held_items), np.isin(values, candidates)
+            # Whole numbers add up exactly, so a score does not depend on how the work was divided.
+            matrix[np.searchsorted(held_items, item[needed]), column[needed]] = np.ceil(weight[needed] * 2**30)
+            scores, everyone = held @ matrix, np.arange(stop - start)
+            scores[rows[owned], np.searchsorted(candidates, values[owned])] = 0
+            for _ in range(n):
+                picks = scores.argmax(axis=1)
+                best = scores[everyone, picks]
+                found.append((ids[start:stop][best > 0], -best[best > 0], candidates[picks[best > 0]]))
+                scores[everyone, picks] = 0
+    return pa.table([np.concatenate(part) for part in zip(*found)], names=["id", "loss", "candidate"])

@@ -2,53 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
 from starloom.functions.numbers import total
+from starloom.functions.rows import fingerprint
 from starloom.functions.text import UNKNOWN, or_unknown, words
+from starloom.operators.joins import lookup
 from starloom.operators.profiling import value_counts
 from starloom.plans.learning.evaluation import FIRST_TEST_DAY, TEST, TRAIN, UNLABELLED, report_scores
 from starloom.plans.postings import raw_postings
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
-# The model knows the commonest roles and words. These two sizes bound it at 32 MB.
-MODEL_ROLES = 256
-MODEL_WORDS = 16_384
+# The columns that hold the fingerprint of a title's set of words.
+WORDING = ("wording_high", "wording_low")
 
 
-def title_words() -> Column:
-    """The different words of the whole title, in lower case. The empty word ensures that there is one."""
-    return F.array_union(words(F.lower("job_title")), F.array(F.lit("")))
+def _log(value: Column) -> Column:
+    """A logarithm in millionths. Integers add up alike in any order, so ties fall the same way on every run."""
+    return F.round(1e6 * F.ln(value)).cast("bigint")
 
 
-def train_role_classifier(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Fit naive Bayes to ``words, job_title_short, row_count``; the result adds ``predicted`` to any ``words``."""
-    by_size = value_counts(examples, ["job_title_short"], "rows", weight="row_count")
-    roles = [role for role, _ in by_size.orderBy(F.desc("rows"), "job_title_short").take(MODEL_ROLES)]
-    if not roles:
-        return lambda titles: titles.withColumn("predicted", F.lit(None).cast("string"))
+def word_evidence(examples: DataFrame) -> DataFrame:
+    """Naive Bayes as a table, from ``words, role, row_count``: a row for each word and each role it was seen with.
 
-    label = F.array_position(F.lit(roles), F.col("job_title_short")) - 1
-    labelled = examples.withColumn("label", label).where("label >= 0")
-    encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MODEL_WORDS).fit(labelled)
-    model = NaiveBayes(weightCol="row_count", probabilityCol="", rawPredictionCol="").fit(encoder.transform(labelled))
+    A role's score is its ``prior``, plus the ``evidence`` of each such word, less its ``cost`` for every known word.
+    ``share`` adds up to 1 over the rows of a word, so that its sum counts the known words.
+    """
+    occurrences = examples.withColumn("word", F.explode("words"))
+    uses = materialize(value_counts(occurrences, ["word", "role"], "uses", weight="row_count"))
+    vocabulary = materialize(uses.groupBy("word").agg((1 / F.count("*")).alias("share")))
+    smoothed_length = F.sum(F.col("row_count") * F.size("words")) + vocabulary.count()
+    roles = examples.groupBy("role").agg(_log(F.sum("row_count")).alias("prior"), _log(smoothed_length).alias("cost"))
+    table = lookup(lookup(uses, materialize(roles), ["role"]), vocabulary, ["word"])
+    return materialize(table.withColumn("evidence", _log(F.col("uses") + 1)))
 
-    def classify(titles: DataFrame) -> DataFrame:
-        role = F.get(F.lit(roles), F.col("prediction").cast("int"))
-        return model.transform(encoder.transform(titles)).select(*titles.columns, role.alias("predicted"))
 
-    return classify
+def likeliest_roles(wordings: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The ``predicted`` role of each wording with a known word, among the roles that one of its words was seen with."""
+    met = lookup(wordings.select(*WORDING, F.explode("words").alias("word")), evidence, ["word"], "inner")
+    candidates = met.groupBy(*WORDING, "role", "prior", "cost").agg(
+        F.sum("evidence").alias("evidence"), F.sum("share").alias("share")
+    )
+    known_words = F.round(F.sum("share").over(Window.partitionBy(*WORDING)))
+    scored = candidates.withColumn("loss", known_words * F.col("cost") - F.col("prior") - F.col("evidence"))
+    return scored.groupBy(*WORDING).agg(F.min(F.struct("loss", "role"))["role"].alias("predicted"))
 
 
 def short_title_classifier(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Predict the short title of every raw posting that has a title, and report the accuracy on later postings."""
+    """Predict the short title of every raw posting that has a title, and report the accuracy on later postings.
+
+    The model holds every role and word of the train rows. A title without a known word gets the commonest role.
+    """
     split = (
         F.when(or_unknown("job_title_short") == UNKNOWN, UNLABELLED)
         .when(F.col("job_posted_date") < midnight(FIRST_TEST_DAY), TRAIN)
@@ -56,13 +63,22 @@ def short_title_classifier(spark: SparkSession, source_dir: str, warehouse_dir:
         .alias("split")
     )
     postings = raw_postings(spark, source_dir).where(F.isnotnull("job_title"))
-    titles = postings.select("job_id", "job_title", "job_title_short", split, title_words().alias("words"))
-    examples = materialize(value_counts(titles, ["split", "job_title_short", "words"]))
-    classify = train_role_classifier(examples.where(F.col("split") == TRAIN))
+    title_words = F.sort_array(F.array_distinct(words(F.lower("job_title")))).alias("words")
+    titles = postings.select("job_id", "job_title", "job_title_short", split, title_words)
+    titles = titles.withColumns(fingerprint(["words"], into=WORDING))
+    grain = ["split", "role", "words", *WORDING]
+    examples = materialize(value_counts(titles.withColumnRenamed("job_title_short", "role"), grain))
+    train = examples.where(F.col("split") == TRAIN)
+    likeliest = materialize(likeliest_roles(examples.select("words", *WORDING).distinct(), word_evidence(train)))
+    by_size = value_counts(train, ["role"], weight="row_count").orderBy(F.desc("row_count"), "role")
+    commonest, _ = by_size.first() or (None, 0)
+
+    def classified(rows: DataFrame) -> DataFrame:
+        return lookup(rows, likeliest, WORDING).withColumn("predicted", F.coalesce("predicted", F.lit(commonest)))
 
-    right = F.when(F.col("predicted") == F.col("job_title_short"), F.col("row_count"))
-    accuracy = classify(examples.where(F.col("split") == TEST)).agg(
+    right = F.when(F.col("predicted") == F.col("role"), F.col("row_count"))
+    accuracy = classified(examples.where(F.col("split") == TEST)).agg(
         total("row_count").alias("test_rows"), F.try_divide(total(right), total("row_count")).alias("accuracy")
     )
     report_scores(Warehouse(spark, warehouse_dir), "short_title", accuracy)
-    return classify(titles).drop("words")
+    return classified(titles).drop("words", *WORDING)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import words
 from starloom.operators.quantiles import exact_percentiles
+from starloom.operators.regression import fit_ridge, term_sums
 from starloom.plans.learning.evaluation import FIRST_TEST_DAY, TEST, TRAIN, UNLABELLED, report_scores
 from starloom.plans.postings import ADVERT, FLAGS, originals, raw_postings, skill_sets, with_skills
 from starloom.sources.parquet import read_table
@@ -17,10 +16,6 @@ from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
 CATEGORIES = ("job_country", "job_title_short", "job_schedule_type", *FLAGS)
-# With this few terms the regression is solved from one pass over the rows.
-MODEL_TERMS = 512
-# Skill ids, catalogued or not, are folded into this many, which bounds the terms of one posting.
-SKILL_BUCKETS = 4096
 # Ridge penalty, as the number of postings it takes to give a term half of its apparent effect.
 SHRINKAGE = 3.0
 # Salaries this many interquartile ranges outside the quartiles (in logarithms) are taken for unit mistakes.
@@ -28,33 +23,30 @@ FENCE = 1.5
 
 
 def _terms() -> Column:
-    """What is known of a posting, as strings: its categories, the words of its title, and its skills."""
+    """What is known of a posting, as strings: its categories, the words of its title, and the ids of its skills."""
     categories = F.array(*[F.concat_ws("=", F.lit(name), name) for name in CATEGORIES])
     skills = F.coalesce(F.col("skills").cast("array<string>"), F.array())
-    return F.concat(categories, words(F.lower("job_title")), skills)
+    return F.concat(categories, F.array_distinct(words(F.lower("job_title"))), skills)
 
 
 def estimate_salaries(postings: DataFrame) -> DataFrame:
-    """Add the model's ``estimate`` and, as a yardstick, the ``median_estimate``, both from train rows alone.
+    """In place of ``terms``, the model's ``estimate`` and, as a yardstick, the ``median_estimate``.
 
-    The model is a ridge regression on the logarithm of pay, so each term is a factor on the salary.
+    Both are learned from train rows alone. The model is a ridge regression on the logarithm of pay, so each term,
+    however rare, is a factor on the salary.
     """
-    described = postings.withColumn("terms", _terms())
-    train = described.where(F.col("split") == TRAIN)
+    train, carried = postings.where(F.col("split") == TRAIN), postings.drop("terms").columns
     quartiles = exact_percentiles(train, "salary_year_avg", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     rows, median, q1, q3 = quartiles.select("value_count", "median", F.ln("q1"), F.ln("q3")).first()
-    yardstick = F.lit(median).cast("double")
+    yardstick = F.lit(median).cast("double").alias("median_estimate")
     if not rows or q1 == q3:
-        return postings.withColumns({"estimate": yardstick, "median_estimate": yardstick})
+        return postings.select(*carried, yardstick.alias("estimate"), yardstick)
 
     low, high = q1 - FENCE * (q3 - q1), q3 + FENCE * (q3 - q1)
-    labelled = train.select("terms", F.ln("salary_year_avg").alias("label"))
-    examples = materialize(labelled.where(F.col("label").between(low, high)))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MODEL_TERMS, binary=True).fit(examples)
-    ridge = LinearRegression(solver="normal", regParam=SHRINKAGE / rows, standardization=False)
-    predicted = ridge.fit(encoder.transform(examples)).transform(encoder.transform(described))
-    estimate = F.exp(F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
-    return predicted.select(*postings.columns, estimate.alias("estimate"), yardstick.alias("median_estimate"))
+    labelled = train.select(*ADVERT, "terms", F.ln("salary_year_avg").alias("label"))
+    weights, intercept = fit_ridge(materialize(labelled.where(F.col("label").between(low, high))), ADVERT, SHRINKAGE)
+    estimate = F.exp(F.least(F.greatest(F.col("total") + intercept, F.lit(low)), F.lit(high)))
+    return term_sums(postings, carried, weights).select(*carried, estimate.alias("estimate"), yardstick)
 
 
 def salary_estimate_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -64,8 +56,9 @@ def salary_estimate_model(spark: SparkSession, source_dir: str, warehouse_dir: s
     split = F.when(salary > 0, period).otherwise(UNLABELLED).alias("split")
     source = raw_postings(spark, source_dir)
     postings = originals(source, "salary_year_avg", "job_title", *CATEGORIES).select("*", split)
-    links = read_table(spark, source_dir, JOB_SKILLS).withColumn("skill_id", F.pmod("skill_id", F.lit(SKILL_BUCKETS)))
-    estimated = estimate_salaries(materialize(with_skills(postings, skill_sets(links), source).drop(*ADVERT)))
+    described = with_skills(postings, skill_sets(read_table(spark, source_dir, JOB_SKILLS)), source)
+    shown = ["job_id", "date_posted", "salary_year_avg", "split"]
+    estimated = estimate_salaries(materialize(described.select(*ADVERT, *shown, _terms().alias("terms"))))
 
     errors = estimated.where(F.col("split") == TEST).agg(
         F.count("*").alias("test_rows"),
@@ -73,4 +66,4 @@ def salary_estimate_model(spark: SparkSession, source_dir: str, warehouse_dir: s
         F.avg(F.abs(F.ln("median_estimate") - F.ln(salary))).alias("log_error_of_median"),
     )
     report_scores(Warehouse(spark, warehouse_dir), "salary_estimate", errors)
-    return estimated.select("job_id", "date_posted", salary, "split", "estimate")
+    return estimated.select(*shown, "estimate")

@@ -34,8 +34,8 @@ def skill_segments(jobs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """
     jobs = materialize(jobs).select("job_id", F.col("skills").cast("array<string>"))
     segment, distance = F.lit(1), F.lit(0.0)
-    if not jobs.isEmpty():
-        vectors = CountVectorizer(inputCol="skills", outputCol="features").fit(jobs).transform(jobs)
+    if n_skills := jobs.select(F.explode("skills")).distinct().count():
+        vectors = CountVectorizer(inputCol="skills", outputCol="features", vocabSize=n_skills).fit(jobs).transform(jobs)
         jobs = KMeans(k=segments, maxIter=ITERATIONS, seed=SEED).fit(vectors).transform(vectors)
         means = dict(jobs.groupBy("prediction").agg(Summarizer.mean(F.col("features"))).collect())
         segment = F.col("prediction") + 1

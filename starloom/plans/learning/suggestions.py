@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import kernels
 from starloom.operators.itemsets import pair_counts
+from starloom.operators.joins import lookup
 from starloom.plans.learning.evaluation import FIRST_TEST_DAY, report_scores
 from starloom.plans.postings import catalogued_skill_sets, raw_postings
 from starloom.sources.parquet import read_table
@@ -19,39 +17,62 @@ from starloom.sources.warehouse import Warehouse
 
 SUGGESTIONS = 5
 MIN_SKILLS_TO_TEST = 3
-# The commonest skills are related to one another, which bounds the model at 16 MB. Others rank by popularity.
-MODEL_SKILLS = 2048
-SHRINKAGE = 50.0
+# A skill counts as if it had been seen on so many further jobs, alone, which tempers what a rare one suggests.
+SHRINKAGE = 10.0
+
+
+def _skill_weights(pairs: DataFrame, n_jobs: int) -> DataFrame:
+    """``item, candidate, weight``: the share of a skill's jobs that ask for another, times how telling the skill is."""
+    both_ways = pairs.where("a != b").selectExpr("stack(2, a, b, b, a) AS (item, candidate)", "baskets")
+    sized = lookup(both_ways, pairs.where("a = b").selectExpr("a AS item", "baskets AS jobs"), ["item"])
+    weight = F.col("baskets") / (F.col("jobs") + SHRINKAGE) * F.ln(1 + n_jobs / F.col("jobs"))
+    return sized.select("item", "candidate", weight.alias("weight"))
 
 
-def _skill_weights(pairs: DataFrame, skills: list[int]) -> np.ndarray:
-    """How much each skill speaks for each other one, by regressing every skill on all the rest.
+def _best_related(jobs: DataFrame, weights: DataFrame, n: int, blocks: int, slices: int) -> DataFrame:
+    """``job_id, related``: the ``n`` best of all skills that occur with one of the job's own.
 
-    All these ridge regressions follow from one inverse of the co-occurrence matrix (Steck, 2019).
+    This is a product of two sparse matrices, done in tiles: a task gets one block of the jobs and the weights of one
+    slice of the candidates. Neither the jobs nor the catalogue need fit anywhere.
     """
-    place = {skill: at for at, skill in enumerate(skills)}
-    known = F.col("a").isin(skills) & F.col("b").isin(skills)
-    together = np.zeros((len(skills), len(skills)))
-    for a, b, baskets in pairs.where(known).collect():
-        together[place[a], place[b]] = together[place[b], place[a]] = baskets
-    inverse = np.linalg.inv(together + SHRINKAGE * np.eye(len(skills)))
-    return (np.eye(len(skills)) - inverse / np.diag(inverse)).astype(np.float32)
 
+    def tiles(rows: DataFrame, block: Column, part: Column) -> GroupedData:
+        placed = rows.select(block.alias("block"), part.alias("slice"), "*")
+        return placed.repartition(blocks * slices, "block", "slice").groupBy("block", "slice")
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    holders = tiles(jobs.select("job_id", "skills").toDF("id", "items"), F.pmod(F.hash("id"), blocks), every(slices))
+    offers = tiles(weights, every(blocks), F.pmod(F.hash("candidate"), slices))
+    found = holders.cogroup(offers).applyInArrow(
+        lambda block, part: kernels.best_unseen(block, part, n), "id bigint, loss double, candidate bigint"
+    )
+    ranked = F.sort_array(F.collect_list(F.struct("loss", "candidate")))["candidate"]
+    return found.groupBy(F.col("id").alias("job_id")).agg(F.slice(ranked, 1, n).alias("related"))
+
+
+def suggest_skills(
+    jobs: DataFrame, catalog: DataFrame, n: int = SUGGESTIONS, block_jobs: int = 50_000, slice_pairs: int = 1_000_000
+) -> DataFrame:
+    """Add to rows with ascending ``skills`` the ``n`` best other ``suggestions``, and the ``n`` most ``popular``.
 
-def suggest_skills(jobs: DataFrame, catalog: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
-    """Add to rows with ascending ``skills`` the ``n`` best other ``suggestions``, and the ``n`` most ``popular``."""
+    Every pair of skills that share a job takes part. Popular skills fill up a list that has too few related ones.
+    ``block_jobs`` and ``slice_pairs`` size the work of a task and do not change the result.
+    """
     pairs = materialize(pair_counts(jobs, "skills"))
-    longest_list = jobs.agg(F.max(F.size("skills"))).first()[0] or 0
+    n_jobs, longest_list = jobs.agg(F.count("*"), F.zeroifnull(F.max(F.size("skills")))).first()
+    blocks, slices = n_jobs // block_jobs + 1, 2 * pairs.count() // slice_pairs + 1
+    related = _best_related(jobs, _skill_weights(pairs, n_jobs), n, blocks, slices)
+
     popularity = catalog.join(pairs.where("a = b"), F.col("skill_id") == F.col("a"), "left")
     by_popularity = popularity.orderBy(F.desc_nulls_last("baskets"), "skill_id").select("skill_id")
-    skills = [skill for (skill,) in by_popularity.take(max(MODEL_SKILLS, longest_list + n))]
-
-    weights = _skill_weights(pairs, skills[:MODEL_SKILLS])
-    suggest = partial(kernels.best_unseen, items=np.array(skills, dtype=np.int64), weights=weights, n=n)
-    asking = jobs.withColumn("suggestions", F.col("skills"))
-    most_popular = F.lit(skills[: longest_list + n]).cast("array<bigint>")
+    most_popular = F.lit([skill for (skill,) in by_popularity.take(longest_list + n)]).cast("array<bigint>")
     popular = F.slice(F.array_except(F.slice(most_popular, 1, F.size("skills") + n), "skills"), 1, n)
-    return asking.mapInArrow(suggest, asking.schema).withColumn("popular", popular)
+    suggestions = F.slice(F.array_union(F.coalesce("related", F.array()), popular), 1, n)
+    return jobs.join(related, "job_id", "left").select(
+        *jobs.columns, suggestions.alias("suggestions"), popular.alias("popular")
+    )
 
 
 def missing_skill_suggestions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -7,14 +7,16 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from statistics import fmean, median
 
+import numpy as np
 import pytest
 
+from starloom.operators.regression import fit_ridge
 from starloom.plans.learning.evaluation import MODEL_SCORES
 from starloom.plans.learning.forecast import daily_volume_forecast, forecast_volume
 from starloom.plans.learning.roles import short_title_classifier
 from starloom.plans.learning.salaries import salary_estimate_model
 from starloom.plans.learning.segments import posting_skill_segments
-from starloom.plans.learning.suggestions import missing_skill_suggestions
+from starloom.plans.learning.suggestions import missing_skill_suggestions, suggest_skills
 from tests.support import links, posting, query, rows_of, skill, write_sources
 
 SKILL_LISTS = "SELECT job_id, list(skill_id ORDER BY skill_id) FROM catalogued_links GROUP BY ALL"
@@ -84,6 +86,55 @@ def test_short_titles_with_next_to_no_training(spark, tmp_path, train, predicted
     assert rows_of(result.where("job_id > 1")) == [(2, "123", "Cook", "test", predicted)]
 
 
+def test_every_role_and_every_word_is_learned(spark, tmp_path):
+    filler = [" ".join(f"filler{number}" for number in range(start, start + 1000)) for start in range(0, 17_000, 1000)]
+    titles = [*((title, "Common") for title in filler * 2), *((f"word{n}", f"Role {n}") for n in range(400))]
+    postings = [
+        posting(job, day, job_title=title, job_title_short=role)
+        for job, (title, role) in enumerate(titles)
+        for day in ("2023-03-01", "2023-11-01")
+    ]
+    result = short_title_classifier(spark, write_sources(tmp_path, job_postings=postings))
+    assert rows_of(result.groupBy(result.predicted == result.job_title_short).count()) == [(True, len(postings))]
+
+
+def test_rare_words_and_skills_whose_ids_lie_4096_apart_decide_a_salary(spark, tmp_path):
+    common_words = " ".join(f"word{number}" for number in range(600))
+    kinds = [("", 7, "40000"), ("", 7 + 4096, "80000"), ("rare", 7, "60000"), ("rare", 7 + 4096, "120000")]
+    jobs = dict(enumerate(kinds * 40))
+    sources = write_sources(
+        tmp_path,
+        job_postings=[
+            posting(job, salary=pay, company_id=job, job_title=f"{common_words} {word}")
+            for job, (word, _, pay) in jobs.items()
+        ],
+        job_skills=links({job: [skill_id] for job, (_, skill_id, _) in jobs.items()}),
+    )
+    rows = rows_of(salary_estimate_model(spark, sources), "salary_year_avg", "estimate")
+    assert [estimate for _, estimate in rows] == pytest.approx([float(pay) for pay, _ in rows], rel=0.05)
+
+
+def test_the_table_of_weights_solves_the_ridge_regression(spark):
+    chance = np.random.default_rng(3)
+    held, labels = chance.random((60, 5)) < 0.4, chance.normal(10, 1, 60)
+    rows = [(row, np.flatnonzero(held[row]).astype(str).tolist(), float(labels[row])) for row in range(60)]
+    examples = spark.createDataFrame(rows, "id int, terms array<string>, label double")
+    weights, intercept = fit_ridge(examples, ["id"], shrinkage=3, tolerance=1e-6)
+    centred = held - held.mean(axis=0)
+    exact = np.linalg.solve(centred.T @ centred + 3 * np.eye(5), centred.T @ labels)
+    assert [weight for _, weight in rows_of(weights)] == pytest.approx(exact, abs=1e-5)
+    assert intercept == pytest.approx(labels.mean() - held.mean(axis=0) @ exact)
+
+
+def test_the_rarest_of_thousands_of_skills_is_suggested_however_the_work_is_tiled(spark):
+    lists = [*([2 * pair, 2 * pair + 1] for pair in range(1200)), [2398], [0, 2, 4]]
+    jobs = spark.createDataFrame(list(enumerate(lists)), "job_id long, skills array<long>")
+    catalog = spark.range(2400).toDF("skill_id")
+    whole = rows_of(suggest_skills(jobs, catalog, n=2), "job_id", "suggestions")
+    assert whole[-2:] == [(1200, [2399, 0]), (1201, [1, 3])]
+    assert rows_of(suggest_skills(jobs, catalog, 2, block_jobs=700, slice_pairs=3000), "job_id", "suggestions") == whole
+
+
 def test_segments_are_tight_and_distances_exact(spark, data_dir):
     skills = dict(query(data_dir, SKILL_LISTS))
     rows = rows_of(posting_skill_segments(spark, data_dir))
