@@ -1,16 +1,18 @@
 """Group free-text titles that name the same job at the same level.
 
-A title is a job name with decoration: a level before it, and after it teams, places, requisition numbers and
-pasted sales talk. The name is cut out, translated and spelled out word by word, and compared as a set of words.
+A title is a job name with decoration before and after it: a level, employers, teams, places, requisition numbers
+and pasted sales talk. The other titles tell which of its parts is the name. That is translated and spelled out word
+by word, and compared as a set of words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import fingerprint
 from starloom.functions.text import or_unknown, without_accents, words
 from starloom.operators.joins import lookup
 from starloom.operators.keys import assign_surrogate_keys
@@ -47,17 +49,19 @@ GLOSSARY = {
 NOISE_WORDS = ("i", "ii", "iii", "iv", "de", "of", "the", "ref", "new", "urgent", "hybrid", "remote")
 
 # What separates a job name from its decoration: brackets, punctuation, a line break, a spaced dash, "in" or "at".
-_SEPARATOR = r'[(\[{|,;:"!#\\\v]|\h[-–—/]+\h|\h(?:in|at)\h'
+_SEPARATOR = r'[()\[\]{}|,;:"!\\\v]|(?<!\p{L})#|#(?=\d)|\h[-–—/]+\h|\h(?:in|at)\h'
 
 # A name that starts with a short name used this many times as often is that name with something tacked on.
 DOMINANCE = 20
-SHORT_NAME_WORDS = 4
+
+_TITLE = ("title_high", "title_low")
 
 
 def _standard_words(text: Column, glossary: Mapping[str, str]) -> Column:
     entries = ",".join(f"{word}:{standard}" for standard, variants in glossary.items() for word in variants.split())
     translations = F.str_to_map(F.lit(entries))
-    return F.transform(words(text), lambda word: F.coalesce(F.try_element_at(translations, word), word))
+    without_codes = F.filter(words(text), lambda word: ~word.rlike(r"\d{4}"))
+    return F.transform(without_codes, lambda word: F.coalesce(F.try_element_at(translations, word), word))
 
 
 def _word_set(name: Column | str) -> Column:
@@ -65,39 +69,81 @@ def _word_set(name: Column | str) -> Column:
 
 
 def _parsed(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
-    """Add the ``level``, the words of the first part that has any (``head``) and those of the part after it."""
+    """Add the ``parts`` that have telling ``words``, each with its ``levels``, and the ``loose_levels`` of the rest."""
+
+    def sorted_out(text: Column) -> Column:
+        found = _standard_words(text, glossary)
+        telling = F.array_except(found, F.lit([*NOISE_WORDS, *LEVELS]))
+        return F.struct(telling.alias("words"), F.array_intersect(found, F.lit(list(LEVELS))).alias("levels"))
+
+    pieces = F.transform(F.split(without_accents(F.lower("job_title")), _SEPARATOR), sorted_out)
+    return titles.withColumns({"pieces": pieces, **fingerprint(["job_title"], into=_TITLE)}).select(
+        *titles.columns,
+        *_TITLE,
+        F.filter("pieces", lambda piece: F.size(piece["words"]) > 0).alias("parts"),
+        F.flatten(F.filter("pieces", lambda piece: F.size(piece["words"]) == 0)["levels"]).alias("loose_levels"),
+    )
 
-    def without(unwanted: Sequence[str], parts: Column | str) -> Column:
-        remaining = F.transform(parts, lambda part: F.array_except(part, F.lit(list(unwanted))))
-        return F.filter(remaining, lambda part: F.size(part) > 0)
 
-    texts = F.split(without_accents(F.lower("job_title")), _SEPARATOR)
-    parts = without(NOISE_WORDS, F.transform(texts, lambda text: _standard_words(text, glossary)))
-    # A level counts in the opening part or standing alone, but not inside pasted text.
-    level_words = F.flatten(F.filter("parts", lambda part, place: (place == 0) | (F.size(part) == 1)))
-    return (
-        titles.withColumn("parts", parts)
-        .withColumn("telling", without(LEVELS, "parts"))
-        .select(
-            *titles.columns,
-            F.initcap(F.get(F.array_intersect(F.lit(list(LEVELS)), level_words), 0)).alias("level"),
-            F.get("telling", 0).alias("head"),
-            F.get("telling", 1).alias("qualifier"),
-        )
+def _best_readings(parsed: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
+    """Per title with several parts: the ``words`` and ``levels`` best supported as its job name, if any are.
+
+    Any part, and any two neighbouring parts, are a name if they are all that some other title says; the longest and
+    then the most posted wins. Failing that, the part wins whose words most often end such plain titles or are in the
+    glossary; a single title is no evidence. Ties go to the earlier part.
+    """
+    plain = parsed.where(F.size("parts") == 1).select(F.col("parts")[0]["words"].alias("words"), "postings")
+    names = plain.groupBy(_word_set("words").alias("word_set")).agg(F.sum("postings").alias("uses"))
+    endings = plain.groupBy(F.element_at("words", -1).alias("word")).agg(F.sum("postings").alias("uses"))
+
+    def with_next(part: Column, place: Column) -> Column:
+        following = F.get("parts", place + 1)
+        return F.struct(*[F.array_union(part[field], following[field]).alias(field) for field in ("words", "levels")])
+
+    def readings(candidates: Column | str) -> DataFrame:
+        listed = parsed.where(F.size("parts") > 1).select(*_TITLE, F.posexplode(candidates))
+        return listed.select(*_TITLE, (-F.col("pos")).alias("earliness"), "col.*").dropna()
+
+    either = readings(F.concat("parts", F.transform("parts", with_next))).withColumn("word_set", _word_set("words"))
+    as_names = lookup(either, materialize(names), ["word_set"], "inner").withColumn("length", F.size("words"))
+    by_word = lookup(readings("parts").withColumn("word", F.explode("words")), materialize(endings), ["word"])
+    support = F.ln(F.greatest("uses", F.lit(1)) * F.when(F.col("word").isin(list(glossary)), DOMINANCE).otherwise(1))
+    by_endings = by_word.groupBy(*_TITLE, "earliness").agg(F.avg(support).alias("uses")).where("uses > 0")
+    as_guesses = readings("parts").join(by_endings, [*_TITLE, "earliness"]).withColumn("length", F.lit(0))
+    ranking = F.struct("length", F.round("uses", 9), "earliness", "words", "levels")
+    best = as_names.drop("word_set").unionByName(as_guesses).groupBy(*_TITLE).agg(F.max(ranking).alias("best"))
+    return best.select(*_TITLE, "best.words", "best.levels")
+
+
+def _headed(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
+    """Add the ``head``, the words that name the job, and the ``level``, which counts in the head or standing alone.
+
+    Where nothing tells the name from its decoration, the head is the whole title: no two jobs merge on a guess.
+    """
+    parsed = materialize(_parsed(titles, glossary))
+    head = F.coalesce("words", F.array_distinct(F.flatten("parts.words")))
+    levels = F.concat(F.coalesce("levels", F.flatten("parts.levels")), "loose_levels")
+    return parsed.join(_best_readings(parsed, glossary), list(_TITLE), "left").select(
+        *titles.columns,
+        F.when(F.size("parts") > 0, head).alias("head"),
+        F.initcap(F.get(F.array_intersect(F.lit(list(LEVELS)), levels), 0)).alias("level"),
     )
 
 
-def _job_names(parsed: DataFrame) -> DataFrame:
+def _job_names(headed: DataFrame) -> DataFrame:
     """``word_set, job_name``: for each set of words that heads a title, the name it goes by."""
-    spellings = parsed.where(F.isnotnull("head")).groupBy("head").agg(F.sum("postings").alias("uses"))
-    names = spellings.groupBy(_word_set("head").alias("word_set")).agg(
-        F.max_by("head", F.struct("uses", "head")).alias("name"), F.sum("uses").alias("uses")
+    spellings = headed.where(F.isnotnull("head")).groupBy("head").agg(F.sum("postings").alias("uses"))
+    names = materialize(
+        spellings.groupBy(_word_set("head").alias("word_set")).agg(
+            F.max_by("head", F.struct("uses", "head")).alias("name"), F.sum("uses").alias("uses")
+        )
     )
-    lengths = F.explode(F.sequence(F.lit(1), F.least(F.size("name"), F.lit(SHORT_NAME_WORDS))))
-    starts = names.withColumn("length", lengths).withColumn("start", _word_set(F.slice("name", 1, F.col("length"))))
+    common = names.where(F.col("uses") >= DOMINANCE).toDF("start", "short_name", "short_uses")
+    lengths = F.lit(common.agg(F.collect_set(F.size("short_name"))).first()[0]).cast("array<int>")
+    starts = names.withColumn("length", F.explode_outer(F.filter(lengths, lambda length: length < F.size("name"))))
     dominant = F.max_by("short_name", F.when(F.col("short_uses") >= DOMINANCE * F.col("uses"), F.col("length")))
     return (
-        lookup(starts, names.toDF("start", "short_name", "short_uses"), ["start"])
+        lookup(starts.withColumn("start", _word_set(F.slice("name", 1, F.col("length")))), common, ["start"])
         .groupBy("word_set", "name")
         .agg(F.initcap(F.array_join(F.coalesce(dominant, "name"), " ")).alias("job_name"))
         .drop("name")
@@ -107,15 +153,12 @@ def _job_names(parsed: DataFrame) -> DataFrame:
 def canonical_titles(titles: DataFrame, glossary: Mapping[str, str] = GLOSSARY) -> DataFrame:
     """Map ``job_title, postings`` rows to a ``canonical_key`` and ``canonical_title``.
 
-    Whether "Engineer, Warehouse" is an inverted name or a name and a team is learned from the titles: the two
-    parts belong together if their words are the name of some other title. A group is named after its most
-    posted word order. A title without any telling word stays a group of its own.
+    Whether "Engineer, Warehouse" is an inverted name or a name and a team, and which side of "Acme: Nurse" is the
+    job, is learned from the titles. A group is named after its most posted word order. A title without any telling
+    word stays a group of its own.
     """
-    parsed = materialize(_parsed(titles, glossary))
-    names = materialize(_job_names(parsed))
-    readings = {"word_set": _word_set("head"), "both_parts": _word_set(F.array_union("head", "qualifier"))}
-    named = lookup(parsed.withColumns(readings), names.toDF("both_parts", "inverted_name"), ["both_parts"])
-    named = lookup(named, names, ["word_set"]).withColumn("job_name", F.coalesce("inverted_name", "job_name"))
+    headed = materialize(_headed(titles, glossary))
+    named = lookup(headed.withColumn("word_set", _word_set("head")), materialize(_job_names(headed)), ["word_set"])
     canonical = F.when(F.isnull("job_name"), F.col("job_title")).otherwise(F.concat_ws(" ", "level", "job_name"))
     mapped = named.select(*titles.columns, canonical.alias("canonical_title"), "job_name", "level")
     groups = mapped.groupBy("canonical_title").agg(
