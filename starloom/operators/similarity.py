@@ -1,7 +1,8 @@
 """For each row, find an earlier row of its block with nearly the same set of items.
 
 One match per row is enough, so nothing here lists the pairs of a block. Equal sets and short sets are matched
-by aggregation alone. Only long sets are compared with one another, and only where a large section is equal.
+by aggregation alone. Only long sets are compared with one another, and only where two filters allow it, neither
+of which loses a match: one looks for a large equal section, the other for shared rare items.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ from starloom.sources.scratch import materialize
 _MAX_DROPPED = 3
 # A section of a long set is cut into this many parts, of which a match may differ in this many.
 _PARTS, _DIFFERING_PARTS = 10, 5
+# A signature of rare items has up to this many, as long as a set has no more such signatures than a section has.
+_RARE_ITEMS = 4
 _BLOCK = ("block_high", "block_low")
+_CLASS = (*_BLOCK, "signature", "match_size", "match_most_shared")
 
 
 def _floor_of(size: Column, share: Fraction) -> Column:
@@ -127,24 +131,82 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _rare_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Hashes of a few of a set's rarest items in its block, of which two matching sets share at least one.
+
+    A set can lack only so many items in a match, so the k rarest shared items come within k places more than that.
+    Items that everyone has, such as an employer's standing demands, come last and stay out of it. The items that a
+    signature skips are not shared, which leaves ``most_shared``. A set ``seeks`` with the k that suits its size, and
+    is signed for every k that a partner may use.
+    """
+    occurrences = sets.select("id", *_BLOCK, F.explode("items").alias("item"))
+    uses = occurrences.groupBy(*_BLOCK, "item").agg(F.count("*").alias("uses"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "item")))["item"].alias("items")
+    ordered = lookup(occurrences, uses, [*_BLOCK, "item"]).groupBy("id", *_BLOCK).agg(rarest_first)
+
+    def width_for(size: Column) -> Column:
+        budget, width = math.comb(_PARTS, _DIFFERING_PARTS), F.lit(1)
+        for k in range(2, _RARE_ITEMS + 1):
+            too_loose = next(slack for slack in count() if math.comb(slack + k, k) > budget)
+            width = F.when(_floor_of(size, 1 - threshold) < too_loose, k).otherwise(width)
+        return width
+
+    size, width, place = F.size("items"), F.col("width"), F.col("place")
+    fewest_shared = F.lit(math.ceil(threshold * (_longest_short_set(threshold) + 1)))
+    own, narrowest, widest = (
+        F.least(width_for(_floor_of(size, scale)), fewest_shared) for scale in (Fraction(1), 1 / threshold, threshold)
+    )
+    signed = ordered.withColumn("width", F.explode(F.sequence(narrowest, widest)))
+    signed = signed.withColumns({"seeks": width == own, "signature": F.xxhash64("width"), "place": F.lit(-1)})
+    for step in range(_RARE_ITEMS):
+        onward = F.sequence(place + 1, _floor_of(size, 1 - threshold) + step)
+        signed = signed.withColumn("place", F.explode(F.when(width > step, onward).otherwise(F.array(place))))
+        signed = signed.withColumn("signature", F.xxhash64("signature", F.get("items", place)))
+    most_shared = (size - (place + 1 - width)).alias("most_shared")
+    return signed.select("id", size.alias("size"), *_BLOCK, "signature", most_shared, "seeks")
+
+
+def _long_candidates(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The classes of holders that each set has to look into, and the holders by class.
+
+    A class is the holders of one signature that are alike in size and ``most_shared``, so it can be ruled out
+    before its members are listed. Each set then goes by the filter that leaves it fewer partners.
+    """
+    by_section = _signatures(sets, threshold).withColumns({"most_shared": F.col("size"), "seeks": F.lit(True)})
+    filters = enumerate([by_section, _rare_signatures(sets, threshold)])
+    holders = materialize(union_all(signed.withColumn("filter", F.lit(number)) for number, signed in filters))
+    partners = holders.select(*_BLOCK, "signature", "size", "most_shared", "id").toDF(*_CLASS, "match_id")
+    classes = partners.groupBy(*_CLASS).agg(F.min("match_id").alias("lowest"), F.count("*").alias("members"))
+
+    shared, both = F.least("most_shared", "match_most_shared"), F.col("size") + F.col("match_size")
+    meetings = materialize(
+        lookup(holders.where("seeks"), classes, [*_BLOCK, "signature"], "inner")
+        .where("lowest < id")
+        .where(F.greatest("size", "match_size") > _longest_short_set(threshold))
+        .where(shared * threshold.denominator >= (both - shared) * threshold.numerator)
+    )
+    by_section, by_rarity = (F.sum(F.when(F.col("filter") == n, F.col("members")).otherwise(0)) for n in (0, 1))
+    cheaper = meetings.groupBy("id", *_BLOCK).agg((by_rarity < by_section).cast("int").alias("filter"))
+    return matching(meetings, cheaper), partners
+
+
 def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Matches that involve a long set.
 
-    Every set first tries the lowest id with each of its signatures, which settles a crowd of near-copies in
-    linear time. Only the sets that are still unmatched are compared with the other holders of their signatures.
+    Every set first tries the lowest id of each class, which settles a crowd of near-copies in linear time. Only the
+    sets that are still unmatched are compared with the other members.
     """
-    longest_short = _longest_short_set(threshold)
-    sizeable = materialize(_in_shared_blocks(sets.where(F.size("items") >= math.ceil(threshold * (longest_short + 1)))))
-    holders, bucket = materialize(_signatures(sizeable, threshold)), ["signature", *_BLOCK]
-
-    def matches(seekers: DataFrame, partners: DataFrame) -> DataFrame:
-        pairs = lookup(seekers, partners.withColumnsRenamed({"id": "match_id", "size": "match_size"}), bucket, "inner")
-        candidates = pairs.where("match_id < id").where(F.greatest("size", "match_size") > longest_short)
-        return _verified(candidates.select("id", "match_id", *_BLOCK).distinct(), sizeable, threshold)
-
-    lowest = holders.groupBy(*bucket).agg(F.min("id").alias("id"), F.min_by("size", "id").alias("size"))
-    quick = matches(holders, lowest)
-    return quick.unionByName(matches(not_matching(holders, quick.select("id").distinct()), holders))
+    least_size = math.ceil(threshold * (_longest_short_set(threshold) + 1))
+    sizeable = materialize(_in_shared_blocks(sets.where(F.size("items") >= least_size)))
+    meetings, partners = _long_candidates(sizeable, threshold)
+
+    def matches(pairs: DataFrame) -> DataFrame:
+        candidates = pairs.where("match_id < id").select("id", "match_id", *_BLOCK).distinct()
+        return _verified(candidates, sizeable, threshold)
+
+    quick = materialize(matches(meetings.withColumnRenamed("lowest", "match_id")))
+    unmatched = not_matching(meetings, quick.select("id").distinct())
+    return quick.unionByName(matches(lookup(unmatched, partners, _CLASS, "inner")))
 
 
 def earlier_matches(members: DataFrame, item_sets: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:

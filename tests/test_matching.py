@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +141,18 @@ def test_long_sets_right_on_the_threshold_match_and_unrelated_ones_are_not_even_
     assert holders.where("size(ids) > 1").select("ids").distinct().count() < 20
 
 
+@pytest.mark.parametrize("standing, own, needed", [(16, 8, 6), (20, 4, 2)])
+def test_standing_demands_bring_hardly_more_partners_than_there_are_matches(spark, standing, own, needed):
+    chance = random.Random(7)
+    lists = [sorted(chance.sample(range(standing, 280), own)) for _ in range(4000)]
+    rows = [(job, 0, 0, [*range(standing), *items]) for job, items in enumerate(lists)]
+    sets = spark.createDataFrame(rows, "id long, block_high long, block_low long, items array<long>")
+    meetings, _ = similarity._long_candidates(sets, Fraction(4, 5))
+    sharing = Counter(shared for items in lists for shared in combinations(items, needed))
+    matches = sum(math.comb(jobs, 2) for jobs in sharing.values())
+    assert (meetings.agg(F.sum("members")).first()[0] or 0) < 3 * matches + len(lists) / 4
+
+
 # Made-up titles, decorated and misspelled on purpose, under the name that each should get.
 TITLE_GROUPS = {
     "Warehouse Engineer": [
@@ -157,6 +171,19 @@ TITLE_GROUPS = {
     "Senior Warehouse Engineer": ["Sr. Warehouse Eng - Billing", "Warehouse Engineer (Senior)"],
     "Engineer": ["Engineer, Billing", "engineer"],
     "Survey Researcher": ["Survey Researcher", "調査 Researcher"],
+    "Data Engineer": ["Data Engineer", "Acme: Data Engineer", "Berlin - Data Engineer", "Data Engineer R12345"],
+    "Senior Data Engineer": ["Acme: Sr Data Engineer (Berlin)"],
+    "Nurse": ["Nurse", "Acme: Nurse"],
+    "Berlin Cook": ["Berlin - Cook"],
+    "Data Analyst": ["Hiring now! Data Analyst"],
+    "Cloud Architect": ["Hiring now! Cloud Architect", "Acme | Berlin | Apply today | Cloud Architect"],
+    **{f"{language} Developer": [f"{language} Developer"] for language in ("C", "C#", "C++")},
+    **{f"{dimensions}d Artist": [f"{dimensions}D Artist"] for dimensions in (2, 3)},
+    "Deep Sea Cable Repair Diver": [
+        "Deep Sea Cable Repair Diver",
+        "Deep Sea Cable Repair Diver wanted today",
+        *[f"Deep Sea Cable Repair Diver #{number}" for number in range(20)],
+    ],
     "12345": ["12345"],
     "": [""],
     "Unknown": ["Unknown"],
