@@ -18,6 +18,7 @@ from starloom.plans.auditing.audit import AUDIT_REPORT, write_audit
 from starloom.plans.auditing.integrity import company_countries, company_postings
 from starloom.plans.incremental.merge import merge_feed
 from starloom.plans.loading.end_to_end import STAGES, build_summary, run_build
+from starloom.plans.reporting.flat_view import publish_flat_star
 from starloom.plans.schema import LOAD_YEAR, STAR_TABLES
 from starloom.session import build_session
 from starloom.sources.parquet import read_table
@@ -52,7 +53,7 @@ def _create(spark: SparkSession, options: Namespace) -> DataFrame:
 def _build(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Profile, load, repair, audit and publish a warehouse, or resume such a build."""
     warehouse = Warehouse(spark, options.warehouse)
-    run_build(warehouse, options.source, _window(options), options.stop_after)
+    run_build(warehouse, options.source, _window(options), options.stop_after, options.restart)
     return None if options.stop_after else build_summary(warehouse.latest())
 
 
@@ -74,6 +75,11 @@ def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     return warehouse.read(AUDIT_REPORT)
 
 
+def _flatten(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the star of a built warehouse, as it stands, as the one table flat_star."""
+    return publish_flat_star(Warehouse(spark, options.warehouse))
+
+
 def _drill(spark: SparkSession, options: Namespace) -> DataFrame:
     """List one company's postings in a built warehouse, or count them by country."""
     report = company_countries if options.by_country else company_postings
@@ -84,7 +90,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a Spark SQL query over the tables of a warehouse."""
     release = Warehouse(spark, options.warehouse).latest()
     for name in release.tables:
-        release.read(Table(name)).createOrReplaceTempView(name)
+        release.read_partitioned(Table(name)).createOrReplaceTempView(name)
     return spark.sql(options.query)
 
 
@@ -111,8 +117,10 @@ def _parser() -> ArgumentParser:
     build.add_argument("--whole-last-day", action="store_true", help="load the last day past its first instant")
     build.add_argument("--keep-undated", action="store_true", help="load undated postings on the unknown day")
     build.add_argument("--stop-after", choices=STAGES, help="stop after this stage, without publishing")
+    build.add_argument("--restart", action="store_true", help="do the stages of a stopped build again")
     command(_merge, source=True)
     command(_audit)
+    command(_flatten)
     drill = command(_drill)
     drill.add_argument("company_key", type=int)
     drill.add_argument("--by-country", action="store_true")

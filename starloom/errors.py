@@ -9,6 +9,14 @@ class SchemaMismatch(Refusal):
     """A stored table lacks a declared column or holds it under another type."""
 
 
+class MissingTable(Refusal, LookupError):
+    """The warehouse lacks a table that the job reads."""
+
+
+class UnsuitableWarehouse(Refusal, ValueError):
+    """The warehouse is in a state that the job cannot keep right."""
+
+
 class ConstraintViolation(Refusal):
     """Candidate tables break a declared constraint, so they are not published."""
 

@@ -12,12 +12,19 @@ class Layout:
     """How a table is arranged in files.
 
     ``folder_by`` is a SQL expression that gives non-null integers, at most some thousands. Rows go to folders
-    named ``<folder_name>=<value>``, and each file holds a contiguous range of ``sort_by``.
+    named ``<folder_name>=<value>``, and each file holds a contiguous range of ``sort_by``. Columns in
+    ``looked_up_by`` get Parquet's Bloom filters, for lookups by a key that has too many values for a dictionary.
     """
 
     sort_by: tuple[str, ...] = ()
     folder_name: str | None = None
     folder_by: str | None = None
+    looked_up_by: tuple[str, ...] = ()
+
+
+def id_blocks(key: str, sort_by: tuple[str, ...] = ()) -> Layout:
+    """256 folders of neighbouring ids. Ids rise with time, so a batch of recent changes falls in few of them."""
+    return Layout(sort_by, f"{key.partition('_')[0]}_block", f"pmod(coalesce({key}, 0) div 1048576, 256)")
 
 
 @dataclass(frozen=True, eq=False)

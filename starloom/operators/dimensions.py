@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN
 from starloom.model import Dimension
-from starloom.operators.keys import assign_surrogate_keys, highest_key
+from starloom.operators.keys import After, assign_surrogate_keys, highest_key
 
 
 def fill_gaps(df: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def observed_members(df: DataFrame, dimension: Dimension) -> DataFrame:
     return conform_dimension(df, dimension.attributes).distinct()
 
 
-def _keyed(members: DataFrame, dimension: Dimension, after: int) -> DataFrame:
+def _keyed(members: DataFrame, dimension: Dimension, after: After) -> DataFrame:
     labels = {
         name: F.when(F.col(label.flag), label.if_true).otherwise(label.if_false)
         for name, label in dimension.labels.items()
@@ -36,20 +36,20 @@ def _keyed(members: DataFrame, dimension: Dimension, after: int) -> DataFrame:
     return keyed.withColumns(labels).select(*dimension.table.columns)
 
 
-def extract_dimension(df: DataFrame, dimension: Dimension) -> DataFrame:
+def extract_dimension(df: DataFrame, dimension: Dimension, after: After = 0) -> DataFrame:
     """The observed members, keyed from 1 in attribute order.
 
     A junk dimension is one that declares labels: it holds the combinations that occur rather than all
     possible ones, with a description beside each flag.
     """
-    return _keyed(observed_members(df, dimension), dimension, after=0)
+    return _keyed(observed_members(df, dimension), dimension, after)
 
 
-def new_members(df: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
-    """The members observed in ``df`` that ``stored`` lacks, keyed on from its highest key."""
+def new_members(df: DataFrame, dimension: Dimension, stored: DataFrame, after: After | None = None) -> DataFrame:
+    """The members observed in ``df`` that ``stored`` lacks, keyed on from ``after`` or else its highest key."""
     members = observed_members(df, dimension)
     unseen = members.join(stored, members.columns, "left_anti")
-    return _keyed(unseen, dimension, after=highest_key(stored, dimension.key))
+    return _keyed(unseen, dimension, highest_key(stored, dimension.key) if after is None else after)
 
 
 def with_source_names(stored: DataFrame, dimension: Dimension) -> DataFrame:

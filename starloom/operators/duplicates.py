@@ -112,14 +112,14 @@ def repeated_groups(rows: DataFrame, same: Sameness) -> DataFrame:
     return groups.where((F.col("occurrences") > 1) | F.col("is_repost"))
 
 
-def duplicate_totals(groups: DataFrame) -> DataFrame:
-    """One row that predicts a repair from the sizes of its :func:`repeated_groups`."""
-    size = F.when(F.col("occurrences") > 1, F.col("occurrences"))
-    return groups.agg(
+def duplicate_totals(rows: DataFrame, same: Sameness) -> DataFrame:
+    """One row that predicts a repair from group sizes alone. It shares no step with the repair, so it can check it."""
+    size = F.when(F.col("row_count") > 1, F.col("row_count"))
+    return value_counts(rows, same.content_and_day).agg(
         F.count(size).alias("duplicate_groups"),
         F.sum(size).alias("rows_in_groups"),
         (total(size) - F.count(size)).alias("rows_to_delete"),
-        F.count_if("is_repost").alias("reposts"),
+        (F.count("*") - F.count_distinct(F.struct(*same.content))).alias("reposts"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import midnight
 from starloom.model import Dimension, LoadWindow, Table
 from starloom.operators.dimensions import with_source_names
-from starloom.operators.keys import assign_surrogate_keys
+from starloom.operators.keys import After, assign_surrogate_keys
 
 
 def in_window(timestamp: str, window: LoadWindow) -> Column:
@@ -42,7 +42,7 @@ def lookup_keys(df: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> Dat
 
 
 def build_fact(
-    staged: DataFrame, dimensions: Mapping[Dimension, DataFrame], fact: Table, after: int = 0
+    staged: DataFrame, dimensions: Mapping[Dimension, DataFrame], fact: Table, after: After = 0
 ) -> DataFrame:
     """Key the staged rows, drop exact repeats, and number the rest in the order of the fact's layout.
 

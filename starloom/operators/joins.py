@@ -18,15 +18,25 @@ from pyspark.sql import functions as F
 
 # Rows of a few integers or one digest that may be broadcast: about 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
+_MAX_LISTED_VALUES = 100
 
 
-def broadcast_if_few(keys: DataFrame) -> tuple[DataFrame, bool]:
-    """Count keys of a fixed width and mark them for broadcast if they are few. Also say whether they are.
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count keys of a fixed width and mark them for broadcast if they are few. Only the join's method depends on it."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
-    A table that is joined to such keys keeps its partitions and their order, so it need not be clustered again.
+
+def narrowed(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` less some that no row of ``keys`` can match on ``column``, by a filter that reaches the Parquet scan.
+
+    The filter lists the values if they are few, and else is their range. Follow it with the join itself.
     """
-    are_few = keys.count() <= MAX_BROADCAST_KEYS
-    return (F.broadcast(keys) if are_few else keys), are_few
+    values = [value for (value,) in keys.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
+    if len(values) > _MAX_LISTED_VALUES:
+        low, high = keys.agg(F.min(column), F.max(column)).first()
+        return rows.where(F.col(column).between(low, high) | F.isnull(column))
+    is_listed = F.col(column).isin([value for value in values if value is not None])
+    return rows.where(is_listed | F.isnull(column) if None in values else is_listed)
 
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,11 @@ from starloom.sources.scratch import materialize
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
+# The key to number on from, or a function that reserves so many keys and returns the one before them.
+After = int | Callable[[int], int]
 
-def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str] = (), after: int = 0) -> DataFrame:
+
+def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str] = (), after: After = 0) -> DataFrame:
     """Prepend ``key``, numbering the rows from ``after + 1`` without gaps or repeats.
 
     Each task numbers its own rows, the result is written once, and the sizes of the partitions (one number per
@@ -33,7 +36,8 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str] = (),
 
     sizes = dict(placed.groupBy("_partition").count().collect())
     earlier = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
-    first_keys = ", ".join(f"{first}L" for first in accumulate(earlier, initial=after + 1))
+    start = (after(sum(sizes.values())) if callable(after) else after) + 1
+    first_keys = ", ".join(f"{first}L" for first in accumulate(earlier, initial=start))
     return placed.select(F.expr(f"array({first_keys})[_partition] + _position").alias(key), *df.columns)
 
 

@@ -21,9 +21,9 @@ def unknown_member_count(fact: DataFrame, key: str, sentinel: int = UNKNOWN_DATE
     return fact.where(F.col(key) == sentinel).agg(F.count("*").alias("row_count"))
 
 
-def period_counts(fact: DataFrame, dates: DataFrame, on: str, by: str) -> DataFrame:
+def period_counts(fact: DataFrame, dates: DataFrame, on: str, by: str, weight: str | None = None) -> DataFrame:
     """``postings`` per value of the calendar column ``by``, ascending. Empty periods are absent."""
-    per_day = value_counts(fact, [on], "postings").join(dates.select(on, by), on)
+    per_day = value_counts(fact, [on], "postings", weight).join(dates.select(on, by), on)
     return value_counts(per_day, [by], "postings", weight="postings").orderBy(by)
 
 

@@ -86,17 +86,18 @@ def _salaries(draft: Draft, adverts: DataFrame) -> list[Finding]:
 def _time(draft: Draft, adverts: DataFrame) -> list[Finding]:
     periods = {"date_posted_month": "month", "date_posted_calendar_week": "week"}
     calendar = stored_star(draft).dimensions["date_key"].withColumnsRenamed(periods)
-    undated, daily, *_ = run_together(
+    daily = draft.write(DAILY_COUNTS, temporal.daily_volume(adverts, calendar, "date_key", "date_posted"))
+    per_period = partial(temporal.period_counts, daily.where("true_postings > 0"), calendar, "date_posted")
+    undated, directions, *_ = run_together(
         draft.spark,
         temporal.unknown_member_count(adverts, "date_key").first,
-        lambda: draft.write(DAILY_COUNTS, temporal.daily_volume(adverts, calendar, "date_key", "date_posted")),
-        lambda: draft.write(MONTHLY_COUNTS, temporal.period_counts(adverts, calendar, "date_key", "month")),
-        lambda: draft.write(WEEKLY_COUNTS, temporal.period_counts(adverts, calendar, "date_key", "week")),
+        temporal.outlier_directions(outlier_days(daily, stored_window(draft))).collect,
+        lambda: draft.write(MONTHLY_COUNTS, per_period("month", weight="true_postings")),
+        lambda: draft.write(WEEKLY_COUNTS, per_period("week", weight="true_postings")),
     )
-    days = dict(temporal.outlier_directions(outlier_days(daily, stored_window(draft))).collect())
     return [
         ("missing", "date_key", undated.row_count),
-        *[("outlier_days", direction, days.get(direction, 0)) for direction in "+-"],
+        *[("outlier_days", direction, dict(directions).get(direction, 0)) for direction in "+-"],
     ]
 
 

@@ -2,31 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import key_date
 from starloom.functions.rows import fingerprint
 from starloom.functions.text import UNKNOWN, plain_form
 from starloom.operators import duplicates
 from starloom.operators.joins import lookup
-from starloom.plans.postings import ADVERT, CONTENT, cleaned, fingerprinted, loaded, raw_postings, staged
+from starloom.plans.auditing.subject import subject_of_check
+from starloom.plans.postings import ADVERT, CONTENT, cleaned, fingerprinted, raw_postings, staged
+from starloom.plans.schema import FACT, SAME_FACT
+from starloom.plans.stored import stored_postings
 from starloom.sources.scratch import materialize
+from starloom.sources.warehouse import Warehouse
+
 
+def _on_whole_adverts(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None,
+    check: Callable[[DataFrame, Sequence[str]], DataFrame],
+) -> DataFrame:
+    """Run ``check(rows, content)`` on the loaded raw postings, or on the stored fact if a warehouse is given.
+
+    A stored fact is checked by its keys, and only the findings are read back through the dimensions.
+    """
+    if not warehouse_dir:
+        return check(staged(raw_postings(spark, source_dir)).distinct(), CONTENT)
+    release = Warehouse(spark, warehouse_dir).latest()
+    found = check(release.read(FACT).withColumn("date_posted", key_date("date_key")), SAME_FACT.content)
+    return stored_postings(release, [*CONTENT, *found.columns[len(SAME_FACT.content) :]], found)
 
-def same_day_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def same_day_duplicate_groups(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the adverts that were collected more than once on one day."""
-    return duplicates.duplicate_groups(staged(raw_postings(spark, source_dir)).distinct(), [*CONTENT, "date_posted"])
+
+    def check(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+        return duplicates.duplicate_groups(rows, [*content, "date_posted"])
+
+    return _on_whole_adverts(spark, source_dir, warehouse_dir, check)
 
 
-def duplicate_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_spans(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For each advert that was loaded more than once, give how often and over what span of days."""
-    return duplicates.duplicate_spans(staged(raw_postings(spark, source_dir)).distinct(), CONTENT, "date_posted")
+    return _on_whole_adverts(spark, source_dir, warehouse_dir, partial(duplicates.duplicate_spans, day="date_posted"))
 
 
-def duplicate_span_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_span_summary(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Summarise how far apart the copies of an advert lie, to tell repeated collection from reposting."""
-    spans = duplicates.duplicate_spans(loaded(raw_postings(spark, source_dir)), ADVERT, "date_posted")
-    return duplicates.span_summary(spans)
+    star, same = subject_of_check(spark, source_dir, warehouse_dir)
+    return duplicates.span_summary(duplicates.duplicate_spans(star.fact, same.content, same.day))
 
 
 def repost_intervals(spark: SparkSession, source_dir: str) -> DataFrame:

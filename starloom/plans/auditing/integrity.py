@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import UNKNOWN_DAY
-from starloom.functions.text import or_unknown
 from starloom.operators import integrity
 from starloom.operators.dimensions import fill_gaps
 from starloom.operators.duplicates import duplicate_groups
@@ -14,6 +13,7 @@ from starloom.operators.joins import matching
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.profiling import duplicate_keys, value_counts
 from starloom.operators.star import drill_through, star_breakdown
+from starloom.plans.auditing.subject import subject_of_check
 from starloom.plans.loading.dimensions import calendar_days
 from starloom.plans.postings import loaded, raw_postings, staged
 from starloom.plans.schema import EXTRACTED, FACT
@@ -21,7 +21,7 @@ from starloom.plans.stored import stored_star
 from starloom.sources import raw
 from starloom.sources.parquet import read_table
 from starloom.sources.scratch import materialize
-from starloom.sources.warehouse import Release
+from starloom.sources.warehouse import Release, Warehouse
 
 INTENDED_KEYS = {
     raw.JOB_POSTINGS: ["job_id"],
@@ -32,12 +32,12 @@ INTENDED_KEYS = {
     raw.COMPANY_CHANGES: ["change_id"],
 }
 
-DRILL_COLUMNS = ("job_title", "job_title_short", "job_country", "job_location")
+DRILL_COLUMNS = ("company_name", "job_title", "job_title_short", "job_country", "job_location")
 
 
 def company_postings(release: Release, company_key: int) -> DataFrame:
     """Drill through from one company of a stored warehouse to its postings."""
-    columns = ["job_key", "job_id", "company_name", *DRILL_COLUMNS]
+    columns = ["job_key", "job_id", *DRILL_COLUMNS]
     return drill_through(stored_star(release), columns, F.col("company_key") == company_key)
 
 
@@ -84,8 +84,10 @@ def bridge_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def duplicate_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_business_keys(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check the fact's grain: find the job ids that still occur more than once after loading."""
+    if warehouse_dir:
+        return duplicate_groups(Warehouse(spark, warehouse_dir).read(FACT), ["job_id"])
     postings = raw_postings(spark, source_dir)
     # The ids alone tell which rows are worth loading for this.
     repeated = materialize(duplicate_keys(postings, ["job_id"]).select("job_id"))
@@ -98,29 +100,32 @@ def dimension_member_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.member_usage(staged(raw_postings(spark, source_dir)).distinct(), members)
 
 
-def company_density(spark: SparkSession, source_dir: str) -> DataFrame:
+def company_density(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the loaded postings of each company, densest first."""
-    fact = loaded(raw_postings(spark, source_dir), "company_id").withColumnRenamed("company_id", "company_key")
-    return integrity.referential_density(fact, "company_key")
+    star, _ = subject_of_check(spark, source_dir, warehouse_dir, "company_id")
+    return integrity.referential_density(star.fact, "company_key")
 
 
-def _densest_company(spark: SparkSession, source_dir: str, *carried: str) -> DataFrame:
-    """The loaded postings of the listed company that has most, with its name; none if no company has any."""
-    postings = raw_postings(spark, source_dir)
-    listed = read_table(spark, source_dir, raw.COMPANIES).select("company_id", or_unknown("name").alias("name"))
-    density = value_counts(loaded(postings, "company_id"), ["company_id"]).join(listed, "company_id")
-    company_id, _, name = density.orderBy(F.desc("row_count"), "company_id").first() or (None, None, None)
-    its_postings = loaded(postings.where(F.col("company_id") == company_id), "company_id", *carried)
-    return its_postings.withColumn("company_name", F.lit(name).cast("string"))
+def _is_densest_company(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Column:
+    """True for the rows of the listed company that has most, the lowest key on a tie."""
+    star, _ = subject_of_check(spark, source_dir, warehouse_dir, "company_id", "company_name")
+    density = value_counts(star.fact, ["company_key"]).join(star.dimensions["company_key"], "company_key", "left_semi")
+    company_key, _ = density.orderBy(F.desc("row_count"), "company_key").first() or (None, None)
+    return F.col("company_key") == company_key
+
 
+def densest_company_postings(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List the postings of the densest company with their titles and places.
 
-def densest_company_postings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the postings of the densest company, keyed among themselves, with their titles and places."""
-    postings = _densest_company(spark, source_dir, *DRILL_COLUMNS)
-    return assign_surrogate_keys(postings.select("job_id", "company_name", *DRILL_COLUMNS), "job_key")
+    Stored postings show their fact keys; raw ones are keyed among themselves.
+    """
+    star, _ = subject_of_check(spark, source_dir, warehouse_dir, "company_id", *DRILL_COLUMNS)
+    keys = ["job_key", "job_id"] if warehouse_dir else ["job_id"]
+    postings = drill_through(star, [*keys, *DRILL_COLUMNS], _is_densest_company(spark, source_dir, warehouse_dir))
+    return postings if warehouse_dir else assign_surrogate_keys(postings, "job_key")
 
 
-def densest_company_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+def densest_company_countries(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Break the densest company's postings down by country, largest first."""
-    postings = _densest_company(spark, source_dir, "job_country").withColumnRenamed("company_id", "company_key")
-    return value_counts(postings, ["company_key", "job_country"], "job_count").orderBy(F.desc("job_count"))
+    star, _ = subject_of_check(spark, source_dir, warehouse_dir, "company_id", "job_country")
+    return star_breakdown(star, ["company_key", "job_country"], _is_densest_company(spark, source_dir, warehouse_dir))

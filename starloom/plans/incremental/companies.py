@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from starloom.errors import reconcile
 from starloom.functions.text import or_unknown
-from starloom.model import Table
+from starloom.model import Table, id_blocks
 from starloom.operators.dimensions import conform_dimension, fill_gaps
 from starloom.operators.history import as_of_join, versions
 from starloom.operators.integrity import foreign_key_orphans
 from starloom.operators.joins import flag_matching, lookup, matching, not_matching
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.ranking import latest_rows
-from starloom.plans.incremental.ledger import last_key, take_newer
+from starloom.plans.incremental.ledger import take_newer
 from starloom.plans.loading.dimensions import COMPANY_NAMES, company_dimension
 from starloom.plans.postings import raw_postings
 from starloom.plans.schema import COMPANY_DIM
+from starloom.plans.stored import first_keys, next_keys
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import COMPANIES, COMPANY_CHANGES
 from starloom.sources.scratch import materialize
@@ -26,7 +27,9 @@ from starloom.sources.warehouse import Draft, Warehouse
 STATE = {name: sql_type for name, sql_type in COMPANY_DIM.columns.items() if name != "company_key"}
 CHANGE_ORDER = {"changed_at": "timestamp_ntz", "change_id": "bigint"}
 
-APPLIED_CHANGES = Table("company_dim_changes", {"company_key": "bigint", **CHANGE_ORDER}, belongs_to=COMPANY_DIM)
+APPLIED_CHANGES = Table(
+    "company_dim_changes", {"company_key": "bigint", **CHANGE_ORDER}, layout=COMPANY_DIM.layout, belongs_to=COMPANY_DIM
+)
 PLACEHOLDERS = Table(
     "company_placeholders",
     {"company_key": "bigint", "jobs": "bigint", "first_posted": "timestamp_ntz"},
@@ -45,10 +48,14 @@ COMPANY_HISTORY = Table(
     },
     primary_key="company_version_key",
     optional=("valid_from", "valid_to"),
+    layout=id_blocks("company_id"),
 )
 # Every change is kept, because one that changed nothing opens a version once a late change lands before it.
 HISTORY_CHANGES = Table(
-    "company_history_changes", {"company_id": "bigint", **CHANGE_ORDER, **STATE}, belongs_to=COMPANY_HISTORY
+    "company_history_changes",
+    {"company_id": "bigint", **CHANGE_ORDER, **STATE},
+    layout=COMPANY_HISTORY.layout,
+    belongs_to=COMPANY_HISTORY,
 )
 
 
@@ -72,9 +79,9 @@ def overwrite_companies(draft: Draft, changes: DataFrame) -> None:
 
 
 def company_overwrite_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Overwrite the stored companies with their latest changes, and say what happened to each."""
+    """Overwrite the stored companies with their latest changes, and say how each differs from the source."""
     warehouse = _with_company_dimension(spark, source_dir, warehouse_dir)
-    before = warehouse.read(COMPANY_DIM).select("company_key", F.struct(*STATE).alias("before"))
+    before = company_dimension(spark, source_dir).select("company_key", F.struct(*STATE).alias("before"))
     with warehouse.transaction() as draft:
         overwrite_companies(draft, read_table(spark, source_dir, COMPANY_CHANGES))
     differs = F.col("before") != F.struct(*STATE)
@@ -87,7 +94,8 @@ def start_history(draft: Draft, companies: DataFrame) -> None:
     draft.drop(COMPANY_HISTORY)
     members = conform_dimension(companies, {**COMPANY_NAMES, "company_id": "company_id"})
     first = {"version": F.lit(1), "valid_from": F.lit(None), "valid_to": F.lit(None), "is_current": F.lit(True)}
-    draft.write(COMPANY_HISTORY, assign_surrogate_keys(members, COMPANY_HISTORY.primary_key).withColumns(first))
+    keyed = assign_surrogate_keys(members, COMPANY_HISTORY.primary_key, after=first_keys(draft, COMPANY_HISTORY))
+    draft.write(COMPANY_HISTORY, keyed.withColumns(first))
 
 
 def extend_history(draft: Draft, changes: DataFrame) -> None:
@@ -102,16 +110,16 @@ def extend_history(draft: Draft, changes: DataFrame) -> None:
         return
     touched = materialize(unseen.select("company_id").distinct())
     key, start = COMPANY_HISTORY.primary_key, ["company_id", "valid_from"]
-    stored = matching(draft.read(COMPANY_HISTORY), touched)
-    logged = matching(draft.read(HISTORY_CHANGES), touched).withColumnRenamed("changed_at", "valid_from")
+    stored = draft.find(COMPANY_HISTORY, touched)
+    logged = draft.find(HISTORY_CHANGES, touched).withColumnRenamed("changed_at", "valid_from")
     later = latest_rows(logged, start, ["change_id"]).select(*start, *STATE)
     states = stored.where(F.isnull("valid_from")).select(*start, *STATE).union(later)
 
     rebuilt = materialize(lookup(versions(states, "company_id", list(STATE)), stored.select(*start, key), start))
-    added = assign_surrogate_keys(rebuilt.where(F.isnull(key)).drop(key), key, after=last_key(draft, COMPANY_HISTORY))
+    added = assign_surrogate_keys(rebuilt.where(F.isnull(key)).drop(key), key, after=next_keys(draft, COMPANY_HISTORY))
     draft.merge(COMPANY_HISTORY, touched, rebuilt.where(F.isnotnull(key)).unionByName(added))
 
-    current = draft.read(COMPANY_HISTORY).groupBy("company_id").agg(F.count_if("is_current").alias("versions"))
+    current = draft.find(COMPANY_HISTORY, touched).groupBy("company_id").agg(F.count_if("is_current").alias("versions"))
     reconcile("companies without exactly one current version", 0, current.where("versions != 1").count())
 
 

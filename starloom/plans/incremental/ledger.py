@@ -1,12 +1,12 @@
-"""What incremental jobs remember between batches: the changes they applied and the keys they gave out."""
+"""What incremental jobs remember between batches: which changes they have applied."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import Table
-from starloom.operators.keys import highest_key
+from starloom.model import Table, id_blocks
+from starloom.operators.joins import narrowed
 from starloom.operators.ranking import latest_rows
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft
@@ -15,7 +15,7 @@ from starloom.sources.warehouse import Draft
 def delivery_ledger(table: Table) -> Table:
     """The ledger of the posting deliveries that ``table`` reflects."""
     columns = {"job_id": "bigint", "received_at": "timestamp_ntz", "delivery_id": "bigint"}
-    return Table(f"{table.name}_deliveries", columns, belongs_to=table)
+    return Table(f"{table.name}_deliveries", columns, layout=id_blocks("job_id"), belongs_to=table)
 
 
 def take_newer(draft: Draft, changes: DataFrame, ledger: Table) -> DataFrame | None:
@@ -27,19 +27,11 @@ def take_newer(draft: Draft, changes: DataFrame, ledger: Table) -> DataFrame | N
     """
     key, *order = ledger.columns
     draft.create(ledger)
-    applied = draft.read(ledger).select(F.col(key).alias("_applied_key"), F.struct(*order).alias("_applied_at"))
+    entries = narrowed(draft.read_near(ledger, changes), changes, key) if draft.paths(ledger) else draft.read(ledger)
+    applied = entries.select(F.col(key).alias("_applied_key"), F.struct(*order).alias("_applied_at"))
     is_stale = (F.col(key) == F.col("_applied_key")) & (F.struct(*order) <= F.col("_applied_at"))
     newer = materialize(latest_rows(changes, [key], order).join(applied, is_stale, "left_anti"))
     if newer.isEmpty():
         return None
     draft.append(ledger, newer)
     return newer
-
-
-def last_key(draft: Draft, table: Table, *archives: Table) -> int:
-    """The highest primary key that the table has ever held. Call it before deleting, so no key is used twice."""
-    key = table.primary_key
-    in_use = [highest_key(draft.read(holder), key) for holder in (table, *archives) if holder in draft]
-    marks = draft.notes.setdefault("last_keys", {})
-    marks[table.name] = max([marks.get(table.name, 0), *in_use])
-    return marks[table.name]

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import Layout, Table
+from starloom.model import Table, id_blocks
 from starloom.operators.facts import sorted_links
-from starloom.operators.joins import matching
 from starloom.operators.keys import assign_surrogate_keys
-from starloom.plans.incremental.ledger import delivery_ledger, last_key, take_newer
-from starloom.plans.schema import JOB_BLOCK
+from starloom.plans.incremental.ledger import delivery_ledger, take_newer
+from starloom.plans.stored import first_keys, next_keys
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import FEED_SKILLS, JOB_SKILLS, POSTING_FEED
-from starloom.sources.warehouse import Draft, Warehouse
+from starloom.sources.warehouse import Draft, Release, Warehouse
 
 PAIR = ("job_id", "skill_id")
 
@@ -21,33 +20,56 @@ SKILL_LINKS = Table(
     "job_skill_links",
     {"link_key": "bigint", **JOB_SKILLS.columns},
     primary_key="link_key",
-    layout=Layout(sort_by=PAIR, folder_name="job_block", folder_by=JOB_BLOCK),
+    layout=id_blocks("job_id", sort_by=PAIR),
+)
+# What each release did to each link of its jobs, and the key that the link had before, if any.
+LINK_ACTIONS = Table(
+    "job_skill_link_actions",
+    {**SKILL_LINKS.columns, "action": "string", "release": "bigint"},
+    layout=id_blocks("job_id"),
+    belongs_to=SKILL_LINKS,
 )
-LINK_ACTIONS = Table("job_skill_link_actions", {**JOB_SKILLS.columns, "action": "string"}, belongs_to=SKILL_LINKS)
 LINK_DELIVERIES = delivery_ledger(SKILL_LINKS)
 
 
 def store_links(draft: Draft, links: DataFrame) -> None:
     """Store the different links under surrogate keys."""
     draft.drop(SKILL_LINKS)
-    draft.write(SKILL_LINKS, assign_surrogate_keys(sorted_links(links, *PAIR), SKILL_LINKS.primary_key), in_order=True)
+    ordered, after = sorted_links(links, *PAIR), first_keys(draft, SKILL_LINKS)
+    draft.write(SKILL_LINKS, assign_surrogate_keys(ordered, "link_key", after=after))
 
 
 def sync_links(draft: Draft, feed: DataFrame, feed_skills: DataFrame) -> None:
-    """Insert and delete links as the latest deliveries demand, and log the action on every link of those jobs."""
+    """Insert and delete links as the latest deliveries demand, and log the action on every link of those jobs.
+
+    A link that an earlier batch deleted comes back under its old key.
+    """
     draft.create(LINK_ACTIONS)
     deliveries = take_newer(draft, feed.select(*LINK_DELIVERIES.columns, "withdrawn"), LINK_DELIVERIES)
     if deliveries is None:
         return
-    old = matching(draft.read(SKILL_LINKS), deliveries.select("job_id"))
-    new = feed_skills.join(deliveries.where(~F.col("withdrawn")), "delivery_id")
-    either = old.select(*PAIR, F.lit(False).alias("is_new")).union(new.select(*PAIR, F.lit(True)))
-    action = F.when(F.bool_and("is_new"), "insert").when(F.bool_or("is_new"), "keep").otherwise("delete")
-    actions = draft.append(LINK_ACTIONS, either.groupBy(*PAIR).agg(action.alias("action")))
+    jobs = deliveries.select("job_id")
+    old = draft.find(SKILL_LINKS, jobs).withColumn("is_new", F.lit(False))
+    once_held = draft.find(LINK_ACTIONS, jobs).where("action = 'delete'").select(*SKILL_LINKS.columns, F.lit(None))
+    new = feed_skills.join(deliveries.where(~F.col("withdrawn")), "delivery_id").select(F.lit(None), *PAIR, F.lit(True))
+    action = F.when(F.bool_and("is_new"), "insert").when(F.bool_or("is_new"), "keep").when(~F.max("is_new"), "delete")
+    decided = old.union(once_held).union(new).groupBy(*PAIR).agg(F.max("link_key"), action, F.lit(draft.number))
+    actions = draft.append(LINK_ACTIONS, decided.toDF(*PAIR, "link_key", "action", "release").dropna(subset="action"))
+
+    inserts = actions.where("action = 'insert'").select(*SKILL_LINKS.columns)
+    unkeyed = inserts.where(F.isnull("link_key")).select(*PAIR)
+    keyed = assign_surrogate_keys(unkeyed, "link_key", after=next_keys(draft, SKILL_LINKS))
+    draft.merge(SKILL_LINKS, actions.where("action = 'delete'").select(*PAIR), keyed.union(inserts.dropna()))
+
 
-    inserts, deletes = (actions.where(F.col("action") == name).select(*PAIR) for name in ("insert", "delete"))
-    keyed = assign_surrogate_keys(inserts, SKILL_LINKS.primary_key, after=last_key(draft, SKILL_LINKS))
-    draft.merge(SKILL_LINKS, deletes, keyed)
+def net_actions(release: Release) -> DataFrame:
+    """What all batches together did to each link of a changed job. One that came and went again is left out."""
+    history = release.read(LINK_ACTIONS).groupBy(*PAIR).agg(
+        (F.min_by("action", "release") != "insert").alias("was_held"),
+        (F.max_by("action", "release") != "delete").alias("is_held"),
+    )
+    action = F.when(~F.col("was_held"), "insert").when(F.col("is_held"), "keep").otherwise("delete")
+    return history.where("was_held OR is_held").select(*PAIR, action.alias("action"))
 
 
 def bridge_incremental_sync(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -58,4 +80,4 @@ def bridge_incremental_sync(spark: SparkSession, source_dir: str, warehouse_dir:
             store_links(draft, read_table(spark, source_dir, JOB_SKILLS))
     with warehouse.transaction() as draft:
         sync_links(draft, read_table(spark, source_dir, POSTING_FEED), read_table(spark, source_dir, FEED_SKILLS))
-    return warehouse.read(LINK_ACTIONS)
+    return net_actions(warehouse.latest())

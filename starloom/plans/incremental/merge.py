@@ -13,60 +13,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
+from starloom.errors import UnsuitableWarehouse
 from starloom.functions.dates import key_date
 from starloom.model import Dimension, LoadWindow, Table
-from starloom.operators.dimensions import extract_dimension, new_members
+from starloom.operators.dimensions import extract_dimension, new_members, observed_members
 from starloom.operators.duplicates import COPY, ORIGINAL, REPOST, classify, repeated_groups, surplus_keys
 from starloom.operators.facts import load_window
-from starloom.operators.joins import lookup, matching, not_matching
+from starloom.operators.joins import lookup, matching, narrowed, not_matching
 from starloom.operators.ranking import latest_rows
 from starloom.operators.reshape import union_all
-from starloom.plans.incremental.ledger import delivery_ledger, last_key, take_newer
+from starloom.plans.incremental.ledger import delivery_ledger, take_newer
 from starloom.plans.loading.facts import bridge_rows, fact_rows, write_postings
 from starloom.plans.loading.populate import QUARANTINED_LINKS, QUARANTINED_POSTINGS, populate, postings_with_skills
 from starloom.plans.loading.rejects import judge_postings
 from starloom.plans.postings import CONTENT, raw_postings, read_sources
 from starloom.plans.repair.duplicates import DELETED_LINKS, DELETED_POSTINGS, repair_duplicates
 from starloom.plans.schema import BRIDGE, COMPANY_DIM, EXTRACTED, FACT, REPAIRED_FACT, SAME_FACT, SKILLS_DIM, TITLE
-from starloom.plans.stored import flag_is_relocated, stored_postings, stored_window
+from starloom.plans.stored import flag_is_relocated, next_keys, stored_postings, stored_window
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, POSTING_FEED
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
 FACT_DELIVERIES = delivery_ledger(FACT)
+# Each time that a release changed the status of a row which it did not replace.
 STATUS_CHANGES = Table(
-    "status_changes", {**FACT.columns, "status_before": "string", "status": "string"}, belongs_to=FACT
+    "status_changes",
+    {**FACT.columns, "status_before": "string", "status": "string", "release": "bigint"},
+    belongs_to=FACT,
 )
+# What names a fact row and its folder.
+_FACT_ADDRESS = ("job_key", "date_key")
 
 
-def extend_dimensions(draft: Draft, postings: DataFrame, dimensions: Sequence[Dimension] = EXTRACTED) -> None:
-    """Append the members that the postings bring. Stored members and their keys are not touched."""
+def extend_dimensions(
+    draft: Draft, postings: DataFrame, dimensions: Sequence[Dimension] = EXTRACTED
+) -> dict[Dimension, DataFrame]:
+    """Append the members that the postings bring, and return a part of each dimension that has all they need.
 
-    def extend(dimension: Dimension) -> None:
-        members = new_members(postings, dimension, draft.read(dimension.table))
-        if not members.isEmpty():
-            draft.append(dimension.table, members)
+    Stored members and their keys are not touched.
+    """
+
+    def extend(dimension: Dimension) -> DataFrame:
+        wanted = observed_members(postings, dimension)
+        stored = narrowed(draft.read(dimension.table), wanted, wanted.columns[0])
+        members = new_members(postings, dimension, stored, next_keys(draft, dimension.table))
+        return stored if members.isEmpty() else stored.union(draft.append(dimension.table, members))
 
     draft.create(*[dimension.table for dimension in dimensions])
-    run_together(draft.spark, *[partial(extend, dimension) for dimension in dimensions])
+    return dict(zip(dimensions, run_together(draft.spark, *[partial(extend, dimension) for dimension in dimensions])))
 
 
-def _admitted_postings(draft: Draft, postings: DataFrame, window: LoadWindow) -> DataFrame:
+def _admitted_postings(draft: Draft, deliveries: DataFrame, window: LoadWindow) -> DataFrame:
+    """The postings that may enter the fact. The others take the place of their jobs' rows in the quarantine."""
+    postings = deliveries.where(~F.col("withdrawn")).select(*JOB_POSTINGS.columns)
     if QUARANTINED_POSTINGS not in draft:
         return postings
-    companies = draft.read(COMPANY_DIM).select(F.col("company_key").alias("company_id"))
+    companies = narrowed(draft.read(COMPANY_DIM).selectExpr("company_key AS company_id"), postings, "company_id")
     judged = judge_postings(load_window(postings, "job_posted_date", window), companies, window)
-    draft.append(QUARANTINED_POSTINGS, judged.where(F.isnotnull("reason")))
+    draft.merge(QUARANTINED_POSTINGS, deliveries.select("job_id"), judged.where(F.isnotnull("reason")))
     return judged.where(F.isnull("reason")).drop("reason")
 
 
-def _admitted_links(draft: Draft, links: DataFrame, fact: DataFrame) -> DataFrame:
+def _admitted_links(draft: Draft, deliveries: DataFrame, feed_skills: DataFrame, fact: DataFrame) -> DataFrame:
+    """The links that may enter the bridge. The others take the place of their jobs' links in the quarantine."""
+    delivered = deliveries.select("delivery_id", "job_id")
+    links = narrowed(feed_skills, delivered, "delivery_id").join(delivered, "delivery_id")
     if QUARANTINED_LINKS not in draft:
         return links
     catalogued = draft.read(SKILLS_DIM).select(F.col("skill_key").alias("skill_id"))
     stray = matching(not_matching(links, catalogued), fact.select("job_id").distinct())
-    draft.append(QUARANTINED_LINKS, stray.withColumn("reason", F.lit("unknown_skill")))
+    draft.merge(QUARANTINED_LINKS, deliveries.select("job_id"), stray.withColumn("reason", F.lit("unknown_skill")))
     return matching(links, catalogued)
 
 
@@ -80,74 +97,86 @@ def _rows_with_status(draft: Draft) -> DataFrame:
 def _rejudged(stored: DataFrame, outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming rows, and the staying rows whose status changes, with their new ``status``.
 
-    Only the adverts that gain or lose a row are looked at.
+    Only the adverts that gain or lose a row are looked at, and the scan is filtered by their titles and companies.
     """
-    adverts = outgoing.select(*SAME_FACT.content).union(incoming.select(*SAME_FACT.content)).distinct()
-    staying = not_matching(matching(stored, adverts), outgoing.select("job_key"))
+    adverts = outgoing.select(*SAME_FACT.content).union(incoming.select(*SAME_FACT.content))
+    likely = narrowed(narrowed(stored, adverts, "job_title_key"), adverts, "company_key")
+    staying = matching(likely, adverts.distinct()).join(outgoing, "job_key", "left_anti")
     rows = materialize(staying.unionByName(incoming, allowMissingColumns=True))
     judged = classify(rows, materialize(repeated_groups(rows, SAME_FACT)), SAME_FACT)
     return materialize(judged.where(~F.col("status").eqNullSafe(F.col("status_before"))))
 
 
-def _merge_bridge(draft: Draft, leaving: DataFrame, placed: DataFrame, delivered_links: DataFrame) -> None:
+def _merge_bridge(
+    draft: Draft, leaving: DataFrame, placed: DataFrame, deliveries: DataFrame, feed_skills: DataFrame
+) -> None:
     """Make the links follow their fact rows: out with those that left, to the archive with those that are copies."""
-    admitted = _admitted_links(draft, delivered_links, placed)
-    links = bridge_rows(admitted, placed, after=last_key(draft, BRIDGE, DELETED_LINKS))
+    admitted, leaving = _admitted_links(draft, deliveries, feed_skills, placed), leaving.select("job_key")
+    links = bridge_rows(admitted, placed, after=next_keys(draft, BRIDGE, DELETED_LINKS))
     if DELETED_LINKS in draft:
-        stored = union_all(draft.read_all([BRIDGE, DELETED_LINKS]).values())
-        links = materialize(links.unionByName(matching(stored, placed.select("job_key"))))
+        rejudged = placed.where(F.isnotnull("status_before")).select("job_key")
+        links = materialize(union_all([links, draft.find(BRIDGE, rejudged), draft.find(DELETED_LINKS, rejudged)]))
         copies = surplus_keys(placed, "job_key")
-        draft.merge(DELETED_LINKS, leaving, matching(links, copies))
-        links = not_matching(links, copies)
+        draft.merge(DELETED_LINKS, leaving, links.join(copies, "job_key", "left_semi"))
+        links = links.join(copies, "job_key", "left_anti")
     draft.merge(BRIDGE, leaving, links)
 
 
 def merge_feed(draft: Draft, feed: DataFrame, feed_skills: DataFrame | None = None) -> None:
-    """Apply a batch of deliveries. Untouched rows keep their keys, and untouched months their files.
+    """Apply a batch of deliveries. Untouched rows keep their keys, and untouched folders their files.
 
-    ``feed_skills`` holds the skill lists of the deliveries, and is needed if the warehouse has a bridge.
+    ``feed_skills`` holds the skill lists of the deliveries, and is needed if the warehouse has a bridge. Stored
+    rows are found through filters that Parquet answers from its statistics, and name the folders to rewrite.
     """
     if BRIDGE in draft and feed_skills is None:
-        raise ValueError("the warehouse has a bridge, so the merge needs the skills of the deliveries")
+        raise UnsuitableWarehouse("the warehouse has a bridge, so the merge needs the skills of the deliveries")
     if flag_is_relocated(draft):
-        raise ValueError("the repost flag has moved to the junk dimension; rebuild the warehouse to merge into it")
+        raise UnsuitableWarehouse("the repost flag has moved to the junk dimension; rebuild the warehouse to merge")
     draft.create(FACT, *[dimension.table for dimension in EXTRACTED])
     deliveries = take_newer(draft, feed, FACT_DELIVERIES)
     if deliveries is None:
         return
 
-    window = stored_window(draft)
-    postings = _admitted_postings(draft, deliveries.where(~F.col("withdrawn")).select(*JOB_POSTINGS.columns), window)
-    is_repaired = DELETED_POSTINGS in draft
+    window, is_repaired = stored_window(draft), DELETED_POSTINGS in draft
     stored = _rows_with_status(draft) if is_repaired else draft.read(FACT)
-    outgoing, after, _ = run_together(
-        draft.spark,
-        lambda: materialize(matching(stored, deliveries.select("job_id"))),
-        lambda: last_key(draft, FACT, DELETED_POSTINGS),
-        lambda: extend_dimensions(draft, postings),
-    )
-    placed = incoming = fact_rows(draft, postings, window, after)
-    leaving = outgoing.select("job_key")
 
+    def arrivals() -> DataFrame:
+        postings = _admitted_postings(draft, deliveries, window)
+        return fact_rows(extend_dimensions(draft, postings), postings, window, next_keys(draft, FACT, DELETED_POSTINGS))
+
+    def departures() -> DataFrame:
+        return materialize(narrowed(stored, deliveries, "job_id").join(deliveries, "job_id", "left_semi"))
+
+    placed, outgoing = run_together(draft.spark, arrivals, departures)
+    leaving = outgoing.select(*_FACT_ADDRESS)
     if is_repaired:
-        placed = _rejudged(stored, outgoing, incoming)
+        placed = _rejudged(stored, outgoing, placed)
         changed = placed.where(F.isnotnull("status_before"))
-        leaving = leaving.union(changed.select("job_key"))
+        leaving = leaving.union(changed.select(*_FACT_ADDRESS))
         status = F.col("status")
         kept = placed.where(status != COPY).withColumn("original_posting", status == ORIGINAL)
         writes = [
             partial(draft.merge, REPAIRED_FACT, leaving, kept),
             partial(draft.merge, DELETED_POSTINGS, leaving, placed.where(status == COPY)),
-            partial(draft.append, STATUS_CHANGES, changed),
+            partial(draft.append, STATUS_CHANGES, changed.withColumn("release", F.lit(draft.number))),
         ]
     else:
-        writes = [partial(draft.merge, FACT, leaving, incoming)]
+        writes = [partial(draft.merge, FACT, leaving, placed)]
     if BRIDGE in draft:
-        links = feed_skills.join(deliveries.select("delivery_id", "job_id"), "delivery_id")
-        writes.append(partial(_merge_bridge, draft, leaving, placed, links))
+        writes.append(partial(_merge_bridge, draft, leaving, placed, deliveries, feed_skills))
     run_together(draft.spark, *writes)
 
 
+def net_status_changes(release: Release) -> DataFrame:
+    """The postings that no delivery has touched and whose status is no longer what it was before all merges."""
+    posting = ["job_key", "job_id", F.col("company_key").alias("company_id"), key_date("date_key").alias("date_posted")]
+    postings = release.read(STATUS_CHANGES).groupBy(*posting).agg(
+        F.min_by("status_before", "release").alias("status_before"), F.max_by("status", "release").alias("status_after")
+    )
+    changed = postings.where("status_before != status_after").drop("job_key")
+    return changed.join(release.read(FACT_DELIVERIES), "job_id", "left_anti")
+
+
 def postings_with_delivery(release: Release) -> DataFrame:
     """The fact read back through its dimensions, each row with the ``delivery_id`` it came from, if any."""
     applied = latest_rows(release.read(FACT_DELIVERIES), ["job_id"], ["received_at", "delivery_id"])
@@ -185,13 +214,7 @@ def repost_flag_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str
         draft.create(STATUS_CHANGES)
         feed_skills = read_table(spark, source_dir, FEED_SKILLS) if BRIDGE in draft else None
         merge_feed(draft, read_table(spark, source_dir, POSTING_FEED), feed_skills)
-    return warehouse.read(STATUS_CHANGES).select(
-        "job_id",
-        F.col("company_key").alias("company_id"),
-        key_date("date_key").alias("date_posted"),
-        "status_before",
-        F.col("status").alias("status_after"),
-    )
+    return net_status_changes(warehouse.latest())
 
 
 def warehouse_feed_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import year_month
-from starloom.model import Table
-from starloom.operators.joins import matching
+from starloom.model import Table, id_blocks
 from starloom.plans.incremental.ledger import delivery_ledger, take_newer
 from starloom.plans.postings import loaded, raw_postings, staged
 from starloom.sources.parquet import read_table
@@ -22,7 +21,13 @@ GROUP = {"year_month": "string", "job_country": "string", "job_title_short": "st
 FIGURES = {"postings": "bigint", "salaried": "bigint", "salary_sum": "decimal(38,2)"}
 
 MONTHLY_SUMMARY = Table("monthly_summary", {**GROUP, **FIGURES})
-SUMMARY_JOURNAL = Table("monthly_summary_journal", {"job_id": "bigint", **GROUP, **FIGURES}, belongs_to=MONTHLY_SUMMARY)
+OPENING_SUMMARY = Table("monthly_summary_opening", MONTHLY_SUMMARY.columns, belongs_to=MONTHLY_SUMMARY)
+SUMMARY_JOURNAL = Table(
+    "monthly_summary_journal",
+    {"job_id": "bigint", **GROUP, **FIGURES},
+    layout=id_blocks("job_id"),
+    belongs_to=MONTHLY_SUMMARY,
+)
 SUMMARY_DELIVERIES = delivery_ledger(MONTHLY_SUMMARY)
 
 
@@ -44,7 +49,7 @@ def store_summary(draft: Draft, postings: DataFrame) -> None:
     draft.drop(MONTHLY_SUMMARY)
     summarised = loaded(postings, "job_country", "job_title_short", "salary_year_avg")
     journal = draft.write(SUMMARY_JOURNAL, _entries(summarised))
-    draft.write(MONTHLY_SUMMARY, _balances(journal, *GROUP))
+    draft.write(MONTHLY_SUMMARY, draft.write(OPENING_SUMMARY, _balances(journal, *GROUP)))
 
 
 def refresh_summary(draft: Draft, feed: DataFrame) -> None:
@@ -52,7 +57,7 @@ def refresh_summary(draft: Draft, feed: DataFrame) -> None:
     deliveries = take_newer(draft, feed, SUMMARY_DELIVERIES)
     if deliveries is None:
         return
-    standing = _balances(matching(draft.read(SUMMARY_JOURNAL), deliveries.select("job_id")), "job_id", *GROUP)
+    standing = _balances(draft.find(SUMMARY_JOURNAL, deliveries.select("job_id")), "job_id", *GROUP)
     reversals = standing.withColumns({name: -F.col(name) for name in FIGURES})
     additions = _entries(staged(deliveries.where(~F.col("withdrawn"))))
     booked = draft.append(SUMMARY_JOURNAL, reversals.unionByName(additions)).drop("job_id")
@@ -60,12 +65,12 @@ def refresh_summary(draft: Draft, feed: DataFrame) -> None:
 
 
 def monthly_summary_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Refresh the stored monthly summary from the feed, and show it before and after."""
+    """Refresh the stored monthly summary from the feed, and show it as first stored and as it is now."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as draft:
         if MONTHLY_SUMMARY not in draft:
             store_summary(draft, raw_postings(spark, source_dir))
-    before = warehouse.read(MONTHLY_SUMMARY).select(*GROUP, F.col("postings").alias("postings_before"))
+    before = warehouse.read(OPENING_SUMMARY).select(*GROUP, F.col("postings").alias("postings_before"))
     with warehouse.transaction() as draft:
         refresh_summary(draft, read_table(spark, source_dir, POSTING_FEED))
     both = before.join(warehouse.read(MONTHLY_SUMMARY), list(GROUP), "full")

@@ -17,6 +17,7 @@ from starloom.operators.profiling import date_range
 from starloom.operators.temporal import calendar_counts
 from starloom.plans import schema
 from starloom.plans.postings import Sources, raw_postings
+from starloom.plans.stored import first_keys
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import COMPANIES, SKILL_CATALOG
 from starloom.sources.warehouse import Draft
@@ -52,7 +53,7 @@ def write_extracted_dimensions(draft: Draft, postings: DataFrame, skip_long_titl
 
     def write(dimension: Dimension) -> None:
         rows = postings.where(~has_long_title()) if skip_long_titles and dimension is schema.TITLE else postings
-        draft.write(dimension.table, extract_dimension(rows, dimension))
+        draft.write(dimension.table, extract_dimension(rows, dimension, first_keys(draft, dimension.table)))
 
     run_together(draft.spark, *[partial(write, dimension) for dimension in schema.EXTRACTED])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,21 +41,34 @@ STAGES: dict[str, Callable[[Draft, Sources, LoadWindow], None]] = {
 }
 
 
+def _source_state(sources: Sources) -> int:
+    """A digest of the names, sizes and times of the files that the sources will read. No file is opened."""
+    paths = [unquote(path) for table in sources for path in table.inputFiles()]
+    listing = sources.postings.sparkSession.read.format("binaryFile").load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def run_build(
-    warehouse: Warehouse, source_dir: str, window: LoadWindow = LOAD_YEAR, stop_after: str | None = None
+    warehouse: Warehouse,
+    source_dir: str,
+    window: LoadWindow = LOAD_YEAR,
+    stop_after: str | None = None,
+    restart: bool = False,
 ) -> list[str]:
     """Run the stages that are still open, publish the result, and return the names of those that ran.
 
     A finished stage is recorded, with the row counts of the tables it wrote, in a log that readers do not see.
-    The log belongs to the source folder, the window and the release being replaced, so the same call resumes an
-    interrupted build and starts a new one after a finished build. ``stop_after`` ends the call after that
-    stage, without publishing.
+    The log belongs to the source files, the window and the release being replaced. So the same call resumes an
+    interrupted build, and starts a new one if that has finished or a source file has changed since; ``restart``
+    starts anew in any case. ``stop_after`` ends the call after that stage, without publishing.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
     sources = read_sources(warehouse.spark, source_dir)
-    orders = sha256(f"{source_dir} {window}".encode()).hexdigest()[:12]
+    orders = sha256(f"{_source_state(sources)} {window}".encode()).hexdigest()[:12]
     progress = warehouse.side_log(f"build-{warehouse.latest().number + 1}-{orders}")
+    if restart:
+        progress.restore(Release(warehouse.spark, warehouse.location))
     ran = []
     for name, stage in STAGES.items():
         with progress.transaction() as draft:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -12,16 +13,16 @@ from starloom.concurrency import run_together
 from starloom.errors import reconcile
 from starloom.functions.dates import date_key, key_date, year_month
 from starloom.functions.numbers import total
-from starloom.model import LoadWindow
+from starloom.model import Dimension, LoadWindow
 from starloom.operators.dimensions import extract_dimension
 from starloom.operators.facts import build_bridge, build_fact, sorted_links
 from starloom.operators.joins import not_matching
-from starloom.operators.keys import assign_surrogate_keys
+from starloom.operators.keys import After, assign_surrogate_keys
 from starloom.operators.temporal import calendar_counts
 from starloom.plans.loading.dimensions import posting_calendar, write_dimensions, write_extracted_dimensions
 from starloom.plans.postings import Sources, loaded, raw_postings, staged
 from starloom.plans.schema import BRIDGE, DATE_DIM, EXTRACTED, FACT, LOAD_YEAR, STAR_TABLES
-from starloom.plans.stored import record_window
+from starloom.plans.stored import first_keys, record_window
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import JOB_SKILLS
 from starloom.sources.warehouse import Draft, Release, Warehouse
@@ -32,13 +33,14 @@ def with_natural_keys(postings: DataFrame) -> DataFrame:
     return postings.withColumns({"company_key": F.col("company_id"), "date_key": date_key("date_posted")})
 
 
-def fact_rows(release: Release, postings: DataFrame, window: LoadWindow = LOAD_YEAR, after: int = 0) -> DataFrame:
-    """Raw postings as fact rows, keyed by the stored dimensions and numbered from ``after + 1`` in date order."""
-    dimensions = {dimension: release.read(dimension.table) for dimension in EXTRACTED}
+def fact_rows(
+    dimensions: Mapping[Dimension, DataFrame], postings: DataFrame, window: LoadWindow = LOAD_YEAR, after: After = 0
+) -> DataFrame:
+    """Raw postings as fact rows, keyed by the dimensions' members and numbered from ``after + 1`` in date order."""
     return build_fact(with_natural_keys(staged(postings, window)), dimensions, FACT, after)
 
 
-def bridge_rows(links: DataFrame, fact: DataFrame, *carried: str, after: int = 0) -> DataFrame:
+def bridge_rows(links: DataFrame, fact: DataFrame, *carried: str, after: After = 0) -> DataFrame:
     """Raw links as bridge rows of the given fact rows, numbered from ``after + 1``, with any carried fact columns."""
     skills = links.withColumnRenamed("skill_id", "skill_key")
     pairs = build_bridge(skills, fact, via="job_id", member="skill_key", key="job_key")
@@ -46,14 +48,15 @@ def bridge_rows(links: DataFrame, fact: DataFrame, *carried: str, after: int = 0
 
 
 def write_fact(draft: Draft, postings: DataFrame, window: LoadWindow = LOAD_YEAR) -> None:
-    """Write the fact. Numbering has already put the rows in the order of its layout."""
-    draft.write(FACT, fact_rows(draft, postings, window), in_order=True)
+    """Write the fact for the stored dimensions."""
+    dimensions = {dimension: draft.read(dimension.table) for dimension in EXTRACTED}
+    draft.write(FACT, fact_rows(dimensions, postings, window, first_keys(draft, FACT)))
     record_window(draft, window)
 
 
 def write_bridge(draft: Draft, links: DataFrame) -> None:
     """Write the bridge for the stored fact, numbered and clustered by ``job_key``."""
-    draft.write(BRIDGE, bridge_rows(links, draft.read(FACT)), in_order=True)
+    draft.write(BRIDGE, bridge_rows(links, draft.read(FACT), after=first_keys(draft, BRIDGE)))
 
 
 def write_postings(
@@ -85,7 +88,7 @@ def fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact: keep the load year, swap attributes for dimension keys, number in date order."""
     postings = raw_postings(spark, source_dir)
     members = run_together(spark, *[partial(extract_dimension, postings, dimension) for dimension in EXTRACTED])
-    return build_fact(with_natural_keys(staged(postings)), dict(zip(EXTRACTED, members)), FACT)
+    return fact_rows(dict(zip(EXTRACTED, members)), postings)
 
 
 def bridge_load(spark: SparkSession, source_dir: str) -> DataFrame:

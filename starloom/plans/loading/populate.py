@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.model import LoadWindow, Table
+from starloom.model import LoadWindow, Table, id_blocks
 from starloom.operators.constraints import enforce_constraints
 from starloom.operators.facts import load_window
 from starloom.operators.joins import lookup, matching
@@ -18,8 +18,9 @@ from starloom.plans.schema import BRIDGE, COMPANY_DIM, FACT, LOAD_YEAR, STAR_TAB
 from starloom.plans.stored import stored_postings
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
-QUARANTINED_POSTINGS = Table("quarantined_postings", REJECTED_POSTINGS.columns, belongs_to=FACT)
-QUARANTINED_LINKS = Table("quarantined_links", REJECTED_LINKS.columns, belongs_to=BRIDGE)
+_BY_JOB = id_blocks("job_id")
+QUARANTINED_POSTINGS = Table("quarantined_postings", REJECTED_POSTINGS.columns, layout=_BY_JOB, belongs_to=FACT)
+QUARANTINED_LINKS = Table("quarantined_links", REJECTED_LINKS.columns, layout=_BY_JOB, belongs_to=BRIDGE)
 
 
 def populate_dimensions(draft: Draft, sources: Sources, window: LoadWindow) -> None:

@@ -7,20 +7,22 @@ flagged. Deleted rows are archived, because a copy comes back if the posting it
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.errors import ConstraintViolation, reconcile
+from starloom.errors import ConstraintViolation, UnsuitableWarehouse, reconcile
 from starloom.functions.dates import key_date
 from starloom.model import Table
 from starloom.operators import duplicates, mutations
 from starloom.operators.integrity import key_census
 from starloom.operators.joins import broadcast_if_few, flag_matching, lookup, matching
 from starloom.operators.reshape import side_by_side
+from starloom.plans.auditing.subject import subject_of_check
 from starloom.plans.loading.facts import write_postings
-from starloom.plans.postings import loaded, raw_postings, same_advert
+from starloom.plans.postings import raw_postings
 from starloom.plans.schema import BRIDGE, FACT, REPAIRED_FACT, SAME_FACT
 from starloom.plans.stored import flag_is_relocated
 from starloom.sources.parquet import read_table
@@ -28,26 +30,35 @@ from starloom.sources.raw import JOB_SKILLS
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
-DELETED_POSTINGS = Table("deleted_postings", FACT.columns, belongs_to=FACT)
-DELETED_LINKS = Table("deleted_links", BRIDGE.columns, belongs_to=BRIDGE)
+DELETED_POSTINGS = Table("deleted_postings", FACT.columns, layout=replace(FACT.layout, sort_by=()), belongs_to=FACT)
+DELETED_LINKS = Table("deleted_links", BRIDGE.columns, layout=replace(BRIDGE.layout, sort_by=()), belongs_to=BRIDGE)
+
+
+def _repeats(fact: DataFrame, same: duplicates.Sameness) -> DataFrame:
+    """The copies and the reposts, with their ``status``."""
+    classified = duplicates.classify(fact, materialize(duplicates.repeated_groups(fact, same)), same)
+    return materialize(classified.where(F.col("status") != duplicates.ORIGINAL))
+
+
+def _flag_reposts(fact: DataFrame, reposts: DataFrame) -> DataFrame:
+    unflagged = mutations.add_column(fact, "original_posting", True)
+    return mutations.update_where_in(unflagged, reposts, {"original_posting": False})
 
 
 def _write_repaired(draft: Draft, tables: Mapping[Table, DataFrame], repeats: DataFrame) -> None:
     """Store the tables without the copies among the classified ``repeats``, reposts flagged, and archive the rest."""
-    (copies, few_copies), (reposts, few_reposts) = run_together(
+    copies, reposts = run_together(
         draft.spark,
         lambda: broadcast_if_few(duplicates.surplus_keys(repeats, "job_key")),
         lambda: broadcast_if_few(duplicates.repost_keys(repeats, "job_key")),
     )
     remaining = mutations.cascade_delete(tables, FACT, copies)
-    unflagged = mutations.add_column(remaining[FACT], "original_posting", True)
-    flagged = mutations.update_where_in(unflagged, reposts, {"original_posting": False})
     writes = [
-        lambda: draft.write(REPAIRED_FACT, flagged, in_order=few_copies and few_reposts),
+        lambda: draft.write(REPAIRED_FACT, _flag_reposts(remaining[FACT], reposts)),
         lambda: draft.append(DELETED_POSTINGS, repeats.where(F.col("status") == duplicates.COPY)),
     ]
     if BRIDGE in tables:
-        writes.append(lambda: draft.write(BRIDGE, remaining[BRIDGE], in_order=few_copies))
+        writes.append(lambda: draft.write(BRIDGE, remaining[BRIDGE]))
         writes.append(lambda: draft.append(DELETED_LINKS, matching(tables[BRIDGE], copies)))
     run_together(draft.spark, *writes)
 
@@ -59,16 +70,16 @@ def repair_duplicates(draft: Draft) -> None:
     against a prediction from group sizes, and the bridge is checked for orphans, before anything is published.
     """
     if flag_is_relocated(draft):
-        raise ValueError("the repost flag has moved to the junk dimension; rebuild the warehouse to repair it again")
+        raise UnsuitableWarehouse("the repost flag has moved to the junk dimension; rebuild the warehouse to repair it")
     tables = draft.read_all(table for table in (FACT, BRIDGE) if table in draft)
     fact = tables[FACT]
-    groups = materialize(duplicates.repeated_groups(fact, SAME_FACT))
-    repeats = materialize(duplicates.classify(fact, groups, SAME_FACT).where(F.col("status") != duplicates.ORIGINAL))
+    predicted, repeats = run_together(
+        draft.spark, duplicates.duplicate_totals(fact, SAME_FACT).first, lambda: _repeats(fact, SAME_FACT)
+    )
     _write_repaired(draft, tables, repeats)
 
-    predicted, deleted, flagged, census = run_together(
+    deleted, flagged, census = run_together(
         draft.spark,
-        lambda: duplicates.duplicate_totals(groups).first(),
         lambda: mutations.delete_audit(fact, draft.read(FACT), duplicates.surplus_keys(repeats, "job_key")).first(),
         lambda: draft.read(FACT).where(~F.col("original_posting")).count(),
         lambda: key_census(draft.read_all(tables))[FACT.name],
@@ -132,23 +143,30 @@ def bridge_cascade_delete(spark: SparkSession, source_dir: str, warehouse_dir: s
     return deleted_link_report(_repaired_warehouse(spark, source_dir, warehouse_dir))
 
 
-def same_day_delete_list(spark: SparkSession, source_dir: str) -> DataFrame:
+def same_day_delete_list(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Dry run: list the postings that the repair would delete, each with the one that stays."""
-    copies = duplicates.surplus_rows(loaded(raw_postings(spark, source_dir), "company_id"), same_advert("company_id"))
-    return copies.select("job_id", "company_id", "date_posted", "kept_job_id", "occurrences")
-
-
-def delete_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict the repair from the sizes of the duplicate groups, and set its outcome beside the prediction."""
-    fact, same = loaded(raw_postings(spark, source_dir)), same_advert()
-    groups = materialize(duplicates.repeated_groups(fact, same))
-    status = F.col("status")
-    outcome = duplicates.classify(fact, groups, same).agg(
-        F.count("*").alias("rows_before"),
-        F.count_if(status != duplicates.COPY).alias("actual_rows"),
-        F.count_if(status == duplicates.REPOST).alias("reposts_flagged"),
+    star, same = subject_of_check(spark, source_dir, warehouse_dir, "company_id")
+    copies = duplicates.surplus_rows(star.fact, same)
+    return copies.selectExpr("job_id", "company_key AS company_id", "date_posted", "kept_job_id", "occurrences")
+
+
+def delete_reconciliation(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Predict the repair from the sizes of the duplicate groups, and set its outcome beside the prediction.
+
+    The outcome is counted on a scratch copy of the fact that has really been repaired. No warehouse is changed.
+    """
+    star, same = subject_of_check(spark, source_dir, warehouse_dir)
+    fact = materialize(star.fact.select(*same.content_and_day, same.row_id))
+    repeats = _repeats(fact, same)
+    copies, reposts = (
+        repeats.where(F.col("status") == status).drop("status") for status in (duplicates.COPY, duplicates.REPOST)
+    )
+    repaired = materialize(_flag_reposts(mutations.delete_keys(fact, copies), reposts))
+    outcome = side_by_side(
+        mutations.delete_audit(fact, repaired, copies).select("rows_before", "actual_rows"),
+        repaired.agg(F.count_if(~F.col("original_posting")).alias("reposts_flagged")),
     )
-    return side_by_side(duplicates.duplicate_totals(groups), outcome).select(
+    return side_by_side(duplicates.duplicate_totals(fact, same), outcome).select(
         "rows_before",
         "duplicate_groups",
         "rows_in_groups",

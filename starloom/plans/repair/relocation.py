@@ -27,7 +27,7 @@ def relocate_repost_flag(draft: Draft) -> None:
     members = distinct_values(fact, ["old_key", FLAG]).join(profiles, "old_key")
     widened = assign_surrogate_keys(members, PROFILE.key, order_by=["old_key", FLAG])
     draft.write(WIDENED_PROFILE_DIM, widened)
-    draft.write(FACT, fact.join(widened.select("old_key", FLAG, PROFILE.key), ["old_key", FLAG]), in_order=True)
+    draft.write(FACT, fact.join(widened.select("old_key", FLAG, PROFILE.key), ["old_key", FLAG]))
 
 
 def repost_flag_relocation(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.errors import UnsuitableWarehouse
 from starloom.functions.dates import weekend_label, year_quarter
 from starloom.functions.text import or_unknown
 from starloom.model import Table
@@ -17,11 +19,12 @@ from starloom.operators.star import Star, drill_through
 from starloom.plans.loading.dimensions import SKILL_NAMES
 from starloom.plans.postings import SALARIES, Sources, cleaned, read_sources, same_advert, with_skills
 from starloom.plans.repair.duplicates import DELETED_POSTINGS
-from starloom.plans.schema import BRIDGE, PROFILE, SKILLS_DIM, STAR_TABLES
+from starloom.plans.schema import BRIDGE, PROFILE, SKILLS_DIM
 from starloom.plans.stored import stored_star
 from starloom.sources.warehouse import Release, Warehouse
 
 BI_POSTINGS = Table("bi_postings")
+FLAT_STAR = Table("flat_star")
 SHOWN = (
     "job_title",
     "job_title_short",
@@ -78,19 +81,32 @@ def flatten_sources(sources: Sources) -> DataFrame:
     return with_skills(postings, names, sources.postings).withColumns(labels).select(*COLUMNS)
 
 
+def _publish(warehouse: Warehouse, flatten: Callable[[Release], DataFrame], table: Table, view: str) -> DataFrame:
+    with warehouse.transaction() as draft:
+        draft.write(table, flatten(draft))
+    release = warehouse.latest()
+    (path,) = release.paths(table)
+    with _replacing_view:
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    return release.read(table)
+
+
+def publish_flat_star(warehouse: Warehouse, view: str = FLAT_STAR.name) -> DataFrame:
+    """Store the warehouse's own repaired star as one flat table, and point a catalog view at it.
+
+    Unlike :func:`bi_postings_view` it follows the merges, and lacks the postings that are in quarantine.
+    """
+    if DELETED_POSTINGS not in warehouse.latest():
+        raise UnsuitableWarehouse("only a repaired star can be flattened")
+    return _publish(warehouse, flatten_star, FLAT_STAR, view)
+
+
 def bi_postings_view(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, view: str = BI_POSTINGS.name
 ) -> DataFrame:
     """Store the repaired postings as one flat table, and point a catalog view at it for SQL users.
 
-    The table is made from the warehouse's own star if that is complete and repaired, and else from the sources.
+    The table is made from the sources, whatever else the warehouse holds.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.transaction() as draft:
-        has_star = all(table in draft for table in (*STAR_TABLES, DELETED_POSTINGS))
-        draft.write(BI_POSTINGS, flatten_star(draft) if has_star else flatten_sources(read_sources(spark, source_dir)))
-    release = warehouse.latest()
-    (path,) = release.paths(BI_POSTINGS)
-    with _replacing_view:
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
-    return release.read(BI_POSTINGS)
+    sources = read_sources(spark, source_dir)
+    return _publish(Warehouse(spark, warehouse_dir), lambda _: flatten_sources(sources), BI_POSTINGS, view)

@@ -2,16 +2,13 @@
 
 from datetime import date
 
-from starloom.model import Dimension, FlagLabel, Layout, LoadWindow, Table
+from starloom.model import Dimension, FlagLabel, Layout, LoadWindow, Table, id_blocks
 from starloom.operators.duplicates import Sameness
 from starloom.sources.raw import MONEY
 
 LOAD_YEAR = LoadWindow(date(2023, 1, 1), date(2023, 12, 31))
 MAX_SHORT_TITLE = 255
 
-# The folder of a table that is kept by job. Ids rise with time, so a batch falls in few of the 256 folders.
-JOB_BLOCK = "pmod(job_id div 1048576, 256)"
-
 COMPANY_DIM = Table(
     "company_dim",
     {
@@ -22,6 +19,7 @@ COMPANY_DIM = Table(
         "company_thumbnail": "string",
     },
     primary_key="company_key",
+    layout=id_blocks("company_key"),
 )
 
 SKILLS_DIM = Table(
@@ -111,7 +109,12 @@ FACT = Table(
         "job_via_key": JOB_VIA_DIM,
         "date_key": DATE_DIM,
     },
-    layout=Layout(sort_by=("date_key", "company_key", "job_key"), folder_name="month", folder_by="date_key div 100"),
+    layout=Layout(
+        sort_by=("date_key", "company_key", "job_key"),
+        folder_name="month",
+        folder_by="date_key div 100",
+        looked_up_by=("job_id", "job_title_key"),
+    ),
 )
 
 # The fact once same-day copies are gone and reposts are flagged.

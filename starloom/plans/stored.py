@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import key_date
-from starloom.model import LoadWindow
+from starloom.model import LoadWindow, Table
 from starloom.operators.dimensions import with_source_names
+from starloom.operators.keys import After, highest_key
 from starloom.operators.star import Star, drill_through
 from starloom.plans.schema import EXTRACTED, FACT, JOB_PROFILE_DIM, LOAD_YEAR
 from starloom.sources.warehouse import Draft, Release
@@ -29,23 +30,50 @@ def stored_window(release: Release) -> LoadWindow:
     return LoadWindow(**{**noted, **{name: date.fromisoformat(noted[name]) for name in ("first_day", "last_day")}})
 
 
+def next_keys(draft: Draft, table: Table, *archives: Table) -> After:
+    """Reserve primary keys that the table has never held. The highest is noted as it is given out.
+
+    Only a table that was written without such a note is scanned for it, once, along with its ``archives``.
+    """
+
+    def reserve(count: int) -> int:
+        if (last := draft.notes.get(_key_note(table))) is None:
+            holders = [draft.read(holder) for holder in (table, *archives) if holder in draft and draft.paths(holder)]
+            last = max((highest_key(rows, table.primary_key) for rows in holders), default=0)
+        draft.notes[_key_note(table)] = last + count
+        return last
+
+    return reserve
+
+
+def first_keys(draft: Draft, table: Table) -> After:
+    """:func:`next_keys` for a table that is being loaded afresh, and so starts again at 1."""
+    draft.notes[_key_note(table)] = 0
+    return next_keys(draft, table)
+
+
+def _key_note(table: Table) -> str:
+    return f"last_key_of_{table.name}"
+
+
 def flag_is_relocated(release: Release) -> bool:
     """Whether the repost flag has moved into the junk dimension, whose key then no longer identifies an advert."""
     return JOB_PROFILE_DIM in release and "original_posting" in release.columns(JOB_PROFILE_DIM)
 
 
 def stored_star(release: Release) -> Star:
-    """The fact with those of its dimensions that the release holds."""
+    """The fact with those of its dimensions that the release holds. A filter on ``month`` prunes its folders."""
     dimensions = {
         column: release.read(table).withColumnRenamed(table.primary_key, column)
         for column, table in FACT.foreign_keys.items()
         if table in release
     }
-    return Star(release.read(FACT), dimensions)
+    return Star(release.read_partitioned(FACT), dimensions)
 
 
 def stored_postings(release: Release, columns: Sequence[str], fact: DataFrame | None = None) -> DataFrame:
     """Fact rows, by default all, read back through the dimensions under the source's column names."""
     rows = (release.read(FACT) if fact is None else fact).withColumnRenamed("company_key", "company_id")
     dimensions = {each.key: with_source_names(release.read(each.table), each) for each in EXTRACTED}
-    return drill_through(Star(rows.withColumn("date_posted", key_date("date_key")), dimensions), columns)
+    dated = rows.withColumn("date_posted", key_date("date_key")) if "date_key" in rows.columns else rows
+    return drill_through(Star(dated, dimensions), columns)

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import SchemaMismatch
 from starloom.model import Layout, Table
+from starloom.sources.raw import MONEY
+
+
+def declared(spark: SparkSession, table: Table) -> Table:
+    """The table with its salaries under the type that ``spark.starloom.salaryType`` declares, if it is set."""
+    money = spark.conf.get("spark.starloom.salaryType", MONEY).lower().replace(" ", "")
+    return replace(table, columns={name: money if kind == MONEY else kind for name, kind in table.columns.items()})
 
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
@@ -15,7 +24,7 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     Spark would read a missing column as nulls, so the stored schema is compared with the declared one first.
     A timestamp with a zone may stand in for one without, and is read as its time in UTC.
     """
-    path = f"{location}/{table.name}.parquet"
+    path, table = f"{location}/{table.name}.parquet", declared(spark, table)
     stored = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in spark.read.parquet(path).dtypes}
     faults = [
         f"{name} should be {sql_type} but is {stored.get(name, 'missing')}"
@@ -29,7 +38,7 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
 
 def stream_table(spark: SparkSession, location: str, table: Table, batch_bytes: int = 256 << 30) -> DataFrame:
     """Follow ``<location>/<name>.parquet`` as a stream, taking about ``batch_bytes`` of new files at a time."""
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(declared(spark, table).ddl).option("maxBytesPerTrigger", batch_bytes)
     # Files count however old their timestamps are. As a glob, the path may be a single file or a folder.
     return reader.option("maxFileAge", "36500d").parquet(f"{location}/{{{table.name}.parquet}}")
 
@@ -38,25 +47,23 @@ def cast_to(df: DataFrame, table: Table) -> DataFrame:
     """The table's declared columns, in order and under their declared types."""
     if not table.columns:
         return df
-    return df.selectExpr(*[f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()])
-
-
-def clustered(df: DataFrame, layout: Layout) -> DataFrame:
-    """Shuffle rows into ranges of the layout's sort columns, if it has any. A large folder spans many ranges."""
-    if not layout.sort_by:
-        return df
-    folders = [F.expr(layout.folder_by)] if layout.folder_by else []
-    return df.repartitionByRange(*folders, *map(F.asc_nulls_last, layout.sort_by))
+    columns = declared(df.sparkSession, table).columns
+    return df.selectExpr(*[f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in columns.items()])
 
 
-def write_clustered(df: DataFrame, location: str, layout: Layout, in_order: bool = False) -> None:
-    """Write ``df`` to a new location so that folder names and Parquet statistics serve as its indexes.
+def write_clustered(df: DataFrame, location: str, layout: Layout) -> None:
+    """Write ``df`` to a new location so that folder names and Parquet's own statistics serve as its indexes.
 
-    Pass ``in_order`` for rows that are already clustered by the layout, to save the shuffle.
+    Sorted rows are always shuffled into ranges first. An order that they had in other files is of no use, because
+    Spark packs files into tasks by size. A large folder is written by many tasks.
     """
-    rows, folders = (df if in_order else clustered(df, layout)), []
+    rows, folders = df, []
     if layout.folder_by:
-        rows, folders = rows.withColumn(layout.folder_name, F.expr(layout.folder_by)), [layout.folder_name]
+        rows, folders = df.withColumn(layout.folder_name, F.expr(layout.folder_by)), [layout.folder_name]
     if layout.sort_by:
-        rows = rows.sortWithinPartitions(*folders, *map(F.asc_nulls_last, layout.sort_by))
-    rows.write.partitionBy(*folders).parquet(location)
+        order = [*folders, *map(F.asc_nulls_last, layout.sort_by)]
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    elif folders:
+        rows = rows.hint("rebalance", *folders)
+    bloom_filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in layout.looked_up_by}
+    rows.write.options(**bloom_filters).partitionBy(*folders).parquet(location)

@@ -2,6 +2,7 @@
 
 from starloom.model import Table
 
+# The type of salaries, unless the setting spark.starloom.salaryType declares another.
 MONEY = "decimal(18,2)"
 
 JOB_POSTINGS = Table(

@@ -18,11 +18,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.errors import PublishConflict, SchemaMismatch
+from starloom.errors import MissingTable, PublishConflict, SchemaMismatch
 from starloom.model import Table
-from starloom.operators.joins import broadcast_if_few, matching, not_matching
+from starloom.operators.joins import broadcast_if_few, matching, narrowed, not_matching
 from starloom.sources import files
-from starloom.sources.parquet import cast_to, clustered, write_clustered
+from starloom.sources.parquet import cast_to, declared, write_clustered
 from starloom.sources.scratch import scratch_location, scratch_scope
 
 
@@ -32,12 +32,18 @@ def _file_name(number: int) -> str:
 
 def _entry(table: Table, columns: Iterable[tuple[str, str]], folders: list[str]) -> dict[str, Any]:
     """What a release file says about a table."""
-    owner = table.belongs_to.name if table.belongs_to else None
-    return {"columns": [list(column) for column in columns], "folders": folders, "belongs_to": owner}
+    return {
+        "columns": [list(column) for column in columns],
+        "folders": folders,
+        "folder_name": table.layout.folder_name if all("=" in folder for folder in folders) else None,
+        "belongs_to": table.belongs_to.name if table.belongs_to else None,
+    }
 
 
-def _folder_value(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _may_hold(folder: str, values: Collection[int] | None) -> bool:
+    """Whether a folder can have rows with these folder values. One that was written without a value can have any."""
+    _, has_value, value = folder.partition("=")
+    return values is None or not has_value or int(value) in values
 
 
 def _folders_of(rows: DataFrame, table: Table) -> set[int] | None:
@@ -66,22 +72,33 @@ class Release:
 
     def paths(self, table: Table, folders: Collection[int] | None = None) -> list[str]:
         """Where the table's files lie: all of them, or those of the given folder values."""
-        return [
-            f"{self.location}/{folder}"
-            for folder in self.tables[table.name]["folders"]
-            if folders is None or _folder_value(folder) in folders
-        ]
+        if table not in self:
+            raise MissingTable(f"{self.location} has no table {table.name}")
+        return [f"{self.location}/{name}" for name in self.tables[table.name]["folders"] if _may_hold(name, folders)]
 
     def read(self, table: Table, folders: Collection[int] | None = None) -> DataFrame:
         """Scan a table with its stored schema. With ``folders``, no other folder is even listed."""
-        if table not in self:
-            raise LookupError(f"{self.location} has no table {table.name}")
         return self._scan(table, self.paths(table, folders))
 
+    def read_partitioned(self, table: Table) -> DataFrame:
+        """Scan a table with its folders as a partition column, on which any filter prunes: ``month = 202302``."""
+        rows, paths = self.read(table, folders=()), self.paths(table)
+        if not (folder_name := self.tables[table.name].get("folder_name")):
+            return self.read(table)
+        if not paths:
+            return rows.withColumn(folder_name, F.lit(None).cast("int"))
+        # The folders of one table lie under several writes, which Spark would take for several tables.
+        reader = self.spark.read.options(basePath=f"{self.location}/tables", ignoreInvalidPartitionPaths="true")
+        return reader.schema(f"{rows.schema.toDDL()}, {folder_name} int").parquet(*paths)
+
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """Scan only those folders of a table that ``rows`` would be stored in."""
         return self.read(table, _folders_of(rows, table) if self.paths(table) else None)
 
+    def find(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, read from their folders alone and filtered in the scan by the first key."""
+        return matching(narrowed(self.read_near(table, keys), keys, keys.columns[0]), keys)
+
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         columns = self.tables[table.name]["columns"]
         if paths:
@@ -100,16 +117,16 @@ class Draft(Release):
     def create(self, *tables: Table) -> None:
         """Add the declared tables, empty, unless they exist."""
         for table in tables:
-            self.tables.setdefault(table.name, _entry(table, table.columns.items(), folders=[]))
+            self.tables.setdefault(table.name, _entry(table, declared(self.spark, table).columns.items(), folders=[]))
 
     def drop(self, *tables: Table) -> None:
         """Leave the tables, and those that belong to them, out of this release. Their files stay."""
         names = {table.name for table in tables}
         self.tables = {name: entry for name, entry in self.tables.items() if not {name, entry["belongs_to"]} & names}
 
-    def write(self, table: Table, rows: DataFrame, in_order: bool = False) -> DataFrame:
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._store(table, rows, kept=[], in_order=in_order)
+        return self._store(table, rows, kept=[])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones, and return the added ones as stored."""
@@ -131,27 +148,22 @@ class Draft(Release):
     def merge(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match ``keys`` on its columns, and insert ``rows``.
 
-        Only folders that lose a row are rewritten, and without a shuffle if the keys are few. ``keys`` is read
-        several times, so it should be cheap to scan; for a sorted table it must be one or two integers.
+        The keys must have the columns that the table's folders go by. Only the folders that they name are read and
+        rewritten. They are read several times, so they should be cheap to scan, and be a few integers wide.
         """
         self.create(table)
-        if not self.paths(table):
-            self.append(table, rows)
-            return
-        keys, stay_in_order = broadcast_if_few(keys) if table.layout.sort_by else (keys, False)
-        losing = _folders_of(matching(self.read(table), keys), table)
-        folders = self.tables[table.name]["folders"]
-        kept = [] if losing is None else [folder for folder in folders if _folder_value(folder) not in losing]
-        staying = not_matching(self.read(table, losing), keys)
-        arriving = clustered(cast_to(rows, table), table.layout) if stay_in_order else cast_to(rows, table)
-        self._store(table, staying.unionByName(arriving), kept, in_order=stay_in_order)
-
-    def _store(self, table: Table, rows: DataFrame, kept: list[str], in_order: bool = False) -> DataFrame:
+        losing = _folders_of(keys, table) if self.paths(table) else ()
+        kept = [folder for folder in self.tables[table.name]["folders"] if not _may_hold(folder, losing)]
+        if self.paths(table, losing):
+            rows = not_matching(self.read(table, losing), broadcast_if_few(keys)).unionByName(cast_to(rows, table))
+        self._store(table, rows, kept)
+
+    def _store(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
         rows = cast_to(rows, table)
         if kept and dict(rows.dtypes) != dict(self.tables[table.name]["columns"]):
             raise SchemaMismatch(f"{table.name} has the columns {self.columns(table)}, not {rows.dtypes}")
         folder = f"tables/{table.name}/{uuid4().hex}"
-        write_clustered(rows, f"{self.location}/{folder}", table.layout, in_order)
+        write_clustered(rows, f"{self.location}/{folder}", table.layout)
         written = [folder]
         if table.layout.folder_name:
             written = [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.location}/{folder}")]

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.concurrency import run_together
 from starloom.functions.dates import date_key
-from starloom.model import Layout, LoadWindow, Table
+from starloom.model import LoadWindow, Table, id_blocks
 from starloom.plans.postings import staged
-from starloom.plans.schema import JOB_BLOCK, LOAD_YEAR
+from starloom.plans.schema import LOAD_YEAR
 from starloom.sources.parquet import stream_table
 from starloom.sources.raw import JOB_POSTINGS, JOB_SKILLS
 from starloom.sources.warehouse import Draft, Warehouse, create_warehouse
 from starloom.streaming.sink import start_stream
 
-_BY_JOB = Layout(folder_name="job_block", folder_by=JOB_BLOCK)
+_BY_JOB = id_blocks("job_id")
 
 HELD_DAYS = Table("held_posting_days", {"job_id": "bigint", "date_key": "int"}, layout=_BY_JOB)
 HELD_LINKS = Table("held_skill_links", {"job_id": "bigint", "skill_key": "bigint"}, layout=_BY_JOB)

@@ -8,39 +8,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model import Layout, LoadWindow, Table
 from starloom.operators.duplicates import originals_only
-from starloom.operators.joins import matching
 from starloom.plans.postings import ADVERT, fingerprinted, same_advert
 from starloom.plans.schema import LOAD_YEAR
 from starloom.sources.parquet import stream_table
 from starloom.sources.raw import JOB_POSTINGS
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Warehouse, create_warehouse
 from starloom.streaming.sink import start_stream
 
 _SHOWN = {"company_id": "bigint", "job_title": "string"}
 _POSTING = {**dict.fromkeys(ADVERT, "bigint"), "job_id": "bigint", "date_posted": "date", **_SHOWN}
 _BY_MONTH = Layout(folder_name="month", folder_by="year(date_posted) * 100 + month(date_posted)")
+_BY_FINGERPRINT = Layout(sort_by=ADVERT, folder_name="bucket", folder_by=f"shiftrightunsigned({ADVERT[0]}, 58)")
 
 SEEN_POSTINGS = Table("seen_postings", _POSTING, layout=_BY_MONTH)
 # One row per advert: its original posting, the days it was posted on, and its number of postings.
-ADVERTS = Table("adverts", {**_POSTING, "days": "array<date>", "postings": "bigint"}, layout=_BY_MONTH)
+ADVERTS = Table("adverts", {**_POSTING, "days": "array<date>", "postings": "bigint"}, layout=_BY_FINGERPRINT)
 
 
 def track_adverts(draft: Draft, postings: DataFrame) -> None:
     """Fold fingerprinted postings that were not seen before into the rows of their adverts.
 
     A stored row competes with the new postings for being the original, so an older posting that comes late
-    takes that place. The advert's earlier postings are never read again.
+    takes that place. The advert's earlier postings are never read again. Only the buckets of the arriving
+    adverts are searched, and only those in which one was known are rewritten.
     """
     draft.create(ADVERTS)
     unseen = draft.append_unseen(SEEN_POSTINGS, postings, [*ADVERT, "date_posted", "job_id"])
-    touched = unseen.select(*ADVERT).distinct()
+    known = materialize(draft.find(ADVERTS, unseen.select(*ADVERT).distinct()))
     arrivals = unseen.withColumns({"days": F.array("date_posted"), "postings": F.lit(1)})
-    per_day = arrivals.unionByName(matching(draft.read(ADVERTS), touched)).select(
-        "*", F.posexplode("days").alias("place", "day")
-    )
+    per_day = arrivals.unionByName(known).select("*", F.posexplode("days").alias("place", "day"))
     days = F.sort_array(F.collect_set("day")).alias("days")
     counted_once = F.sum(F.when(F.col("place") == 0, F.col("postings"))).alias("postings")
-    draft.merge(ADVERTS, touched, originals_only(per_day, same_advert(*_SHOWN), days, counted_once))
+    draft.merge(ADVERTS, known.select(*ADVERT), originals_only(per_day, same_advert(*_SHOWN), days, counted_once))
 
 
 def start_advert_tracking(

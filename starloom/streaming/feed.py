@@ -10,9 +10,9 @@ from starloom.model import Layout, Table
 from starloom.operators.joins import flag_matching
 from starloom.plans.incremental.merge import FACT_DELIVERIES, merge_feed, postings_with_delivery
 from starloom.plans.postings import CONTENT, SALARIES
-from starloom.plans.schema import EXTRACTED, FACT
+from starloom.plans.schema import BRIDGE, EXTRACTED, FACT
 from starloom.sources.parquet import read_table, stream_table
-from starloom.sources.raw import COMPANIES, POSTING_FEED
+from starloom.sources.raw import COMPANIES, FEED_SKILLS, POSTING_FEED
 from starloom.sources.warehouse import Draft, Warehouse, create_warehouse
 from starloom.streaming.sink import start_stream
 
@@ -96,15 +96,26 @@ def stream_quality_monitor(spark: SparkSession, source_dir: str, warehouse_dir:
     return warehouse.read(FEED_QUALITY)
 
 
-def start_upsert(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Merge each micro-batch of a feed stream into the fact and its dimensions."""
-    return start_stream(feed, warehouse, "warehouse_upsert", merge_feed, every)
+def start_upsert(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None, skills_dir: str | None = None
+) -> StreamingQuery:
+    """Merge each micro-batch of a feed stream into the warehouse.
+
+    A warehouse with a bridge needs ``skills_dir``, the folder of ``feed_skills``. It is listed anew for every batch,
+    so a delivery's skills must arrive there before the delivery does.
+    """
+
+    def upsert(draft: Draft, batch: DataFrame) -> None:
+        has_skills = BRIDGE in draft and skills_dir
+        merge_feed(draft, batch, read_table(batch.sparkSession, skills_dir, FEED_SKILLS) if has_skills else None)
+
+    return start_stream(feed, warehouse, "warehouse_upsert", upsert, every)
 
 
 def stream_warehouse_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep a fact and its dimensions current from the streaming feed alone, and read the fact back."""
     tables = [*(dimension.table for dimension in EXTRACTED), FACT, FACT_DELIVERIES]
     warehouse = create_warehouse(spark, tables, warehouse_dir)
-    start_upsert(stream_table(spark, source_dir, POSTING_FEED), warehouse).awaitTermination()
+    start_upsert(stream_table(spark, source_dir, POSTING_FEED), warehouse, skills_dir=source_dir).awaitTermination()
     postings = postings_with_delivery(warehouse.latest())
     return postings.select("job_key", "job_id", "delivery_id", "date_posted", *CONTENT)

@@ -28,6 +28,13 @@ def test_a_refusal_ends_with_its_reason(spark, tmp_path):
         main(["run", "company_dimension", "--source", str(tmp_path)])
 
 
+def test_a_missing_table_ends_without_a_traceback(spark, warehouse):
+    with pytest.raises(SystemExit, match="has no table"):
+        main(["audit", "--warehouse", warehouse.location])
+    with pytest.raises(SystemExit, match="only a repaired star"):
+        main(["flatten", "--warehouse", warehouse.location])
+
+
 def test_the_life_of_a_warehouse(spark, example, warehouse, tmp_path_factory):
     def result(*arguments: str) -> list[tuple]:
         output = str(tmp_path_factory.mktemp("output") / "result")

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from shutil import copytree, ignore_patterns
+
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.jobs import JOBS
 from starloom.operators.constraints import enforce_constraints
+from starloom.operators.ranking import latest_rows
 from starloom.plans.incremental import companies, merge, summary
 from starloom.plans.incremental.links import SKILL_LINKS, store_links, sync_links
 from starloom.plans.loading.dimensions import company_dimension
-from starloom.plans.loading.populate import populate, postings_with_skills
+from starloom.plans.loading.populate import QUARANTINED_LINKS, QUARANTINED_POSTINGS, populate, postings_with_skills
 from starloom.plans.postings import raw_postings, read_sources
 from starloom.plans.repair.duplicates import repair_duplicates
 from starloom.plans.schema import COMPANY_DIM, FACT, JOB_TITLE_DIM, STAR_TABLES
 from starloom.sources.parquet import read_table
 from starloom.sources.raw import COMPANIES, COMPANY_CHANGES, FEED_SKILLS, JOB_POSTINGS, JOB_SKILLS, POSTING_FEED
+from starloom.sources.warehouse import Warehouse
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -22,6 +27,7 @@ from tests.support import (
     company,
     delivery,
     frame,
+    links,
     posting,
     query,
     rows_of,
@@ -50,10 +56,49 @@ def test_the_whole_star_follows_the_feed_and_keeps_its_constraints(spark, awkwar
     release = warehouse.latest()
     assert_matches_sql(postings_with_skills(release, "original_posting"), merge.warehouse_feed_refresh, awkward)
     enforce_constraints(release.read_all(STAR_TABLES))
+
+    latest = latest_rows(read_table(spark, awkward, POSTING_FEED), ["job_id"], ["received_at", "delivery_id"])
+    standing, sources = latest.where("NOT withdrawn"), read_sources(spark, awkward)
+    postings, job_skills = (
+        old.join(latest, "job_id", "left_anti").unionByName(new.select(*old.columns))
+        for old, new in [(sources.postings, standing), (sources.links, standing.join(skills, "delivery_id"))]
+    )
+    afresh = Warehouse(spark)
+    populate(afresh, sources._replace(postings=postings, links=job_skills))
+    for quarantine in (QUARANTINED_POSTINGS, QUARANTINED_LINKS):
+        assert rows_of(release.read(quarantine)) == rows_of(afresh.read(quarantine)) != []
     with pytest.raises(ValueError, match="needs the skills"), warehouse.transaction() as draft:
         merge.merge_feed(draft, frame(spark, POSTING_FEED, []))
 
 
+@pytest.mark.parametrize(
+    "name, changes",
+    [
+        ("bridge_incremental_sync", POSTING_FEED),
+        ("repost_flag_refresh", POSTING_FEED),
+        ("monthly_summary_refresh", POSTING_FEED),
+        ("company_overwrite_upsert", COMPANY_CHANGES),
+    ],
+)
+def test_a_job_run_after_each_batch_returns_what_one_run_does(spark, awkward, tmp_path, warehouse, name, changes):
+    arriving = copytree(awkward, str(tmp_path / "arriving"), ignore=ignore_patterns(f"{changes.name}.parquet"))
+    for rows in shuffled_batches(awkward, changes, 3):
+        add_file(arriving, changes, rows)
+        result = JOBS[name](spark, arriving, warehouse.location)
+    assert_matches_sql(result, JOBS[name], awkward)
+
+
+def test_a_link_that_comes_back_is_kept_under_its_key(spark, example, warehouse):
+    def synced(*deliveries: dict) -> list[tuple]:
+        add_file(example, POSTING_FEED, deliveries)
+        return rows_of(JOBS["bridge_incremental_sync"](spark, example, warehouse.location))
+
+    add_file(example, FEED_SKILLS, links({1: [9], 2: [1]}, owner="delivery_id"))
+    assert synced(delivery(1, "2023-04-01", posting(1))) == [(1, 1, "delete"), (1, 2, "delete"), (1, 9, "insert")]
+    assert synced(delivery(2, "2023-04-02", posting(1))) == [(1, 1, "keep"), (1, 2, "delete")]
+    assert rows_of(warehouse.read(SKILL_LINKS).where("job_id = 1")) == [(1, 1, 1)]
+
+
 def test_a_merge_touches_only_its_months_and_never_reuses_a_key(spark, example, warehouse):
     def merged(*deliveries: dict) -> list[tuple]:
         add_file(example, POSTING_FEED, deliveries)

@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from decimal import Decimal
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.errors import ConstraintViolation
+from starloom.cli import main
+from starloom.errors import ConstraintViolation, SchemaMismatch
+from starloom.operators import joins
 from starloom.operators.integrity import row_counts
+from starloom.operators.star import drill_through
 from starloom.operators.temporal import unknown_member_count
 from starloom.plans.auditing.audit import AUDIT_REPORT
 from starloom.plans.exploration.profile import PROFILE_REPORT
 from starloom.plans.loading.end_to_end import STAGES, build_summary, run_build
-from starloom.plans.loading.facts import warehouse_clustered_write
+from starloom.plans.loading.facts import warehouse_clustered_write, write_postings
 from starloom.plans.loading.gate import VIOLATIONS, gate_candidates, strict_load
 from starloom.plans.loading.populate import QUARANTINED_LINKS, QUARANTINED_POSTINGS, populate
 from starloom.plans.loading.rejects import REJECTED_LINKS, REJECTED_POSTINGS, warehouse_load_rejects
-from starloom.plans.postings import read_sources
+from starloom.plans.postings import SALARIES, raw_postings, read_sources
+from starloom.plans.repair.duplicates import repair_duplicates
 from starloom.plans.schema import BRIDGE, FACT, LOAD_YEAR, STAR_TABLES
-from starloom.plans.stored import stored_window
+from starloom.plans.stored import stored_star, stored_window
 from starloom.sources.raw import COMPANIES, JOB_POSTINGS, JOB_SKILLS
+from starloom.sources.warehouse import Warehouse
 from tests.support import add_file, company, frame, links, nulls_last, posting, rows_of, settings, tuples_of
 
 FAULTY = {
@@ -86,20 +94,58 @@ def test_rejected_rows_are_stored_whole(spark, example, warehouse):
     ]
 
 
-def test_files_hold_disjoint_sorted_ranges_and_a_month_is_read_alone(spark, data_dir, warehouse):
-    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.minPartitionNum": "64"}
-    with settings(spark, many_files):
-        warehouse_clustered_write(spark, data_dir, warehouse.location)
-    release = warehouse.latest()
+def assert_disjoint_sorted_files(release) -> None:
     for table in (FACT, BRIDGE):
         stored = [pq.ParquetFile(path.removeprefix("file://")).read() for path in release.read(table).inputFiles()]
         files = sorted([nulls_last(row) for row in tuples_of(each.select(table.layout.sort_by))] for each in stored)
-        assert len(files) > 4
+        assert len(files) > 16
         assert [(a, b) for a, b in pairwise(row for rows in files for row in rows) if a >= b] == []
 
+
+def test_files_hold_disjoint_sorted_ranges_and_a_month_is_read_alone(spark, data_dir, warehouse, monkeypatch, capsys):
+    many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    with settings(spark, many_ranges):
+        warehouse_clustered_write(spark, data_dir, warehouse.location)
+        release = warehouse.latest()
+        assert_disjoint_sorted_files(release)
+        for broadcast_limit in (0, 1_000_000):
+            monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+            with warehouse.transaction() as draft:
+                repair_duplicates(draft)
+            assert_disjoint_sorted_files(warehouse.latest())
+            warehouse.restore(release)
+
     february = release.read(FACT, folders=[202302])
     assert all("/month=202302/" in path for path in february.inputFiles())
     assert rows_of(february) == rows_of(release.read(FACT).where("date_key BETWEEN 20230201 AND 20230228"))
+    # The other months are corrupted on purpose: a query that opened one of their files would fail.
+    for path in set(release.read(FACT).inputFiles()) - set(february.inputFiles()):
+        Path(path.removeprefix("file://")).write_bytes(b"not Parquet")
+    drilled = drill_through(stored_star(release), ["job_key"], F.col("month") == 202302)
+    assert rows_of(drilled) == rows_of(february, "job_key")
+    main(["sql", f"SELECT count(job_id) FROM {FACT.name} WHERE month = 202302", "--warehouse", warehouse.location])
+    assert str(february.count()) in capsys.readouterr().out
+
+
+def test_a_build_starts_anew_when_told_to_or_when_its_sources_changed_during_a_stop(spark, example, warehouse):
+    assert run_build(warehouse, example, stop_after="profile") == ["profile"]
+    assert run_build(warehouse, example, stop_after="dimensions", restart=True) == list(STAGES)[:3]
+    add_file(example, JOB_POSTINGS, [posting(50, job_title="Never seen before")])
+    assert run_build(warehouse, example) == list(STAGES)
+    assert {(FACT.name, 9, 7, 1), ("job_title_dim", 5, 5, 0)} <= set(rows_of(build_summary(warehouse.latest())))
+
+
+def test_wider_salaries_load_once_their_type_is_declared(spark, example, warehouse, tmp_path):
+    exact = Decimal("12345678901234567890.123456")
+    wide = raw_postings(spark, example).withColumns(dict.fromkeys(SALARIES, F.lit(exact).cast("decimal(30,6)")))
+    wide.write.parquet(str(tmp_path / "job_postings.parquet"))
+    with pytest.raises(SchemaMismatch, match="salary_year_avg"):
+        raw_postings(spark, str(tmp_path))
+    session = spark.newSession()
+    session.conf.set("spark.starloom.salaryType", "DECIMAL(30, 6)")
+    with Warehouse(session, warehouse.location).transaction() as draft:
+        write_postings(draft, raw_postings(session, str(tmp_path)))
+    assert rows_of(warehouse.read(FACT), *SALARIES) == [(exact, exact)] * 8
 
 
 def test_a_build_resumes_where_it_failed_and_readers_never_see_it_half_done(spark, example, warehouse, monkeypatch):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.errors import ReconciliationError
-from starloom.operators import joins, mutations
+from starloom.jobs import JOBS
+from starloom.operators import duplicates, joins, mutations
 from starloom.operators.constraints import enforce_constraints
 from starloom.plans.auditing import audit
 from starloom.plans.auditing.reconciliation import warehouse_source_reconciliation
@@ -17,13 +21,23 @@ from starloom.plans.loading.facts import build_warehouse
 from starloom.plans.postings import CONTENT, read_sources
 from starloom.plans.repair.duplicates import DELETED_LINKS, DELETED_POSTINGS, deleted_link_report, repair_duplicates
 from starloom.plans.repair.relocation import repost_flag_relocation
-from starloom.plans.reporting.flat_view import bi_postings_view
+from starloom.plans.reporting.flat_view import bi_postings_view, publish_flat_star
 from starloom.plans.schema import BRIDGE, FACT, JOB_PROFILE_DIM, JOB_TITLE_DIM, SKILLS_DIM, STAR_TABLES
 from starloom.plans.stored import stored_postings
-from starloom.sources.raw import FEED_SKILLS, POSTING_FEED
+from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, POSTING_FEED
 from starloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, frame, rows_of, withdrawal
-from tests.worked_example import write_worked_example
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    company,
+    delivery,
+    frame,
+    posting,
+    rows_of,
+    withdrawal,
+    write_sources,
+)
+from tests.worked_example import POSTINGS, write_worked_example
 
 
 @pytest.fixture(scope="module")
@@ -140,7 +154,44 @@ def test_reconciliation_sees_lost_doubled_and_misattributed_postings(spark, sour
     ]
 
 
-def test_the_flat_table_comes_from_a_repaired_star_without_the_sources(spark, sources, warehouse, tmp_path):
+def test_the_flat_table_comes_from_a_repaired_star_without_the_sources(sources, warehouse):
+    repair(warehouse)
+    assert_matches_sql(publish_flat_star(warehouse), bi_postings_view, sources)
+
+
+def test_the_reporting_view_has_all_source_postings_whatever_the_warehouse_holds(spark, example, warehouse):
     repair(warehouse)
-    from_star = bi_postings_view(spark, str(tmp_path / "absent"), warehouse.location)
-    assert_matches_sql(from_star, bi_postings_view, sources)
+    add_file(example, JOB_POSTINGS, [posting(50, company_id=77)])
+    flat = bi_postings_view(spark, example, warehouse.location)
+    assert rows_of(flat.where("job_id = 50"), "company_name") == [("Unknown",)]
+    assert_matches_sql(flat, bi_postings_view, example)
+
+
+@pytest.mark.parametrize(
+    "module, name, broken, figures",
+    [
+        (duplicates, "repeated_groups", lambda real: lambda rows, same: real(rows.limit(0), same), (6, 8)),
+        (mutations, "delete_keys", lambda real: lambda rows, keys: real(rows, keys.limit(1)), (6, 7)),
+        (duplicates, "duplicate_totals", lambda real: lambda rows, same: real(rows.limit(0), same), (8, 6)),
+    ],
+)
+def test_a_faulty_deletion_or_prediction_shows(spark, sources, monkeypatch, module, name, broken, figures):
+    monkeypatch.setattr(module, name, broken(getattr(module, name)))
+    assert rows_of(JOBS["delete_reconciliation"](spark, sources), "expected_rows", "actual_rows") == [figures]
+
+
+SINGLE_CHECKS = """company_density densest_company_postings densest_company_countries duplicate_business_keys
+    same_day_duplicate_groups duplicate_spans duplicate_span_summary same_day_delete_list delete_reconciliation"""
+
+
+def test_single_checks_on_a_stored_star_follow_a_merge(spark, warehouse, tmp_path):
+    arrivals = [posting(job_id, "2023-06-01", company_id=2, job_country="Lemuria") for job_id in (30, 31)]
+    feed = [withdrawal(1, "2024-01-01", 1), *(delivery(row["job_id"], "2024-01-01", row) for row in arrivals)]
+    with warehouse.transaction() as draft:
+        merge_feed(draft, frame(spark, POSTING_FEED, feed), frame(spark, FEED_SKILLS, []))
+    merged = write_sources(tmp_path, job_postings=[*POSTINGS[1:], *arrivals], companies=[company(1), company(2, None)])
+
+    def compare(job) -> None:
+        assert_matches_sql(job(spark, "no sources", warehouse.location), job, merged)
+
+    run_together(spark, *[partial(compare, JOBS[name]) for name in SINGLE_CHECKS.split()])

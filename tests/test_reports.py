@@ -11,8 +11,19 @@ from starloom.concurrency import run_together
 from starloom.jobs import JOBS
 from starloom.model import Table
 from starloom.operators.integrity import row_counts
-from starloom.sources.raw import JOB_SKILLS
-from tests.support import add_file, links, rows_of
+from starloom.sources.raw import COMPANY_CHANGES, JOB_SKILLS, POSTING_FEED
+from tests.support import (
+    add_file,
+    change,
+    company,
+    delivery,
+    links,
+    moment,
+    posting,
+    rows_of,
+    withdrawal,
+    write_sources,
+)
 
 BY_HAND = {
     "duplicate_span_summary": [(21, 21, 21, 21.0, 21.0)],
@@ -44,6 +55,75 @@ def test_worked_example(spark, example, name):
     assert rows_of(JOBS[name](spark, example)) == BY_HAND[name]
 
 
+def test_cube_subtotals_by_hand(spark, example):
+    cube = JOBS["postings_cube"](spark, example)
+    assert cube.count() == 16
+    assert rows_of(cube.where("job_title_short IS NULL AND year_quartal IS DISTINCT FROM '2023/Q4'")) == [
+        ("Arcadia", None, "2023/Q1", 4, 0, 2, 100002.5),
+        ("Arcadia", None, None, 5, 0, 2, 100002.5),
+        ("Unknown", None, "2023/Q1", 1, 0, 1, None),
+        ("Unknown", None, None, 1, 0, 1, None),
+        (None, None, "2023/Q1", 5, 0, 2, 100002.5),
+        (None, None, None, 6, 0, 2, 100002.5),
+    ]
+
+
+def test_skill_reports_by_hand(spark, example):
+    # The originals are 3, 5 and 6 in March, and 8 and 11, which have no skills.
+    add_file(example, JOB_SKILLS, links({5: [1, 2], 6: [1, 77]}))
+    assert rows_of(JOBS["top_skills_by_role"](spark, example)) == [
+        ("Engineer", 1, 1, "skill 1", 3, 3 / 5),
+        ("Engineer", 2, 2, "skill 2", 1, 1 / 5),
+    ]
+    assert rows_of(JOBS["skill_salary_stats"](spark, example)) == [
+        (1, "skill 1", 3, 2, 100002.5, 100002.5),
+        (2, "skill 2", 1, 1, 100000.5, 100000.5),
+    ]
+    assert rows_of(JOBS["skill_monthly_demand"](spark, example).where("month IN (1, 3, 4)")) == [
+        (1, 1, 0, 0, 0, None),
+        (1, 3, 3, 2.5, 1, 0),
+        (1, 4, 0, 0, 0, 1),
+        (2, 1, 0, 0, 0, None),
+        (2, 3, 1, 0.5, 1 / 3, 0),
+        (2, 4, 0, 0, 0, 1 / 3),
+    ]
+
+
+def test_feed_reports_by_hand(spark, example):
+    back = delivery(2, "2023-04-02", posting(3))
+    feed = [withdrawal(1, "2023-03-05", 3), back, back, withdrawal(3, "2023-04-01", 4)]
+    add_file(example, POSTING_FEED, feed)
+    add_file(example, COMPANY_CHANGES, [change(1, "2023-03-09", company(2)), change(2, "2023-05-01", company(9))])
+    assert rows_of(JOBS["company_month_drill_across"](spark, example)) == [
+        (1, "2023/03", "Example Ltd", 4, 0, 0),
+        (1, "2023/04", "Example Ltd", 0, 1, 0),
+        (2, "2023/01", "Unknown", 1, 0, 0),
+        (2, "2023/03", "Unknown", 2, 0, 1),
+        (2, "2023/12", "Unknown", 1, 0, 0),
+        (9, "2023/05", "Unknown", 0, 0, 1),
+    ]
+    assert rows_of(JOBS["posting_lifecycle_snapshot"](spark, example).where("job_id IN (3, 4, 10)")) == [
+        (3, moment("2023-03-01 08:00"), 1, moment("2023-04-02"), True, None, None),
+        (4, moment("2023-03-22 09:00"), 0, None, False, moment("2023-04-01"), 10),
+        (10, None, 0, None, False, None, None),
+    ]
+
+
+def test_a_drop_is_shared_out_among_the_channels_by_hand(spark, tmp_path):
+    volumes = {"2023-06-01": "AAAAAABBBC", "2023-06-02": "BCC"}
+    postings = [
+        posting(place, day, company_id=place, job_via=via)
+        for day, channels in volumes.items()
+        for place, via in enumerate(channels)
+    ]
+    assert rows_of(JOBS["volume_drop_channels"](spark, write_sources(tmp_path, job_postings=postings))) == [
+        (date(2023, 6, 2), 1, "A", 6, 0, 6 / 8),
+        (date(2023, 6, 2), 2, "B", 3, 1, 2 / 8),
+        (date(2023, 6, 3), 1, "C", 2, 0, 2 / 3),
+        (date(2023, 6, 3), 2, "B", 1, 0, 1 / 3),
+    ]
+
+
 @pytest.mark.parametrize("name", ORDERS)
 def test_rows_come_in_the_promised_order(spark, awkward, name):
     ranks = [ORDERS[name](row) for row in JOBS[name](spark, awkward).collect()]

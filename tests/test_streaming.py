@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.jobs import JOBS
+from starloom.plans.schema import BRIDGE
 from starloom.sources import files
 from starloom.sources.parquet import stream_table
-from starloom.sources.raw import COMPANIES, JOB_POSTINGS, JOB_SKILLS, POSTING_FEED
+from starloom.sources.raw import COMPANIES, FEED_SKILLS, JOB_POSTINGS, JOB_SKILLS, POSTING_FEED
 from starloom.streaming.bridge import STREAMED_BRIDGE, start_bridge_load
 from starloom.streaming.feed import LANDED_DELIVERIES, stream_feed_landing
 from starloom.streaming.sink import start_stream
@@ -58,6 +59,14 @@ def test_neither_order_nor_restarts_change_the_result(spark, awkward, tmp_path,
     assert warehouse.latest() == caught_up
 
 
+def test_the_upsert_stream_keeps_a_bridge_too(spark, example, warehouse):
+    JOBS["warehouse_clustered_write"](spark, example, warehouse.location)
+    add_file(example, FEED_SKILLS, links({1: [1, 2]}, owner="delivery_id"))
+    add_file(example, POSTING_FEED, [delivery(1, "2023-04-01", posting(30))])
+    JOBS["stream_warehouse_upsert"](spark, example, warehouse.location)
+    assert rows_of(warehouse.read(BRIDGE))[-2:] == [(5, 9, 1), (6, 9, 2)]
+
+
 def test_deliveries_land_whole_in_the_folder_of_their_month(spark, tmp_path, warehouse):
     by_month = {
         202301: delivery(1, "2023-01-31 23:59", posting(1, salary="1.50")),
