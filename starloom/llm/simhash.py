@@ -172,9 +172,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each component of :func:`simhash_components`: the smallest id.
 
-    Where that id repeats, the hash of the text decides, and of rows equal in both any one stays.
+    Where that id repeats, the hash of the text decides, and of rows equal in both any one stays. The documents are
+    joined only to the keys of those that go, so they are not shuffled if Spark finds that list small enough.
     """
-    _, leaders = _grouped_documents(docs, shingle_words, max_distance, id_column, text_column)
-    key = unused_name(docs, "key")
-    distinct_rows = docs.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
-    return distinct_rows.join(leaders.select(F.col("first").alias(key)).distinct(), key, "left_semi").drop(key)
+    prints, leaders = _grouped_documents(docs, shingle_words, max_distance, id_column, text_column)
+    judged = lookup(prints.groupBy("key", "fingerprint").count(), leaders, ["fingerprint"])
+    key, stays = unused_name(docs, "key"), F.col("key") == F.col("first")
+    surplus = materialize(judged.where(~stays | (F.col("count") > 1)).select("key", stays).toDF(key, "one_stays"))
+
+    keyed, repeated = docs.withColumn(key, row_key(id_column, text_column)), surplus.where("one_stays")
+    kept = keyed.join(surplus, key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
