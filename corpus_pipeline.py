@@ -3,6 +3,10 @@
 Toxic documents go, one document of each group of near duplicates stays, credentials are masked, and the rest is
 packed. Each stage is written as Parquet and read again by the next, so a lost executor repeats only part of one stage.
 
+Every stage reads a null text as empty, takes long texts whole, passes extra columns through (the last drops them) and
+turns an empty table into an empty one. Repeated rows share their fate in the first stage, and the second keeps one of
+them, as it keeps one of all empty texts; ties go to the smallest id.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
 
@@ -11,7 +15,6 @@ from __future__ import annotations
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.llm.queries import corpus_toxicity_model, read_corpus_table, sequence_layout
 from starloom.llm.secrets import redact_secrets
@@ -33,7 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its credentials masked and ``n_chars`` counted again."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -202,10 +202,12 @@ def redact_secrets(
     detectors: Sequence[Detector] = DETECTORS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    length_column: str | None = None,
 ) -> DataFrame:
     """The same rows and columns, with every span of :func:`find_secrets` in the text replaced by ``mask``.
 
-    Spans that overlap or touch share one mask. A text without spans, a null one included, is left as it is.
+    Spans that overlap or touch share one mask, and ``length_column`` gets the new number of characters. A row
+    without spans, one with a null text included, is left as it is.
     """
     parts = _reported_parts(docs, reach, detectors, id_column, text_column)
     earlier = Window.partitionBy("key").orderBy("byte_start", "detector").rowsBetween(Window.unboundedPreceding, -1)
@@ -223,5 +225,6 @@ def redact_secrets(
         return F.array_join(F.array_append(between, F.substr(data, plan["rest"] + 1)).cast("array<string>"), mask)
 
     redacted = F.transform(F.array(whole_text(text_column).cast("binary")), spliced)[0]
-    text = F.when(plan.isNull(), named(text_column)).otherwise(redacted)
-    return _attach(docs, plans, name, id_column, text_column).withColumn(text_column, text).drop(name)
+    changes = {text_column: redacted} | ({length_column: F.length(redacted)} if length_column else {})
+    where_found = {column: F.when(plan.isNull(), named(column)).otherwise(new) for column, new in changes.items()}
+    return _attach(docs, plans, name, id_column, text_column).withColumns(where_found).drop(name)
