@@ -22,7 +22,8 @@ _FURNITURE_WORDS = frozenset(
     "popup promo promotion recommended related replies reply respond responses share sharing sidebar signup social "
     "sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
 )
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-comments" or "tag-social" describe an element's surroundings or topic, and give no word.
+_LABEL_WORD = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 _NEVER_WHOLE = frozenset("blockquote dl li ol table tbody tfoot thead tr ul".split())
 _CELLS_AND_PARAGRAPHS = PARAGRAPHS | {"td", "th", "tr"}
 
@@ -60,7 +61,7 @@ class _ScoredPage:
     def _furniture_layers(self) -> dict[Element, int]:
         """How many menus, adverts, comment threads and the like each element lies in.
 
-        A wrapper with a name like "has-sidebar" is told from a sidebar by holding the headline and a paragraph.
+        A wrapper with a name like "sidebar-layout" is told from a sidebar by holding the headline and a paragraph.
         """
         headlines = list(accumulate((block.owner.tag == "h1" for block in self.blocks), initial=0))
         prose = list(accumulate((b.owner.tag != "h1" and len(b.text) >= _PROSE_CHARS for b in self.blocks), initial=0))

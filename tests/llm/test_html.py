@@ -44,9 +44,10 @@ LAYOUTS = {
     "sections": (f"<article><section><p>{ONE * 9}</section><section><p>End</section></article>", f"{ONE * 9} End"),
     "headline beside": (f"<div><h1>News</h1><div class=text>{STORY}</div></div>", f"News {TOLD}"),
     "misleading wrapper": (
-        f"<form><div class=has-sidebar><div><h1>News</h1>{STORY}</div><div class=sidebar>{CHATTER}</div></div></form>",
+        f"<form><div class=sidebar-left><div><h1>News</h1>{STORY}</div><div class=sidebar>{CHATTER}</div></form>",
         f"News {TOLD}",
     ),
+    "topics as classes": (f"<article class='post has-comments tag-social'>{STORY}</article>", TOLD),
     "lists and quotes": (
         f"<div><p>Yes.<ul><li>{ONE}<li>{TWO}<li>{ONE}</ul><blockquote>So.</blockquote><pre>a\n  b</pre></div>",
         f"Yes. {ONE} {TWO} {ONE} So. a b",
