@@ -88,7 +88,7 @@ def build_graph_index(
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component, take no
     part. Rows that repeat id and vector count once. Other columns are ignored.
     """
-    rows, count = into_shards(_directed_vectors(vectors, id_column, vector_column), shard_rows)
+    rows, count = into_shards(_directed_vectors(vectors, id_column, vector_column), vectors.count(), shard_rows)
     vector_type = dict(rows.dtypes)["vector"]
     schema = f"dimensions int, shard long, node int, ids array<long>, vector {vector_type}, neighbours array<int>"
     shards = rows.repartition(tasks_for(rows, count), "dimensions", "shard").groupBy("dimensions", "shard")

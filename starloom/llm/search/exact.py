@@ -59,8 +59,8 @@ def exact_top_k(
     (3e9) that a score could overflow 64 bits. Rows that repeat id and vector count once, and different vectors
     under one query id share one ranking. Other columns are ignored, and an empty side gives an empty result.
     """
-    candidates, n_shards = into_shards(_scorable_vectors(vectors, id_column, vector_column), shard_rows)
-    asked = _scorable_vectors(queries, id_column, vector_column)
+    offered, asked = (_scorable_vectors(side, id_column, vector_column) for side in (vectors, queries))
+    candidates, n_shards = into_shards(offered, offered.count(), shard_rows)
     search = partial(_search_shard, k=k, leaf_rows=leaf_rows)
 
     wave = range(1)

@@ -38,9 +38,9 @@ def _dealt(rows: DataFrame, part: str, parts: int) -> DataFrame:
     return rows.withColumns({"dimensions": F.size("vector"), part: F.pmod(F.xxhash64("id", "vector"), parts)})
 
 
-def into_shards(vectors: DataFrame, shard_rows: int) -> Sharded:
-    """Shards of about ``shard_rows`` vectors at most."""
-    count = vectors.count() // shard_rows + 1
+def into_shards(vectors: DataFrame, n_rows: int, shard_rows: int) -> Sharded:
+    """Up to ``n_rows`` vectors in shards of about ``shard_rows`` at most."""
+    count = n_rows // shard_rows + 1
     return Sharded(_dealt(vectors, "shard", count), count)
 
 
