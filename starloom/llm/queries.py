@@ -6,6 +6,8 @@ real output is as large as the corpus, the report has a digest of it, by which t
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
 NEIGHBOURS = 20
 
+# DuckDB statements over the same tables that return what two of the reports do.
+EXACT_NEIGHBOURS_SQL = (files(__package__) / "exact_neighbours.sql").read_text(encoding="utf-8")
+WARC_ROUND_TRIP_SQL = (files(__package__) / "warc_round_trip.sql").read_text(encoding="utf-8")
+
 
 def read_corpus_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """Scan one table of the corpus folder."""
