@@ -39,7 +39,8 @@ def date_spine(spark: SparkSession, start: date, end: date, name: str = "day") -
     """One row for each day from ``start`` to ``end``, both included."""
     if start > end:
         raise ValueError(f"the calendar starts on {start}, after its end on {end}")
-    offsets = spark.range((end - start).days + 1, numPartitions=1)
+    days = (end - start).days + 1
+    offsets = spark.range(days, numPartitions=days // 100_000 + 1)
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
 
 

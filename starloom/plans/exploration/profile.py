@@ -51,9 +51,7 @@ def _metric(name: str, figures: DataFrame) -> DataFrame:
     return figures.toDF("subject", "value").select(F.lit(name).alias("metric"), "subject", "value")
 
 
-def _column_metrics(sources: Sources) -> DataFrame:
-    postings, described = sources.postings, [*TEXTS, *FLAGS]
-    nulls = profiling.null_counts(postings, described).drop("total_rows").toDF(*described)
+def _cardinalities(postings: DataFrame) -> DataFrame:
     places = list(LOCATION.attributes)
     cardinalities = union_all(
         [
@@ -63,25 +61,32 @@ def _column_metrics(sources: Sources) -> DataFrame:
         ]
     )
     kind = F.when(F.col("subject") == "location", "combinations").otherwise("distinct")
-    return union_all(
-        [
-            _metric("rows", row_counts(dict(zip(SOURCE_TABLES, sources)))),
-            _metric("nulls", to_long(nulls, "subject", "value")),
-            cardinalities.select(kind.alias("metric"), "subject", F.col("count").alias("value")),
-        ]
+    return cardinalities.select(kind.alias("metric"), "subject", F.col("count").alias("value"))
+
+
+def _write_small_domains(draft: Draft, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan, write the short titles and the profile combinations; return the latter and the null counts."""
+    described, small = [*TEXTS, *FLAGS], ["job_title_short", *PROFILE.attributes]
+    outlines = postings.withColumns({name: F.when(F.isnotnull(name), 1) for name in described if name not in small})
+    tally = materialize(profiling.value_counts(outlines, described))
+    combinations, _ = run_together(
+        draft.spark,
+        lambda: draft.write(COMBINATIONS, profiling.enumerate_combinations(tally, list(PROFILE.attributes))),
+        lambda: draft.write(SHORT_TITLES, profiling.value_counts(tally, ["job_title_short"], weight="row_count")),
     )
+    nulls = tally.agg(*[total(F.when(F.isnull(name), F.col("row_count"))).alias(name) for name in described])
+    return combinations, _metric("nulls", to_long(nulls, "subject", "value"))
 
 
 def write_profile(draft: Draft, sources: Sources) -> None:
     """Write the profile report, and beside it the lists that its figures come from."""
-    postings = sources.postings
-    column_metrics, combinations, duplicate_ids, duplicate_rows, *_ = run_together(
+    postings, sizes = sources.postings, _metric("rows", row_counts(dict(zip(SOURCE_TABLES, sources))))
+    column_metrics, (combinations, nulls), duplicate_ids, duplicate_rows, _ = run_together(
         draft.spark,
-        lambda: materialize(_column_metrics(sources)),
-        lambda: draft.write(COMBINATIONS, profiling.enumerate_combinations(postings, list(PROFILE.attributes))),
+        lambda: materialize(sizes.union(_cardinalities(postings))),
+        lambda: _write_small_domains(draft, postings),
         lambda: draft.write(DUPLICATE_IDS, _duplicate_ids(postings)),
         lambda: draft.write(DUPLICATE_ROWS, profiling.duplicate_rows(postings, ["job_id"])),
-        lambda: draft.write(SHORT_TITLES, profiling.value_counts(postings, ["job_title_short"])),
         lambda: draft.write(PREVIEW, _preview(sources)),
     )
     list_sizes = [
@@ -92,7 +97,7 @@ def write_profile(draft: Draft, sources: Sources) -> None:
             ("duplicate_groups", "other_columns", duplicate_rows),
         ]
     ]
-    draft.write(PROFILE_REPORT, union_all([column_metrics, *list_sizes]))
+    draft.write(PROFILE_REPORT, union_all([column_metrics, nulls, *list_sizes]))
 
 
 def source_profile_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.jobs import JOBS
+from starloom.model import Dimension, Table
 from starloom.operators import duplicates
-from starloom.operators.facts import build_bridge
+from starloom.operators.facts import build_bridge, lookup_keys
 from starloom.operators.graph import star_edges
 from starloom.operators.history import as_of_join
 from starloom.operators.joins import lookup, salted_lookup
@@ -28,12 +29,14 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 SAME = duplicates.Sameness(content=("owner",), day="day", row_id="id")
+OWNER = Dimension(Table("owners", primary_key="detail"), {"owner": "owner"})
 
 ON_A_HOT_KEY = {
     "classify": lambda rows, owners: duplicates.classify(rows, duplicates.repeated_groups(rows, SAME), SAME),
     "surplus_rows": lambda rows, owners: duplicates.surplus_rows(rows, SAME),
     "star_edges": lambda rows, owners: star_edges(rows, "id", ["owner"]),
     "build_bridge": lambda rows, owners: build_bridge(owners, rows, via="owner", member="detail", key="id"),
+    "lookup_keys": lambda rows, owners: lookup_keys(rows, {OWNER: owners}),
     "drill_through": lambda rows, owners: drill_through(Star(rows, {"owner": owners.distinct()}), ["id", "detail"]),
     "fence_outliers": lambda rows, owners: fence_outliers(rows, "id", ["owner"]),
     "as_of_join": lambda rows, owners: as_of_join(rows, owners, "owner", "day"),
