@@ -21,7 +21,7 @@ from starloom.llm.secrets import redact_secrets
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.toxicity.classifier import drop_toxic
 from starloom.session import build_session
-from starloom.sources.scratch import materialize, scratch_scope
+from starloom.sources.scratch import materialize, scratch_location, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +52,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of the corpus folder ``sf_dir``, and return the last one's result."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of the corpus folder ``sf_dir``, and return the last one's result.
+
+    That is stored in the new folder ``output``, by default in the shared folder. The earlier tables are removed.
+    """
+    docs, location = read_corpus_table(spark, sf_dir, "documents"), output or scratch_location(spark, "layout")
+    *filters, (_, last) = STAGES
+    with scratch_scope(spark):
+        for _, stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(location)
+    return spark.read.parquet(location)
 
 
 def main() -> None:
@@ -65,9 +71,7 @@ def main() -> None:
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the layout of the sequences")
     arguments = parser.parse_args()
-    spark = build_session("corpus-pipeline")
-    with scratch_scope(spark):
-        run(spark, arguments.corpus).write.parquet(arguments.output)
+    run(build_session("corpus-pipeline"), arguments.corpus, arguments.output)
 
 
 if __name__ == "__main__":
