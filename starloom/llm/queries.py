@@ -17,7 +17,7 @@ from starloom.llm.search.approximate import build_graph_index, search_graph_inde
 from starloom.llm.search.exact import exact_top_k, quantized
 from starloom.llm.secrets import BASE_DETECTORS, find_secrets
 from starloom.llm.simhash import simhash_components
-from starloom.llm.tokens.bpe import decode_ids, encode_texts
+from starloom.llm.tokens.bpe import encode_and_decode
 from starloom.llm.tokens.counts import count_tokens
 from starloom.llm.tokens.vocabulary import tokenizer_file
 from starloom.llm.toxicity.classifier import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
@@ -97,15 +97,13 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded text."""
-    docs, tokenizer = read_corpus_table(spark, corpus_dir, "documents"), tokenizer_file(BYTE_TOKENIZER)
-    encoded = encode_texts(docs, tokenizer, keep=["doc_id"]).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-        }
+    docs = read_corpus_table(spark, corpus_dir, "documents")
+    return encode_and_decode(docs, tokenizer_file(BYTE_TOKENIZER), keep=["doc_id"]).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = decode_ids(encoded, tokenizer, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def _listed(spans: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm import ragged
@@ -39,3 +40,16 @@ def decode_ids(
     """
     codec = load_codec(tokenizer)
     return with_computed(rows, named(ids_column), lambda ids: [codec.decode(ids)], "decoded string", keep, 1 << 20)
+
+
+def encode_and_decode(
+    docs: DataFrame, tokenizer: str, text_column: str = "text", keep: Sequence[str] | None = None
+) -> DataFrame:
+    """:func:`encode_texts`, then :func:`decode_ids`, in one Python process per task instead of two."""
+    codec = load_codec(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids = ragged.list_rows(*codec.encode(texts))
+        return [ids, codec.decode(ids)]
+
+    return with_computed(docs, whole_text(text_column), there_and_back, "ids array<int>, decoded string", keep)
