@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import any_of
 from starloom.llm.columns import named, row_key, unused_name, whole_text
 from starloom.sources.scratch import materialize
 
@@ -25,7 +26,8 @@ class Detector:
     """A Java regular expression whose group 1 is the part itself and ends the match.
 
     Matches are leftmost and do not overlap. Those whose part is shorter than ``shortest``, or does not match
-    ``confirm``, are dropped afterwards.
+    ``confirm``, are dropped afterwards. Every match holds one of the literal ``clues``, which are far cheaper to
+    look for, so the expression runs only on texts that have one.
     """
 
     kind: str
@@ -34,41 +36,53 @@ class Detector:
     strong: bool = False
     shortest: int = 1
     confirm: str = ""
+    clues: tuple[str, ...] = ("",)
 
 
-_ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _SERVICE_SCHEMES = "postgres|postgresql|mysql|mariadb|sqlserver|mongodb|srv|rediss?|amqps?|s3a?|s?ftp|ssh|smtps?|ldaps?"
+_WORD_START = r"(?<![A-Za-z])"
+
+
+def _assignment(kind: str, role: str, name: str, value: str, **rules: object) -> Detector:
+    """A detector of ``name = value`` or ``name: value``, either of them possibly quoted."""
+    return Detector(kind, role, rf"""{name}["']?\x20*[:=]\x20*["']?{value}""", clues=(":", "="), **rules)
+
+
+def _in_url(kind: str, role: str, after_scheme: str) -> Detector:
+    return Detector(kind, role, f"://{after_scheme}", clues=("://",))
+
 
 BASE_DETECTORS = (
-    Detector("assign", SECRET, rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", True, 6),
-    Detector("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})", True),
-    Detector("hex", SECRET, r"([0-9a-f]{24,})", True),
+    _assignment(
+        "assign", SECRET, "(?i:password|passwd|secret|token|api_?key)", "([A-Za-z0-9+/_.=-]+)", strong=True, shortest=6
+    ),
+    Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})", strong=True, clues=("AKIA",)),
+    Detector("hex", SECRET, "([0-9a-f]{24,})", strong=True),
 )
 DETECTORS = (
     *BASE_DETECTORS,
-    Detector("hinted_secret", SECRET, rf"(?<![A-Za-z])(?i:pass|passphrase|pwd?|auth){_ASSIGNED}([^\s\"',;&]{{4,}})"),
-    Detector("url_password", SECRET, r"://[^\s:/@]*+:([^\s/@]++)(?=@)"),
+    _assignment("hinted_secret", SECRET, f"{_WORD_START}(?i:pass|passphrase|pwd?|auth)", r"""([^\s"',;&]{4,})"""),
+    _in_url("url_password", SECRET, r"[^\s:/@]*+:([^\s/@]++)(?=@)"),
     Detector(
         "opaque_secret",
         SECRET,
-        r"(?<![A-Za-z0-9+/_.-])([A-Za-z0-9+][A-Za-z0-9+/_-]{29,}+=?=?)",
-        confirm=r"^(?=.*[a-z][A-Z])(?=.*[A-Z][A-Z0-9])(?=.*[0-9][A-Za-z])",
+        "(?<![A-Za-z0-9+/_.-])([A-Za-z0-9+][A-Za-z0-9+/_-]{29,}+=?=?)",
+        confirm="^(?=.*[a-z][A-Z])(?=.*[A-Z][A-Z0-9])(?=.*[0-9][A-Za-z])",
     ),
-    Detector(
-        "account",
-        IDENTIFIER,
-        rf"(?<![A-Za-z])(?i:user(?:[_ ]?(?:name|id))?|uid|login|(?:client|key)_?id){_ASSIGNED}([\w.@+-]{{2,}})",
+    _assignment(
+        "account", IDENTIFIER, f"{_WORD_START}(?i:user(?:[_ ]?name)?|uid|login|(?:user|client|key)_?id)", r"([\w.@+-]+)"
     ),
-    Detector("url_account", IDENTIFIER, r"://([^\s:/@]++)(?=:[^\s/@]++@)"),
-    Detector(
+    _in_url("url_account", IDENTIFIER, r"([^\s:/@]++)(?=:[^\s/@]++@)"),
+    _in_url(
         "service_url",
         ENDPOINT,
-        rf"://(?:[^\s/@]*+@|(?<=(?:{_SERVICE_SCHEMES})://)|(?=(?:api|s3)[.-]|[\w.-]++:\d))([\w.-]++(?::\d++)?)",
+        rf"(?:[^\s/@]*+@|(?<=(?:{_SERVICE_SCHEMES})://)|(?=(?:api|s3)[.-]|[\w.-]++:\d))([\w.-]++(?::\d++)?)",
     ),
-    Detector(
+    _assignment(
         "host",
         ENDPOINT,
-        rf"(?<![A-Za-z])(?i:host(?:name)?|server|endpoint){_ASSIGNED}(?:https?://)?([\w-]++\.[\w.-]++(?::\d++)?)",
+        f"{_WORD_START}(?i:host(?:name)?|server|endpoint)",
+        r"(?:https?://)?([\w-]++\.[\w.-]++(?::\d++)?)",
     ),
 )
 
@@ -95,7 +109,8 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
         )
 
     listed = F.transform(F.filter(found, lambda match: match["whole"].isNotNull()), measured)
-    return F.when(text.rlike(detector.pattern), listed).otherwise(F.array())
+    has_clue = any_of(text.contains(clue) for clue in detector.clues)
+    return F.when(has_clue & text.rlike(detector.pattern), listed).otherwise(F.array())
 
 
 def _all_matches(detectors: Sequence[tuple[int, Detector]]) -> Column:
