@@ -32,6 +32,7 @@ from starloom.sources.scratch import materialize
 BITS = 64
 _SEED = 42
 _WORDS_AT_ONCE = 1 << 16
+_FINGERPRINTS_PER_TASK = 100_000
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -73,8 +74,11 @@ def route_variants(distinct: DataFrame, radius: int, cell_variants: int) -> Data
 
     A cell of all 64 bits is one variant, which no more fingerprints can reach than a ball holds.
     """
-    crowded = distinct.select("fingerprint", F.lit(0).cast("long").alias("flipped"))
-    settled, depth, heaviest = [], 0, distinct.count() * _ball_size(BITS, radius)
+    count = distinct.count()
+    # A fingerprint is eight bytes but becomes hundreds of rows, so Spark's own splits would be far too large.
+    spread = distinct.select("fingerprint").repartition(count // _FINGERPRINTS_PER_TASK + 1, "fingerprint")
+    crowded = spread.withColumn("flipped", F.lit(0).cast("long"))
+    settled, depth, heaviest = [], 0, count * _ball_size(BITS, radius)
     while True:
         deeper = min(BITS, depth + (heaviest // cell_variants).bit_length() + (4 if depth else 1))
         routed, depth = _split_cells(crowded, depth, deeper, radius), deeper
