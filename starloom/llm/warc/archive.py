@@ -55,7 +55,7 @@ def archive_pages(pages: DataFrame, location: str, min_revisit_bytes: int = 0) -
     archived = lookup(rows, originals, ["content"]).select(
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
         _record_id(F.col("page_id"), F.col("content"), location).alias("record_id"),
-        F.col("url").alias("target_uri"),
+        F.make_valid_utf8("url").alias("target_uri"),
         F.concat(F.lit("sha1:"), base32_sha1(F.col("payload"))).alias("payload_digest"),
         F.when(revisits, _record_id(F.col("original"), F.col("content"), location)).alias("refers_to"),
         F.when(revisits, _SAME_PAYLOAD_PROFILE).alias("profile"),

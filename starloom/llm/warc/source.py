@@ -17,6 +17,7 @@ import posixpath
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
@@ -62,6 +63,9 @@ _COMPARISONS = {
     api.StringContains: operator.contains,
 }
 
+# Spark looks for the name and then registers it, and refuses a thread that comes in between.
+_registering = Lock()
+
 
 def _field_name(column: str) -> str:
     return _FIELD_NAMES.get(column) or column.replace("_", "-").title()
@@ -239,7 +243,8 @@ def register(spark: SparkSession) -> None:
     # Spark looks the format up in the calling thread's active session, and a new thread has none.
     spark._jsparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    with _registering:
+        spark.dataSource.register(WarcDataSource)
 
 
 def read_warc(

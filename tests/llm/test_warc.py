@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
+from starloom.concurrency import run_together
 from starloom.llm.queries import warc_round_trip
 from starloom.llm.warc import records, source
 from starloom.llm.warc.archive import archive_pages, restore_pages
@@ -108,6 +109,11 @@ def test_one_frame_can_be_filtered_in_several_ways(spark, tmp_path):
         assert rows_of(both, "payload") == [(b"1",), (b"22",)]
 
 
+def test_threads_can_register_the_format_at_once(spark):
+    session = spark.newSession()
+    run_together(session, *[partial(source.register, session)] * 8)
+
+
 def test_files_are_planned_into_partitions_by_size(tmp_path):
     for name, size in {"a.warc": 60, "b.warc.gz": 30, "c.warc": 500, "d.warc": 1, "notes.txt": 1}.items():
         (tmp_path / name).write_bytes(bytes(size))
