@@ -34,6 +34,7 @@ class Table:
     Columns are required unless listed in ``optional``. ``foreign_keys`` maps a column to the table whose
     primary key it refers to. A table that declares no columns, such as a report, takes those it is given.
     A table that keeps the books of another, like a quarantine or a ledger, ``belongs_to`` it and ends with it.
+    One that ``is_copy`` of it, in another order, ends as soon as that changes.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Table:
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
     layout: Layout = Layout()
     belongs_to: Table | None = None
+    is_copy: bool = False
 
     @property
     def ddl(self) -> str:

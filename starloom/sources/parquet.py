@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,37 @@ from starloom.errors import SchemaMismatch
 from starloom.model import Layout, Table
 from starloom.sources.raw import MONEY
 
+SALARY_TYPE_SETTING = "spark.starloom.salaryType"
 
-def declared(spark: SparkSession, table: Table) -> Table:
-    """The table with its salaries under the type that ``spark.starloom.salaryType`` declares, if it is set."""
-    money = spark.conf.get("spark.starloom.salaryType", MONEY).lower().replace(" ", "")
+
+def decimal_digits(sql_type: str) -> tuple[int, int]:
+    """The digits that a decimal type has before and after the point."""
+    found = re.fullmatch(r"decimal\((\d+),(\d+)\)", sql_type.lower().replace(" ", ""))
+    precision, scale = map(int, found.groups()) if found else (0, 0)
+    if not max(scale, 1) <= precision <= 38:
+        raise SchemaMismatch(f"salaries need a type decimal(precision,scale) of at most 38 digits, not {sql_type}")
+    return precision - scale, scale
+
+
+def salary_type(spark: SparkSession, given: str | None = None) -> str:
+    """The given decimal type, or else the one that the session declares for salaries, as Spark spells it."""
+    whole, scale = decimal_digits(given or spark.conf.get(SALARY_TYPE_SETTING, MONEY))
+    return f"decimal({whole + scale},{scale})"
+
+
+def declared(spark: SparkSession, table: Table, salaries_as: str | None = None) -> Table:
+    """The table with its salaries under their :func:`salary_type`."""
+    money = salary_type(spark, salaries_as)
     return replace(table, columns={name: money if kind == MONEY else kind for name, kind in table.columns.items()})
 
 
-def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, location: str, table: Table, salaries_as: str | None = None) -> DataFrame:
     """Scan the file or folder ``<location>/<name>.parquet`` with the table's declared schema.
 
     Spark would read a missing column as nulls, so the stored schema is compared with the declared one first.
     A timestamp with a zone may stand in for one without, and is read as its time in UTC.
     """
-    path, table = f"{location}/{table.name}.parquet", declared(spark, table)
+    path, table = f"{location}/{table.name}.parquet", declared(spark, table, salaries_as)
     stored = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in spark.read.parquet(path).dtypes}
     faults = [
         f"{name} should be {sql_type} but is {stored.get(name, 'missing')}"
@@ -44,10 +62,11 @@ def stream_table(spark: SparkSession, location: str, table: Table, batch_bytes:
 
 
 def cast_to(df: DataFrame, table: Table) -> DataFrame:
-    """The table's declared columns, in order and under their declared types."""
+    """The table's declared columns, in order and under their declared types. Decimal salaries keep their digits."""
     if not table.columns:
         return df
-    columns = declared(df.sparkSession, table).columns
+    exact = {name: kind for name, kind in df.dtypes if table.columns.get(name) == MONEY and kind.startswith("decimal")}
+    columns = {**declared(df.sparkSession, table).columns, **exact}
     return df.selectExpr(*[f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in columns.items()])
 
 

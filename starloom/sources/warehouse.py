@@ -22,7 +22,7 @@ from starloom.errors import MissingTable, PublishConflict, SchemaMismatch
 from starloom.model import Table
 from starloom.operators.joins import broadcast_if_few, matching, narrowed, not_matching
 from starloom.sources import files
-from starloom.sources.parquet import cast_to, declared, write_clustered
+from starloom.sources.parquet import cast_to, decimal_digits, declared, write_clustered
 from starloom.sources.scratch import scratch_location, scratch_scope
 
 
@@ -37,6 +37,7 @@ def _entry(table: Table, columns: Iterable[tuple[str, str]], folders: list[str])
         "folders": folders,
         "folder_name": table.layout.folder_name if all("=" in folder for folder in folders) else None,
         "belongs_to": table.belongs_to.name if table.belongs_to else None,
+        "is_copy": table.is_copy,
     }
 
 
@@ -68,7 +69,11 @@ class Release:
 
     def columns(self, table: Table) -> list[str]:
         """The names of the table's columns as stored, which may have grown beyond the declared ones."""
-        return [name for name, _ in self.tables[table.name]["columns"]]
+        return list(self.types(table))
+
+    def types(self, table: Table) -> dict[str, str]:
+        """The SQL type of each stored column."""
+        return dict(self.tables[table.name]["columns"])
 
     def paths(self, table: Table, folders: Collection[int] | None = None) -> list[str]:
         """Where the table's files lie: all of them, or those of the given folder values."""
@@ -130,7 +135,8 @@ class Draft(Release):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones, and return the added ones as stored."""
-        return self._store(table, rows, kept=self.tables[table.name]["folders"] if table in self else [])
+        self.create(table)
+        return self._store(table, self._fitted(table, rows), kept=self.tables[table.name]["folders"])
 
     def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Add the different rows whose ``key``, by default all columns, is not stored yet, and return those.
@@ -152,22 +158,38 @@ class Draft(Release):
         rewritten. They are read several times, so they should be cheap to scan, and be a few integers wide.
         """
         self.create(table)
-        losing = _folders_of(keys, table) if self.paths(table) else ()
+        rows, losing = self._fitted(table, rows), _folders_of(keys, table) if self.paths(table) else ()
         kept = [folder for folder in self.tables[table.name]["folders"] if not _may_hold(folder, losing)]
         if self.paths(table, losing):
-            rows = not_matching(self.read(table, losing), broadcast_if_few(keys)).unionByName(cast_to(rows, table))
+            rows = not_matching(self.read(table, losing), broadcast_if_few(keys)).unionByName(rows)
         self._store(table, rows, kept)
 
+    def _fitted(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows that are to join a table, under its stored decimal types. Only an empty table takes a wider type."""
+        rows, stored = cast_to(rows, table), self.types(table)
+        for name, given in rows.dtypes:
+            held = stored.get(name, given)
+            if held == given or not (held.startswith("decimal") and given.startswith("decimal")):
+                continue
+            if all(needed <= room for needed, room in zip(decimal_digits(given), decimal_digits(held))):
+                rows = rows.withColumn(name, F.col(name).cast(held))
+            elif self.paths(table):
+                raise SchemaMismatch(f"{table.name}.{name} is {held}; migrate the warehouse to take {given}")
+        return rows
+
     def _store(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
         rows = cast_to(rows, table)
-        if kept and dict(rows.dtypes) != dict(self.tables[table.name]["columns"]):
-            raise SchemaMismatch(f"{table.name} has the columns {self.columns(table)}, not {rows.dtypes}")
+        if kept and dict(rows.dtypes) != self.types(table):
+            raise SchemaMismatch(f"{table.name} has the columns {self.types(table)}, not {rows.dtypes}")
         folder = f"tables/{table.name}/{uuid4().hex}"
         write_clustered(rows, f"{self.location}/{folder}", table.layout)
         written = [folder]
         if table.layout.folder_name:
             written = [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.location}/{folder}")]
         self.tables[table.name] = _entry(table, rows.dtypes, folders=[*kept, *written])
+        for name, entry in self.tables.copy().items():
+            if entry["belongs_to"] == table.name and entry.get("is_copy"):
+                del self.tables[name]
         return self._scan(table, [f"{self.location}/{folder}" for folder in written])
 
 
