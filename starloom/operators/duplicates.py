@@ -91,7 +91,8 @@ def is_first_day(same: Sameness) -> Column:
     return F.col(same.day) == F.min(same.day).over(Window.partitionBy(*same.content))
 
 
-def _day_groups(rows: DataFrame, same: Sameness) -> DataFrame:
+def day_groups(rows: DataFrame, same: Sameness) -> DataFrame:
+    """One row per content and day, with its ``occurrences`` and the id of the row that stays."""
     return rows.groupBy(*same.content_and_day).agg(
         F.max(same.row_id).alias(same.kept_id), F.count("*").alias("occurrences")
     )
@@ -99,7 +100,7 @@ def _day_groups(rows: DataFrame, same: Sameness) -> DataFrame:
 
 def surplus_rows(rows: DataFrame, same: Sameness) -> DataFrame:
     """The copies, each with the id of the row that stays and the ``occurrences`` in its group."""
-    groups = materialize(_day_groups(rows, same).where(F.col("occurrences") > 1))
+    groups = materialize(day_groups(rows, same).where(F.col("occurrences") > 1))
     return lookup(rows, groups, same.content_and_day, "inner").where(F.col(same.row_id) < F.col(same.kept_id))
 
 
@@ -108,7 +109,7 @@ def repeated_groups(rows: DataFrame, same: Sameness) -> DataFrame:
 
     Each has its ``occurrences``, the id of the row that stays, and whether that row ``is_repost``.
     """
-    groups = _day_groups(rows, same).withColumn("is_repost", ~is_first_day(same))
+    groups = day_groups(rows, same).withColumn("is_repost", ~is_first_day(same))
     return groups.where((F.col("occurrences") > 1) | F.col("is_repost"))
 
 

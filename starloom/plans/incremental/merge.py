@@ -26,6 +26,7 @@ from starloom.plans.incremental.ledger import delivery_ledger, take_newer
 from starloom.plans.loading.facts import bridge_rows, fact_rows, write_postings
 from starloom.plans.loading.populate import QUARANTINED_LINKS, QUARANTINED_POSTINGS, populate, postings_with_skills
 from starloom.plans.loading.rejects import judge_postings
+from starloom.plans.masters import COMPANY_MASTERS, SKILL_MASTERS, with_masters
 from starloom.plans.postings import CONTENT, raw_postings, read_sources
 from starloom.plans.repair.duplicates import DELETED_LINKS, DELETED_POSTINGS, repair_duplicates
 from starloom.plans.schema import BRIDGE, COMPANY_DIM, EXTRACTED, FACT, REPAIRED_FACT, SAME_FACT, SKILLS_DIM, TITLE
@@ -64,31 +65,44 @@ def extend_dimensions(
     return dict(zip(dimensions, run_together(draft.spark, *[partial(extend, dimension) for dimension in dimensions])))
 
 
-def _admitted_postings(draft: Draft, deliveries: DataFrame, window: LoadWindow) -> DataFrame:
-    """The postings that may enter the fact. The others take the place of their jobs' rows in the quarantine."""
-    postings = deliveries.where(~F.col("withdrawn")).select(*JOB_POSTINGS.columns)
-    if QUARANTINED_POSTINGS not in draft:
-        return postings
-    companies = narrowed(draft.read(COMPANY_DIM).selectExpr("company_key AS company_id"), postings, "company_id")
-    judged = judge_postings(load_window(postings, "job_posted_date", window), companies, window)
-    draft.merge(QUARANTINED_POSTINGS, deliveries.select("job_id"), judged.where(F.isnotnull("reason")))
-    return judged.where(F.isnull("reason")).drop("reason")
-
-
-def _admitted_links(draft: Draft, deliveries: DataFrame, feed_skills: DataFrame, fact: DataFrame) -> DataFrame:
-    """The links that may enter the bridge. The others take the place of their jobs' links in the quarantine."""
-    delivered = deliveries.select("delivery_id", "job_id")
-    links = narrowed(feed_skills, delivered, "delivery_id").join(delivered, "delivery_id")
-    if QUARANTINED_LINKS not in draft:
-        return links
-    catalogued = draft.read(SKILLS_DIM).select(F.col("skill_key").alias("skill_id"))
-    stray = matching(not_matching(links, catalogued), fact.select("job_id").distinct())
-    draft.merge(QUARANTINED_LINKS, deliveries.select("job_id"), stray.withColumn("reason", F.lit("unknown_skill")))
-    return matching(links, catalogued)
-
-
-def _rows_with_status(draft: Draft) -> DataFrame:
-    """The rows of a repaired fact and the copies deleted from it, with their ``status_before`` the merge."""
+def _quarantine(draft: Draft, table: Table, rows: DataFrame, replaced_jobs: DataFrame | None) -> None:
+    if replaced_jobs is None:
+        draft.append(table, rows)
+    else:
+        draft.merge(table, replaced_jobs, rows)
+
+
+def admit_postings(
+    draft: Draft, postings: DataFrame, window: LoadWindow, replaced_jobs: DataFrame | None = None
+) -> DataFrame:
+    """Raw postings as fact rows under new keys, after adding the dimension members that they need.
+
+    If the warehouse has a quarantine, unfit postings go there, in place of any rows of the ``replaced_jobs``.
+    """
+    postings = with_masters(draft, postings, COMPANY_MASTERS)
+    if QUARANTINED_POSTINGS in draft:
+        companies = narrowed(draft.read(COMPANY_DIM).selectExpr("company_key AS company_id"), postings, "company_id")
+        judged = judge_postings(load_window(postings, "job_posted_date", window), companies, window)
+        _quarantine(draft, QUARANTINED_POSTINGS, judged.where(F.isnotnull("reason")), replaced_jobs)
+        postings = judged.where(F.isnull("reason")).drop("reason")
+    return fact_rows(extend_dimensions(draft, postings), postings, window, next_keys(draft, FACT, DELETED_POSTINGS))
+
+
+def _admit_links(draft: Draft, links: DataFrame, fact: DataFrame, linked_jobs: DataFrame) -> DataFrame:
+    """Raw links as bridge rows of new fact rows. Unfit ones take the place of their jobs' links in the quarantine."""
+    links = with_masters(draft, links, SKILL_MASTERS)
+    if QUARANTINED_LINKS in draft:
+        catalogued = draft.read(SKILLS_DIM).select(F.col("skill_key").alias("skill_id"))
+        stray = matching(not_matching(links, catalogued), fact.select("job_id").distinct())
+        draft.merge(QUARANTINED_LINKS, linked_jobs, stray.withColumn("reason", F.lit("unknown_skill")))
+        links = matching(links, catalogued)
+    return bridge_rows(links, fact, after=next_keys(draft, BRIDGE, DELETED_LINKS))
+
+
+def loaded_rows(draft: Draft) -> DataFrame:
+    """The rows of the fact. If it is repaired, also its deleted copies, and all with their ``status_before``."""
+    if DELETED_POSTINGS not in draft:
+        return draft.read(FACT)
     kept = draft.read(FACT).withColumn("status_before", F.when(F.col("original_posting"), ORIGINAL).otherwise(REPOST))
     copies = draft.read(DELETED_POSTINGS).withColumn("status_before", F.lit(COPY))
     return kept.drop("original_posting").unionByName(copies)
@@ -107,12 +121,9 @@ def _rejudged(stored: DataFrame, outgoing: DataFrame, incoming: DataFrame) -> Da
     return materialize(judged.where(~F.col("status").eqNullSafe(F.col("status_before"))))
 
 
-def _merge_bridge(
-    draft: Draft, leaving: DataFrame, placed: DataFrame, deliveries: DataFrame, feed_skills: DataFrame
-) -> None:
+def _merge_bridge(draft: Draft, leaving: DataFrame, placed: DataFrame, links: DataFrame) -> None:
     """Make the links follow their fact rows: out with those that left, to the archive with those that are copies."""
-    admitted, leaving = _admitted_links(draft, deliveries, feed_skills, placed), leaving.select("job_key")
-    links = bridge_rows(admitted, placed, after=next_keys(draft, BRIDGE, DELETED_LINKS))
+    leaving = leaving.select("job_key")
     if DELETED_LINKS in draft:
         rejudged = placed.where(F.isnotnull("status_before")).select("job_key")
         links = materialize(union_all([links, draft.find(BRIDGE, rejudged), draft.find(DELETED_LINKS, rejudged)]))
@@ -122,35 +133,16 @@ def _merge_bridge(
     draft.merge(BRIDGE, leaving, links)
 
 
-def merge_feed(draft: Draft, feed: DataFrame, feed_skills: DataFrame | None = None) -> None:
-    """Apply a batch of deliveries. Untouched rows keep their keys, and untouched folders their files.
+def exchange_rows(
+    draft: Draft, outgoing: DataFrame, incoming: DataFrame, links: DataFrame | None, linked_jobs: DataFrame
+) -> None:
+    """Take some :func:`loaded_rows` out and put new ones in, keeping bridge, deleted copies and repost flags right.
 
-    ``feed_skills`` holds the skill lists of the deliveries, and is needed if the warehouse has a bridge. Stored
-    rows are found through filters that Parquet answers from its statistics, and name the folders to rewrite.
+    ``links`` holds the whole raw skill lists of the ``linked_jobs``, among which are those of all incoming rows.
     """
-    if BRIDGE in draft and feed_skills is None:
-        raise UnsuitableWarehouse("the warehouse has a bridge, so the merge needs the skills of the deliveries")
-    if flag_is_relocated(draft):
-        raise UnsuitableWarehouse("the repost flag has moved to the junk dimension; rebuild the warehouse to merge")
-    draft.create(FACT, *[dimension.table for dimension in EXTRACTED])
-    deliveries = take_newer(draft, feed, FACT_DELIVERIES)
-    if deliveries is None:
-        return
-
-    window, is_repaired = stored_window(draft), DELETED_POSTINGS in draft
-    stored = _rows_with_status(draft) if is_repaired else draft.read(FACT)
-
-    def arrivals() -> DataFrame:
-        postings = _admitted_postings(draft, deliveries, window)
-        return fact_rows(extend_dimensions(draft, postings), postings, window, next_keys(draft, FACT, DELETED_POSTINGS))
-
-    def departures() -> DataFrame:
-        return materialize(narrowed(stored, deliveries, "job_id").join(deliveries, "job_id", "left_semi"))
-
-    placed, outgoing = run_together(draft.spark, arrivals, departures)
-    leaving = outgoing.select(*_FACT_ADDRESS)
-    if is_repaired:
-        placed = _rejudged(stored, outgoing, placed)
+    placed, leaving = incoming, outgoing.select(*_FACT_ADDRESS)
+    if DELETED_POSTINGS in draft:
+        placed = _rejudged(loaded_rows(draft), outgoing, incoming)
         changed = placed.where(F.isnotnull("status_before"))
         leaving = leaving.union(changed.select(*_FACT_ADDRESS))
         status = F.col("status")
@@ -163,10 +155,36 @@ def merge_feed(draft: Draft, feed: DataFrame, feed_skills: DataFrame | None = No
     else:
         writes = [partial(draft.merge, FACT, leaving, placed)]
     if BRIDGE in draft:
-        writes.append(partial(_merge_bridge, draft, leaving, placed, deliveries, feed_skills))
+        writes.append(lambda: _merge_bridge(draft, leaving, placed, _admit_links(draft, links, incoming, linked_jobs)))
     run_together(draft.spark, *writes)
 
 
+def merge_feed(draft: Draft, feed: DataFrame, feed_skills: DataFrame | None = None) -> None:
+    """Apply a batch of deliveries. Untouched rows keep their keys, and untouched folders their files.
+
+    ``feed_skills`` holds the skill lists of the deliveries, and is needed if the warehouse has a bridge. Stored
+    rows are found through filters that Parquet answers from its statistics, and name the folders to rewrite.
+    """
+    if BRIDGE in draft and feed_skills is None:
+        raise UnsuitableWarehouse("the warehouse has a bridge, so the merge needs the skills of the deliveries")
+    if flag_is_relocated(draft):
+        raise UnsuitableWarehouse("the repost flag has moved to the junk dimension; rebuild the warehouse to merge")
+    draft.create(FACT, *[dimension.table for dimension in EXTRACTED])
+    deliveries = take_newer(draft, feed, FACT_DELIVERIES)
+    if deliveries is None:
+        return
+
+    jobs, delivered = deliveries.select("job_id"), deliveries.select("delivery_id", "job_id")
+    postings = deliveries.where(~F.col("withdrawn")).select(*JOB_POSTINGS.columns)
+    incoming, outgoing = run_together(
+        draft.spark,
+        lambda: admit_postings(draft, postings, stored_window(draft), replaced_jobs=jobs),
+        lambda: materialize(narrowed(loaded_rows(draft), jobs, "job_id").join(jobs, "job_id", "left_semi")),
+    )
+    links = narrowed(feed_skills, delivered, "delivery_id").join(delivered, "delivery_id") if BRIDGE in draft else None
+    exchange_rows(draft, outgoing, incoming, links, linked_jobs=jobs)
+
+
 def net_status_changes(release: Release) -> DataFrame:
     """The postings that no delivery has touched and whose status is no longer what it was before all merges."""
     posting = ["job_key", "job_id", F.col("company_key").alias("company_id"), key_date("date_key").alias("date_posted")]
@@ -177,11 +195,17 @@ def net_status_changes(release: Release) -> DataFrame:
     return changed.join(release.read(FACT_DELIVERIES), "job_id", "left_anti")
 
 
-def postings_with_delivery(release: Release) -> DataFrame:
+def applied_deliveries(release: Release) -> DataFrame:
+    """For each job that a merge has touched, the ``delivery_id`` that decides its state."""
+    return latest_rows(release.read(FACT_DELIVERIES), ["job_id"], ["received_at", "delivery_id"]).drop("received_at")
+
+
+def postings_with_delivery(
+    release: Release, columns: Sequence[str] = ("job_key", "job_id", "date_posted", *CONTENT, "delivery_id")
+) -> DataFrame:
     """The fact read back through its dimensions, each row with the ``delivery_id`` it came from, if any."""
-    applied = latest_rows(release.read(FACT_DELIVERIES), ["job_id"], ["received_at", "delivery_id"])
-    fact = lookup(release.read(FACT), applied, ["job_id"])
-    return stored_postings(release, ["job_key", "job_id", "date_posted", *CONTENT, "delivery_id"], fact)
+    fact = lookup(release.read(FACT), applied_deliveries(release), ["job_id"])
+    return stored_postings(release, columns, fact)
 
 
 def fact_incremental_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -37,6 +37,11 @@ def posting_calendar(spark: SparkSession, window: LoadWindow = schema.LOAD_YEAR)
     return date_dimension(spark, window.first_day, window.last_day, prefix="date_posted")
 
 
+def extend_calendar(draft: Draft, window: LoadWindow) -> None:
+    """Add the days of the window that the stored date dimension lacks. Stored days are not touched."""
+    draft.append_unseen(schema.DATE_DIM, posting_calendar(draft.spark, window), [schema.DATE_DIM.primary_key])
+
+
 def calendar_days(spark: SparkSession, window: LoadWindow = schema.LOAD_YEAR) -> DataFrame:
     """Just the ``date_posted`` of every row of :func:`posting_calendar`."""
     days = date_spine(spark, window.first_day, window.last_day, "date_posted")

@@ -21,12 +21,17 @@ PLACEHOLDER_LINKS = ("", UNKNOWN)
 MIN_SKILLS_TO_COMPARE = 3
 
 
+def company_ties(companies: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that connect the company ids with one ``name``, case and spacing aside, or one ``link``."""
+    named = companies.withColumn("form", plain_form("name")).where(~F.col("form").isin(*PLACEHOLDER_NAMES))
+    linked = companies.where(~F.col("link").isin(*PLACEHOLDER_LINKS))
+    return star_edges(named, "company_id", ["form"]).union(star_edges(linked, "company_id", ["link"]))
+
+
 def company_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the company ids of one employer, through chains of respelled names and shared sites."""
     companies = read_table(spark, source_dir, COMPANIES)
-    named = companies.withColumn("form", plain_form("name")).where(~F.col("form").isin(*PLACEHOLDER_NAMES))
-    linked = companies.where(~F.col("link").isin(*PLACEHOLDER_LINKS))
-    edges = star_edges(named, "company_id", ["form"]).union(star_edges(linked, "company_id", ["link"]))
+    edges = company_ties(companies)
     return connected_components(companies.select("company_id"), edges, "master_company_id", "cluster_size")
 
 

@@ -63,15 +63,16 @@ def _write_repaired(draft: Draft, tables: Mapping[Table, DataFrame], repeats: Da
     run_together(draft.spark, *writes)
 
 
-def repair_duplicates(draft: Draft) -> None:
+def repair_duplicates(draft: Draft, tables: Mapping[Table, DataFrame] | None = None) -> None:
     """Delete same-day copies from the fact and, if there is one, the bridge; then flag the reposts.
 
     Survivors keep their keys, and the skills of a deleted copy are not passed on. What was written is counted
     against a prediction from group sizes, and the bridge is checked for orphans, before anything is published.
+    ``tables`` may hold a new state of fact and bridge, which is then stored only once it is repaired.
     """
     if flag_is_relocated(draft):
         raise UnsuitableWarehouse("the repost flag has moved to the junk dimension; rebuild the warehouse to repair it")
-    tables = draft.read_all(table for table in (FACT, BRIDGE) if table in draft)
+    tables = tables or draft.read_all(table for table in (FACT, BRIDGE) if table in draft)
     fact = tables[FACT]
     predicted, repeats = run_together(
         draft.spark, duplicates.duplicate_totals(fact, SAME_FACT).first, lambda: _repeats(fact, SAME_FACT)
@@ -91,6 +92,19 @@ def repair_duplicates(draft: Draft) -> None:
         raise ConstraintViolation("the repair would leave bridge rows without their fact row")
 
 
+def repaired_postings(fact: DataFrame, bridge: DataFrame, *carried: str) -> DataFrame:
+    """The rows of a repaired fact with their day, any carried columns, their flag and their ``skill_count``."""
+    return fact.join(bridge.groupBy("job_key").count(), "job_key", "left").select(
+        "job_key",
+        "job_id",
+        F.col("company_key").alias("company_id"),
+        key_date("date_key").alias("date_posted"),
+        *carried,
+        "original_posting",
+        F.coalesce("count", F.lit(0)).alias("skill_count"),
+    )
+
+
 def _repaired_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Release:
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as draft:
@@ -107,19 +121,7 @@ def warehouse_duplicate_repair(spark: SparkSession, source_dir: str, warehouse_d
     A warehouse without a fact is first loaded from the sources.
     """
     release = _repaired_warehouse(spark, source_dir, warehouse_dir)
-    skill_counts = release.read(BRIDGE).groupBy("job_key").count()
-    return (
-        release.read(FACT)
-        .join(skill_counts, "job_key", "left")
-        .select(
-            "job_key",
-            "job_id",
-            F.col("company_key").alias("company_id"),
-            key_date("date_key").alias("date_posted"),
-            "original_posting",
-            F.coalesce("count", F.lit(0)).alias("skill_count"),
-        )
-    )
+    return repaired_postings(release.read(FACT), release.read(BRIDGE))
 
 
 def deleted_link_report(release: Release) -> DataFrame:

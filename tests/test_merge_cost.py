@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
-from uuid import uuid4
-
 from starloom.plans.incremental.merge import merge_feed
 from starloom.plans.loading.populate import populate
 from starloom.plans.postings import fingerprinted, raw_postings, read_sources
@@ -15,21 +10,7 @@ from starloom.plans.schema import BRIDGE, FACT
 from starloom.plans.stored import next_keys
 from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, POSTING_FEED
 from starloom.streaming.duplicates import ADVERTS, track_adverts
-from tests.support import delivery, frame, links, posting
-
-
-@contextmanager
-def rows_moved(spark) -> Iterator[Counter]:
-    """After the block, the rows that its tasks ``read`` from files and have ``written`` to files."""
-    context, group, moved = spark.sparkContext, uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
-    yield moved
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
-        moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+from tests.support import delivery, frame, links, posting, rows_moved
 
 
 def test_one_delivery_reads_and_writes_only_its_own_folders(spark, example, warehouse):
