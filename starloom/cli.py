@@ -15,16 +15,21 @@ from starloom.jobs import JOBS
 from starloom.model import LoadWindow, Table
 from starloom.operators.integrity import row_counts
 from starloom.plans.auditing.audit import AUDIT_REPORT, write_audit
+from starloom.plans.auditing.findings import REVIEW, write_findings
 from starloom.plans.auditing.integrity import company_countries, company_postings
 from starloom.plans.incremental.merge import merge_feed
 from starloom.plans.loading.end_to_end import STAGES, build_summary, run_build
+from starloom.plans.maintenance.consolidation import consolidate_members
+from starloom.plans.maintenance.migration import migrate_salaries
+from starloom.plans.maintenance.window import roll_window
 from starloom.plans.reporting.flat_view import publish_flat_star
+from starloom.plans.reporting.lookups import MEMBER_COLUMNS, member_postings, write_lookup_copies
 from starloom.plans.schema import LOAD_YEAR, STAR_TABLES
 from starloom.session import build_session
-from starloom.sources.parquet import read_table
+from starloom.sources.parquet import SALARY_TYPE_SETTING, read_table
 from starloom.sources.raw import FEED_SKILLS, POSTING_FEED
 from starloom.sources.scratch import scratch_scope
-from starloom.sources.warehouse import Warehouse, create_warehouse
+from starloom.sources.warehouse import Draft, Warehouse, create_warehouse
 
 
 def _summary(function: Callable) -> str:
@@ -35,6 +40,15 @@ def _window(options: Namespace) -> LoadWindow:
     return LoadWindow(options.first_day, options.last_day, options.whole_last_day, options.keep_undated)
 
 
+def _change(spark: SparkSession, options: Namespace, change: Callable[[Draft], None]) -> DataFrame:
+    """Publish one change to the warehouse, and count the rows of its star."""
+    warehouse = Warehouse(spark, options.warehouse)
+    with warehouse.transaction() as draft:
+        change(draft)
+    release = warehouse.latest()
+    return row_counts(release.read_all(table for table in STAR_TABLES if table in release))
+
+
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one job on a folder of raw tables."""
     job = JOBS[options.job]
@@ -59,12 +73,23 @@ def _build(spark: SparkSession, options: Namespace) -> DataFrame | None:
 
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Apply the posting feed to a built warehouse."""
-    warehouse = Warehouse(spark, options.warehouse)
-    with warehouse.transaction() as draft:
-        feed, skills = (read_table(spark, options.source, table) for table in (POSTING_FEED, FEED_SKILLS))
-        merge_feed(draft, feed, skills)
-    release = warehouse.latest()
-    return row_counts(release.read_all(table for table in STAR_TABLES if table in release))
+    feed, skills = (read_table(spark, options.source, table) for table in (POSTING_FEED, FEED_SKILLS))
+    return _change(spark, options, lambda draft: merge_feed(draft, feed, skills))
+
+
+def _roll(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Move the load window of a built warehouse forward, and archive the days that expire."""
+    return _change(spark, options, lambda draft: roll_window(draft, options.source, _window(options)))
+
+
+def _consolidate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fold the respelled companies and skills of a built warehouse into their masters."""
+    return _change(spark, options, consolidate_members)
+
+
+def _migrate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the salaries of a built warehouse under another decimal type."""
+    return _change(spark, options, lambda draft: migrate_salaries(draft, options.new_type))
 
 
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -75,6 +100,24 @@ def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     return warehouse.read(AUDIT_REPORT)
 
 
+def _review(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the dense companies and duplicates of a built warehouse in the tables findings_*."""
+    warehouse = Warehouse(spark, options.warehouse)
+    with warehouse.transaction() as draft:
+        write_findings(draft)
+    return warehouse.read(REVIEW)
+
+
+def _sort(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store fact and bridge a second time in order of their members, so that find reads little."""
+    return _change(spark, options, write_lookup_copies)
+
+
+def _find(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the postings with one skill, title, location, profile or channel."""
+    return member_postings(Warehouse(spark, options.warehouse).latest(), options.kind, options.values)
+
+
 def _flatten(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the star of a built warehouse, as it stands, as the one table flat_star."""
     return publish_flat_star(Warehouse(spark, options.warehouse))
@@ -101,25 +144,38 @@ def _parser() -> ArgumentParser:
 
     def command(action: Callable, source: bool = False, needs_warehouse: bool = True) -> ArgumentParser:
         options = commands.add_parser(action.__name__.lstrip("_"), help=_summary(action))
-        options.set_defaults(action=action)
+        options.set_defaults(action=action, salary_type=None)
         if source:
             options.add_argument("--source", required=True, help="folder of the raw Parquet tables")
+            options.add_argument("--salary-type", help="type of their salaries (default: decimal(18,2))")
         options.add_argument("--warehouse", required=needs_warehouse, help="folder of the warehouse")
         options.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
         options.add_argument("--rows", type=int, default=50, help="rows of the result to show (default: 50)")
         return options
 
+    def with_window(options: ArgumentParser, required: bool) -> ArgumentParser:
+        options.add_argument("--first-day", type=date.fromisoformat, default=LOAD_YEAR.first_day, required=required)
+        options.add_argument("--last-day", type=date.fromisoformat, default=LOAD_YEAR.last_day, required=required)
+        options.add_argument("--whole-last-day", action="store_true", help="load the last day past its first instant")
+        options.add_argument("--keep-undated", action="store_true", help="load undated postings on the unknown day")
+        return options
+
     command(_run, source=True, needs_warehouse=False).add_argument("job", choices=JOBS, metavar="JOB")
     command(_create)
-    build = command(_build, source=True)
-    build.add_argument("--first-day", type=date.fromisoformat, default=LOAD_YEAR.first_day)
-    build.add_argument("--last-day", type=date.fromisoformat, default=LOAD_YEAR.last_day)
-    build.add_argument("--whole-last-day", action="store_true", help="load the last day past its first instant")
-    build.add_argument("--keep-undated", action="store_true", help="load undated postings on the unknown day")
+    build = with_window(command(_build, source=True), required=False)
     build.add_argument("--stop-after", choices=STAGES, help="stop after this stage, without publishing")
     build.add_argument("--restart", action="store_true", help="do the stages of a stopped build again")
     command(_merge, source=True)
+    with_window(command(_roll, source=True), required=True)
+    command(_consolidate)
+    command(_migrate).add_argument("new_type", help="such as decimal(38,18)")
     command(_audit)
+    command(_review)
+    command(_sort)
+    find = command(_find)
+    find.add_argument("kind", choices=MEMBER_COLUMNS)
+    members = "; ".join(f"{kind}: {' '.join(names)}" for kind, names in MEMBER_COLUMNS.items())
+    find.add_argument("values", nargs="+", help=members)
     command(_flatten)
     drill = command(_drill)
     drill.add_argument("company_key", type=int)
@@ -136,7 +192,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(settings={SALARY_TYPE_SETTING: options.salary_type} if options.salary_type else None)
     with scratch_scope(spark):
         try:
             result = options.action(spark, options)

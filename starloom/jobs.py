@@ -15,6 +15,7 @@ from starloom.plans.auditing.duplicates import (
     repost_intervals,
     same_day_duplicate_groups,
 )
+from starloom.plans.auditing.findings import warehouse_findings_review
 from starloom.plans.auditing.integrity import (
     bridge_orphans,
     company_density,
@@ -99,6 +100,8 @@ from starloom.plans.loading.gate import warehouse_constraint_gate
 from starloom.plans.loading.ingest import posting_csv_ingest
 from starloom.plans.loading.populate import warehouse_populate
 from starloom.plans.loading.rejects import warehouse_load_rejects
+from starloom.plans.maintenance.consolidation import warehouse_member_consolidation
+from starloom.plans.maintenance.window import warehouse_window_roll
 from starloom.plans.matching.identity import company_identity_clusters, similar_posting_matches, vacancy_families
 from starloom.plans.matching.titles import title_canonical_forms
 from starloom.plans.repair.duplicates import (
@@ -110,6 +113,8 @@ from starloom.plans.repair.duplicates import (
 from starloom.plans.repair.relocation import repost_flag_relocation
 from starloom.plans.reporting.flat_view import bi_postings_view
 from starloom.plans.reporting.lifecycle import posting_lifecycle_snapshot
+from starloom.plans.reporting.lookups import warehouse_key_lookups
+from starloom.plans.reporting.open_jobs import open_jobs_daily_snapshot
 from starloom.plans.reporting.postings import company_month_drill_across, postings_cube, top_companies_by_country
 from starloom.plans.reporting.skills import (
     frequent_skill_sets,
@@ -157,6 +162,7 @@ _ALL = (
     posting_csv_ingest,
     warehouse_end_to_end,
     warehouse_quality_audit,
+    warehouse_findings_review,
     same_day_duplicate_groups,
     duplicate_spans,
     duplicate_span_summary,
@@ -198,8 +204,12 @@ _ALL = (
     warehouse_feed_refresh,
     dimension_incremental_append,
     monthly_summary_refresh,
+    warehouse_window_roll,
+    warehouse_member_consolidation,
     bi_postings_view,
     posting_lifecycle_snapshot,
+    open_jobs_daily_snapshot,
+    warehouse_key_lookups,
     postings_cube,
     top_companies_by_country,
     company_month_drill_across,
