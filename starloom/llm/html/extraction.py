@@ -6,24 +6,20 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame
 
 from starloom.llm.columns import whole_text, with_computed
+from starloom.llm.html.labels import CONTENT_WORDS, FURNITURE_WORDS, label_words
 from starloom.llm.html.tree import FURNITURE, HEADINGS, PARAGRAPHS, Element, PageTree
 
-# Words in a class, id or role that say what an element is for.
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot "
-    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination "
-    "popup promo promotion recommended related replies reply respond responses share sharing sidebar signup social "
-    "sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
+# The heading of a thread of reader comments in English, German, French or Spanish, with or without their number.
+_THREAD_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader|user)s?'? )?(?:comments|kommentare|commentaires|comentarios)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:comment|responses?|reply|replies)|leave a (?:comment|reply)",
+    re.IGNORECASE,
 )
-# Names such as "has-comments" or "tag-social" describe an element's surroundings or topic, and give no word.
-_LABEL_WORD = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 _NEVER_WHOLE = frozenset("blockquote dl li ol table tbody tfoot thead tr ul".split())
 _CELLS_AND_PARAGRAPHS = PARAGRAPHS | {"td", "th", "tr"}
 
@@ -41,7 +37,9 @@ class _ScoredPage:
         self.blocks, self.elements = tree.blocks, [element for element in tree.elements if element.box is element]
         self._chars = list(accumulate((len(block.text) for block in self.blocks), initial=0))
         self._link_chars = list(accumulate((block.link_chars for block in self.blocks), initial=0))
-        self._words = {e: {word.lower() for word in _LABEL_WORD.findall(e.label)} for e in self.elements}
+        is_prose = (block.owner.tag != "h1" and len(block.text) >= _PROSE_CHARS for block in self.blocks)
+        self._prose = list(accumulate(is_prose, initial=0))
+        self._words = {element: label_words(element.label) for element in self.elements}
         self._layers = self._furniture_layers()
         self.scores = self._scores()
 
@@ -56,20 +54,41 @@ class _ScoredPage:
         return (self._link_chars[element.stop] - self._link_chars[element.first]) / max(chars, 1)
 
     def _is_content(self, element: Element) -> bool:
-        return element.tag in ("article", "main") or bool(self._words[element] & _CONTENT_WORDS)
+        return element.tag in ("article", "main") or bool(self._words[element] & CONTENT_WORDS)
+
+    def _threads(self) -> set[Element]:
+        """Reader comments that no name gives away: under their heading, or as articles after an article's own prose.
+
+        A part that is followed by another under a heading of the same rank is a chapter about comments, and stays.
+        """
+        threads, enclosing, first_nested = set(), {self.elements[0]: None}, {}
+        for element in self.elements[1:]:
+            box = element.parent.box
+            outer = enclosing[element] = box if box.tag == "article" else enclosing[box]
+            if element.tag == "article" and outer:
+                if self._prose[first_nested.setdefault(outer, element.first)] > self._prose[outer.first] + 1:
+                    threads.add(element)
+            elif element.tag in HEADINGS and box.first == element.first < element.stop:
+                after = self.blocks[box.stop].owner if box.stop < len(self.blocks) else None
+                is_chapter = after and after.tag == element.tag and after.parent.box.label == box.label
+                if _THREAD_HEADING.fullmatch(self.blocks[element.first].text) and not is_chapter:
+                    threads.add(box)
+        return threads
 
     def _furniture_layers(self) -> dict[Element, int]:
         """How many menus, adverts, comment threads and the like each element lies in.
 
-        A wrapper with a name like "sidebar-layout" is told from a sidebar by holding the headline and a paragraph.
+        A wrapper with a name like "sidebar-layout" is told from a sidebar by holding the page's main element, or the
+        headline and a paragraph.
         """
         headlines = list(accumulate((block.owner.tag == "h1" for block in self.blocks), initial=0))
-        prose = list(accumulate((b.owner.tag != "h1" and len(b.text) >= _PROSE_CHARS for b in self.blocks), initial=0))
-        layers = {self.elements[0]: 0}
+        around_main = set(self._ancestry(next((e for e in self.elements if e.tag == "main"), None)))
+        layers, threads = {self.elements[0]: 0}, self._threads()
         for element in self.elements[1:]:
-            holds_article = all(counts[element.stop] > counts[element.first] for counts in (headlines, prose))
-            suspect = element.tag == "form" or (element.tag != "main" and self._words[element] & _FURNITURE_WORDS)
-            is_furniture = element.tag in FURNITURE - {"form"} or (suspect and not holds_article)
+            holds_article = all(counts[element.stop] > counts[element.first] for counts in (headlines, self._prose))
+            suspect = element.tag == "form" or element in threads or self._words[element] & FURNITURE_WORDS
+            is_cleared = holds_article or element in around_main
+            is_furniture = element.tag in FURNITURE - {"form"} or (suspect and not is_cleared)
             layers[element] = layers[element.parent.box] + bool(is_furniture)
         return layers
 
@@ -92,7 +111,7 @@ class _ScoredPage:
     def _best_container(self) -> Element | None:
         """The top scorer, widened to the article that it is a part of. Furniture wins only as a last resort."""
         plain = [e for e, score in self.scores.items() if score > 0 and not self._layers[e]]
-        rescued = [e for e in self.scores if self._is_content(e) and not self._words[e] & _FURNITURE_WORDS]
+        rescued = [e for e in self.scores if self._is_content(e) and not self._words[e] & FURNITURE_WORDS]
         trusted = any(self._is_content(e) or self.scores[e] >= 2 for e in plain)
         best = max(plain if trusted else plain + rescued, key=self.scores.get, default=None)
         if best is None:
@@ -119,13 +138,24 @@ class _ScoredPage:
         is_twin = (sibling.tag, sibling.label) == (best.tag, best.label) and (best.label or best.tag == "section")
         return bool(is_twin) or score >= max(min(_SIBLING_POINTS, 0.8 * top), _SIBLING_SHARE * top)
 
+    def _parts(self, best: Element) -> list[Element]:
+        """The siblings that make up the article. Equally named parts of it may each lie in wrappers of their own."""
+        *_, wrapper = takewhile(lambda e: (e.first, e.stop) == (best.first, best.stop), self._ancestry(best))
+        if wrapper is best and best.parent:
+            return [e for e in self._children(best.parent.box) if e is best or self._belongs(e, best)]
+        if not wrapper.parent or best.tag == "article" or not self._words[best] & CONTENT_WORDS:
+            return [best]
+        twins = {(e.first, e.stop) for e in self.elements if e.label == best.label and self._belongs(e, best)}
+        wrappers = [e for e in self._children(wrapper.parent.box) if e is wrapper or (e.first, e.stop) in twins]
+        return wrappers if len(wrappers) > 1 else [best]
+
     def main_text(self) -> str:
         """The blocks from the first to the last sibling that belongs, less furniture and lists of links."""
         best = self._best_container()
         if best is None:
             return ""
-        parent, kept = best.parent and best.parent.box, {best}
-        chosen = [e for e in self._children(parent) if e is best or self._belongs(e, best)] or [best]
+        chosen, kept = self._parts(best), {best}
+        parent = chosen[0].parent and chosen[0].parent.box
         for element in self.elements[1:]:
             is_sibling = element.parent.box is parent and chosen[0].first <= element.first < chosen[-1].stop
             is_link_list = element.tag not in _CELLS_AND_PARAGRAPHS and self._link_density(element) > 0.6

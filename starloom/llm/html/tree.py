@@ -7,6 +7,8 @@ from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from starloom.llm.html.labels import ADVERT_WORDS, FURNITURE_WORDS, label_of, label_words
+
 # HTML's element categories.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -36,7 +38,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False)
 class Element:
-    """An element covers the blocks ``first`` up to ``stop``. ``label`` is its class, id and role."""
+    """An element covers the blocks ``first`` up to ``stop``. ``label`` holds its class, id, role and other names."""
 
     tag: str
     label: str
@@ -93,7 +95,11 @@ class PageTree(HTMLParser):
             previous, container = map(self._innermost, _CLOSED_BY_NEXT[tag])
             if previous > container:
                 self._close_from(previous)
-        if tag in _BLOCKS:
+        values = dict(attrs)
+        label = label_of(tag, values)
+        # A custom element runs on with its text, unless it stands between paragraphs under a name like cookie-banner.
+        is_block = tag in _BLOCKS or ("-" in tag and not self._depths["p"] and label_words(label) & FURNITURE_WORDS)
+        if is_block:
             if self._depths["p"] and self._depths["p"][-1] > self._innermost(_UNREAD):
                 self._close_from(self._depths["p"][-1])
             if not self._stack[-1].unread:
@@ -102,12 +108,12 @@ class PageTree(HTMLParser):
             self.handle_data(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        values, outer = dict(attrs), self._stack[-1]
-        label = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
+        outer = self._stack[-1]
         element = Element(tag, label, outer, len(self.blocks), in_link=outer.in_link or "href" in values)
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style") or "")
-        element.unread = outer.unread or tag in _UNREAD or bool(is_hidden)
-        element.box = element if tag in _BLOCKS and not element.unread else outer.box
+        is_inline_advert = not is_block and label_words(label) & ADVERT_WORDS
+        element.unread = outer.unread or tag in _UNREAD or bool(is_hidden or is_inline_advert)
+        element.box = element if is_block and not element.unread else outer.box
         self._depths[tag].append(len(self._stack))
         self._stack.append(element)
         self.elements.append(element)

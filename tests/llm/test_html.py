@@ -17,6 +17,7 @@ ONE = "The harbour reopened on Monday, after a winter of repairs, and the first
 TWO = "Fishermen, who had moored up the coast, said that the new quay was worth the long wait."
 CHATTER = "Well, I think, as always, that this is far, far too late, and I have said so for years, to anyone. "
 STORY, TOLD = f"<p>{ONE}</p><p>Yes.</p><p>{TWO}</p>", f"{ONE} Yes. {TWO}"
+THREAD = f"<p>{CHATTER}</p>" * 5
 LINKS = "<ul>" + "<li><a href='/x'>Another story, also worth reading, from our archive</a>" * 8 + "</ul>"
 
 LAYOUTS = {
@@ -48,6 +49,31 @@ LAYOUTS = {
         f"News {TOLD}",
     ),
     "topics as classes": (f"<article class='post has-comments tag-social'>{STORY}</article>", TOLD),
+    "nameless thread": (f"<div>{STORY}</div><div><h3>12 Comments</h3>{THREAD}</div>", TOLD),
+    "thread in the article": (f"<article>{STORY}<section><h2>Kommentare (5)</h2>{THREAD}</section></article>", TOLD),
+    "chapter about comments": (
+        f"<article><section><h2>Comments</h2><p>{ONE}</section><section><h2>Loops</h2><p>{TWO}</section></article>",
+        f"Comments {ONE} Loops {TWO}",
+    ),
+    "nested replies": (f"<article>{STORY}<section><article>{THREAD}</article></section></article>", TOLD),
+    "nested body after a lead": (
+        f"<article><h1>News</h1><p>{TWO}</p><article>{STORY}</article></article>",
+        f"News {TWO} {TOLD}",
+    ),
+    "compound names": (f"<div class=commentary>{STORY}</div><div class=commentlist>{THREAD}</div>", TOLD),
+    "microdata": (f"<div itemprop=articleBody>{STORY}</div><div itemprop=comment>{THREAD}</div>", TOLD),
+    "inline adverts": (
+        f"<article aria-label='On social life'><p>{ONE}<span class=ad>Buy</span></p><ins class=adsbygoogle>Buy</ins>"
+        f"<div aria-label=Advertisement>Buy</div><pre><span class=comment>Yes.</span></pre><p>{TWO}</article>",
+        TOLD,
+    ),
+    "custom elements": (f"<cookie-banner>{CHATTER}</cookie-banner><p>{ONE} <a-word>Yes</a-word>. {TWO}", TOLD),
+    "wrapper around main": (f"<div class=sidebar-left><main>{STORY}</main></div><div>{CHATTER}</div>", TOLD),
+    "split in cousins": (
+        f"<div><div class=text>{STORY * 3}</div></div><div class=ad>Buy</div><div><div class=text>End</div></div>"
+        "<div>Imprint</div>",
+        f"{TOLD} {TOLD} {TOLD} End",
+    ),
     "lists and quotes": (
         f"<div><p>Yes.<ul><li>{ONE}<li>{TWO}<li>{ONE}</ul><blockquote>So.</blockquote><pre>a\n  b</pre></div>",
         f"Yes. {ONE} {TWO} {ONE} So. a b",
