@@ -98,7 +98,7 @@ def cut_pieces(
 
     texts = docs.select(named(id_column).alias("id"), whole_text(text_column).alias("text"))
     added = "pieces array<struct<piece int, start long, length long, ids binary>>"
-    nested = with_computed(texts, F.col("text"), cut, added, keep=["id"])
+    nested = with_computed(texts, F.col("text"), cut, added, keep=["id"], slice_size=2 << 20)
     return nested.select(F.col("id").alias(id_column), F.inline("pieces"))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from starloom.llm import ragged
 from starloom.llm.columns import named, unused_name, whole_text, with_computed
 from starloom.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
-from starloom.llm.toxicity.terms import mine_lexicons
+from starloom.llm.toxicity.terms import SLICE_BYTES, mine_lexicons
 from starloom.llm.toxicity.voters import SEED_LEXICONS, Panel
 from starloom.operators.joins import MAX_BROADCAST_KEYS
 from starloom.sources.scratch import materialize, scratch_scope
@@ -34,6 +35,8 @@ _SKETCH_SIZE = 4
 # The ridge penalty, as a number of examples.
 _SHRINKAGE = 0.5
 
+_in_slices = partial(with_computed, slice_size=SLICE_BYTES)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -83,7 +86,7 @@ def _examples(texts: DataFrame, known: DataFrame, limit: int) -> DataFrame:
 
 def _fit_to_ballots(texts: DataFrame, anchors: DataFrame, panel: Panel) -> LabelModel:
     """Let the panel vote on all documents. Only the tally of the different ballots is collected."""
-    cast = with_computed(texts, F.col("text"), lambda part: [panel.ballots(part)], "ballot long", keep=["id"])
+    cast = _in_slices(texts, F.col("text"), lambda part: [panel.ballots(part)], "ballot long", keep=["id"])
     tally = cast.join(F.broadcast(anchors), "id", "left").groupBy("ballot", "label").count().toArrow()
     tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
     ballots, counts, known = (tally[name].to_numpy() for name in ("ballot", "count", "label"))
@@ -92,7 +95,7 @@ def _fit_to_ballots(texts: DataFrame, anchors: DataFrame, panel: Panel) -> Label
 
 def _fit_linear(examples: DataFrame, panel: Panel) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilistic labels: an example counts towards each class by its probability."""
-    described = with_computed(
+    described = _in_slices(
         examples, F.col("text"), lambda part: [ragged.matrix_rows(panel.features(part))], "x array<double>", ["label"]
     )
     stored = materialize(described)
@@ -140,7 +143,7 @@ def train_toxicity(
         def posterior(part: pa.Array) -> list[np.ndarray]:
             return [label_model.posterior(voters.ballots(part))]
 
-        guessed = with_computed(examples.where(F.isnull("label")), F.col("text"), posterior, "guess double", ["id"])
+        guessed = _in_slices(examples.where(F.isnull("label")), F.col("text"), posterior, "guess double", ["id"])
         taught = examples.join(F.broadcast(materialize(guessed)), "id", "left")
         taught = taught.select("text", F.coalesce("label", "guess").alias("label"))
         mined = mine_lexicons(taught)
@@ -157,7 +160,7 @@ def score_toxicity(
     Nothing is shuffled. Every row gives one row, repeated rows included, with the columns ``keep`` (all by
     default), and an empty table stays empty.
     """
-    return with_computed(docs, whole_text(text_column), lambda texts: [model.scores(texts)], "score double", keep)
+    return _in_slices(docs, whole_text(text_column), lambda texts: [model.scores(texts)], "score double", keep)
 
 
 def drop_toxic(
@@ -165,5 +168,5 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``."""
     score = unused_name(docs, "score")
-    scored = with_computed(docs, whole_text(text_column), lambda texts: [model.scores(texts)], f"{score} double")
+    scored = _in_slices(docs, whole_text(text_column), lambda texts: [model.scores(texts)], f"{score} double")
     return scored.where(F.col(score) < threshold).drop(score)

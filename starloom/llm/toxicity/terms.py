@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from starloom.llm import ragged
 from starloom.llm.columns import slices_by_size
 
+# Splitting texts into words takes some twenty times their size, and is no faster on larger slices.
+SLICE_BYTES = 1 << 20
 STEM_LENGTHS = (4, 5, 7)
 # What a term needs: log-likelihood gained over the base rate, and the log of the factor by which it raises the odds.
 LIKELY_TERM = {"evidence": 8.0, "lift": 2.0}
@@ -50,7 +52,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``text, label``: per slice and term, the texts that have it and the sum of their labels."""
-    for part in (batch[rows] for batch in batches for rows in slices_by_size(batch["text"], 4 << 20)):
+    for part in (batch[rows] for batch in batches for rows in slices_by_size(batch["text"], SLICE_BYTES)):
         words, labels = split_words(part["text"]), part["label"].to_numpy()
         for form in words.forms:
             coded = form.dictionary_encode(null_encoding="encode")
