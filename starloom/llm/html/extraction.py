@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, takewhile
+from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
 from starloom.llm.columns import whole_text, with_computed
-from starloom.llm.html.labels import CONTENT_WORDS, FURNITURE_WORDS, label_words
-from starloom.llm.html.tree import FURNITURE, HEADINGS, PARAGRAPHS, Element, PageTree
-
-# The heading of a thread of reader comments in English, German, French or Spanish, with or without their number.
-_THREAD_HEADING = re.compile(
-    r"(?:\d+ )?(?:(?:reader|user)s?'? )?(?:comments|kommentare|commentaires|comentarios)(?: ?\(\d+\))?:?"
-    r"|\d+ (?:comment|responses?|reply|replies)|leave a (?:comment|reply)",
-    re.IGNORECASE,
-)
+from starloom.llm.html.furniture import furniture_layers
+from starloom.llm.html.labels import FURNITURE_WORDS
+from starloom.llm.html.outline import PROSE_CHARS, Outline, ancestry, container_of
+from starloom.llm.html.tree import HEADINGS, PARAGRAPHS, Element
+
 _NEVER_WHOLE = frozenset("blockquote dl li ol table tbody tfoot thead tr ul".split())
 _CELLS_AND_PARAGRAPHS = PARAGRAPHS | {"td", "th", "tr"}
 
@@ -28,140 +23,106 @@ _SHARES = (1.0, 0.5, 1 / 6, 1 / 9)
 _FURNITURE_DISCOUNT = 0.05
 # A sibling needs this share of the best score, and these points unless the best has hardly more.
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
-_PROSE_CHARS = 80
 
 
-class _ScoredPage:
+class _ScoredPage(Outline):
     def __init__(self, html: str) -> None:
-        tree = PageTree(html)
-        self.blocks, self.elements = tree.blocks, [element for element in tree.elements if element.box is element]
-        self._chars = list(accumulate((len(block.text) for block in self.blocks), initial=0))
-        self._link_chars = list(accumulate((block.link_chars for block in self.blocks), initial=0))
-        is_prose = (block.owner.tag != "h1" and len(block.text) >= _PROSE_CHARS for block in self.blocks)
-        self._prose = list(accumulate(is_prose, initial=0))
-        self._words = {element: label_words(element.label) for element in self.elements}
-        self._layers = self._furniture_layers()
+        super().__init__(html)
+        self._layers = furniture_layers(self)
+        self._wrapper = self._wrappers()
         self.scores = self._scores()
 
-    @staticmethod
-    def _ancestry(element: Element | None) -> Iterator[Element]:
-        while element:
-            yield element
-            element = element.parent and element.parent.box
-
-    def _link_density(self, element: Element) -> float:
-        chars = self._chars[element.stop] - self._chars[element.first]
-        return (self._link_chars[element.stop] - self._link_chars[element.first]) / max(chars, 1)
-
-    def _is_content(self, element: Element) -> bool:
-        return element.tag in ("article", "main") or bool(self._words[element] & CONTENT_WORDS)
-
-    def _threads(self) -> set[Element]:
-        """Reader comments that no name gives away: under their heading, or as articles after an article's own prose.
-
-        A part that is followed by another under a heading of the same rank is a chapter about comments, and stays.
-        """
-        threads, enclosing, first_nested = set(), {self.elements[0]: None}, {}
-        for element in self.elements[1:]:
-            box = element.parent.box
-            outer = enclosing[element] = box if box.tag == "article" else enclosing[box]
-            if element.tag == "article" and outer:
-                if self._prose[first_nested.setdefault(outer, element.first)] > self._prose[outer.first] + 1:
-                    threads.add(element)
-            elif element.tag in HEADINGS and box.first == element.first < element.stop:
-                after = self.blocks[box.stop].owner if box.stop < len(self.blocks) else None
-                is_chapter = after and after.tag == element.tag and after.parent.box.label == box.label
-                if _THREAD_HEADING.fullmatch(self.blocks[element.first].text) and not is_chapter:
-                    threads.add(box)
-        return threads
-
-    def _furniture_layers(self) -> dict[Element, int]:
-        """How many menus, adverts, comment threads and the like each element lies in.
-
-        A wrapper with a name like "sidebar-layout" is told from a sidebar by holding the page's main element, or the
-        headline and a paragraph.
-        """
-        headlines = list(accumulate((block.owner.tag == "h1" for block in self.blocks), initial=0))
-        around_main = set(self._ancestry(next((e for e in self.elements if e.tag == "main"), None)))
-        layers, threads = {self.elements[0]: 0}, self._threads()
+    def _wrappers(self) -> dict[Element, Element]:
+        """For each element, the outermost one that holds the same text. Such a nest counts as one level of the tree."""
+        wrappers = {self.elements[0]: self.elements[0]}
         for element in self.elements[1:]:
-            holds_article = all(counts[element.stop] > counts[element.first] for counts in (headlines, self._prose))
-            suspect = element.tag == "form" or element in threads or self._words[element] & FURNITURE_WORDS
-            is_cleared = holds_article or element in around_main
-            is_furniture = element.tag in FURNITURE - {"form"} or (suspect and not is_cleared)
-            layers[element] = layers[element.parent.box] + bool(is_furniture)
-        return layers
+            box = container_of(element)
+            fills_box = (box.first, box.stop, self._layers[box]) == (element.first, element.stop, self._layers[element])
+            wrappers[element] = wrappers[box] if fills_box else element
+        return wrappers
 
     def _scores(self) -> dict[Element, float]:
         """A paragraph earns a point, one per comma and one per 100 characters, less the share that is links."""
         points = Counter()
         for block in self.blocks:
-            size, commas = len(block.text), sum(map(block.text.count, ",，、،"))
+            size, commas, layer = len(block.text), sum(map(block.text.count, ",，、،")), self._layers[block.owner]
             earned = (min(size / 25, 1) + commas + size / 100) * (1 - block.link_chars / size)
-            earned *= _FURNITURE_DISCOUNT ** self._layers[block.owner]
-            containers = (e for e in self._ancestry(block.owner) if e is not block.owner or e.tag not in PARAGRAPHS)
-            for share, container in zip(_SHARES, containers):
-                if self._layers[container] == self._layers[block.owner]:
-                    points[container] += share * earned
-        return {e: earned * (1 - self._link_density(e)) * (1 + self._is_content(e)) for e, earned in points.items()}
-
-    def _children(self, parent: Element) -> list[Element]:
-        return [element for element in self.elements[1:] if element.parent.box is parent]
+            container = container_of(block.owner) if block.owner.tag in PARAGRAPHS else block.owner
+            for share in _SHARES:
+                if not container or self._layers[container] != layer:
+                    break
+                points[self._wrapper[container]] += share * earned * _FURNITURE_DISCOUNT**layer
+                container = container_of(self._wrapper[container])
+        return {
+            element: points[wrapper] * (1 - self.link_density(element)) * (1 + self.is_content(element))
+            for element, wrapper in reversed(self._wrapper.items())
+            if wrapper in points and (element is wrapper or element.tag not in PARAGRAPHS)
+        }
+
+    def _top(self, containers: Sequence[Element]) -> Element | None:
+        """The highest score; of equals the earliest, and of a nest the innermost, which ``scores`` lists first."""
+        return max(containers, key=lambda element: (self.scores[element], -element.first), default=None)
 
     def _best_container(self) -> Element | None:
         """The top scorer, widened to the article that it is a part of. Furniture wins only as a last resort."""
         plain = [e for e, score in self.scores.items() if score > 0 and not self._layers[e]]
-        rescued = [e for e in self.scores if self._is_content(e) and not self._words[e] & FURNITURE_WORDS]
-        trusted = any(self._is_content(e) or self.scores[e] >= 2 for e in plain)
-        best = max(plain if trusted else plain + rescued, key=self.scores.get, default=None)
+        rescued = [e for e in self.scores if self.is_content(e) and not self.words[e] & FURNITURE_WORDS]
+        trusted = any(self.is_content(e) or self.scores[e] >= 2 for e in plain)
+        best = self._top(plain if trusted else plain + rescued)
         if best is None:
             return None
         if not best.parent:
             # The page itself sums up its parts. It is the container only if much of the text is its own.
-            part = max(self._children(best), key=lambda e: self.scores.get(e, 0), default=best)
-            best = part if self.scores.get(part, 0) >= self.scores[best] / 2 and not self._layers[part] else best
-        around = [e for e in self._ancestry(best) if self._layers[e] == self._layers[best]]
+            parts = [e for e in plain if container_of(self._wrapper[e]) is best]
+            best = self._top([e for e in parts if self.scores[e] >= self.scores[best] / 2]) or best
+        around = [e for e in ancestry(best) if self._layers[e] == self._layers[best]]
         named = (e for e in around if e.tag == "article")
         return next(named, None) or next((e for e in around if e.tag not in _NEVER_WHOLE), best)
 
     def _belongs(self, sibling: Element, best: Element) -> bool:
         """Whether a sibling continues the best container: a like container, a lead paragraph or the headline."""
-        if self._layers[sibling] > self._layers[best] or self._link_density(sibling) > 0.25:
+        if self._layers[sibling] > self._layers[best] or self.link_density(sibling) > 0.25:
             return False
         if sibling.tag in HEADINGS:
             return sibling.tag == "h1" and sibling.stop == best.first
         score, top = self.scores.get(sibling, 0), self.scores.get(best, math.inf)
         if best.tag in ("article", "main"):
             return sibling.tag == best.tag and score >= _SIBLING_SHARE * top
+        is_direct = container_of(sibling) is container_of(best)
         if sibling.tag == "p":
-            return self._chars[sibling.stop] - self._chars[sibling.first] >= _PROSE_CHARS
+            return is_direct and self.chars(sibling) >= PROSE_CHARS
         is_twin = (sibling.tag, sibling.label) == (best.tag, best.label) and (best.label or best.tag == "section")
-        return bool(is_twin) or score >= max(min(_SIBLING_POINTS, 0.8 * top), _SIBLING_SHARE * top)
+        if is_twin and (is_direct or self.is_content(best)):
+            return True
+        return score >= max(min(_SIBLING_POINTS, 0.8 * top), _SIBLING_SHARE * top)
 
     def _parts(self, best: Element) -> list[Element]:
-        """The siblings that make up the article. Equally named parts of it may each lie in wrappers of their own."""
-        *_, wrapper = takewhile(lambda e: (e.first, e.stop) == (best.first, best.stop), self._ancestry(best))
-        if wrapper is best and best.parent:
-            return [e for e in self._children(best.parent.box) if e is best or self._belongs(e, best)]
-        if not wrapper.parent or best.tag == "article" or not self._words[best] & CONTENT_WORDS:
-            return [best]
-        twins = {(e.first, e.stop) for e in self.elements if e.label == best.label and self._belongs(e, best)}
-        wrappers = [e for e in self._children(wrapper.parent.box) if e is wrapper or (e.first, e.stop) in twins]
-        return wrappers if len(wrappers) > 1 else [best]
+        """The siblings that make up the article, in page order. Each may lie in wrappers of its own."""
+        parent = container_of(self._wrapper[best])
+        siblings = (e for e, wrapper in self._wrapper.items() if container_of(wrapper) is parent)
+        return [self._wrapper[e] for e in siblings if e is best or self._belongs(e, best)]
+
+    def _headline_in_header(self, best: Element) -> Element | None:
+        """An article's own header goes like the page's, all but the headline in it."""
+        headline = next((b.owner for b in self.blocks[best.first : best.stop] if b.owner.tag == "h1"), None)
+        if best.tag != "article" or not headline or self._layers[headline] != self._layers[best] + 1:
+            return None
+        around = takewhile(lambda e: e is not best, ancestry(headline))
+        return headline if any(e.tag == "header" or "header" in self.words[e] for e in around) else None
 
     def main_text(self) -> str:
         """The blocks from the first to the last sibling that belongs, less furniture and lists of links."""
         best = self._best_container()
         if best is None:
             return ""
-        chosen, kept = self._parts(best), {best}
-        parent = chosen[0].parent and chosen[0].parent.box
+        chosen, kept = self._parts(best), {best, self._headline_in_header(best)}
+        parent = container_of(chosen[0])
         for element in self.elements[1:]:
-            is_sibling = element.parent.box is parent and chosen[0].first <= element.first < chosen[-1].stop
-            is_link_list = element.tag not in _CELLS_AND_PARAGRAPHS and self._link_density(element) > 0.6
-            is_inside = is_sibling or element.parent.box in kept
-            if is_inside and self._layers[element] <= self._layers[best] and not is_link_list:
-                kept.add(element)
+            box = container_of(element)
+            is_inside = box in kept or (box is parent and chosen[0].first <= element.first < chosen[-1].stop)
+            if is_inside and self._layers[element] <= self._layers[best]:
+                if element.tag in _CELLS_AND_PARAGRAPHS or self.link_density(element) <= 0.6:
+                    kept.add(element)
         return " ".join(block.text for block in self.blocks if block.owner in kept)
 
 

@@ -90,6 +90,13 @@ class PageTree(HTMLParser):
             element.stop = len(self.blocks)
             del self._depths[element.tag][-1:]
 
+    def _stands_alone(self, tag: str) -> bool:
+        """Whether a span or custom element that opens here lies between paragraphs instead of running on with text."""
+        if tag != "span":
+            return "-" in tag and not self._depths["p"]
+        is_mid_text = self._run and not self._run[-1].isspace()
+        return self._stack[-1].tag in ("body", "main", "article", "section") and not is_mid_text
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _CLOSED_BY_NEXT:
             previous, container = map(self._innermost, _CLOSED_BY_NEXT[tag])
@@ -97,8 +104,7 @@ class PageTree(HTMLParser):
                 self._close_from(previous)
         values = dict(attrs)
         label = label_of(tag, values)
-        # A custom element runs on with its text, unless it stands between paragraphs under a name like cookie-banner.
-        is_block = tag in _BLOCKS or ("-" in tag and not self._depths["p"] and label_words(label) & FURNITURE_WORDS)
+        is_block = tag in _BLOCKS or (label_words(label) & FURNITURE_WORDS and self._stands_alone(tag))
         if is_block:
             if self._depths["p"] and self._depths["p"][-1] > self._innermost(_UNREAD):
                 self._close_from(self._depths["p"][-1])

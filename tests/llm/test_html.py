@@ -6,9 +6,12 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.llm.html.extraction import extract_main_text, main_text
+from starloom.llm.html.tree import PageTree
 from starloom.llm.queries import page_texts
 from tests.llm.support import frame, stored, with_clashes
 from tests.support import rows_of
@@ -74,6 +77,43 @@ LAYOUTS = {
         "<div>Imprint</div>",
         f"{TOLD} {TOLD} {TOLD} End",
     ),
+    "wrapped paragraphs": (
+        f"<div>{''.join(f'<div><div><p>{text}</div></div>' for text in (ONE, 'Yes.', TWO))}</div><div>Imprint</div>",
+        TOLD,
+    ),
+    "wrapped chapters": (
+        f"<div><div><div>{STORY * 3}</div></div></div><div><div>{STORY}</div></div><div><div>Imprint</div></div>",
+        " ".join([TOLD] * 4),
+    ),
+    "wrapped headline": (f"<div><div><h1>News</h1></div><div><div>{STORY}</div></div></div><p>Imprint", f"News {TOLD}"),
+    "headline in a header": (
+        f"<header><h1>Site</h1></header><article><header><h1>News</h1><p>By the desk</header>{STORY}</article>",
+        f"News {TOLD}",
+    ),
+    "teasers": (
+        f"<main><article><h1>News</h1>{STORY}</article><article><h3><a href=x>More</a></h3>{THREAD}</article></main>",
+        f"News {TOLD}",
+    ),
+    "thread after the text": (
+        f"<div>{STORY}<h3>3 Comments</h3><div>{THREAD}</div>{THREAD}<h3>Leave a reply</h3><p>Sign in first.</div>",
+        TOLD,
+    ),
+    "last chapter about comments": (f"<div>{STORY}<h2>Comments</h2><p>{ONE}</div>", f"{TOLD} Comments {ONE}"),
+    "middle chapter about comments": (
+        f"<article>{STORY}<h2>Comments</h2><div>{ONE}</div><h2>Loops</h2><p>{TWO}</article>",
+        f"{TOLD} Comments {ONE} Loops {TWO}",
+    ),
+    "spans between paragraphs": (
+        f"<article><span class=cookie-notice>Agree</span>{STORY}<span class=share>Share</span>"
+        "<p>A <span class=notice>word</span>.</article>",
+        f"{TOLD} A word.",
+    ),
+    "nameless notices": (
+        "<div>We use cookies to count visits, to show adverts, and to keep you signed in.</div>"
+        "<div><p>Brief.</p><div>Advertisement</div><p>We use cookies for the base.</p></div><div>© 2020 Site</div>",
+        "Brief. We use cookies for the base.",
+    ),
+    "empty article": (f"<nav>{LINKS}</nav><article></article><div>Copyright 2020, all rights reserved.</div>", ""),
     "lists and quotes": (
         f"<div><p>Yes.<ul><li>{ONE}<li>{TWO}<li>{ONE}</ul><blockquote>So.</blockquote><pre>a\n  b</pre></div>",
         f"Yes. {ONE} {TWO} {ONE} So. a b",
@@ -85,6 +125,10 @@ LAYOUTS = {
     "deep": ("<div><b>" * 20_000 + STORY, TOLD),
     "long": (f"<article>{STORY * 10_000}</article>", " ".join([TOLD] * 10_000)),
 }
+SOUP = [
+    *(f"<{end}{tag}>" for tag in "article main div p h1 h2 header ul li td span".split() for end in ("", "/")),
+    *("<div class=text>", "<span class=share>", "<a href=x>", "Comments", "Advertisement", ONE, TWO),
+]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -93,6 +137,14 @@ def test_layout(layout):
     assert main_text(page) == article
 
 
+@settings(deadline=None, max_examples=500, database=None)
+@given(st.lists(st.sampled_from(SOUP), max_size=40))
+def test_any_tag_soup_gives_some_of_its_blocks_in_order(pieces):
+    page = "".join(pieces)
+    words = iter(" ".join(block.text for block in PageTree(page).blocks).split())
+    assert all(word in words for word in main_text(page).split())
+
+
 def test_generated_pages_give_exactly_their_article(spark, data_dir):
     expected = []
     for page_id, url, page in sorted(stored(data_dir, "pages", "page_id", "url", "html")):
