@@ -23,6 +23,7 @@ class KdTree:
             by_widest = np.argsort(inside[:, np.ptp(inside, axis=0).argmax()], kind="stable")
             members += np.array_split(members[node][by_widest], 2)
         self._boxes = np.array([np.hstack([points[m].max(axis=0), points[m].min(axis=0)]) for m in members], float)
+        self._smallest_ids = np.array([ids[m].min() for m in members])
         self._leaves = [(ids[m], points[m].T.astype(float)) for m in members[self._first_leaf :]]
         self.leaves_scanned = 0
 
@@ -31,7 +32,8 @@ class KdTree:
 
         Every query has its own frontier of nodes, keyed by the highest score that the node's box allows. In each
         step every query opens its most promising node, and it stops when that falls short of its kth score. A node
-        that merely equals the kth score is opened, since it may hold a smaller id.
+        that merely equals the kth score is opened only if it holds a smaller id than the kth, so a large group of
+        equal vectors costs about as much as one leaf.
         """
         corners = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(float)
         # Doubles hold all sums exactly below 2^53. Beyond, bounds are widened by the rounding error.
@@ -48,13 +50,16 @@ class KdTree:
             kth, nodes = np.maximum(scores[:, -1], floors), frontier[active].argmax(axis=1)
             promising = frontier[active, nodes] >= kth[active]
             active, nodes = active[promising], nodes[promising]
+            is_tie = is_exact & (frontier[active, nodes] == scores[active, -1])
+            can_win = ~is_tie | (self._smallest_ids[nodes] < ids[active, -1])
             frontier[active, nodes] = -np.inf
+            askers, nodes = active[can_win], nodes[can_win]
             inner = nodes < self._first_leaf
             for children in (2 * nodes[inner] + 1, 2 * nodes[inner] + 2):
-                bounds = np.einsum("qd,qd->q", corners[active[inner]], self._boxes[children])
-                frontier[active[inner], children] = bounds + slack
+                bounds = np.einsum("qd,qd->q", corners[askers[inner]], self._boxes[children])
+                frontier[askers[inner], children] = bounds + slack
             leaves = np.unique(nodes[~inner])
-            if hits := [self._scan(leaf, active[nodes == leaf], query_ids, operands, kth) for leaf in leaves]:
+            if hits := [self._scan(leaf, askers[nodes == leaf], query_ids, operands, kth) for leaf in leaves]:
                 _keep_best(scores, ids, *map(np.concatenate, zip(*hits)))
         held = scores > NO_SCORE
         return query_ids[np.nonzero(held)[0]], ids[held], scores[held]

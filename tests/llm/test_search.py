@@ -91,6 +91,18 @@ def test_boxes_prune_most_leaves_and_large_scores_stay_exact(magnitude):
     assert tree.leaves_scanned < 0.25 * 100 * 128
 
 
+@pytest.mark.parametrize("copied", [[200, 200, 200], [0, 0, 0]])
+def test_ties_in_a_group_of_copies_are_settled_by_a_few_leaves(copied):
+    ids, points = np.arange(3000), np.random.default_rng(3).integers(-100, 100, (3000, 3))
+    points[::3] = copied
+    tree = KdTree(ids, points, leaf_rows=12)
+    found = tree.search(ids[::60], points[::60], np.full(50, NO_SCORE), k=5)
+    exact = brute_force(dict(zip(ids, points)), 5)
+    assert list(zip(*found)) == [(query, key, score) for query, _, key, score in exact if query % 60 == 0]
+    tied_leaves = 256 / 3 if any(copied) else 256
+    assert tree.leaves_scanned < 0.25 * 50 * tied_leaves
+
+
 def test_slack_keeps_an_edge_that_strict_pruning_drops():
     points = np.array([[0, 0], [1, 0], [2, 0], [0.6, 1.5], [-3, 0]], dtype=np.float32)
     proposed = np.array([[4, 3, 2, 1, 1, 0, -1]])
