@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -16,23 +17,31 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _SKIP_FIELD = b"\x0c\x00sl\x08\x00"
 _HEAD_FORMAT, _HEAD_SIZE = "<10s6sII", 24
 
+_MEMBER_START, _PLAIN_START = re.compile(_GZIP_MAGIC + b"\x08"), re.compile(rb"(?<=\r\n\r\n)WARC/\d\.\d+\r\n")
+
 
 class CorruptArchive(ValueError):
     """A file is cut short or is not a WARC file."""
 
 
+def _is_gzip(file: BinaryIO) -> bool:
+    file.seek(0)
+    return file.read(2) == _GZIP_MAGIC
+
+
 class _Content:
-    """The uncompressed bytes of a file, which can be skipped without reading them where the format allows."""
+    """The uncompressed bytes of a part of a file, which can be skipped unread where the format allows."""
 
-    def __init__(self, file: BinaryIO) -> None:
-        self._file, self._size, self._ready = file, file.seek(0, 2), bytearray()
-        file.seek(0)
-        self._is_gzip = file.read(2) == _GZIP_MAGIC
-        file.seek(0)
+    def __init__(self, file: BinaryIO, start: int, stop: int) -> None:
+        self._file, self._stop, self._is_gzip, self._ready = file, stop, _is_gzip(file), bytearray()
         self._member, self._member_end, self._member_left = None, 0, -1
+        file.seek(start)
+
+    def _stored(self, size: int) -> bytes:
+        return self._file.read(min(size, self._stop - self._file.tell()))
 
     def _open_member(self) -> bytes:
-        start, head = self._file.tell(), self._file.read(_HEAD_SIZE)
+        start, head = self._file.tell(), self._stored(_HEAD_SIZE)
         fixed, field, stored, unpacked = struct.unpack(_HEAD_FORMAT, head.ljust(_HEAD_SIZE))
         has_lengths = fixed[3] & 4 and field == _SKIP_FIELD
         self._member, self._member_end = zlib.decompressobj(wbits=31), start + stored
@@ -42,9 +51,9 @@ class _Content:
     def _more(self, size: int) -> bytes:
         """Up to ``size`` further bytes; none only at the end of the file."""
         if not self._is_gzip:
-            return self._file.read(size)
-        while self._member or self._file.tell() < self._size:
-            packed = self._member.unconsumed_tail or self._file.read(size) if self._member else self._open_member()
+            return self._stored(size)
+        while self._member or self._file.tell() < self._stop:
+            packed = self._member.unconsumed_tail or self._stored(size) if self._member else self._open_member()
             try:
                 data = self._member.decompress(packed, size)
             except zlib.error as error:
@@ -86,7 +95,7 @@ class _Content:
         unread = size - len(self._ready)
         if unread > 0 and (not self._is_gzip or self._member_left == unread + len(_END_OF_HEADER)):
             target = self._member_end if self._is_gzip else self._file.tell() + unread
-            if target > self._size:
+            if target > self._stop:
                 raise CorruptArchive("the file ends inside a record")
             self._file.seek(target)
             self._ready, self._member = bytearray(), None
@@ -104,11 +113,41 @@ def _parse_header(header: bytes) -> dict[str, str]:
     return fields
 
 
+def _unpacks_to_record(packed: bytes) -> bool:
+    try:
+        return zlib.decompressobj(wbits=31).decompress(packed, 5) == b"WARC/"
+    except zlib.error:
+        return False
+
+
+def _apparent_start(file: BinaryIO, start: int, stop: int) -> int:
+    """The first offset from ``start`` on at which a record seems to begin, or ``stop`` if there is none before it."""
+    is_gzip = _is_gzip(file)
+    for position in range(start, stop, _LARGE_STEP):
+        origin = file.seek(max(position - len(_END_OF_HEADER), 0))
+        end = min(position + _LARGE_STEP, stop) - origin
+        window = file.read(end + _SMALL_STEP)
+        for match in (_MEMBER_START if is_gzip else _PLAIN_START).finditer(window, position - origin):
+            at = match.start()
+            if at < end and (not is_gzip or _unpacks_to_record(window[at : at + _SMALL_STEP])):
+                return origin + at
+    return stop
+
+
 def read_records(
-    file: BinaryIO, wanted: Callable[[Mapping[str, str]], bool], with_blocks: bool
+    file: BinaryIO, wanted: Callable[[Mapping[str, str]], bool], with_blocks: bool, part: range | None = None
 ) -> Iterator[tuple[dict[str, str], bytes | None]]:
-    """The header fields and, if asked for, the block of each record whose fields are ``wanted``."""
-    content = _Content(file)
+    """The header fields and, if asked for, the block of each record whose fields are ``wanted``.
+
+    Both ends of a byte range ``part`` move on to where a record seems to begin, so adjoining parts give every record
+    once. If that place lies in a payload which is an archive itself, the part before it ends inside a record and
+    raises :class:`CorruptArchive`. A wrong cut therefore never goes unnoticed when all parts are read.
+    """
+    start, stop = 0, file.seek(0, 2)
+    if part is not None:
+        start = part.start and _apparent_start(file, part.start, part.stop)
+        stop = _apparent_start(file, part.stop, stop) if start < part.stop else start
+    content = _Content(file, start, stop)
     while (header := content.header()) is not None:
         fields = _parse_header(header)
         size, is_wanted = int(fields["content-length"]), wanted(fields)

@@ -1,12 +1,20 @@
 """The ``warc`` data source. Read with :func:`read_warc`; write with ``df.write.format("warc")`` after :func:`register`.
 
-Reading plans partitions of whole files, takes over Spark's predicates on header columns, and tests them on each
-record's header before its block is touched. Blocks of rejected records are stepped over, and so are all blocks if
-the schema has neither ``http_head`` nor ``payload``.
+Reading plans partitions of files, takes over Spark's predicates on header columns, and tests them on each record's
+header before its block is touched. Blocks of rejected records are stepped over, and so are all blocks if the schema
+asks for nothing in them. ``payload`` is as the server sent it; add ``body binary`` to the schema to have it unchunked
+and decompressed, null where that fails.
 
-Reader options: ``partitionBytes`` (default 128 MiB), and ``onCorruption``, which is ``fail`` (default) or ``stop`` to
-keep a damaged file's records up to the damage. Writer options: ``fileBytes`` (default 128 MiB) and ``gzipLevel``
-(default 4; 0 writes plain files). Paths are opened by PyArrow, so they may be local or any URI that it supports.
+Reader options:
+
+* ``partitionBytes`` (default 128 MiB).
+* ``splitFiles`` (default false): share a larger file out over several tasks. The read then fails if a cut falls into
+  a payload that is an archive itself.
+* ``onCorruption``: ``fail`` (default), or ``stop`` to keep a damaged file's records up to the damage.
+* ``maxBodyBytes`` (default 128 MiB): ``body`` is null where a payload unpacks to more.
+
+Writer options: ``fileBytes`` (default 128 MiB) and ``gzipLevel`` (default 4; 0 writes plain files). Paths are opened
+by PyArrow, so they may be local or any URI that it supports.
 """
 
 from __future__ import annotations
@@ -29,6 +37,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.llm.warc import records
+from starloom.llm.warc.bodies import decoded_body
 from starloom.sources import files
 
 # The columns that stand for standard header fields. Any other string column stands for the field of its own name,
@@ -43,7 +52,7 @@ _FIELD_NAMES = {
     "profile": "WARC-Profile",
     "content_type": "Content-Type",
 }
-_BLOCK_COLUMNS = frozenset({"http_head", "payload"})
+_BLOCK_COLUMNS = frozenset({"http_head", "payload", "body"})
 _NOT_FIELDS = _BLOCK_COLUMNS | {"file", "headers"}
 SCHEMA = ", ".join(
     [f"{column} string" for column in _FIELD_NAMES]
@@ -107,7 +116,12 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
 
 
 @dataclass
-class _Files(api.InputPartition, api.WriterCommitMessage):
+class _FileParts(api.InputPartition):
+    parts: list[tuple[str, range]]
+
+
+@dataclass
+class _Files(api.WriterCommitMessage):
     paths: list[str]
 
 
@@ -118,6 +132,10 @@ class WarcReader(api.DataSourceReader):
         self._schema, self._location = to_arrow_schema(schema), options["path"]
         self._partition_bytes = int(options.get("partitionBytes", _DEFAULT_BYTES))
         self._stop_at_damage = {"fail": False, "stop": True}[options.get("onCorruption", "fail")]
+        self._splits_files = str(options.get("splitFiles")).lower() == "true"
+        if self._splits_files and self._stop_at_damage:
+            raise ValueError("splitFiles needs onCorruption=fail, because a wrong cut shows only as damage")
+        self._body_bytes = int(options.get("maxBodyBytes", _DEFAULT_BYTES))
         self._takes_predicates = options.get("pushdown") == "true"
         self._predicates: list[api.Filter] = []
 
@@ -125,46 +143,52 @@ class WarcReader(api.DataSourceReader):
         self._predicates = list(filter(_is_header_predicate, filters)) if self._takes_predicates else []
         return [predicate for predicate in filters if predicate not in self._predicates]
 
-    def partitions(self) -> list[_Files]:
-        """Consecutive files up to the partition size. A file is never split: records cannot be found from within."""
+    def partitions(self) -> list[_FileParts]:
+        """Consecutive files, or byte ranges of them, up to the partition size. No file is opened to plan this."""
         store, path = _resolve(self._location)
         found = [store.get_file_info(path)]
         if not found[0].is_file:
             listed = store.get_file_info(fs.FileSelector(path, recursive=True))
             visible = (f for f in listed if not any(mark in f.path[len(path.rstrip("/")) :] for mark in ("/_", "/.")))
             found = [f for f in visible if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
-        planned, filled = [_Files([])], 0
+        planned, filled = [_FileParts([])], 0
         for file in sorted(found, key=lambda file: file.path):
-            if filled and filled + file.size > self._partition_bytes:
-                planned.append(_Files([]))
-                filled = 0
-            planned[-1].paths.append(file.path)
-            filled += file.size
+            step = self._partition_bytes if self._splits_files else max(file.size, 1)
+            for start in range(0, file.size, step):
+                part = range(start, min(start + step, file.size))
+                if filled and filled + len(part) > self._partition_bytes:
+                    planned.append(_FileParts([]))
+                    filled = 0
+                planned[-1].parts.append((file.path, part))
+                filled += len(part)
         return planned
 
     def _is_wanted(self, fields: Mapping[str, str]) -> bool:
         return all(_holds(predicate, fields) for predicate in self._predicates)
 
-    def _rows(self, store: fs.FileSystem, path: str) -> Iterator[tuple[dict, int]]:
-        """The wanted rows of a file, each with its rough size."""
+    def _rows(self, store: fs.FileSystem, path: str, part: range) -> Iterator[tuple[dict, int]]:
+        """The wanted rows of a part of a file, each with its rough size."""
         field_columns = [name for name in self._schema.names if name not in _NOT_FIELDS]
-        with_blocks = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
+        with_blocks, with_bodies = not _BLOCK_COLUMNS.isdisjoint(self._schema.names), "body" in self._schema.names
         with io.BufferedReader(store.open_input_file(path), 1 << 20) as file:
             try:
-                for fields, block in records.read_records(file, self._is_wanted, with_blocks):
+                for fields, block in records.read_records(file, self._is_wanted, with_blocks, part):
                     row = {name: _field_value(fields, name) for name in field_columns}
                     if with_blocks:
                         row["http_head"], row["payload"] = records.split_http(fields, block)
-                    yield {**row, "file": path, "headers": fields}, 1024 + len(block or b"")
+                    if with_bodies:
+                        row["body"] = decoded_body(row["http_head"], row["payload"], self._body_bytes)
+                    size = 1024 + len(block or b"") + len(row.get("body") or b"")
+                    yield {**row, "file": path, "headers": fields}, size
             except records.CorruptArchive as error:
                 if not self._stop_at_damage:
                     raise records.CorruptArchive(f"{path}: {error}") from error
 
-    def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _FileParts) -> Iterator[pa.RecordBatch]:
         store, _ = _resolve(self._location)
         rows, filled = [], 0
-        for path in partition.paths:
-            for row, size in self._rows(store, path):
+        for path, part in partition.parts:
+            for row, size in self._rows(store, path, part):
                 rows.append(row)
                 filled += size
                 if filled >= _BATCH_BYTES:

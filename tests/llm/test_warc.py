@@ -5,10 +5,12 @@ from __future__ import annotations
 import gzip
 import io
 import random
+import zlib
 from base64 import b32encode
 from functools import partial
 from hashlib import sha1
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from starloom.concurrency import run_together
 from starloom.llm.queries import warc_round_trip
 from starloom.llm.warc import records, source
 from starloom.llm.warc.archive import archive_pages, restore_pages
+from starloom.llm.warc.bodies import decoded_body
 from starloom.operators import joins
 from tests.llm.support import LONG_TEXT, frame, stored, with_clashes, write_corpus
 from tests.support import nulls_last, rows_of
@@ -119,6 +122,69 @@ def test_files_are_planned_into_partitions_by_size(tmp_path):
         (tmp_path / name).write_bytes(bytes(size))
     options = {"path": str(tmp_path), "partitionBytes": "100", "pushdown": "true"}
     reader = source.WarcReader(StructType().add("payload", "binary"), options)
-    assert [len(partition.paths) for partition in reader.partitions()] == [2, 1, 1]
+    assert [len(partition.parts) for partition in reader.partitions()] == [2, 1, 1]
     on_payload = datasource.IsNotNull(("payload",))
     assert list(reader.pushFilters([datasource.EqualTo(("record_type",), "response"), on_payload])) == [on_payload]
+
+
+def blocks_by_parts(content: bytes, step: int, with_blocks: bool = True) -> list[list[bytes]]:
+    parts = [range(start, min(start + step, len(content))) for start in range(0, len(content), step)]
+    return [[block for _, block in records.read_records(io.BytesIO(content), bool, with_blocks, p)] for p in parts]
+
+
+@pytest.mark.parametrize("step", [1, 97, 2500])
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_the_parts_of_a_file_give_every_record_once(packing, step):
+    chance = random.Random(2)
+    payloads = [chance.randbytes(size) + b"\x1f\x8b\x08" * (size % 2) for size in (0, 0, 901, 20, 3001, 1, 700)]
+    found = blocks_by_parts(PACKINGS[packing]([record("a", payload) for payload in payloads]), step)
+    assert sum(found, []) == payloads
+    assert (found[0] == payloads) == (packing == "one member")
+
+
+@pytest.mark.parametrize("with_blocks", [True, False])
+@pytest.mark.parametrize("pack", [bytes, partial(records.gzip_member, level=0)])
+def test_a_cut_inside_an_archived_archive_is_noticed(pack, with_blocks):
+    inner = b"".join(pack(record("inner", b"x" * 200)) for _ in range(5))
+    with pytest.raises(records.CorruptArchive, match="ends inside"):
+        blocks_by_parts(pack(record("outer", inner)), 400, with_blocks)
+
+
+def chunked(data: bytes) -> bytes:
+    chunks = [data[start : start + 30] for start in range(0, len(data), 30)]
+    return b"".join(b"%X;note\r\n%s\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
+
+
+BODY = b"<p>12\r\nab</p>" * 40
+SENT_AS = {
+    b"Transfer-Encoding: chunked": chunked(BODY),
+    b"transfer-encoding: Chunked\r\nContent-Encoding: gzip": chunked(gzip.compress(BODY)),
+    b"Content-Encoding: deflate": zlib.compress(BODY),
+    b"Content-Encoding: identity, deflate": zlib.compress(BODY)[2:-4],
+    b"Content-Encoding: br, zstd": pa.compress(pa.compress(BODY, "brotli"), "zstd", asbytes=True),
+}
+
+
+@pytest.mark.parametrize("head", SENT_AS)
+def test_a_body_is_decoded_whole_or_not_at_all(head):
+    assert decoded_body(head, SENT_AS[head], len(BODY)) == BODY
+    assert decoded_body(head, SENT_AS[head][:-9], len(BODY)) is None
+    assert decoded_body(head, SENT_AS[head], len(BODY) - 1) == (None if b"Content" in head else BODY)
+    assert decoded_body(head, b"", 0) == b""
+
+
+def test_payloads_that_need_no_decoding_stay_and_unknown_codings_give_null():
+    heads = [None, b"X-Original-Content-Encoding: gzip", b"Transfer-Encoding: chunked", b"Content-Encoding: other"]
+    assert [decoded_body(head, BODY, 0) for head in heads] == [BODY, BODY, BODY, None]
+
+
+def test_one_large_file_is_read_by_many_tasks_with_decoded_bodies(spark, tmp_path):
+    fields = {"WARC-Type": "response", "Content-Type": "application/http"}
+    responses = [records.record_bytes(fields, b"HTTP/1.1 200 OK\r\n" + head, sent) for head, sent in SENT_AS.items()]
+    (tmp_path / "crawl.warc.gz").write_bytes(PACKINGS["a member each"]([*responses, record("request", b"")] * 4))
+    wanted, schema = "record_type = 'response'", "record_type string, body binary"
+    found = source.read_warc(spark, str(tmp_path), wanted, schema, splitFiles=True, partitionBytes=1000)
+    rows = rows_of(found.selectExpr("body", "spark_partition_id() AS task"))
+    assert [body for body, _ in rows] == [BODY] * 20 and len({task for _, task in rows}) > 3
+    with pytest.raises(ValueError, match="wrong cut"):
+        source.WarcReader(StructType(), {"path": str(tmp_path), "splitFiles": "true", "onCorruption": "stop"})
