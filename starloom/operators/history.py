@@ -1,7 +1,8 @@
 """Time-ordered operators over change logs: versions with periods of validity, and as-of joins.
 
 A window per key would put the whole history of a busy key in one task. These operators run one window per key
-and hour, a second over each key's hourly summaries, and hand each hour what the hours before it left.
+and *slot* of a few seconds, a second over the summaries of each key's slots, and hand each slot what those before it
+left. Both windows are bounded by time alone: a slot has 8 million instants, and a year has 4 million slots.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from starloom.operators.joins import lookup, matching
 from starloom.sources.scratch import materialize
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_SLOT_SECONDS = 8
 
 
-def _with_hour(df: DataFrame, time: str) -> DataFrame:
-    return df.withColumn("_hour", F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time))
+def _with_slot(df: DataFrame, time: str) -> DataFrame:
+    seconds = F.timestamp_diff("SECOND", F.lit("0001-01-01").cast("timestamp_ntz"), F.col(time).cast("timestamp_ntz"))
+    return df.withColumn("_slot", F.floor(seconds / _SLOT_SECONDS))
 
 
 def neighbour_value(df: DataFrame, key: str, time: str, value: str, name: str, following: bool = False) -> DataFrame:
@@ -27,26 +30,26 @@ def neighbour_value(df: DataFrame, key: str, time: str, value: str, name: str, f
     ``time`` must be unique within a key; null is the earliest time.
     """
     direction, nearest_by = (F.desc, F.min_by) if following else (F.asc, F.max_by)
-    rows = _with_hour(df, time)
-    other_hours = Window.partitionBy(key).orderBy(direction("_hour")).rowsBetween(*_EARLIER_ROWS)
+    rows = _with_slot(df, time)
+    other_slots = Window.partitionBy(key).orderBy(direction("_slot")).rowsBetween(*_EARLIER_ROWS)
     handed_over = (
-        rows.groupBy(key, "_hour")
+        rows.groupBy(key, "_slot")
         .agg(nearest_by(value, F.when(F.isnotnull(value), F.struct(time))).alias("_edge"))
-        .select(key, "_hour", F.last("_edge", ignorenulls=True).over(other_hours).alias("_handed_over"))
+        .select(key, "_slot", F.last("_edge", ignorenulls=True).over(other_slots).alias("_handed_over"))
         .where(F.isnotnull("_handed_over"))
     )
-    same_hour = Window.partitionBy(key, "_hour").orderBy(direction(time)).rowsBetween(*_EARLIER_ROWS)
-    rows = rows.withColumn(name, F.last(value, ignorenulls=True).over(same_hour))
-    return lookup(rows, handed_over, [key, "_hour"]).select(*df.columns, F.coalesce(name, "_handed_over").alias(name))
+    same_slot = Window.partitionBy(key, "_slot").orderBy(direction(time)).rowsBetween(*_EARLIER_ROWS)
+    rows = rows.withColumn(name, F.last(value, ignorenulls=True).over(same_slot))
+    return lookup(rows, handed_over, [key, "_slot"]).select(*df.columns, F.coalesce(name, "_handed_over").alias(name))
 
 
 def running_number(df: DataFrame, key: str, time: str, name: str) -> DataFrame:
     """Add ``name``: the row's position, from 1, among its key's rows in order of ``time``."""
-    rows = _with_hour(df, time)
-    earlier = F.sum("count").over(Window.partitionBy(key).orderBy("_hour")) - F.col("count")
-    offsets = rows.groupBy(key, "_hour").count().select(key, "_hour", earlier.alias("_earlier"))
-    rows = rows.withColumn(name, F.row_number().over(Window.partitionBy(key, "_hour").orderBy(time)))
-    return lookup(rows, offsets, [key, "_hour"]).select(*df.columns, (F.col("_earlier") + F.col(name)).alias(name))
+    rows = _with_slot(df, time)
+    earlier = F.sum("count").over(Window.partitionBy(key).orderBy("_slot")) - F.col("count")
+    offsets = rows.groupBy(key, "_slot").count().select(key, "_slot", earlier.alias("_earlier"))
+    rows = rows.withColumn(name, F.row_number().over(Window.partitionBy(key, "_slot").orderBy(time)))
+    return lookup(rows, offsets, [key, "_slot"]).select(*df.columns, (F.col("_earlier") + F.col(name)).alias(name))
 
 
 def versions(states: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
