@@ -8,11 +8,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
@@ -53,19 +56,26 @@ def slices_by_size(values: pa.Array, size: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts) if start < stop)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have Spark send small batches. It holds each of them several times over."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def with_computed(
     df: DataFrame,
     source: Column,
     compute: Callable[[pa.Array], Sequence],
     added: str,
     keep: Sequence[str] | None = None,
-    slice_size: int = 4 << 20,
+    slice_size: int = _BATCH_BYTES,
 ) -> DataFrame:
     """The columns ``keep`` (all by default) and those in ``added``, which ``compute`` derives from ``source``.
 
     It is given Arrow slices of about ``slice_size`` bytes or list elements whatever Spark's batch size is, which
     bounds its working memory. Nothing is shuffled.
     """
+    _bound_batches(df.sparkSession)
     new_fields = StructType.fromDDL(added).fields
     replaced = {field.name.lower() for field in new_fields}
     inputs = df.select(*(["*"] if keep is None else map(named, keep)), source)
