@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import ragged
@@ -32,6 +33,8 @@ from starloom.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
 _SKETCH_SIZE = 4
+# Near copies have at least this Jaccard similarity of their shingles.
+_SHINGLE_WORDS, _COPY_SIMILARITY = 5, Fraction(4, 5)
 # The ridge penalty, as a number of examples.
 _SHRINKAGE = 0.5
 
@@ -60,28 +63,71 @@ def _at_most(rows: DataFrame, limit: int) -> DataFrame:
     return thinned.distinct().orderBy(lot, "id").limit(limit)
 
 
+def _shingles(text: str) -> Column:
+    """The different hashes of a text's runs of five lower-case words. A shorter text is one run."""
+
+    def hashed(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - _SHINGLE_WORDS, F.lit(0)))
+        return F.transform(starts, lambda at: F.xxhash64(*[F.get(words, at + i) for i in range(_SHINGLE_WORDS)]))
+
+    # As the argument of a lambda, the words are split once, even inside a filter.
+    words = F.array_remove(F.split(F.lower(text), r"\s+"), "")
+    return F.array_distinct(F.transform(F.array(words), hashed)[0])
+
+
+def _candidate_copies(sample: DataFrame) -> DataFrame:
+    """``copy, original, sizes``: each text with the first holder of each hash in its sketch, if their sizes allow.
+
+    The sketch has a text's smallest shingle hashes, and one hash of them all by which equal texts always meet. A
+    text is thus the ``copy`` of a few pairs at most, however many others share a passage with it.
+    """
+    shingled = sample.select("id", "label", F.sort_array(_shingles("text")).alias("shingles"))
+    holder = F.struct(F.isnull("label").alias("unlabelled"), "id", F.size("shingles").cast("long").alias("size"))
+    sketch = F.array_append(F.slice("shingles", 1, _SKETCH_SIZE), F.xxhash64("shingles"))
+    holders = materialize(shingled.select(holder.alias("holder"), F.explode(sketch).alias("hash")))
+    firsts = holders.groupBy("hash").agg(F.min("holder").alias("first"))
+    own, other = F.col("holder.size"), F.col("first.size")
+    part, whole = _COPY_SIMILARITY.as_integer_ratio()
+    return (
+        holders.join(firsts, "hash")
+        .where("holder != first")
+        .where(F.least(own, other) * whole >= F.greatest(own, other) * part)
+        .select(F.col("holder.id").alias("copy"), F.col("first.id").alias("original"), (own + other).alias("sizes"))
+        .distinct()
+    )
+
+
+def _near_copies(sample: DataFrame) -> DataFrame:
+    """The ``id`` of each text that proves to be a near copy of an earlier one. Labelled texts come first."""
+    pairs = materialize(_candidate_copies(sample))
+    if pairs.count() <= MAX_BROADCAST_KEYS:
+        pairs = F.broadcast(pairs)
+    copies, originals = (
+        sample.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text")).join(pairs, side)
+        for side in ("copy", "original")
+    )
+    compared = copies.join(originals.hint("merge"), pairs.columns)
+    shared = F.size(F.array_intersect(_shingles("copy_text"), _shingles("original_text"))).cast("long")
+    # shared / (sizes - shared) >= part / whole, in integers.
+    part, whole = _COPY_SIMILARITY.as_integer_ratio()
+    verified = compared.where(shared * (part + whole) >= F.col("sizes") * part)
+    return verified.select(F.col("copy").alias("id")).distinct()
+
+
 def _examples(texts: DataFrame, known: DataFrame, limit: int) -> DataFrame:
     """``id, text, label`` of up to ``limit`` labelled and ``limit`` other documents, without near copies.
 
-    A toxic text with a thousand copies would make all its words look toxic. So a text stays only if it is the first
-    to have each of its smallest shingle hashes, which a near copy almost never is.
+    A toxic text with a thousand copies would make all its words look toxic. Texts that merely share a passage stay.
     """
     unlabelled = _at_most(texts.select("id"), limit).join(known, "id", "left_anti")
     chosen = _at_most(known, limit).unionByName(unlabelled, allowMissingColumns=True)
-    words = F.col("words")
-    shingles = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
     sample = materialize(
         texts.join(F.broadcast(materialize(chosen)), "id")
         .groupBy("id", "label")
         .agg(F.max("text").alias("text"))
-        .withColumn("words", F.split("text", " "))
-        .select("id", "text", "label", F.slice(F.sort_array(shingles), 1, _SKETCH_SIZE).alias("sketch"))
+        .select("id", "text", "label")
     )
-    precedence = F.struct(F.isnull("label").alias("unlabelled"), "id").alias("holder")
-    holders = sample.select(precedence, F.explode("sketch").alias("shingle"))
-    firsts = holders.groupBy("shingle").agg(F.min("holder").alias("first"))
-    copies = holders.join(firsts, "shingle").where("holder != first").select("holder.id").distinct()
-    return sample.drop("sketch").join(F.broadcast(materialize(copies)), "id", "left_anti")
+    return sample.join(F.broadcast(materialize(_near_copies(sample))), "id", "left_anti")
 
 
 def _fit_to_ballots(texts: DataFrame, anchors: DataFrame, panel: Panel) -> LabelModel:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from starloom.llm.queries import toxicity_scores
-from starloom.llm.toxicity.classifier import drop_toxic, score_toxicity, train_toxicity
+from starloom.llm.toxicity.classifier import _examples, drop_toxic, score_toxicity, train_toxicity
 from starloom.llm.toxicity.label_model import fit_label_model
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, frame, stored, with_clashes, write_corpus
 from tests.support import nulls_last, rows_of
@@ -74,3 +74,36 @@ def test_without_labels_the_classifier_learns_an_insult_that_no_voter_knows(spar
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id", "text") == sorted(ODD_DOCUMENTS, key=nulls_last)
     (_, of_null), (_, of_empty), *_ = rows_of(score_toxicity(docs, model), "doc_id", "score")
     assert of_null == of_empty
+
+
+def example_ids(spark, texts: list[str], labels: dict[int, float]) -> list[int]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    known = spark.createDataFrame(list(labels.items()), "id long, label double")
+    return [key for (key,) in rows_of(_examples(docs, known, 25_000), "id")]
+
+
+def test_documents_that_share_a_footer_all_stay_and_keep_their_recall(spark):
+    chance = random.Random(4)
+    footer = " ".join(f"f{number}" for number in range(80))
+
+    # Made-up abuse: only the labels tell that "grumbo" is an insult.
+    def text(is_toxic: bool) -> str:
+        words = [*(f"w{chance.randrange(300)}" for _ in range(40)), *["grumbo"] * 3 * is_toxic]
+        return " ".join([*chance.sample(words, len(words)), footer])
+
+    labels = {number: int(number % 5 == 4) for number in range(200)}
+    texts, held_out = ([text(bool(label)) for label in labels.values()] for _ in range(2))
+    model = train_toxicity(frame(spark, "documents", enumerate(texts)), frame(spark, "labels", labels.items()))
+    assert (model.scores(pa.array(held_out)) >= 0.7).tolist() == list(labels.values())
+    assert example_ids(spark, texts, {key: float(label) for key, label in labels.items()}) == list(labels)
+
+
+def test_an_example_goes_only_from_four_fifths_of_shared_shingles(spark):
+    def text(stem: str, shared: int, *ending: str) -> str:
+        return " ".join([*(f"{stem}{number}" for number in range(shared + 4)), *ending])
+
+    at_limit = [text("a", 16, "x", "x"), text("a", 16, "y", "y")]
+    below_limit = [text("b", 15, "x", "x"), text("b", 15, "y", "y")]
+    respaced = [text("c", 9), text("C", 9).replace(" ", "\n ")]
+    short = ["", " ", "one two", "one three", "one two"]
+    assert example_ids(spark, [*at_limit, *below_limit, *respaced, *short], {5: 1.0}) == [0, 2, 3, 5, 6, 8, 9]
