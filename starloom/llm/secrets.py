@@ -2,7 +2,7 @@
 
 A credential has up to three roles: an access *identifier*, a *secret*, and the *endpoint* that they open. Strong
 patterns are reported wherever they occur. Weak ones, such as a user name or a random-looking string, are mostly
-harmless alone, and are reported only if a part that complements them lies near by in the same *scope*: a paragraph
+harmless alone, and are reported only if a part that complements them lies anywhere in the same *scope*: a paragraph
 or a ``[section]`` of a configuration file.
 """
 
@@ -148,7 +148,22 @@ def _located_parts(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame
     )
 
 
-def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
+def _linked_in_scope(parts: DataFrame) -> DataFrame:
+    """Add ``linked``: whether a complement lies anywhere in the part's scope, apart from it.
+
+    A secret complements identifiers and endpoints, and they complement it. A part is joined to one row, with the
+    first end and the last start of its complements, however long and dense the scope is.
+    """
+    is_secret = F.col("role") == SECRET
+    offers = parts.groupBy("key", "scope", (~is_secret).alias("is_secret")).agg(
+        F.min("end").alias("first_end"), F.max("start").alias("last_start")
+    )
+    probes = parts.withColumn("is_secret", is_secret).join(offers, ["key", "scope", "is_secret"], "left")
+    is_apart = (F.col("first_end") <= F.col("start")) | (F.col("last_start") >= F.col("end"))
+    return probes.select(*parts.columns, F.coalesce(is_apart, F.lit(False)).alias("linked"))
+
+
+def _linked_within(parts: DataFrame, reach: int) -> DataFrame:
     """Add ``linked``: whether a complement lies in the part's scope, apart from it but at most ``reach`` away.
 
     A secret complements identifiers and endpoints, and they complement it. This is an interval join by bins. Each
@@ -174,10 +189,11 @@ def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _reported_parts(
-    docs: DataFrame, reach: int, detectors: Sequence[Detector], id_column: str, text_column: str
+    docs: DataFrame, reach: int | None, detectors: Sequence[Detector], id_column: str, text_column: str
 ) -> DataFrame:
     texts = docs.select(row_key(id_column, text_column).alias("key"), whole_text(text_column).alias("text"))
-    return _linked_parts(materialize(_located_parts(texts, detectors)), reach).where("strong OR linked")
+    parts = materialize(_located_parts(texts, detectors))
+    return (_linked_in_scope(parts) if reach is None else _linked_within(parts, reach)).where("strong OR linked")
 
 
 def _attach(docs: DataFrame, found: DataFrame, name: str, id_column: str, text_column: str) -> DataFrame:
@@ -189,7 +205,7 @@ def _attach(docs: DataFrame, found: DataFrame, name: str, id_column: str, text_c
 
 def find_secrets(
     docs: DataFrame,
-    reach: int = 200,
+    reach: int | None = None,
     detectors: Sequence[Detector] = DETECTORS,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -197,7 +213,8 @@ def find_secrets(
     """Add ``spans``: the ``kind, role, start, end, linked`` of every strong part and of every linked weak one.
 
     Offsets are code points, the end exclusive. Spans are ordered by start, then as ``detectors`` lists their kinds,
-    and spans of different kinds may overlap. Parts link across at most ``reach`` characters.
+    and spans of different kinds may overlap. Parts link across their whole scope, unless a ``reach`` is given:
+    then across at most so many characters.
 
     Every row gives one row, repeated rows and null ids included. A null or empty text has no spans, a text of any
     length is scanned whole, and an empty table stays empty.
@@ -213,7 +230,7 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame,
     mask: str = "[REDACTED]",
-    reach: int = 200,
+    reach: int | None = None,
     detectors: Sequence[Detector] = DETECTORS,
     id_column: str = "doc_id",
     text_column: str = "text",

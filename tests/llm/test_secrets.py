@@ -52,7 +52,7 @@ LINKING = {
     f"{ACCESS}\n \n{OPAQUE}": [("access", ACCESS, False)],
     "[one]\nuser = alice\n[two]\npwd = tulip": [],
     "user=alice" + " " * 196 + "pwd=tulip": [("account", "alice", True), ("hinted_secret", "tulip", True)],
-    "user=alice" + " " * 197 + "pwd=tulip": [],
+    "user=alice" + " " * 197 + "pwd=tulip": [("account", "alice", True), ("hinted_secret", "tulip", True)],
     "pwd=tulip; Server=db.example.org:1433": [("hinted_secret", "tulip", True), ("host", "db.example.org:1433", True)],
     "é postgres://bob:tulip@db.example.org/shop": [
         ("url_account", "bob", True),
@@ -70,6 +70,27 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", scanned._jdf.queryExecution().toString())
 
 
+def test_a_long_token_does_not_part_a_key_from_its_identifier(spark):
+    # A credentials file made up for the test.
+    def profile(access: str, token: str, key: str, step: int) -> str:
+        lines = [f"aws_access_key_id = {access}", f"aws_session_token = {token}", f"aws_secret_access_key = {key}"]
+        return "\n".join(["[profile one]", *lines[::step], "[profile two]", f"build = {OPAQUE}"])
+
+    shapes = [(length, step) for length in (600, 50_000) for step in (1, -1)]
+    docs = frame(spark, "documents", enumerate(profile(ACCESS, "z" * length, OPAQUE, step) for length, step in shapes))
+    masked = [profile("#", "#", "#", step) for _, step in shapes]
+    assert rows_of(redact_secrets(docs, mask="#"), "doc_id", "text") == list(enumerate(masked))
+    for row in find_secrets(docs).collect():
+        assert [span.start for span in row.spans if span.kind == "opaque_secret"] == [row.text.index(OPAQUE)]
+
+
+def test_a_reach_that_is_asked_for_bounds_the_links(spark):
+    # A login made up for the test.
+    docs = frame(spark, "documents", [(gap, "user=alice" + " " * gap + "pwd=tulip") for gap in (196, 197)])
+    found = {row.doc_id: [span.kind for span in row.spans] for row in find_secrets(docs, reach=200).collect()}
+    assert found == {196: ["account", "hinted_secret"], 197: []}
+
+
 def test_redaction_masks_the_spans_and_nothing_else(spark):
     cases = [
         (f'é\U0001f9ea token = "{HEX}" ü', 'é\U0001f9ea token = "#" ü'),
