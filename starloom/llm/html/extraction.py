@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from starloom.llm.columns import whole_text, with_computed
 from starloom.llm.html.furniture import furniture_layers
 from starloom.llm.html.labels import FURNITURE_WORDS
-from starloom.llm.html.outline import PROSE_CHARS, Outline, ancestry, container_of
+from starloom.llm.html.outline import MAX_LINK_DENSITY, PROSE_CHARS, Outline, ancestry, container_of
 from starloom.llm.html.tree import HEADINGS, PARAGRAPHS, Element
 
 _NEVER_WHOLE = frozenset("blockquote dl li ol table tbody tfoot thead tr ul".split())
@@ -28,6 +28,13 @@ _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
 class _ScoredPage(Outline):
     def __init__(self, html: str) -> None:
         super().__init__(html)
+        self._score()
+        if chapters := self._named_chapters():
+            for chapter in chapters:
+                self.ignore_id(chapter)
+            self._score()
+
+    def _score(self) -> None:
         self._layers = furniture_layers(self)
         self._wrapper = self._wrappers()
         self.scores = self._scores()
@@ -102,6 +109,30 @@ class _ScoredPage(Outline):
         siblings = (e for e, wrapper in self._wrapper.items() if container_of(wrapper) is parent)
         return [self._wrapper[e] for e in siblings if e is best or self._belongs(e, best)]
 
+    def _named_chapters(self) -> list[Element]:
+        """The parts of the article whose id merely repeats their heading, and so names a topic and not a purpose.
+
+        The article is first chosen with all ids counting, so a box beside it stays furniture whatever its heading.
+        That choice may be just one chapter, or miss an article element that has all its text in such chapters.
+        """
+        named = list(filter(self.is_named_after_heading, self.elements))
+        if not named:
+            return []
+
+        def form(chapter: Element) -> tuple:
+            return container_of(chapter), chapter.tag, chapter.label_without_id, self.blocks[chapter.first].owner.tag
+
+        best, plain = self._best_container(), (e for e in self.elements if not self._layers[e])
+        inside = {e for e in plain if (e.tag == "article" if best else self.is_content(e))}
+        if best:
+            chosen, around = self._parts(best), takewhile(lambda e: e.tag not in ("article", "main"), ancestry(best))
+            forms = {form(e) for e in around if (e.tag == "section" and not e.id) or self.is_named_after_heading(e)}
+            inside.update(e for e in named if form(e) in forms or chosen[0].first <= e.first < chosen[-1].stop)
+        for element in self.elements[1:]:
+            if container_of(element) in inside:
+                inside.add(element)
+        return [e for e in named if e in inside]
+
     def _headline_in_header(self, best: Element) -> Element | None:
         """An article's own header goes like the page's, all but the headline in it."""
         headline = next((b.owner for b in self.blocks[best.first : best.stop] if b.owner.tag == "h1"), None)
@@ -121,7 +152,7 @@ class _ScoredPage(Outline):
             box = container_of(element)
             is_inside = box in kept or (box is parent and chosen[0].first <= element.first < chosen[-1].stop)
             if is_inside and self._layers[element] <= self._layers[best]:
-                if element.tag in _CELLS_AND_PARAGRAPHS or self.link_density(element) <= 0.6:
+                if element.tag in _CELLS_AND_PARAGRAPHS or self.link_density(element) <= MAX_LINK_DENSITY:
                     kept.add(element)
         return " ".join(block.text for block in self.blocks if block.owner in kept)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Mapping
 from functools import lru_cache
 
@@ -21,6 +22,8 @@ FURNITURE_WORDS = ADVERT_WORDS.union(
 _WORD = re.compile(r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]|content-sidebar-wrap)\S*|([A-Z]?[a-z]+|[A-Z]+)")
 # Words that keep their meaning when they are run together with others, as in "commentlist" or "mainmenu".
 _IN_COMPOUND = re.compile(r"comment(?!a[rt][iyo]|ed|able)|sidebar|footer|cookie|advert|newsletter|menu$")
+# What may precede a title, in an id made from it or in its heading: "sec-results", "IV. Results", "Chapter 4: Results".
+_BEFORE_TITLE = re.compile(r"^(?:user-content|section|sec|chapter|[a-z]|[ivx]+)[\W_]+", re.IGNORECASE)
 
 
 def label_of(tag: str, attributes: Mapping[str, str | None]) -> str:
@@ -30,6 +33,17 @@ def label_of(tag: str, attributes: Mapping[str, str | None]) -> str:
     return " ".join(filter(None, names))
 
 
+def _spellings(title: str) -> set[str]:
+    """The lower-case letters of a title, without accents, with and without what precedes it."""
+    plain = unicodedata.normalize("NFKD", title).casefold()
+    return {"".join(filter(str.isalpha, form)) for form in (plain, _BEFORE_TITLE.sub("", plain))} - {""}
+
+
+def repeats_heading(name: str, heading: str) -> bool:
+    """Whether a name was made from a heading, as "related-work" is from "2. Related Work"."""
+    return bool(_spellings(name) & _spellings(heading))
+
+
 @lru_cache(4096)
 def label_words(label: str) -> frozenset[str]:
     """The lower-case words of a label."""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import accumulate
 
-from starloom.llm.html.labels import CONTENT_WORDS, label_words
-from starloom.llm.html.tree import Element, PageTree
+from starloom.llm.html.labels import CONTENT_WORDS, label_words, repeats_heading
+from starloom.llm.html.tree import HEADINGS, Element, PageTree
 
 PROSE_CHARS = 80
+# Text with a greater share in links is a list of links.
+MAX_LINK_DENSITY = 0.6
 
 
 def container_of(element: Element) -> Element | None:
@@ -52,6 +54,21 @@ class Outline:
         """Whether an element has both a headline and running text."""
         return all(counts[element.stop] > counts[element.first] for counts in (self._headlines, self._prose))
 
+    def is_named_after_heading(self, element: Element) -> bool:
+        """Whether an element is a heading, or opens with one over more than links, and its id merely repeats that."""
+        if not element.id or element.first == element.stop:
+            return False
+        opening = self.blocks[element.first]
+        if opening.owner.tag not in HEADINGS or not repeats_heading(element.id, opening.text):
+            return False
+        chars, links = (sums[element.stop] - sums[element.first + 1] for sums in (self._chars, self._link_chars))
+        return element is opening.owner or (chars > 0 and links <= MAX_LINK_DENSITY * chars)
+
+    def ignore_id(self, element: Element) -> None:
+        """Let an element's id no longer count against it, or tell it from its siblings."""
+        element.label = element.label_without_id
+        self.words[element] = label_words(element.label) | (self.words[element] & CONTENT_WORDS)
+
     def is_content(self, element: Element) -> bool:
         """Whether its tag or a name says that an element holds the main text."""
         return element.tag in ("article", "main") or bool(self.words[element] & CONTENT_WORDS)

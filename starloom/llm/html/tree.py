@@ -48,6 +48,8 @@ class Element:
     unread: bool = False
     in_link: bool = False
     box: Element | None = None
+    id: str = ""
+    label_without_id: str = ""
 
 
 @dataclass(frozen=True)
@@ -116,6 +118,8 @@ class PageTree(HTMLParser):
             return
         outer = self._stack[-1]
         element = Element(tag, label, outer, len(self.blocks), in_link=outer.in_link or "href" in values)
+        element.id = values.pop("id", None) or ""
+        element.label_without_id = label_of(tag, values) if element.id else label
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style") or "")
         is_inline_advert = not is_block and label_words(label) & ADVERT_WORDS
         element.unread = outer.unread or tag in _UNREAD or bool(is_hidden or is_inline_advert)

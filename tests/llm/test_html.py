@@ -137,6 +137,46 @@ def test_layout(layout):
     assert main_text(page) == article
 
 
+CHAPTERS = {
+    "introduction": "Introduction",
+    "related-work": "2. Related Work",
+    "comments": "Comments",
+    "social_impact": "Social impact ¶",
+    "sec-discussion": "IV. Discussion",
+}
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+@pytest.mark.parametrize(
+    "chapter", ["<section id={}><h2>{}</h2>{}</section>", "<div id={}><h2>{}</h2>{}</div>", "<h2 id={}>{}</h2>{}"]
+)
+def test_chapters_with_ids_made_from_their_headings_stay(around, chapter):
+    article = around.format("".join(chapter.format(name, title, STORY) for name, title in CHAPTERS.items()))
+    beside = f"<section id=responses><h3>Responses</h3>{THREAD * 9}</section>"
+    assert main_text(article + beside) == " ".join(f"{title} {TOLD}" for title in CHAPTERS.values())
+
+
+@pytest.mark.parametrize(
+    "box",
+    [
+        f"<section id=related><h2>Related</h2>{LINKS}</section>",
+        f"<section id=comments><h2>Comments</h2>{THREAD}</section>",
+        f"<section id=newsletter><h2>Stay in touch</h2><p>{CHATTER}</section>",
+        f"<section id=offers class=promo><h2>Offers</h2><p>{CHATTER}</section>",
+    ],
+    ids=["links", "thread", "other heading", "class"],
+)
+def test_furniture_among_such_chapters_still_goes(box):
+    page = f"<article><section id=discussion><h2>Discussion</h2>{STORY}</section>{box}</article><div>Imprint</div>"
+    assert main_text(page) == f"Discussion {TOLD}"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_box_beside_the_article_goes_though_its_id_repeats_its_heading(tag):
+    page = f"<{tag} class=post><h2>News</h2>{STORY}</{tag}><div id=discussion><h2>Discussion</h2>{THREAD}</div>"
+    assert main_text(page) == f"News {TOLD}"
+
+
 @settings(deadline=None, max_examples=500, database=None)
 @given(st.lists(st.sampled_from(SOUP), max_size=40))
 def test_any_tag_soup_gives_some_of_its_blocks_in_order(pieces):
