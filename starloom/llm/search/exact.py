@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import ragged
-from starloom.llm.search.kd_tree import NO_SCORE, KdTree
-from starloom.llm.search.shards import best_matches, identified_vectors, into_shards, search_shards
+from starloom.llm.search.kd_tree import NO_SCORE, TOO_LOW, KdTree
+from starloom.llm.search.shards import best_matches, identified_vectors, into_shards, is_finite, search_shards
 from starloom.sources.scratch import materialize
 
 _QUERIES_AT_ONCE = 4096
@@ -19,16 +19,21 @@ _WAVE_GROWTH = 8
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, or null where that is not a 64-bit integer."""
-    return F.transform(vector.cast("array<double>"), lambda x: F.when(F.abs(scale * x) < 2.0**63, F.floor(scale * x)))
+    """``floor(scale * x)`` of each component, or null where it is not finite. A finite vector must fit 64 bits."""
+    doubles = vector.cast("array<double>")
+    unfit = F.when(is_finite(doubles), F.raise_error(f"a vector's component times {scale} overflows 64 bits"))
+
+    def floored(x: Column) -> Column:
+        return F.when((scale * x >= -(2.0**63)) & (scale * x < 2.0**63), F.floor(scale * x)).otherwise(unfit)
+
+    return F.transform(doubles, floored)
 
 
 def _scorable_vectors(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vectors = identified_vectors(df, id_column, vector_column)
     if dict(vectors.dtypes)["vector"] not in [f"array<{kind}>" for kind in ("tinyint", "smallint", "int", "bigint")]:
         raise TypeError(f"{vector_column} must hold integers; see quantized()")
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return materialize(vectors.where(squared_length < 9.2e18).withColumn("vector", F.col("vector").cast("array<long>")))
+    return materialize(vectors.withColumn("vector", F.col("vector").cast("array<long>")))
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, leaf_rows: int) -> tuple[np.ndarray, ...]:
@@ -55,9 +60,10 @@ def exact_top_k(
     prune well where vectors have few effective dimensions; on isotropic ones most leaves are still scanned.
 
     A query never finds its own id or a vector of another length, and gets fewer rows if there are fewer candidates.
-    On both sides, rows without an id take no part, nor do vectors that are null, empty, hold a null, or are so long
-    (3e9) that a score could overflow 64 bits. Rows that repeat id and vector count once, and different vectors
-    under one query id share one ranking. Other columns are ignored, and an empty side gives an empty result.
+    On both sides, rows without an id take no part, nor do vectors that are null, empty or hold a null. Vectors of any
+    magnitude do, and the search fails only if a score among a query's best ``k`` overflows 64 bits (whose three
+    lowest values are reserved). Rows that repeat id and vector count once, and different vectors under one query id
+    share one ranking. Other columns are ignored, and an empty side gives an empty result.
     """
     offered, asked = (_scorable_vectors(side, id_column, vector_column) for side in (vectors, queries))
     candidates, n_shards = into_shards(offered, offered.count(), shard_rows)
@@ -71,4 +77,6 @@ def exact_top_k(
         kth = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
         bounded = asked.join(kth, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
         found = best.drop("rank").union(search_shards(candidates, wave, bounded, block_rows, search, "long"))
-    return best_matches(found, k)
+    overflow = F.format_string("the score of query %d and vector %d overflows 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("score") > TOO_LOW, F.col("score")).otherwise(F.raise_error(overflow))
+    return best_matches(found, k).withColumn("score", score)

@@ -7,6 +7,8 @@ import numpy as np
 from starloom.llm import ragged
 
 NO_SCORE = -np.iinfo(np.int64).max
+# Stands for this score and all lower ones, which matter only to a query that has too few better candidates.
+TOO_LOW = NO_SCORE + 1
 
 
 class KdTree:
@@ -20,11 +22,11 @@ class KdTree:
         self._first_leaf = (1 << ((len(ids) - 1) // max(leaf_rows, 2)).bit_length()) - 1
         for node in range(self._first_leaf):
             inside = points[members[node]]
-            by_widest = np.argsort(inside[:, np.ptp(inside, axis=0).argmax()], kind="stable")
+            by_widest = np.argsort(inside[:, np.ptp(inside.astype(float), axis=0).argmax()], kind="stable")
             members += np.array_split(members[node][by_widest], 2)
         self._boxes = np.array([np.hstack([points[m].max(axis=0), points[m].min(axis=0)]) for m in members], float)
         self._smallest_ids = np.array([ids[m].min() for m in members])
-        self._leaves = [(ids[m], points[m].T.astype(float)) for m in members[self._first_leaf :]]
+        self._leaves = [(ids[m], points[m].T) for m in members[self._first_leaf :]]
         self.leaves_scanned = 0
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -34,30 +36,32 @@ class KdTree:
         step every query opens its most promising node, and it stops when that falls short of its kth score. A node
         that merely equals the kth score is opened only if it holds a smaller id than the kth, so a large group of
         equal vectors costs about as much as one leaf.
+
+        A score too high for 64 bits raises ``OverflowError``, and one too low is given as ``TOO_LOW``.
         """
         corners = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(float)
         # Doubles hold all sums exactly below 2^53. Beyond, bounds are widened by the rounding error.
-        largest_sum = (np.abs(corners) @ np.tile(np.abs(self._boxes[0]).reshape(2, -1).max(axis=0), 2)).max()
-        is_exact = largest_sum < 2**52
-        slack = 0.0 if is_exact else largest_sum * corners.shape[1] * np.finfo(float).eps
-        operands = queries.astype(float) if is_exact else queries
+        largest_sums = np.abs(corners) @ np.tile(np.abs(self._boxes[0]).reshape(2, -1).max(axis=0), 2)
+        is_exact = largest_sums < 2**52
+        slack = np.where(is_exact, 0.0, largest_sums * corners.shape[1] * np.finfo(float).eps)
+        operands = queries.astype(float) if is_exact.all() else queries
 
         frontier = np.full((len(queries), len(self._boxes)), -np.inf)
-        frontier[:, 0] = corners @ self._boxes[0] + slack
+        frontier[:, 0] = np.maximum(corners @ self._boxes[0] + slack, TOO_LOW)
         scores, ids = np.full((2, len(queries), k), NO_SCORE)
         active = np.arange(len(queries))
         while len(active):
             kth, nodes = np.maximum(scores[:, -1], floors), frontier[active].argmax(axis=1)
             promising = frontier[active, nodes] >= kth[active]
             active, nodes = active[promising], nodes[promising]
-            is_tie = is_exact & (frontier[active, nodes] == scores[active, -1])
+            is_tie = is_exact[active] & (frontier[active, nodes] == scores[active, -1])
             can_win = ~is_tie | (self._smallest_ids[nodes] < ids[active, -1])
             frontier[active, nodes] = -np.inf
             askers, nodes = active[can_win], nodes[can_win]
             inner = nodes < self._first_leaf
             for children in (2 * nodes[inner] + 1, 2 * nodes[inner] + 2):
                 bounds = np.einsum("qd,qd->q", corners[askers[inner]], self._boxes[children])
-                frontier[askers[inner], children] = bounds + slack
+                frontier[askers[inner], children] = np.maximum(bounds + slack[askers[inner]], TOO_LOW)
             leaves = np.unique(nodes[~inner])
             if hits := [self._scan(leaf, askers[nodes == leaf], query_ids, operands, kth) for leaf in leaves]:
                 _keep_best(scores, ids, *map(np.concatenate, zip(*hits)))
@@ -71,11 +75,25 @@ class KdTree:
         self.leaves_scanned += len(askers)
         ids, points = self._leaves[leaf - self._first_leaf]
         scores = (queries[askers] @ points.astype(queries.dtype, copy=False)).astype(np.int64)
+        if queries.dtype != float:
+            _settle_overflows(scores, query_ids[askers], queries[askers], ids, points)
         rows, columns = np.nonzero(scores >= kth[askers, None])
         foreign = ids[columns] != query_ids[askers[rows]]
         return askers[rows[foreign]], ids[columns[foreign]], scores[rows, columns][foreign]
 
 
+def _settle_overflows(
+    scores: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray
+) -> None:
+    """Compute again, with unbounded integers, the ``scores`` between different ids that may have wrapped around."""
+    may_wrap = np.abs(queries.astype(float)) @ np.abs(points.astype(float)) >= 2.0**62
+    for row, column in np.argwhere(may_wrap & (query_ids[:, None] != ids)):
+        score = queries[row].astype(object) @ points[:, column].astype(object)
+        if score >= 2**63:
+            raise OverflowError(f"the score of query {query_ids[row]} and vector {ids[column]} overflows 64 bits")
+        scores[row, column] = max(score, TOO_LOW)
+
+
 def _keep_best(scores: np.ndarray, ids: np.ndarray, askers: np.ndarray, new_ids: np.ndarray, gains: np.ndarray) -> None:
     """Merge new hits into the askers' rows of ``scores`` and ``ids``, which stay in rank order."""
     touched, k = np.unique(askers), scores.shape[1]

@@ -82,6 +82,28 @@ def test_the_kth_score_carried_between_waves_loses_no_tie(spark):
         exact_top_k(frame(spark, "embeddings", rows), vectors)
 
 
+def test_huge_vectors_are_found_and_asked_for(spark, tmp_path):
+    ordinary = list(enumerate(np.random.default_rng(6).normal(size=(60, 3)).tolist()))
+    rows = [*ordinary, (61, [1e9, 0, 0]), (80, [0, -1e12, 1])]
+    found = rows_of(exact_neighbours(spark, write_corpus(tmp_path, embeddings=[*rows, (81, [1e30, math.nan, 0])])))
+    assert found == brute_force(as_integers(rows))
+    assert 80 in {row[0] for row in found} and {(1, 61), (1, 80)} <= {row[1:3] for row in found}
+
+
+def test_only_a_score_that_is_due_and_overflows_is_an_error(spark):
+    def best(k: int, *candidates: list[int]) -> list[tuple]:
+        vectors = spark.createDataFrame(list(enumerate([[4, 4], *candidates])), "vec_id long, embedding array<long>")
+        return rows_of(exact_top_k(vectors, vectors.where("vec_id = 0"), k, leaf_rows=2))
+
+    cancelling, too_low, too_high = [2**62 + 1, -(2**62)], [-(2**62), 0], [2**61, 0]
+    assert best(2, cancelling, too_low, [2**61 - 1, 0]) == [(0, 1, 3, 2**63 - 4), (0, 2, 1, 4)]
+    for others in ([too_low] * 3, [too_high]):
+        with pytest.raises(Exception, match="query 0 and vector 2 overflows 64 bits"):
+            best(2, cancelling, *others)
+    with pytest.raises(Exception, match="component times 64 overflows 64 bits"):
+        frame(spark, "embeddings", [(1, [1e30])]).select(quantized(F.col("embedding"), 64)).collect()
+
+
 @pytest.mark.parametrize("magnitude", [3, 1000, 1_500_000_000])
 def test_boxes_prune_most_leaves_and_large_scores_stay_exact(magnitude):
     ids, points = np.arange(2000), np.random.default_rng(2).integers(-magnitude, magnitude, (2000, 3))
