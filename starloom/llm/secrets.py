@@ -27,7 +27,8 @@ class Detector:
 
     Matches are leftmost and do not overlap. Those whose part is shorter than ``shortest``, or does not match
     ``confirm``, are dropped afterwards. Every match holds one of the literal ``clues``, which are far cheaper to
-    look for, so the expression runs only on texts that have one.
+    look for, so the expression runs only on texts that have one. The reported span is that of the part, or with
+    ``spans_match`` that of the whole match.
     """
 
     kind: str
@@ -37,6 +38,7 @@ class Detector:
     shortest: int = 1
     confirm: str = ""
     clues: tuple[str, ...] = ("",)
+    spans_match: bool = False
 
 
 _SERVICE_SCHEMES = "postgres|postgresql|mysql|mariadb|sqlserver|mongodb|srv|rediss?|amqps?|s3a?|s?ftp|ssh|smtps?|ldaps?"
@@ -54,7 +56,13 @@ def _in_url(kind: str, role: str, after_scheme: str) -> Detector:
 
 BASE_DETECTORS = (
     _assignment(
-        "assign", SECRET, "(?i:password|passwd|secret|token|api_?key)", "([A-Za-z0-9+/_.=-]+)", strong=True, shortest=6
+        "assign",
+        SECRET,
+        "(?i:password|passwd|secret|token|api_?key)",
+        "([A-Za-z0-9+/_.=-]+)",
+        strong=True,
+        shortest=6,
+        spans_match=True,
     ),
     Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})", strong=True, clues=("AKIA",)),
     Detector("hex", SECRET, "([0-9a-f]{24,})", strong=True),
@@ -104,6 +112,7 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
             ((F.length(part) >= detector.shortest) & part.rlike(detector.confirm)).alias("valid"),
             F.length(passed).alias("step"),
             F.length(part).alias("width"),
+            F.length(match["whole"] if detector.spans_match else part).alias("span_width"),
             F.octet_length(passed).alias("byte_step"),
             F.octet_length(part).alias("byte_width"),
         )
@@ -136,6 +145,7 @@ def _located_parts(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame
         .repartition("key")
         .withColumns({"end": F.sum("step").over(same_detector), "byte_end": F.sum("byte_step").over(same_detector)})
         .withColumns({"start": F.expr("end - width"), "byte_start": F.expr("byte_end - byte_width")})
+        .withColumn("span_start", F.expr("end - span_width"))
     )
     is_break = F.col("detector") == len(detectors)
     scoped = located.withColumn("scope", F.count_if(is_break).over(so_far.orderBy("start", "detector")))
@@ -144,7 +154,7 @@ def _located_parts(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame
         for trait in ("kind", "role", "strong")
     ]
     return scoped.where(F.col("valid") & ~is_break).select(
-        "key", "scope", "start", "detector", "end", "byte_start", "byte_end", *traits
+        "key", "scope", "span_start", "start", "detector", "end", "byte_start", "byte_end", *traits
     )
 
 
@@ -213,15 +223,15 @@ def find_secrets(
     """Add ``spans``: the ``kind, role, start, end, linked`` of every strong part and of every linked weak one.
 
     Offsets are code points, the end exclusive. Spans are ordered by start, then as ``detectors`` lists their kinds,
-    and spans of different kinds may overlap. Parts link across their whole scope, unless a ``reach`` is given:
-    then across at most so many characters.
+    and spans of different kinds may overlap. An ``assign`` span runs from the keyword to the end of the value.
+    Parts link across their whole scope, unless a ``reach`` is given: then across at most so many characters.
 
     Every row gives one row, repeated rows and null ids included. A null or empty text has no spans, a text of any
     length is scanned whole, and an empty table stays empty.
     """
     parts = _reported_parts(docs, reach, detectors, id_column, text_column)
-    span = F.struct("kind", "role", "start", "end", "linked").alias("span")
-    found = parts.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "detector", span)))["span"])
+    span = F.struct("kind", "role", F.col("span_start").alias("start"), "end", "linked").alias("span")
+    found = parts.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("span_start", "detector", span)))["span"])
     name = unused_name(docs, "found")
     spans = F.coalesce(name, F.array().cast(_SPANS_TYPE))
     return _attach(docs, found, name, id_column, text_column).withColumn("spans", spans).drop(name)
@@ -239,7 +249,7 @@ def redact_secrets(
     """The same rows and columns, with every span of :func:`find_secrets` in the text replaced by ``mask``.
 
     Spans that overlap or touch share one mask, and ``length_column`` gets the new number of characters. A row
-    without spans, one with a null text included, is left as it is.
+    without spans, one with a null text included, is left as it is. Of an assignment only the value is masked.
     """
     parts = _reported_parts(docs, reach, detectors, id_column, text_column)
     earlier = Window.partitionBy("key").orderBy("byte_start", "detector").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,7 +21,7 @@ BASE = {
 
 def base_report(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(1), place, kind, match.end(1))
+        (match.start(), place, kind, match.end())
         for place, (kind, (pattern, shortest)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -44,6 +44,13 @@ def test_base_spans_of_generated_odd_and_random_texts(spark, data_dir, tmp_path)
         assert sha256(",".join(base).encode()).hexdigest() == digest
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark, tmp_path):
+    # An assignment made up for the test.
+    report = secret_spans(spark, write_corpus(tmp_path, documents=[(1, f'é token = "{HEX}"')]))
+    spans = "assign:2:43,hex:11:43"
+    assert rows_of(report) == [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)]
+
+
 LINKING = {
     f"just {OPAQUE} alone": [],
     "user: alice, host=db.example.org": [],
