@@ -15,6 +15,7 @@ from starloom.operators.profiling import value_counts
 from starloom.plans.schema import LOAD_YEAR
 from starloom.sources.parquet import stream_table
 from starloom.sources.raw import JOB_POSTINGS
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import start_stream
 
@@ -47,7 +48,9 @@ def start_volume_alerts(
             draft.write(VOLUME_ALERTS, _with_alerts(calendar.withColumn("postings", F.lit(0))))
 
     def publish(draft: Draft, counts: DataFrame) -> None:
-        draft.write(VOLUME_ALERTS, _with_alerts(calendar.join(counts, "date_posted", "left").fillna(0)))
+        # A state partition commits only once it is read to its end, and a join skips those that no day falls in.
+        stored = materialize(counts)
+        draft.write(VOLUME_ALERTS, _with_alerts(calendar.join(stored, "date_posted", "left").fillna(0)))
 
     inside = load_window(postings, "job_posted_date", replace(window, whole_last_day=True, keep_undated=False))
     days = inside.select(F.col("job_posted_date").cast("date").alias("date_posted"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from threading import current_thread, main_thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.jobs import JOBS
+from starloom.model import LoadWindow
 from starloom.plans.schema import BRIDGE
 from starloom.sources import files
 from starloom.sources.parquet import stream_table
@@ -15,6 +17,7 @@ from starloom.sources.raw import COMPANIES, FEED_SKILLS, JOB_POSTINGS, JOB_SKILL
 from starloom.streaming.bridge import STREAMED_BRIDGE, start_bridge_load
 from starloom.streaming.feed import LANDED_DELIVERIES, stream_feed_landing
 from starloom.streaming.sink import start_stream
+from starloom.streaming.volume import VOLUME_ALERTS, start_volume_alerts
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -107,3 +110,11 @@ def test_micro_batches_run_with_adaptive_execution(spark, example, warehouse):
 
     start_stream(stream_table(spark, example, JOB_SKILLS), warehouse, "probe", note_setting).awaitTermination()
     assert adaptive == ["true"]
+
+
+def test_daily_volume_commits_state_partitions_that_hold_no_day(spark, tmp_path, warehouse):
+    add_file(tmp_path, JOB_POSTINGS, [posting(1), posting(2)])
+    first, second = date(2023, 3, 1), date(2023, 3, 2)
+    postings = stream_table(spark, str(tmp_path), JOB_POSTINGS)
+    start_volume_alerts(postings, warehouse, LoadWindow(first, second)).awaitTermination()
+    assert rows_of(warehouse.read(VOLUME_ALERTS)) == [(first, 2, None, "none"), (second, 0, 2, "drop")]
