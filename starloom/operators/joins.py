@@ -4,7 +4,7 @@ Adaptive execution splits an oversized join partition only if both sides come st
 join to an aggregate on the same keys reuses the aggregate's partitioning, which leaves all rows of a hot key
 in one task. A null-safe condition hashes differently, so each side gets its own shuffle and the split applies.
 
-Spark chooses a broadcast when a side's size is under its threshold. The only hint is behind a row count.
+Spark chooses a broadcast when a side's size is under its threshold. It is hinted only behind a row count.
 Materialize an aggregate with few keys before joining it: otherwise Spark learns that it is small only after
 shuffling the other side, and then runs the join in no more tasks than there are keys.
 """
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # Rows of a few integers or one digest that may be broadcast: about 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 _MAX_LISTED_VALUES = 100
+# Four words of 64 bits hold a block of 256 neighbouring keys.
+_WORDS = tuple(f"_word_{place}" for place in range(4))
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
@@ -74,3 +76,53 @@ def flag_matching(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row matches ``keys``, which must not repeat."""
     marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns)
     return marked.withColumn(flag, F.isnotnull(flag))
+
+
+def _is_integer(df: DataFrame, column: str) -> bool:
+    return dict(df.dtypes).get(column) in ("int", "bigint")
+
+
+def _bit_in_word(key: str, place: int) -> str:
+    """SQL for the key's bit if it lies in this word of its block, and else 0. Null keys form a block of their own."""
+    number = f"coalesce(bigint(`{key}`), 0L)"
+    return f"IF((shiftright({number}, 6) & 3) = {place}, shiftleft(1L, int({number} & 63)), 0L)"
+
+
+def _with_block(df: DataFrame, key: str) -> DataFrame:
+    return df.withColumn("_block", F.expr(f"shiftright(bigint(`{key}`), 8)"))
+
+
+def _packed(keys: DataFrame) -> DataFrame:
+    key, *others = keys.columns
+    words = [F.expr(f"bit_or({_bit_in_word(key, place)}) AS {word}") for place, word in enumerate(_WORDS)]
+    return _with_block(keys, key).groupBy("_block", *others).agg(*words)
+
+
+def packs_small(keys: DataFrame) -> bool:
+    """Whether keys of a fixed width may be marked for broadcast when they are given to :func:`flag_listed`."""
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return True
+    return _is_integer(keys, keys.columns[0]) and _packed(keys).count() <= MAX_BROADCAST_KEYS
+
+
+def flag_listed(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """:func:`flag_matching` for keys that may repeat. An integer first column travels as exact bitmaps.
+
+    Any share of a table's dense keys then takes one row for 256 of the table's. A join hint on ``keys`` carries over.
+    """
+    key, *others = keys.columns
+    if not (_is_integer(keys, key) and _is_integer(rows, key)):
+        return flag_matching(rows, keys.distinct(), flag)
+    hits = " | ".join(f"({word} & {_bit_in_word(key, place)})" for place, word in enumerate(_WORDS))
+    joined = lookup(_with_block(rows, key), _packed(keys), ["_block", *others])
+    return joined.withColumn(flag, F.expr(f"coalesce({hits}, 0L) != 0")).drop("_block", *_WORDS)
+
+
+def listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`matching` by way of :func:`flag_listed`."""
+    return flag_listed(rows, keys, "_listed").where("_listed").drop("_listed")
+
+
+def unlisted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`not_matching` by way of :func:`flag_listed`."""
+    return flag_listed(rows, keys, "_listed").where("NOT _listed").drop("_listed")

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom import sizing
 from starloom.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
@@ -17,7 +18,9 @@ _POSITION_MASK = (1 << 33) - 1
 After = int | Callable[[int], int]
 
 
-def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str] = (), after: After = 0) -> DataFrame:
+def assign_surrogate_keys(
+    df: DataFrame, key: str, order_by: Sequence[str] = (), after: After = 0, keep_ranges: bool = False
+) -> DataFrame:
     """Prepend ``key``, numbering the rows from ``after + 1`` without gaps or repeats.
 
     Each task numbers its own rows, the result is written once, and the sizes of the partitions (one number per
@@ -26,13 +29,15 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str] = (),
 
     With ``order_by`` the keys follow those columns, nulls last, and if the columns are unique the keys do not
     depend on how the input is ordered or split. Without it nothing is shuffled, and the keys follow the order
-    that the rows are in.
+    that the rows are in. With ``keep_ranges`` each task of the result holds one bounded range of keys, so that
+    the rows can be stored in that order without another shuffle.
     """
     if order_by:
         order = [F.asc_nulls_last(name) for name in order_by]
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    placed = materialize(df.withColumns({"_partition": F.spark_partition_id(), "_position": position}))
+    positioned = df.withColumns({"_partition": F.spark_partition_id(), "_position": position})
+    placed = materialize(positioned, sizing.ROWS_PER_TASK if keep_ranges else None)
 
     sizes = dict(placed.groupBy("_partition").count().collect())
     earlier = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))

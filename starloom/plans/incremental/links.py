@@ -36,7 +36,7 @@ def store_links(draft: Draft, links: DataFrame) -> None:
     """Store the different links under surrogate keys."""
     draft.drop(SKILL_LINKS)
     ordered, after = sorted_links(links, *PAIR), first_keys(draft, SKILL_LINKS)
-    draft.write(SKILL_LINKS, assign_surrogate_keys(ordered, "link_key", after=after))
+    draft.write(SKILL_LINKS, assign_surrogate_keys(ordered, "link_key", after=after, keep_ranges=True), in_ranges=True)
 
 
 def sync_links(draft: Draft, feed: DataFrame, feed_skills: DataFrame) -> None:
@@ -59,7 +59,10 @@ def sync_links(draft: Draft, feed: DataFrame, feed_skills: DataFrame) -> None:
     inserts = actions.where("action = 'insert'").select(*SKILL_LINKS.columns)
     unkeyed = inserts.where(F.isnull("link_key")).select(*PAIR)
     keyed = assign_surrogate_keys(unkeyed, "link_key", after=next_keys(draft, SKILL_LINKS))
-    draft.merge(SKILL_LINKS, actions.where("action = 'delete'").select(*PAIR), keyed.union(inserts.dropna()))
+    # A job that loses a link has its whole list replaced, because job ids pack far more tightly than pairs.
+    losing = actions.where("action = 'delete'").select("job_id")
+    kept = actions.where("action = 'keep'").join(losing, "job_id", "left_semi").select(*SKILL_LINKS.columns)
+    draft.merge(SKILL_LINKS, losing, keyed.union(inserts.dropna()).union(kept))
 
 
 def net_actions(release: Release) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.errors import SchemaMismatch
 from starloom.model import Layout, Table
@@ -61,6 +62,20 @@ def stream_table(spark: SparkSession, location: str, table: Table, batch_bytes:
     return reader.option("maxFileAge", "36500d").parquet(f"{location}/{{{table.name}.parquet}}")
 
 
+def scan_by_file(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Scan Parquet so that no task reads from two files. A file's order, and its bound on rows, then hold for tasks."""
+    # Files are packed into tasks by the settings of the session that opened them, so the caller's stay as they are.
+    opener = spark.newSession()
+    for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
+        opener.conf.set(name, value)
+    opener.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    opener.conf.unset("spark.sql.files.maxPartitionNum")
+    rows = opener.read.schema(schema).parquet(*paths)
+    # A union belongs to the session of its first frame.
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
+    return spark.range(1).select(*nulls).where(F.lit(False)).union(rows)
+
+
 def cast_to(df: DataFrame, table: Table) -> DataFrame:
     """The table's declared columns, in order and under their declared types. Decimal salaries keep their digits."""
     if not table.columns:
@@ -70,18 +85,23 @@ def cast_to(df: DataFrame, table: Table) -> DataFrame:
     return df.selectExpr(*[f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in columns.items()])
 
 
-def write_clustered(df: DataFrame, location: str, layout: Layout) -> None:
+def write_clustered(
+    df: DataFrame, location: str, layout: Layout, in_ranges: bool = False, tasks: int | None = None
+) -> None:
     """Write ``df`` to a new location so that folder names and Parquet's own statistics serve as its indexes.
 
-    Sorted rows are always shuffled into ranges first. An order that they had in other files is of no use, because
-    Spark packs files into tasks by size. A large folder is written by many tasks.
+    Sorted rows are first shuffled into ranges, as many as ``tasks`` if that is given, unless they come ``in_ranges``
+    already, one to a task. A plain scan of sorted files does not give that, because Spark packs files into tasks
+    by size; :func:`scan_by_file` does. A large folder is written by many tasks.
     """
     rows, folders = df, []
     if layout.folder_by:
         rows, folders = df.withColumn(layout.folder_name, F.expr(layout.folder_by)), [layout.folder_name]
     if layout.sort_by:
         order = [*folders, *map(F.asc_nulls_last, layout.sort_by)]
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        if not in_ranges:
+            rows = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+        rows = rows.sortWithinPartitions(*order)
     elif folders:
         rows = rows.hint("rebalance", *folders)
     bloom_filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in layout.looked_up_by}

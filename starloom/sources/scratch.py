@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import Refusal
 from starloom.sources import files
+from starloom.sources.parquet import scan_by_file
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -43,12 +44,17 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/starloom-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and read it back."""
+def materialize(df: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Compute ``df`` once into the shared folder and read it back.
+
+    With ``rows_per_task``, each task that reads it gets at most so many consecutive rows of one partition of ``df``.
+    """
     location = scratch_location(df.sparkSession, "table")
-    df.write.parquet(location)
+    df.write.options(**({"maxRecordsPerFile": rows_per_task} if rows_per_task else {})).parquet(location)
     if (made := _made_in_scope.get()) is not None:
         made.append(location)
+    if rows_per_task:
+        return scan_by_file(df.sparkSession, df.schema, location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 

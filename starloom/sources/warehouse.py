@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 
 from starloom.errors import MissingTable, PublishConflict, SchemaMismatch
 from starloom.model import Table
-from starloom.operators.joins import broadcast_if_few, matching, narrowed, not_matching
+from starloom.operators.joins import listed, narrowed, not_matching, packs_small, unlisted
+from starloom.sizing import task_count
 from starloom.sources import files
-from starloom.sources.parquet import cast_to, decimal_digits, declared, write_clustered
+from starloom.sources.parquet import cast_to, decimal_digits, declared, scan_by_file, write_clustered
 from starloom.sources.scratch import scratch_location, scratch_scope
 
+# A merge sorts its folders afresh, and so compacts them, once their files hold fewer rows than this on average.
+MIN_ROWS_PER_FILE = 50_000
+
 
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
@@ -85,6 +89,13 @@ class Release:
         """Scan a table with its stored schema. With ``folders``, no other folder is even listed."""
         return self._scan(table, self.paths(table, folders))
 
+    def read_by_file(self, table: Table, folders: Collection[int] | None = None) -> DataFrame:
+        """:meth:`read` with at most one file, and so one range of the table's order, in each task."""
+        paths = self.paths(table, folders)
+        if not paths:
+            return self._scan(table, paths)
+        return scan_by_file(self.spark, Table(table.name, self.types(table)).ddl, *paths)
+
     def read_partitioned(self, table: Table) -> DataFrame:
         """Scan a table with its folders as a partition column, on which any filter prunes: ``month = 202302``."""
         rows, paths = self.read(table, folders=()), self.paths(table)
@@ -102,7 +113,8 @@ class Release:
 
     def find(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``, read from their folders alone and filtered in the scan by the first key."""
-        return matching(narrowed(self.read_near(table, keys), keys, keys.columns[0]), keys)
+        near = narrowed(self.read_near(table, keys), keys, keys.columns[0])
+        return listed(near, F.broadcast(keys) if packs_small(keys) else keys)
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         columns = self.tables[table.name]["columns"]
@@ -129,9 +141,12 @@ class Draft(Release):
         names = {table.name for table in tables}
         self.tables = {name: entry for name, entry in self.tables.items() if not {name, entry["belongs_to"]} & names}
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._store(table, rows, kept=[])
+    def write(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        Rows that come ``in_ranges`` of the table's order, one to a task, are not shuffled.
+        """
+        return self._store(table, rows, kept=[], in_ranges=in_ranges)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones, and return the added ones as stored."""
@@ -156,13 +171,22 @@ class Draft(Release):
 
         The keys must have the columns that the table's folders go by. Only the folders that they name are read and
         rewritten. They are read several times, so they should be cheap to scan, and be a few integers wide.
+        Well-filled files are rewritten one by one without a shuffle, and ``rows`` get sorted files beside them.
         """
         self.create(table)
         rows, losing = self._fitted(table, rows), _folders_of(keys, table) if self.paths(table) else ()
         kept = [folder for folder in self.tables[table.name]["folders"] if not _may_hold(folder, losing)]
-        if self.paths(table, losing):
-            rows = not_matching(self.read(table, losing), broadcast_if_few(keys)).unionByName(rows)
-        self._store(table, rows, kept)
+        if not self.paths(table, losing):
+            self._store(table, rows, kept)
+            return
+        stored, is_small = self.read(table, losing), packs_small(keys)
+        keys, size = F.broadcast(keys) if is_small else keys, stored.count() if table.layout.sort_by else 0
+        if is_small and size and size >= MIN_ROWS_PER_FILE * len(stored.inputFiles()):
+            self._store(table, unlisted(self.read_by_file(table, losing), keys), kept, in_ranges=True)
+            self.append(table, rows)
+        else:
+            tasks = task_count(self.spark, size)
+            self._store(table, unlisted(stored, keys).unionByName(rows), kept, tasks=tasks if tasks > 1 else None)
 
     def _fitted(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rows that are to join a table, under its stored decimal types. Only an empty table takes a wider type."""
@@ -177,12 +201,14 @@ class Draft(Release):
                 raise SchemaMismatch(f"{table.name}.{name} is {held}; migrate the warehouse to take {given}")
         return rows
 
-    def _store(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _store(
+        self, table: Table, rows: DataFrame, kept: list[str], in_ranges: bool = False, tasks: int | None = None
+    ) -> DataFrame:
         rows = cast_to(rows, table)
         if kept and dict(rows.dtypes) != self.types(table):
             raise SchemaMismatch(f"{table.name} has the columns {self.types(table)}, not {rows.dtypes}")
         folder = f"tables/{table.name}/{uuid4().hex}"
-        write_clustered(rows, f"{self.location}/{folder}", table.layout)
+        write_clustered(rows, f"{self.location}/{folder}", table.layout, in_ranges, tasks)
         written = [folder]
         if table.layout.folder_name:
             written = [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.location}/{folder}")]

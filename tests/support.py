@@ -182,7 +182,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the rows that its tasks ``read`` from files and have ``written`` to files."""
+    """After the block, the rows that its tasks ``read`` from files and have ``written`` to files.
+
+    Also the rows ``shuffled``, their ``shuffled_bytes``, and the rows that the ``busiest`` task took in.
+    """
     context, group, moved = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     yield moved
@@ -192,3 +195,10 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
         moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+        moved.update(shuffled=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes())
+        if stage.inputRecords() + stage.shuffleReadRecords() > moved["busiest"]:
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            for metrics in (tasks.apply(place).taskMetrics() for place in range(tasks.size())):
+                if metrics.isDefined():
+                    sources = metrics.get().inputMetrics(), metrics.get().shuffleReadMetrics()
+                    moved["busiest"] = max(moved["busiest"], sum(source.recordsRead() for source in sources))
