@@ -47,12 +47,12 @@ def build_fact(
     """Key the staged rows, drop exact repeats, and number the rest in the order of the fact's layout.
 
     Repeats are dropped after the lookups, so that shuffle carries keys instead of text. The remaining columns
-    break ties in the order, which makes the keys the same on every rebuild.
+    break ties in the order, which makes the keys the same on every rebuild. Each task holds one range of them.
     """
     columns = [name for name in fact.columns if name != fact.primary_key]
     order = [name for name in dict.fromkeys([*fact.layout.sort_by, *columns]) if name in columns]
     rows = lookup_keys(staged, dimensions).select(*columns).distinct()
-    return assign_surrogate_keys(rows, fact.primary_key, order, after)
+    return assign_surrogate_keys(rows, fact.primary_key, order, after, keep_ranges=True)
 
 
 def _member_lists(links: DataFrame, via: str, member: str) -> DataFrame:

@@ -44,19 +44,20 @@ def bridge_rows(links: DataFrame, fact: DataFrame, *carried: str, after: After =
     """Raw links as bridge rows of the given fact rows, numbered from ``after + 1``, with any carried fact columns."""
     skills = links.withColumnRenamed("skill_id", "skill_key")
     pairs = build_bridge(skills, fact, via="job_id", member="skill_key", key="job_key")
-    return assign_surrogate_keys(pairs.select("job_key", "skill_key", *carried), BRIDGE.primary_key, after=after)
+    rows = pairs.select("job_key", "skill_key", *carried)
+    return assign_surrogate_keys(rows, BRIDGE.primary_key, after=after, keep_ranges=True)
 
 
 def write_fact(draft: Draft, postings: DataFrame, window: LoadWindow = LOAD_YEAR) -> None:
     """Write the fact for the stored dimensions."""
     dimensions = {dimension: draft.read(dimension.table) for dimension in EXTRACTED}
-    draft.write(FACT, fact_rows(dimensions, postings, window, first_keys(draft, FACT)))
+    draft.write(FACT, fact_rows(dimensions, postings, window, first_keys(draft, FACT)), in_ranges=True)
     record_window(draft, window)
 
 
 def write_bridge(draft: Draft, links: DataFrame) -> None:
     """Write the bridge for the stored fact, numbered and clustered by ``job_key``."""
-    draft.write(BRIDGE, bridge_rows(links, draft.read(FACT), after=first_keys(draft, BRIDGE)))
+    draft.write(BRIDGE, bridge_rows(links, draft.read(FACT), after=first_keys(draft, BRIDGE)), in_ranges=True)
 
 
 def write_postings(

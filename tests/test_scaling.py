@@ -6,7 +6,9 @@ import pytest
 
 from starloom.operators import joins
 from starloom.plans.incremental.links import SKILL_LINKS, store_links, sync_links
-from starloom.sources.raw import FEED_SKILLS, POSTING_FEED
+from starloom.plans.loading.facts import write_postings
+from starloom.plans.schema import BRIDGE
+from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, POSTING_FEED
 from tests.support import delivery, frame, links, posting, rows_moved, rows_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -36,3 +38,17 @@ def test_a_sync_does_not_shuffle_the_links_of_other_jobs(spark, warehouse, monke
     assert moved["shuffled"] < 6000
     untouched = [(at + 1, at // 100, at % 100) for at in range(60_000) if at // 100 != 3 or at == 305]
     assert rows_of(warehouse.read(SKILL_LINKS)) == [*untouched, (60_001, 3, 777)]
+
+
+def load_dense_star(spark, warehouse) -> None:
+    """200 postings with 100 skills each. The first is a same-day copy of the last."""
+    postings = frame(spark, JOB_POSTINGS, [posting(job, job_title=f"Title {job % 199}") for job in range(200)])
+    with warehouse.transaction() as draft:
+        write_postings(draft, postings, dense_links(spark, 200, 100))
+
+
+def test_a_load_does_not_shuffle_rows_again_once_they_are_numbered(spark, warehouse):
+    with rows_moved(spark) as moved:
+        load_dense_star(spark, warehouse)
+    assert moved["shuffled"] < 5000
+    assert rows_of(warehouse.read(BRIDGE)) == [(at + 1, at // 100 + 1, at % 100) for at in range(20_000)]
