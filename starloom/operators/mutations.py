@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import Table
-from starloom.operators.joins import flag_matching, not_matching
+from starloom.operators.joins import flag_listed, unlisted
 
 
 def delete_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
     """``df`` without the rows that match ``keys``. Survivors keep their keys, which leaves gaps."""
-    return not_matching(df, keys)
+    return unlisted(df, keys)
 
 
 def cascade_delete(tables: Mapping[Table, DataFrame], parent: Table, keys: DataFrame) -> dict[Table, DataFrame]:
@@ -29,7 +29,7 @@ def cascade_delete(tables: Mapping[Table, DataFrame], parent: Table, keys: DataF
 
 def delete_audit(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
     """One row: ``rows_before``, ``rows_to_delete``, and the ``expected_rows`` beside the ``actual_rows``."""
-    old = flag_matching(before, keys.distinct(), "doomed").select("doomed")
+    old = flag_listed(before, keys, "doomed").select("doomed")
     new = after.select(F.lit(None).cast("boolean").alias("doomed"))
     return old.union(new).agg(
         F.count("doomed").alias("rows_before"),
@@ -45,6 +45,6 @@ def add_column(df: DataFrame, name: str, default: object) -> DataFrame:
 
 
 def update_where_in(df: DataFrame, keys: DataFrame, assignments: Mapping[str, object]) -> DataFrame:
-    """Set columns to the given values or expressions on the rows that match ``keys``, which must not repeat."""
+    """Set columns to the given values or expressions on the rows that match ``keys``."""
     updates = {name: F.when(F.col("_hit"), value).otherwise(F.col(name)) for name, value in assignments.items()}
-    return flag_matching(df, keys, "_hit").withColumns(updates).drop("_hit")
+    return flag_listed(df, keys, "_hit").withColumns(updates).drop("_hit")

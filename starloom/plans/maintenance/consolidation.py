@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import sizing
 from starloom.concurrency import run_together
 from starloom.functions.dates import key_date
 from starloom.functions.text import plain_form
 from starloom.model import Table
 from starloom.operators.constraints import enforce_constraints
 from starloom.operators.graph import connected_components, star_edges
+from starloom.operators.joins import listed, packs_small
 from starloom.operators.reshape import union_all
 from starloom.plans.loading.populate import populate
 from starloom.plans.masters import COMPANY_MASTERS, SKILL_MASTERS, with_masters
@@ -74,10 +76,16 @@ def _rekeyed_fact(release: Release) -> DataFrame:
 
 
 def _rekeyed_bridge(release: Release, fact: DataFrame) -> DataFrame:
-    """The links of the given fact rows, one per posting and master skill."""
-    links = with_masters(release, _with_deleted(release, BRIDGE, DELETED_LINKS), SKILL_MASTERS, "skill_key")
-    pairs = links.join(fact, "job_key", "left_semi").groupBy("job_key", "skill_key")
-    return pairs.agg(F.min(BRIDGE.primary_key).alias(BRIDGE.primary_key))
+    """The links of the given fact rows, one per posting and master skill, in sorted ranges of bounded size.
+
+    Nearly every link is a group of its own, so they are dealt out before any task gathers them in a hash table.
+    """
+    stored, keys = _with_deleted(release, BRIDGE, DELETED_LINKS), fact.select("job_key")
+    held = listed(stored, F.broadcast(keys) if packs_small(keys) else keys)
+    tasks = sizing.task_count(release.spark, stored.count())
+    links = with_masters(release, held, SKILL_MASTERS, "skill_key").repartitionByRange(tasks, "job_key")
+    pairs = links.groupBy("job_key", "skill_key").agg(F.min(BRIDGE.primary_key).alias(BRIDGE.primary_key))
+    return pairs.sortWithinPartitions(*BRIDGE.layout.sort_by)
 
 
 def consolidate_members(draft: Draft) -> None:
@@ -94,11 +102,11 @@ def consolidate_members(draft: Draft) -> None:
     fact = materialize(_rekeyed_fact(draft))
     bridge, _ = run_together(
         draft.spark,
-        lambda: materialize(_rekeyed_bridge(draft, fact)),
+        lambda: materialize(_rekeyed_bridge(draft, fact), 2 * sizing.ROWS_PER_TASK),
         lambda: draft.append_unseen(FORMER_COMPANIES, fact.where("source_company_id != company_key"), ["job_key"]),
     )
     draft.drop(DELETED_POSTINGS, DELETED_LINKS)
-    repair_duplicates(draft, {FACT: fact.select(*FACT.columns), BRIDGE: bridge})
+    repair_duplicates(draft, {FACT: fact.select(*FACT.columns), BRIDGE: bridge}, in_ranges=[BRIDGE])
     enforce_constraints(draft.read_all(STAR_TABLES))
 
 

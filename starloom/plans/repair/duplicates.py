@@ -6,7 +6,7 @@ flagged. Deleted rows are archived, because a copy comes back if the posting it
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from starloom.functions.dates import key_date
 from starloom.model import Table
 from starloom.operators import duplicates, mutations
 from starloom.operators.integrity import key_census
-from starloom.operators.joins import broadcast_if_few, flag_matching, lookup, matching
+from starloom.operators.joins import flag_matching, listed, lookup, matching, packs_small
 from starloom.operators.reshape import side_by_side
 from starloom.plans.auditing.subject import subject_of_check
 from starloom.plans.loading.facts import write_postings
@@ -45,30 +45,36 @@ def _flag_reposts(fact: DataFrame, reposts: DataFrame) -> DataFrame:
     return mutations.update_where_in(unflagged, reposts, {"original_posting": False})
 
 
-def _write_repaired(draft: Draft, tables: Mapping[Table, DataFrame], repeats: DataFrame) -> None:
+def _write_repaired(
+    draft: Draft, tables: Mapping[Table, DataFrame], repeats: DataFrame, in_ranges: Collection[Table]
+) -> None:
     """Store the tables without the copies among the classified ``repeats``, reposts flagged, and archive the rest."""
-    copies, reposts = run_together(
-        draft.spark,
-        lambda: broadcast_if_few(duplicates.surplus_keys(repeats, "job_key")),
-        lambda: broadcast_if_few(duplicates.repost_keys(repeats, "job_key")),
-    )
+    copies, reposts = duplicates.surplus_keys(repeats, "job_key"), duplicates.repost_keys(repeats, "job_key")
+    if packs_small(repeats.select("job_key")):
+        copies, reposts = F.broadcast(copies), F.broadcast(reposts)
+    else:
+        # Only a broadcast join leaves rows in their tasks.
+        in_ranges = ()
     remaining = mutations.cascade_delete(tables, FACT, copies)
     writes = [
-        lambda: draft.write(REPAIRED_FACT, _flag_reposts(remaining[FACT], reposts)),
+        lambda: draft.write(REPAIRED_FACT, _flag_reposts(remaining[FACT], reposts), FACT in in_ranges),
         lambda: draft.append(DELETED_POSTINGS, repeats.where(F.col("status") == duplicates.COPY)),
     ]
     if BRIDGE in tables:
-        writes.append(lambda: draft.write(BRIDGE, remaining[BRIDGE]))
-        writes.append(lambda: draft.append(DELETED_LINKS, matching(tables[BRIDGE], copies)))
+        writes.append(lambda: draft.write(BRIDGE, remaining[BRIDGE], BRIDGE in in_ranges))
+        writes.append(lambda: draft.append(DELETED_LINKS, listed(tables[BRIDGE], copies)))
     run_together(draft.spark, *writes)
 
 
-def repair_duplicates(draft: Draft, tables: Mapping[Table, DataFrame] | None = None) -> None:
+def repair_duplicates(
+    draft: Draft, tables: Mapping[Table, DataFrame] | None = None, in_ranges: Collection[Table] = ()
+) -> None:
     """Delete same-day copies from the fact and, if there is one, the bridge; then flag the reposts.
 
     Survivors keep their keys, and the skills of a deleted copy are not passed on. What was written is counted
     against a prediction from group sizes, and the bridge is checked for orphans, before anything is published.
-    ``tables`` may hold a new state of fact and bridge, which is then stored only once it is repaired.
+    ``tables`` may hold a new state of fact and bridge, which is then stored only once it is repaired. Those of
+    them that come ``in_ranges`` of their stored order, one to a task, need no shuffle for that.
     """
     if flag_is_relocated(draft):
         raise UnsuitableWarehouse("the repost flag has moved to the junk dimension; rebuild the warehouse to repair it")
@@ -77,7 +83,7 @@ def repair_duplicates(draft: Draft, tables: Mapping[Table, DataFrame] | None = N
     predicted, repeats = run_together(
         draft.spark, duplicates.duplicate_totals(fact, SAME_FACT).first, lambda: _repeats(fact, SAME_FACT)
     )
-    _write_repaired(draft, tables, repeats)
+    _write_repaired(draft, tables, repeats, in_ranges)
 
     deleted, flagged, census = run_together(
         draft.spark,

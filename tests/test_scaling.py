@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from starloom import sizing
 from starloom.operators import joins
 from starloom.plans.incremental.links import SKILL_LINKS, store_links, sync_links
 from starloom.plans.loading.facts import write_postings
+from starloom.plans.maintenance.consolidation import _rekeyed_bridge
+from starloom.plans.masters import SKILL_MASTERS
 from starloom.plans.schema import BRIDGE
 from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, POSTING_FEED
 from tests.support import delivery, frame, links, posting, rows_moved, rows_of, settings
@@ -52,3 +55,15 @@ def test_a_load_does_not_shuffle_rows_again_once_they_are_numbered(spark, wareho
         load_dense_star(spark, warehouse)
     assert moved["shuffled"] < 5000
     assert rows_of(warehouse.read(BRIDGE)) == [(at + 1, at // 100 + 1, at % 100) for at in range(20_000)]
+
+
+def test_links_are_folded_in_tasks_of_bounded_size(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    bridge = spark.range(20_000).selectExpr("id AS skills_job_key", "id div 10 AS job_key", "id % 10 AS skill_key")
+    with warehouse.transaction() as draft:
+        draft.write(BRIDGE, bridge)
+        draft.write(SKILL_MASTERS, spark.createDataFrame([(9, 0)], SKILL_MASTERS.ddl))
+    folded = _rekeyed_bridge(warehouse.latest(), spark.range(1, 2000).toDF("job_key"))
+    assert rows_of(folded) == [(at // 10, at % 10, at) for at in range(10, 20_000) if at % 10 != 9]
+    sizes = folded.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in rows_of(sizes)) < 2000
