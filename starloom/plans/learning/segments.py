@@ -16,6 +16,8 @@ from starloom.sources.scratch import materialize
 SEGMENTS = 12
 ITERATIONS = 8
 SEED = 7
+# K-means caches some 300 bytes for a job that takes about ten in a file, and reads them in every pass.
+JOBS_PER_TASK = 200_000
 
 
 def _squared_distance(means: list[list[float]]) -> Column:
@@ -32,7 +34,7 @@ def skill_segments(jobs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     Distances are measured to the means of the final segments, which the last centres only approximate. The
     model holds one number per segment and skill, so it does not grow with the jobs.
     """
-    jobs = materialize(jobs).select("job_id", F.col("skills").cast("array<string>"))
+    jobs = materialize(jobs, JOBS_PER_TASK).select("job_id", F.col("skills").cast("array<string>"))
     segment, distance = F.lit(1), F.lit(0.0)
     if n_skills := jobs.select(F.explode("skills")).distinct().count():
         vectors = CountVectorizer(inputCol="skills", outputCol="features", vocabSize=n_skills).fit(jobs).transform(jobs)

@@ -7,6 +7,7 @@ import pytest
 from starloom import sizing
 from starloom.operators import joins
 from starloom.plans.incremental.links import SKILL_LINKS, store_links, sync_links
+from starloom.plans.learning import segments
 from starloom.plans.loading.facts import write_postings
 from starloom.plans.maintenance.consolidation import _rekeyed_bridge
 from starloom.plans.masters import SKILL_MASTERS
@@ -67,3 +68,12 @@ def test_links_are_folded_in_tasks_of_bounded_size(spark, warehouse, monkeypatch
     assert rows_of(folded) == [(at // 10, at % 10, at) for at in range(10, 20_000) if at % 10 != 9]
     sizes = folded.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(size for _, size in rows_of(sizes)) < 2000
+
+
+def test_jobs_are_segmented_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(segments, "JOBS_PER_TASK", 100)
+    jobs = spark.range(0, 1200, 1, 1).selectExpr("id AS job_id", "array(id % 2, 2L) AS skills")
+    found = segments.skill_segments(jobs, segments=2)
+    sizes = found.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows_of(sizes, "count") == [(100,)] * 12
+    assert rows_of(found, "job_id", "squared_distance") == [(job, 0) for job in range(1200)]
