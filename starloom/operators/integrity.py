@@ -8,14 +8,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom import sizing
 from starloom.functions.numbers import bitmap_bit, bitmap_block, total
 from starloom.functions.rows import fingerprint
 from starloom.model import Table
-from starloom.operators.joins import flag_matching
+from starloom.operators.joins import broadcast_if_few, flag_matching, matching, not_matching
 from starloom.operators.profiling import duplicate_keys, value_counts
 from starloom.operators.reshape import literal_rows, union_all
+from starloom.sources.scratch import materialize
 
 _KEY = ("key_high", "key_low")
+# Of each task's worth of rows so many are sampled. A key is frequent if it would fill a tenth of a task.
+_SAMPLED_PER_TASK = 200
 
 
 def row_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -26,10 +30,29 @@ def row_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
+def _repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`duplicate_keys` in tasks of bounded size, for a key that is nearly unique.
+
+    Counting before the shuffle would hold every key of a file in memory and save nothing, so rows are dealt out
+    first. Only frequent keys are counted where they lie. A sample picks the route; both routes count every row.
+    """
+    rows = df.select(*key)
+    tasks = sizing.task_count(df.sparkSession, rows.count())
+    if tasks == 1:
+        return duplicate_keys(rows, key)
+    sampled = value_counts(rows.sample(_SAMPLED_PER_TASK / sizing.ROWS_PER_TASK, seed=0), key)
+    frequent = materialize(sampled.where(F.col("row_count") >= _SAMPLED_PER_TASK / 10).select(*key))
+    if frequent.isEmpty():
+        return duplicate_keys(rows.repartition(tasks, *key), key)
+    frequent = broadcast_if_few(frequent)
+    rare = not_matching(rows, frequent).repartition(tasks, *key)
+    return duplicate_keys(rare, key).union(duplicate_keys(matching(rows, frequent), key))
+
+
 def primary_key_violations(tables: Mapping[Table, DataFrame], keys: Mapping[Table, Sequence[str]]) -> DataFrame:
     """``table_name, key_value, row_count`` for every repeated key. Parts of a key are joined by ``/``."""
     return union_all(
-        duplicate_keys(df, keys[table]).select(
+        _repeated_keys(df, keys[table]).select(
             F.lit(table.name).alias("table_name"), F.concat_ws("/", *keys[table]).alias("key_value"), "row_count"
         )
         for table, df in tables.items()

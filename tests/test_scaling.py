@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from starloom import sizing
-from starloom.operators import joins
+from starloom.operators import integrity, joins
 from starloom.plans.incremental.links import SKILL_LINKS, store_links, sync_links
 from starloom.plans.learning import segments
 from starloom.plans.loading.facts import write_postings
 from starloom.plans.maintenance.consolidation import _rekeyed_bridge
 from starloom.plans.masters import SKILL_MASTERS
 from starloom.plans.schema import BRIDGE
-from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, POSTING_FEED
+from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, JOB_SKILLS, POSTING_FEED
 from tests.support import delivery, frame, links, posting, rows_moved, rows_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -77,3 +77,14 @@ def test_jobs_are_segmented_in_tasks_of_bounded_size(spark, monkeypatch):
     sizes = found.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert rows_of(sizes, "count") == [(100,)] * 12
     assert rows_of(found, "job_id", "squared_distance") == [(job, 0) for job in range(1200)]
+
+
+@pytest.mark.parametrize("repeats", [1, 10_000])
+def test_repeated_keys_are_counted_exactly_in_tasks_of_bounded_size(spark, monkeypatch, repeats):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 4000)
+    ids = spark.range(0, 40_001 + repeats, 1, 16).selectExpr("IF(id > 40000, 77, id % 40000) AS id")
+    pairs = ids.selectExpr("id div 10 AS job_id", "id % 10 AS skill_id")
+    with rows_moved(spark) as moved:
+        found = rows_of(integrity.primary_key_violations({JOB_SKILLS: pairs}, {JOB_SKILLS: pairs.columns}))
+    assert found == [("job_skills", "0/0", 2), ("job_skills", "7/7", repeats + 1)]
+    assert moved["busiest"] < 8000
