@@ -14,6 +14,8 @@ from starloom.model import Layout, Table
 from starloom.sources.raw import MONEY
 
 SALARY_TYPE_SETTING = "spark.starloom.salaryType"
+# Snappy, the default, leaves runs of ascending keys several times as large.
+COMPRESSION = "zstd"
 
 
 def decimal_digits(sql_type: str) -> tuple[int, int]:
@@ -105,4 +107,5 @@ def write_clustered(
     elif folders:
         rows = rows.hint("rebalance", *folders)
     bloom_filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in layout.looked_up_by}
-    rows.write.options(**bloom_filters).partitionBy(*folders).parquet(location)
+    compression = COMPRESSION if layout.sort_by else None
+    rows.write.options(**bloom_filters).partitionBy(*folders).parquet(location, compression=compression)

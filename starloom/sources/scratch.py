@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import Refusal
 from starloom.sources import files
-from starloom.sources.parquet import scan_by_file
+from starloom.sources.parquet import COMPRESSION, scan_by_file
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -50,7 +50,8 @@ def materialize(df: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     With ``rows_per_task``, each task that reads it gets at most so many consecutive rows of one partition of ``df``.
     """
     location = scratch_location(df.sparkSession, "table")
-    df.write.options(**({"maxRecordsPerFile": rows_per_task} if rows_per_task else {})).parquet(location)
+    options = {"maxRecordsPerFile": rows_per_task, "compression": COMPRESSION} if rows_per_task else {}
+    df.write.options(**options).parquet(location)
     if (made := _made_in_scope.get()) is not None:
         made.append(location)
     if rows_per_task:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from starloom import sizing
@@ -88,3 +90,10 @@ def test_repeated_keys_are_counted_exactly_in_tasks_of_bounded_size(spark, monke
         found = rows_of(integrity.primary_key_violations({JOB_SKILLS: pairs}, {JOB_SKILLS: pairs.columns}))
     assert found == [("job_skills", "0/0", 2), ("job_skills", "7/7", repeats + 1)]
     assert moved["busiest"] < 8000
+
+
+def test_a_stored_link_takes_under_three_bytes(spark, warehouse):
+    bridge = spark.range(100_000).selectExpr("id AS skills_job_key", "id div 10 AS job_key", "id % 10 AS skill_key")
+    with warehouse.transaction() as draft:
+        paths = draft.write(BRIDGE, bridge).inputFiles()
+    assert sum(Path(path.removeprefix("file://")).stat().st_size for path in paths) < 300_000
