@@ -14,7 +14,7 @@ from starloom.plans.loading.dimensions import write_dimensions
 from starloom.plans.loading.facts import write_bridge, write_fact
 from starloom.plans.loading.rejects import REJECTED_LINKS, REJECTED_POSTINGS, judge_postings
 from starloom.plans.postings import CONTENT, Sources, read_sources
-from starloom.plans.schema import BRIDGE, COMPANY_DIM, FACT, LOAD_YEAR, STAR_TABLES
+from starloom.plans.schema import BRIDGE, COMPANY_DIM, FACT, JOB_TITLE_DIM, LOAD_YEAR, STAR_TABLES
 from starloom.plans.stored import stored_postings
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
@@ -60,12 +60,17 @@ def populate(warehouse: Warehouse, sources: Sources, window: LoadWindow = LOAD_Y
 
 
 def postings_with_skills(release: Release, *fact_columns: str) -> DataFrame:
-    """Every stored posting with its attributes, its company's name and its ascending ``skill_keys``."""
+    """Every stored posting with its attributes, its company's name and its ascending ``skill_keys``.
+
+    The tables that grow with the fact are joined first, so that no shuffle carries the texts of the small dimensions.
+    """
     columns = ["job_key", "job_id", "date_posted", *CONTENT]
     skill_keys = F.sort_array(F.collect_list("skill_key")).alias("skill_keys")
-    fact = release.read(FACT).join(release.read(BRIDGE).groupBy("job_key").agg(skill_keys), "job_key", "left")
-    named = lookup(fact, release.read(COMPANY_DIM).select("company_key", "company_name"), ["company_key"])
-    postings = stored_postings(release, [*columns, "company_name", "skill_keys", *fact_columns], fact=named)
+    named = lookup(release.read(FACT), release.read(COMPANY_DIM).select("company_key", "company_name"), ["company_key"])
+    titled = lookup(named, release.read(JOB_TITLE_DIM), [JOB_TITLE_DIM.primary_key])
+    # The lists are many times the size of the bridge's files, by which Spark would choose to broadcast them.
+    fact = titled.join(release.read(BRIDGE).groupBy("job_key").agg(skill_keys).hint("merge"), "job_key", "left")
+    postings = stored_postings(release, [*columns, "company_name", "skill_keys", *fact_columns], fact=fact)
     return postings.withColumn("skill_keys", F.coalesce("skill_keys", F.array()))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,10 @@ from starloom.operators import integrity, joins
 from starloom.plans.incremental.links import SKILL_LINKS, store_links, sync_links
 from starloom.plans.learning import segments
 from starloom.plans.loading.facts import write_postings
+from starloom.plans.loading.populate import postings_with_skills
 from starloom.plans.maintenance.consolidation import _rekeyed_bridge
 from starloom.plans.masters import SKILL_MASTERS
-from starloom.plans.schema import BRIDGE
+from starloom.plans.schema import BRIDGE, COMPANY_DIM
 from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, JOB_SKILLS, POSTING_FEED
 from tests.support import delivery, frame, links, posting, rows_moved, rows_of, settings
 
@@ -97,3 +99,20 @@ def test_a_stored_link_takes_under_three_bytes(spark, warehouse):
     with warehouse.transaction() as draft:
         paths = draft.write(BRIDGE, bridge).inputFiles()
     assert sum(Path(path.removeprefix("file://")).stat().st_size for path in paths) < 300_000
+
+
+def noise(seed: int, length: int) -> str:
+    """Text that is made up for the test, and that a shuffle cannot compress."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
+def test_reading_postings_back_shuffles_no_text_of_a_small_dimension(spark, warehouse):
+    place = noise(0, 40_000)
+    postings = [posting(job, job_title=noise(job, 4000), job_location=place) for job in range(1, 201)]
+    with warehouse.transaction() as draft:
+        write_postings(draft, frame(spark, JOB_POSTINGS, postings), dense_links(spark, 201, 2))
+        draft.create(COMPANY_DIM)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}), rows_moved(spark) as moved:
+        found = rows_of(postings_with_skills(warehouse.latest()), "job_id", "job_title", "job_location", "skill_keys")
+    assert found == [(row["job_id"], row["job_title"], place, [0, 1]) for row in postings]
+    assert moved["shuffled_bytes"] < len(postings) * len(place) / 3
