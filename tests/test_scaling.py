@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from starloom import sizing
-from starloom.operators import integrity, joins
+from starloom.operators import integrity, joins, profiling
+from starloom.plans.exploration import profile
 from starloom.plans.incremental.links import SKILL_LINKS, store_links, sync_links
 from starloom.plans.learning import segments
 from starloom.plans.loading.facts import write_postings
@@ -116,3 +117,12 @@ def test_reading_postings_back_shuffles_no_text_of_a_small_dimension(spark, ware
         found = rows_of(postings_with_skills(warehouse.latest()), "job_id", "job_title", "job_location", "skill_keys")
     assert found == [(row["job_id"], row["job_title"], place, [0, 1]) for row in postings]
     assert moved["shuffled_bytes"] < len(postings) * len(place) / 3
+
+
+def test_the_profile_shuffles_only_the_texts_of_rows_that_may_repeat(spark):
+    rows = [posting(job, job_title=noise(job % 199, 4000)) for job in range(200)]
+    postings = frame(spark, JOB_POSTINGS, rows)
+    with rows_moved(spark) as moved:
+        found = rows_of(profile._duplicate_rows(postings))
+    assert len(found) == 1 and found == rows_of(profiling.duplicate_rows(postings, ["job_id"]))
+    assert moved["shuffled_bytes"] < len(rows) * 4000 / 10
