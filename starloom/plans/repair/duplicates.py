@@ -78,12 +78,15 @@ def repair_duplicates(
     """
     if flag_is_relocated(draft):
         raise UnsuitableWarehouse("the repost flag has moved to the junk dimension; rebuild the warehouse to repair it")
-    tables = tables or draft.read_all(table for table in (FACT, BRIDGE) if table in draft)
+    by_file = {}
+    if not tables:
+        tables = draft.read_all(table for table in (FACT, BRIDGE) if table in draft)
+        by_file = {table: draft.read_by_file(table) for table in tables if draft.is_one_write(table)}
     fact = tables[FACT]
     predicted, repeats = run_together(
         draft.spark, duplicates.duplicate_totals(fact, SAME_FACT).first, lambda: _repeats(fact, SAME_FACT)
     )
-    _write_repaired(draft, tables, repeats, in_ranges)
+    _write_repaired(draft, {**tables, **by_file}, repeats, [*in_ranges, *by_file])
 
     deleted, flagged, census = run_together(
         draft.spark,

@@ -89,6 +89,10 @@ class Release:
         """Scan a table with its stored schema. With ``folders``, no other folder is even listed."""
         return self._scan(table, self.paths(table, folders))
 
+    def is_one_write(self, table: Table) -> bool:
+        """Whether all files of a table were written together, so that their ranges do not overlap."""
+        return len({folder.split("/")[2] for folder in self.tables[table.name]["folders"]}) == 1
+
     def read_by_file(self, table: Table, folders: Collection[int] | None = None) -> DataFrame:
         """:meth:`read` with at most one file, and so one range of the table's order, in each task."""
         paths = self.paths(table, folders)

@@ -16,6 +16,7 @@ from starloom.plans.loading.facts import write_postings
 from starloom.plans.loading.populate import postings_with_skills
 from starloom.plans.maintenance.consolidation import _rekeyed_bridge
 from starloom.plans.masters import SKILL_MASTERS
+from starloom.plans.repair.duplicates import DELETED_LINKS, repair_duplicates
 from starloom.plans.schema import BRIDGE, COMPANY_DIM
 from starloom.sources.raw import FEED_SKILLS, JOB_POSTINGS, JOB_SKILLS, POSTING_FEED
 from tests.support import delivery, frame, links, posting, rows_moved, rows_of, settings
@@ -126,3 +127,12 @@ def test_the_profile_shuffles_only_the_texts_of_rows_that_may_repeat(spark):
         found = rows_of(profile._duplicate_rows(postings))
     assert len(found) == 1 and found == rows_of(profiling.duplicate_rows(postings, ["job_id"]))
     assert moved["shuffled_bytes"] < len(rows) * 4000 / 10
+
+
+def test_a_repair_does_not_shuffle_the_links_that_stay(spark, warehouse):
+    load_dense_star(spark, warehouse)
+    loaded = rows_of(warehouse.read(BRIDGE))
+    with rows_moved(spark) as moved, warehouse.transaction() as draft:
+        repair_duplicates(draft)
+    assert moved["shuffled"] < 5000
+    assert (rows_of(warehouse.read(DELETED_LINKS)), rows_of(warehouse.read(BRIDGE))) == (loaded[:100], loaded[100:])
